@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom import schemas
+from claimloom.sources import files
 from claimloom.sources.year_table import YearTable
 
 # The year column and schema of each Gold table.
@@ -57,3 +58,8 @@ class Lake:
         self.runs = f"{folder}/runs"
         self.silver = silver_table(spark, f"{folder}/silver/claims")
         self.gold = Gold(spark, f"{folder}/gold")
+
+    def masked_tables(self) -> dict[str, YearTable]:
+        """Silver and the Gold tables that have been built, by name: all that carry a masked patient id."""
+        tables = {"silver_claims": self.silver} | {name: self.gold[name] for name in GOLD_TABLES}
+        return {name: table for name, table in tables.items() if files.exists(self.spark, table.path)}
