@@ -75,8 +75,7 @@ def threshold_curve(rows: DataFrame, score: str) -> DataFrame:
     """The outcome of calling every row at or above a cut-off positive, for each score that occurs."""
     scores = checkpointed(rows.groupBy(F.col(score).alias("threshold")).agg(*_label_counts()))
     ranked = with_preceding(
-        scores,
-        block=-F.floor(F.col("threshold") * _BLOCKS_PER_POINT),
+        scores.withColumn("block", -F.floor(F.col("threshold") * _BLOCKS_PER_POINT)),
         order=[F.desc("threshold")],
         hits=running_sum("positives"),
         misses=running_sum("negatives"),

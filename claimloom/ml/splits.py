@@ -34,9 +34,8 @@ def split_by_label(examples: DataFrame, holdout_percent: int = HOLDOUT_PERCENT,
     """
     draw = F.xxhash64(F.lit(seed), *PATIENT_PAYMENT_YEAR)
     ranked = with_preceding(
-        checkpointed(examples),
+        checkpointed(examples).withColumn("block", F.shiftright(draw, 64 - _BLOCK_BITS)),
         by=[LABEL],
-        block=F.shiftright(draw, 64 - _BLOCK_BITS),
         order=[draw, *PATIENT_PAYMENT_YEAR],
         rows=running_sum(F.lit(1)),
     )

@@ -3,13 +3,13 @@
 A record's change time counts only if it is a stamp, as ``parse_stamp`` defines one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.measures import or_zero, pages_needed
 from claimloom.functions.parsing import format_stamp, parse_date, parse_money, parse_stamp, require_stamp
 from claimloom.operators.cleaning import has_keys
-from claimloom.operators.ordering import choose_fences, running_max, running_sum, with_preceding
+from claimloom.operators.ordering import in_blocks, running_max, running_sum, with_preceding
 from claimloom.session import checkpointed
 from claimloom.sources.feed import require_page_size
 
@@ -28,28 +28,43 @@ def changed_after(mark: str | None) -> Column:
     return is_stamped if mark is None else (F.col("updated_at") > require_stamp(mark)) & is_stamped
 
 
+def _overlapping(counts: DataFrame, order: str, first: int, last: int, skipped: int = 0) -> DataFrame:
+    """Of a few groups of ``count`` rows, those that hold a position from ``first`` to ``last``."""
+    end = F.sum("count").over(Window.orderBy(order)) + skipped
+    placed = counts.withColumns({"start": end - F.col("count") + 1, "end": end})
+    return placed.where((F.col("start") <= last) & (F.col("end") >= first))
+
+
 def page_of_changes(feed: DataFrame, updated_after: str | None, page: int, page_size: int) -> DataFrame:
     """One page, numbered from 1, of the changed records in feed order, with the totals of all pages.
 
-    Positions are worked out from record numbers alone and in blocks, so the last page costs no
-    more than the first. Whole records are fetched only for the page itself.
+    The feed is never sorted, and the last page costs no more than the first. Counting the records
+    per block of numbers shows which blocks hold the page, and only their range is read again.
     """
     if page < 1:
         raise ValueError(f"pages are numbered from 1, not {page}")
     last = page * require_page_size(page_size)
     first = last - page_size + 1
     changed = feed.where(changed_after(updated_after))
-    block = choose_fences(changed, ["feed_seq"]).block()
-    placed = with_preceding(changed.groupBy("feed_seq").count(), block=block, order=["feed_seq"], rows=running_sum("count"))
-    start = F.greatest(F.col("rows_before") + 1, F.lit(first))
-    end = F.least(F.col("rows_before") + F.col("count"), F.lit(last))
-    on_page = placed.where(start <= end)
+    blocks = (
+        in_blocks(changed, ["feed_seq"])
+        .groupBy("block")
+        .agg(F.count("*").alias("count"), F.min("feed_seq").alias("low"), F.max("feed_seq").alias("high"))
+        .withColumn("total", F.sum("count").over(Window.partitionBy()))
+    )
+    span = F.min("low"), F.max("high"), F.min("start") - 1, F.max("total")
+    low, high, skipped, total = _overlapping(blocks, "block", first, last).agg(*span).first()
+
+    near = changed.where(F.col("feed_seq").between(low, high))
+    on_page = _overlapping(near.groupBy("feed_seq").count(), "feed_seq", first, last, skipped or 0)
     # At most one page of record numbers is broadcast.
-    records = changed.join(F.broadcast(on_page), "feed_seq").dropDuplicates(["feed_seq"])
+    records = near.join(F.broadcast(on_page), "feed_seq").distinct()
+    positions = F.sequence(F.greatest("start", F.lit(first)), F.least("end", F.lit(last)))
+    total_records = F.lit(total).cast("bigint")
     return records.select(
-        F.explode(F.sequence(start, end)).alias("row_position"),
-        F.col("rows_overall").alias("total_records"),
-        pages_needed(F.col("rows_overall"), page_size).alias("total_pages"),
+        F.explode(positions).alias("row_position"),
+        total_records.alias("total_records"),
+        pages_needed(total_records, page_size).alias("total_pages"),
         *feed.columns,
     )
 
@@ -72,8 +87,7 @@ def backfill_stamps(feed: DataFrame, base: str) -> DataFrame:
     is_stamped = changed_after(None)
     stamped = feed.where(is_stamped).select("feed_seq", "updated_at").distinct()
     unstamped = checkpointed(feed.where(~is_stamped).select("feed_seq").distinct())
-    block = choose_fences(unstamped, ["feed_seq"]).block()
-    numbered = with_preceding(unstamped, block=block, order=["feed_seq"], records=running_sum(F.lit(1)))
+    numbered = with_preceding(in_blocks(unstamped, ["feed_seq"]), order=["feed_seq"], records=running_sum(F.lit(1)))
     time = F.timestamp_add("MINUTE", F.col("records_before"), F.lit(require_stamp(base)).cast("timestamp_ntz"))
     backfilled = numbered.select("feed_seq", format_stamp(time), F.lit(True))
     return stamped.withColumn("was_backfilled", F.lit(False)).union(backfilled)
@@ -82,8 +96,7 @@ def backfill_stamps(feed: DataFrame, base: str) -> DataFrame:
 def late_arrivals(feed: DataFrame) -> DataFrame:
     """The records stamped at or before the latest stamp that had arrived ahead of them."""
     records = feed.groupBy("feed_seq").agg(F.max(change_time()).alias("time"))
-    block = choose_fences(feed, ["feed_seq"]).block()
-    marked = with_preceding(records, block=block, order=["feed_seq"], mark=running_max("time"))
+    marked = with_preceding(in_blocks(records, ["feed_seq"]), order=["feed_seq"], mark=running_max("time"))
     time, mark = F.col("time"), F.col("mark_before")
     return marked.where(time <= mark).select(
         "feed_seq",

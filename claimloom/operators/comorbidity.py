@@ -1,6 +1,10 @@
 """Relations between condition categories: which occur together, and which the hierarchy implies."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.measures import or_zero
@@ -14,26 +18,27 @@ _PAIR = ["parent_hcc", "excluded_hcc"]
 def co_occurrence(conditions: DataFrame) -> DataFrame:
     """For each two active categories that share a patient-year: how often, and the lift over chance.
 
-    No row is made per pair of a patient's conditions. Each category sums the flags of its
-    patient-years, which gives one line of a matrix whose size is fixed by the model.
+    No row is made per pair of a patient's conditions. Each task multiplies its matrix of 0/1 flags by
+    its own transpose, and the products, whose size is fixed by the model, are summed.
     """
-    # Every patient-year also gets category 0, so that this category's counts are the totals.
-    units = condition_sets(conditions.where(is_active() & (F.col("claim_year") != UNDATED_YEAR)))
-    profiles = units.groupBy(F.sort_array(F.array_append("active", 0)).alias("categories")).count()
-    sums = ", ".join(f"sum(IF(array_contains(categories, {other}), count, 0))" for other in range(MAX_CATEGORY + 1))
-    matrix = (
-        profiles.withColumn("category_a", F.explode("categories"))
-        .groupBy("category_a")
-        .agg(F.expr(f"array({sums})").alias("line"))
-    )
-    cells = matrix.select(
-        "category_a", F.col("line")[0].alias("count_a"), F.posexplode("line").alias("category_b", "pair_count")
-    )
-    column = Window.partitionBy("category_b")
-    counted = cells.withColumns({"count_b": F.max("pair_count").over(column), "units": F.max("count_a").over(column)})
-    pairs = counted.where(F.col("category_a").between(1, F.col("category_b") - 1) & (F.col("pair_count") > 0))
+    pair, counts = ["category_a", "category_b"], ["pair_count", "count_a", "count_b", "units"]
+
+    # A nested function travels with its task, so executors don't need this package.
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        together, units = np.zeros((MAX_CATEGORY + 1, MAX_CATEGORY + 1), np.int64), 0
+        for batch in batches:
+            flags = np.zeros((len(batch), MAX_CATEGORY + 1))
+            flags[batch["active"].value_parent_indices(), batch["active"].flatten()] = 1
+            together += (flags.T @ flags).astype(np.int64)
+            units += len(batch)
+        a, b = np.int32(np.triu_indices_from(together, 1))
+        yield pa.record_batch([a, b, together[a, b], together[a, a], together[b, b], [units] * len(a)], pair + counts)
+
+    sets = condition_sets(conditions.where(is_active() & (F.col("claim_year") != UNDATED_YEAR))).select("active")
+    schema = ", ".join([f"{name} int" for name in pair] + [f"{name} bigint" for name in counts])
+    totals = sets.mapInArrow(count_in_task, schema).groupBy(*pair).agg(*(F.sum(name).alias(name) for name in counts))
     lift = F.col("pair_count").cast("double") * F.col("units") / (F.col("count_a").cast("double") * F.col("count_b"))
-    return pairs.select("category_a", "category_b", "pair_count", "count_a", "count_b", lift.alias("lift"))
+    return totals.where(F.col("pair_count") > 0).withColumn("lift", lift).drop("units")
 
 
 def implied_pairs(hierarchy: DataFrame) -> DataFrame:

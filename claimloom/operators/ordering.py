@@ -5,8 +5,8 @@ only one row per block carries information from one block to the next.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,45 +16,46 @@ from pyspark.sql.types import ArrayType
 from claimloom.functions.measures import or_zero
 from claimloom.session import shuffle_partitions
 
-BLOCKS_PER_TASK = 8
-MAX_FENCES = 32_767
+BLOCKS_PER_TASK = 16
+MAX_BLOCKS = 16_384
+# Blocks average at least this many rows, because only one row in so many can become a fence.
+SMALLEST_BLOCK = 64
 
 
-@dataclass(frozen=True)
-class Fences:
-    """Sort keys, taken from the rows themselves, each of which is the last key of its block."""
+def _draw_fences(keys: DataFrame, by: Sequence[str]) -> list[dict]:
+    """Sorted keys at which to cut, no more than ``MAX_BLOCKS``. They share out work and affect no result.
 
-    order: Sequence[str]
-    keys: Column
-    count: int
-
-    def block(self) -> Column:
-        """A row's block: how many fences sort before it, found by binary search."""
-        key = F.struct(*self.order)
-        strides = F.array(*(F.lit(2**power) for power in range(self.count.bit_length(), -1, -1)))
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self.keys, passed + stride - 1) < key, passed + stride).otherwise(passed)
+    Candidates are picked by the last key column alone, a filter that Spark applies at the scan. They
+    are hashed into lots, and one is drawn from each. A ``by`` group that is drawn once needs no cut.
+    """
+    lots = min(BLOCKS_PER_TASK * shuffle_partitions(keys.sparkSession), MAX_BLOCKS) - 1
+    candidates = keys.where(F.shiftrightunsigned(F.xxhash64(keys.columns[-1]), 32) < 2**32 // SMALLEST_BLOCK)
+    ticket, key = F.xxhash64(*keys.columns), F.col("key")
+    drawn = candidates.groupBy(F.pmod(ticket, F.lit(lots))).agg(F.min_by(F.struct(*keys.columns), ticket).alias("key"))
+    survives_as_json = F.from_json(F.to_json(key), keys.schema) == key
+    fences = json.loads(drawn.where(survives_as_json).agg(F.to_json(F.sort_array(F.collect_list(key)))).first()[0])
+    groups = [tuple(fence[name] for name in by) for fence in fences]
+    draws = Counter(groups)
+    return [fence for fence, group in zip(fences, groups, strict=True) if draws[group] > 1]
 
-        return F.coalesce(F.aggregate(strides, F.lit(0), advance), F.lit(0))
 
-    def closes(self, block: Column) -> Column:
-        """Whether the row is the fence at the end of ``block``."""
-        return F.get(self.keys, block).eqNullSafe(F.struct(*self.order))
+def in_blocks(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``block``, which rises along ``order`` and cuts large ``by`` groups into pieces of similar size.
 
+    The columns aren't null. ``closes_block`` marks the rows after which a cut was made.
+    """
+    keys = rows.select(*by, *order)
+    fences, key, block = _draw_fences(keys, by), F.struct(*keys.columns), F.col("block")
 
-def choose_fences(rows: DataFrame, order: Sequence[str]) -> Fences:
-    """Cut the distinct, non-null sort keys into blocks of similar size, however they are spread.
+    def fence_among(some: list[dict]) -> Column:
+        return F.get(F.from_json(F.lit(json.dumps(some)), ArrayType(keys.schema)), block)
 
-    Keys are hashed into at most ``MAX_FENCES`` lots and one is drawn from each. The choice only
-    affects how the work is shared, never a result.
-    """
-    lots = min(BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_FENCES)
-    tickets = rows.select(F.xxhash64(*order).alias("ticket"), F.struct(*order).alias("key"))
-    drawn = tickets.groupBy(F.pmod("ticket", F.lit(lots))).agg(F.min_by("key", "ticket").alias("key"))
-    as_json = drawn.agg(F.to_json(F.sort_array(F.collect_list("key")))).first()[0]
-    keys = F.from_json(F.lit(as_json), ArrayType(tickets.schema["key"].dataType))
-    return Fences(order, keys, len(json.loads(as_json)))
+    # A binary search for the number of fences before each row: every step finds one more binary digit.
+    placed = rows.withColumn("block", F.lit(0))
+    for digit in reversed(range(len(fences).bit_length())):
+        is_past = fence_among(fences[2**digit - 1 :: 2 ** (digit + 1)]) < key
+        placed = placed.withColumn("block", 2 * block + F.when(is_past, 1).otherwise(0))
+    return placed.withColumn("closes_block", fence_among(fences).eqNullSafe(key))
 
 
 class Running(NamedTuple):
@@ -76,16 +77,15 @@ def running_max(value: Column | str) -> Running:
 
 
 def with_preceding(
-    rows: DataFrame, /, *, block: Column, order: Sequence[Column | str], by: Sequence[str] = (), **measures: Running
+    blocked: DataFrame, /, *, order: Sequence[Column | str], by: Sequence[str] = (), **measures: Running
 ) -> DataFrame:
     """Add each measure over all earlier rows of the row's ``by`` group, and over the whole group.
 
-    A measure called ``name`` gives the columns ``name_before`` and ``name_overall``. ``block`` must
-    never fall along ``order`` and must have a bounded number of values; it and ``by`` aren't null.
+    A measure called ``name`` gives the columns ``name_before`` and ``name_overall``. The rows have a
+    ``block`` that never falls along ``order`` and has a bounded number of values; it and ``by`` aren't null.
     """
-    keys = [*by, "_block"]
-    blocked = rows.withColumn("_block", F.coalesce(block, F.lit(0)))
-    by_block = Window.partitionBy(*by).orderBy("_block")
+    keys = [*by, "block"]
+    by_block = Window.partitionBy(*by).orderBy("block")
     earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
     all_blocks = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier_rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -100,19 +100,18 @@ def with_preceding(
 
     carries = blocked.groupBy(*keys).agg(*subtotals).select(*keys, *carried)
     joined = blocked.withColumns(inside).join(carries, keys).withColumns(combined)
-    return joined.drop("_block", *(f"_{name}_carried" for name in measures))
+    return joined.drop(*(f"_{name}_carried" for name in measures))
 
 
 def with_previous(rows: DataFrame, *, by: Sequence[str], order: Sequence[str], **previous: str) -> DataFrame:
     """``lag`` within ``by`` groups of any size: adds ``new_name=column`` from the row before.
 
     ``by`` and ``order`` together identify a row. The last row of each block is also lent to the next
-    block, where it serves as the first row's predecessor, so one shuffle is enough. The result is
-    partitioned by ``by`` and ``block``, and ``closes_block`` marks the rows that were lent.
+    block, where it serves as the first row's predecessor, so one shuffle is enough. The result has the
+    columns of ``in_blocks`` and is partitioned by ``by`` and ``block``.
     """
-    fences = choose_fences(rows, [*by, *order])
     home = F.col("_home")
-    placed = rows.withColumn("_home", fences.block()).withColumn("closes_block", fences.closes(home))
+    placed = in_blocks(rows, order, by).withColumnRenamed("block", "_home")
     lent = placed.withColumn("block", F.explode(F.sequence(home, home + F.col("closes_block").cast("int"))))
     in_block = Window.partitionBy(*by, "block").orderBy(*order)
     lagged = lent.withColumns({name: F.lag(column).over(in_block) for name, column in previous.items()})

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.bands import TIER_CUTS, model_age_band, risk_tier
 from claimloom.functions.measures import exact_mean, or_zero, ratio, total_money, total_points, whole_quotient
-from claimloom.operators.conditions import is_active
+from claimloom.operators.conditions import conditions, is_active
+from claimloom.operators.joins import join_lookup
 from claimloom.operators.readmissions import LABEL
 from claimloom.schemas import PATIENT, PATIENT_PAYMENT_YEAR, POINTS_TOTAL
-from claimloom.session import shuffle_partitions
+from claimloom.session import shuffle_partitions, stored
+from claimloom.sources.lookups import Lookups
 
 UNSCORED = "Unscored"
 _SCORE = "raw_raf_score"
@@ -58,22 +60,29 @@ def score_percentiles(mart: DataFrame, percent_points: Sequence[int]) -> DataFra
     return listed.select("payment_year", "percent_point", "patient_count", "approx_score")
 
 
-def highest_risk(scored: DataFrame, conditions: DataFrame, claims: DataFrame, per_year: int) -> DataFrame:
-    """The ``per_year`` highest scores of each year, with the patient's conditions and claims counted."""
-    spark = scored.sparkSession
+def _leaders(scored: DataFrame, per_year: int) -> DataFrame:
+    """The ``per_year`` highest scores of each year, with their ``risk_rank``."""
 
-    def leaders(rows: DataFrame, *within: Column) -> DataFrame:
+    def best(rows: DataFrame, *within: Column) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("payment_year", *within).orderBy(F.desc(_SCORE), PATIENT))
         return rows.withColumn("risk_rank", rank).where(F.col("risk_rank") <= per_year)
 
     # Up to this limit Spark trims every task's rows before a year's candidates meet; beyond it, heats do.
-    if per_year > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        scored = leaders(scored, F.pmod(F.xxhash64(PATIENT), F.lit(shuffle_partitions(spark))))
-    active = _per_patient_year(conditions.where(is_active())).agg(F.count("*").alias("active_conditions"))
-    billed = _per_patient_year(claims).agg(F.count("*").alias("claim_count"))
-    counted = leaders(scored).join(active, PATIENT_PAYMENT_YEAR, "left").join(billed, PATIENT_PAYMENT_YEAR, "left")
-    counts = (or_zero(name).alias(name) for name in ("active_conditions", "claim_count"))
-    return counted.select("payment_year", "risk_rank", PATIENT, _SCORE, "age", "sex_code", *counts)
+    if per_year > int(scored.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        scored = best(scored, F.pmod(F.xxhash64(PATIENT), F.lit(shuffle_partitions(scored.sparkSession))))
+    return best(scored).select("payment_year", "risk_rank", PATIENT, _SCORE, "age", "sex_code")
+
+
+def highest_risk(scored: DataFrame, claims: DataFrame, lookups: Lookups, per_year: int) -> DataFrame:
+    """The ``per_year`` highest scores of each year. Conditions and claims are counted for these patients only."""
+    leaders = stored(_leaders(scored, per_year))
+    theirs = join_lookup(claims, leaders.select(PATIENT), [PATIENT], "left_semi", spread_by=["claim_id"])
+    active = conditions(theirs, lookups.crosswalk, lookups.hierarchy).where(is_active())
+    counted = leaders
+    for name, rows in (("active_conditions", active), ("claim_count", theirs)):
+        counts = _per_patient_year(rows).agg(F.count("*").alias(name))
+        counted = counted.join(counts, PATIENT_PAYMENT_YEAR, "left").select(*counted.columns, or_zero(name).alias(name))
+    return counted
 
 
 def tier_transitions(mart: DataFrame, cuts: tuple[Decimal, Decimal] = TIER_CUTS) -> DataFrame:

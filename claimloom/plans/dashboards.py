@@ -35,7 +35,7 @@ def approx_score_quantiles(
 def top_risk_patients(spark: SparkSession, data_dir: str, per_year: int = 100) -> DataFrame:
     """The highest-risk patients of each payment year, for care management."""
     tables = open_tables(spark, data_dir)
-    return population.highest_risk(tables.scored, tables.conditions, tables.silver, per_year)
+    return population.highest_risk(tables.scored, tables.silver, tables.lookups, per_year)
 
 
 def risk_tier_transitions(spark: SparkSession, data_dir: str, cuts: tuple[Decimal, Decimal] = TIER_CUTS) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -59,21 +60,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that stores rows for the length of the block and returns them as stored.
+def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new table in the shared folder, or in ``parent``, and return them as stored.
 
-    Unlike a checkpoint, the stored rows have a known size, by which a join can decide whether to
-    broadcast them, and they don't pile up under a job that runs for months.
+    Unlike a checkpoint, a table has a known size, by which a join can decide whether to broadcast it.
     """
-    with files.working_folder(spark, _shared_folder(spark)) as folder:
+    path = f"{parent or _shared_folder(rows.sparkSession)}/rows_{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-        def keep(rows: DataFrame) -> DataFrame:
-            path = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(path)
-            return spark.read.schema(rows.schema).parquet(path)
 
-        yield keep
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a ``stored`` whose tables last as long as the block, so that a stream doesn't pile them up."""
+    with files.working_folder(spark, _shared_folder(spark)) as folder:
+        yield partial(stored, parent=folder)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,28 +1,22 @@
 """Comparison of a Spark result with what DuckDB computes from the same tables."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-INPUT_TABLES = (
-    "inpatient_claims",
-    "beneficiary_summary",
-    "bronze_pages",
-    "beneficiary_files",
-    "load_runs",
-    "icd9_crosswalk",
-    "hcc_hierarchy",
-    "hcc_weights",
-)
+from tests.awkward import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement over the raw tables of a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return pa.table(connection.sql(sql))
@@ -50,3 +44,22 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
             pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
             differing = [pair for pair in pairs if not _same(*pair)]
             assert not differing, f"{name} differs in {len(differing)} rows, such as {differing[:3]}"
+
+
+def assert_query_matches_sql(
+    spark: SparkSession, data_dirs: dict, queries: dict, statements: dict, data: str, name: str
+) -> None:
+    """Compare the query and the statement called ``name`` on the folder called ``data``."""
+    assert_matches_sql(queries[name](spark, data_dirs[data]), statements[name], data_dirs[data])
+
+
+def run_ahead(request: pytest.FixtureRequest, check: Callable[[str, str], None]) -> Iterator[dict[tuple, Future]]:
+    """Start ``check(data, name)`` for each selected test of a module that uses the requesting fixture.
+
+    One small query leaves most cores idle, so several run at a time and each test awaits its own.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in tests if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["data"], case["name"]): pool.submit(check, case["data"], case["name"]) for case in cases}
+    pool.shutdown(cancel_futures=True)
