@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom import schemas
 from claimloom.jobs.delta_load import load_delta
 from claimloom.jobs.enrollment_load import load_enrollment
+from claimloom.jobs.export_load import load_export
 from claimloom.jobs.gold import build_gold, store_labels
 from claimloom.jobs.lakehouse import run_lakehouse
 from claimloom.jobs.readmission_model import score_mart, train_model
@@ -25,7 +26,7 @@ from claimloom.plans.index import named_queries
 from claimloom.plans.tables import SALT_SETTING
 from claimloom.session import build_session, checkpointed
 from claimloom.sources.enrollment import lines_of_folder, read_bronze_enrollment
-from claimloom.sources.feed import FEED_FORMATS, read_feed, stream_feed
+from claimloom.sources.feed import FEED_FORMATS, find_extra_fields, read_export, read_feed, stream_feed
 from claimloom.sources.lake import Gold, Lake, silver_table
 from claimloom.sources.lookups import read_lookup_csv, read_lookups, store_lookups
 from claimloom.sources.pages import read_page_folder
@@ -44,6 +45,10 @@ _OPTIONS = {
     "feed": {"help": "file or folder of raw claim records"},
     "format": {"help": "format of the claim records", "choices": FEED_FORMATS, "default": "parquet"},
     "extra-fields": {"help": "further text fields of the feed to carry along", "nargs": "*", "default": ()},
+    "all-fields": {"help": "carry along every field that the files hold", "action": "store_true", "default": False},
+    "export": {"help": "CSV file or folder of claims without record numbers"},
+    "first-number": {"help": "record number to begin at, above those in the feed", "type": int, "default": 0},
+    "first-stamp": {"help": "change time of the first record that has none, as yyyy-MM-ddTHH:mm:ss"},
     "pages": {"help": "folder of pages downloaded from the vendor"},
     "files": {"help": "folder of delivered enrollment CSV files"},
     "enrollment": {"help": "Bronze enrollment folder, or a path ending in .parquet"},
@@ -74,7 +79,7 @@ _OPTIONS = {
     "parameters": {"help": 'the query\'s parameters, such as {"page": 2}', "type": json.loads, "default": {}},
     "save": {"help": "new folder for the whole result as Parquet; else its first rows are shown", "default": None},
 }
-_FEED = ("feed", "format", "extra-fields")
+_FEED = ("feed", "format", "extra-fields", "all-fields")
 _STREAM = (*_FEED, "progress", "interval", "files-per-batch")
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
@@ -98,12 +103,16 @@ def _salt(args: Arguments) -> str:
     raise SystemExit(f"give the masking salt with --salt-file or in ${SALT_VARIABLE}")
 
 
+def _extra_fields(spark: SparkSession, args: Arguments) -> Sequence[str]:
+    return find_extra_fields(spark, args.feed, args.format) if args.all_fields else args.extra_fields
+
+
 def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_feed(spark, args.feed, args.format, args.extra_fields)
+    return read_feed(spark, args.feed, args.format, _extra_fields(spark, args))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> tuple[DataFrame, Progress]:
-    feed = stream_feed(spark, args.feed, args.format, args.extra_fields, args.files_per_batch)
+    feed = stream_feed(spark, args.feed, args.format, _extra_fields(spark, args), args.files_per_batch)
     return feed, Progress(args.progress, args.interval)
 
 
@@ -126,6 +135,12 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     run_lakehouse(Lake(spark, args.lake), args.run_id, *inputs, _salt(args))
 
 
+@_command("load-export", "export", "feed", "first-number", "first-stamp")
+def _load_export(spark: SparkSession, args: Arguments) -> None:
+    """Number and stamp the rows of a bulk CSV export, and add them to a Parquet feed."""
+    load_export(read_export(spark, args.export, args.first_number), args.feed, args.first_stamp)
+
+
 @_command("load-delta", *_FEED, "bronze", "marks")
 def _load_delta(spark: SparkSession, args: Arguments) -> None:
     """Land the claims changed since the stored mark, and advance the mark."""
@@ -150,10 +165,11 @@ def _build_silver(spark: SparkSession, args: Arguments) -> None:
     build_silver(_feed(spark, args), silver_table(spark, args.silver), _salt(args))
 
 
-@_command("build-silver-from-pages", "pages", "silver", "salt-file")
+@_command("build-silver-from-pages", "pages", "extra-fields", "silver", "salt-file")
 def _build_silver_from_pages(spark: SparkSession, args: Arguments) -> None:
     """Write Silver from the vendor's JSON pages, skipping and reporting damaged ones."""
-    build_silver_from_pages(read_page_folder(spark, args.pages), silver_table(spark, args.silver), _salt(args))
+    pages = read_page_folder(spark, args.pages)
+    build_silver_from_pages(pages, silver_table(spark, args.silver), _salt(args), args.extra_fields)
 
 
 @_command("merge-silver", *_FEED, "silver", "salt-file")
@@ -201,7 +217,7 @@ def _test_mart(spark: SparkSession, args: Arguments) -> None:
 def _register(spark: SparkSession, args: Arguments) -> None:
     """Enter Silver and the Gold tables in the catalog, for SQL and dashboards."""
     for name, table in Lake(spark, args.lake).masked_tables().items():
-        table.register(f"{args.database}.{name}")
+        table.register(f"{args.database}.{name}", all_columns=True)
 
 
 @_command("rotate-salt", "lake", "salt-file", "new-salt-file")

@@ -45,8 +45,3 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 def pages_needed(records: Column, page_size: int) -> Column:
     """How many pages hold that many records."""
     return whole_quotient(records + (page_size - 1), page_size)
-
-
-def year_label(year: Column | str) -> Column:
-    """The year's digits, or ``all`` for the null year of a total row."""
-    return F.coalesce((F.col(year) if isinstance(year, str) else year).cast("string"), F.lit("all"))

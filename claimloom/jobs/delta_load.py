@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.parsing import require_stamp
 from claimloom.operators.changes import changed_after
 from claimloom.sources import files
-from claimloom.sources.feed import MAX_PAGE_SIZE, finish_landing, land_pages
+from claimloom.sources.feed import MAX_PAGE_SIZE, finish_landing, land_delivery
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ def load_delta(feed: DataFrame, bronze: str, marks: str, page_size: int = MAX_PA
         log.info("Nothing has changed since %s", mark)
         return DeltaLoad(0, None, mark)
     delivery = _delivery_after(mark)
-    land_pages(delta.where(F.col("updated_at") <= new_mark), bronze, delivery, {"mark": new_mark}, page_size)
+    land_delivery(delta.where(F.col("updated_at") <= new_mark), bronze, delivery, {"mark": new_mark}, page_size)
     store_mark(spark, marks, new_mark)
     log.info("Landed %d records; the mark moved from %s to %s", records, mark, new_mark)
     return DeltaLoad(records, f"{bronze}/{delivery}", new_mark)

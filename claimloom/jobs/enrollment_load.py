@@ -36,7 +36,8 @@ def load_enrollment(lines: DataFrame, bronze: str, table_name: str) -> DataFrame
             F.count_if(~F.col("is_accepted")), F.sum(F.when(F.col("is_accepted"), F.col("bad_lines")))
         ).first()
         if refused or malformed:
-            flawed.write.mode("append").json(rejects_folder(bronze))
-            log.warning("Refused %d files and %d further lines; see %s", refused, malformed or 0, rejects_folder(bronze))
+            report = rejects_folder(bronze)
+            flawed.write.mode("append").json(report)
+            log.warning("Refused %d files and %d further lines; see %s", refused, malformed or 0, report)
         bronze_enrollment_writer(accepted_rows(lines)).mode("append").save(bronze)
     return register_bronze_enrollment(spark, bronze, table_name)

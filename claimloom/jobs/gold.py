@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.parsing import is_filled, parse_date
 from claimloom.operators import quality
-from claimloom.operators.conditions import as_flags, condition_sets, conditions
+from claimloom.operators.conditions import as_flags, condition_sets, conditions, conditions_of_sets
 from claimloom.operators.demographics import demographics
 from claimloom.operators.readmissions import label_patient_years
 from claimloom.operators.scoring import risk_scores
 from claimloom.operators.staging import staged_beneficiaries, staged_claims
-from claimloom.schemas import PATIENT, PATIENT_CLAIM_YEAR
+from claimloom.schemas import PATIENT
 from claimloom.session import run_together, workspace
 from claimloom.sources.lake import Gold
 from claimloom.sources.lookups import Lookups
@@ -66,17 +66,18 @@ def build_gold(silver: DataFrame, enrollment: DataFrame, lookups: Lookups, gold:
     with workspace(gold.spark) as keep:
 
         def claims_side() -> DataFrame:
-            found = conditions(gold.store("stage_claims", staged_claims(silver)), lookups.crosswalk, lookups.hierarchy)
-            return keep(found.select(*PATIENT_CLAIM_YEAR, "cc_category", "suppressed_by"))
+            claims = gold.store("stage_claims", staged_claims(silver))
+            return keep(condition_sets(conditions(claims, lookups.crosswalk, lookups.hierarchy)))
 
         def enrollment_side() -> DataFrame:
             return gold.store("patient_demographics", demographics(_store_beneficiaries(enrollment, gold, salt)))
 
-        found, people = run_together(gold.spark, claims_side, enrollment_side)
+        sets, people = run_together(gold.spark, claims_side, enrollment_side)
+        found = conditions_of_sets(sets.drop("active"), lookups.hierarchy)
         run_together(
             gold.spark,
-            lambda: gold["condition_flags"].replace_all(as_flags(condition_sets(found), "shown")),
-            lambda: gold["condition_flags_suppressed"].replace_all(as_flags(condition_sets(found), "active")),
+            lambda: gold["condition_flags"].replace_all(as_flags(sets, "shown")),
+            lambda: gold["condition_flags_suppressed"].replace_all(as_flags(sets, "active")),
             lambda: gold["patient_risk_scores"].replace_all(risk_scores(people, found, lookups.weights)),
         )
     log.info("Built %s in %s", ", ".join(SCORING_TABLES), gold.folder)

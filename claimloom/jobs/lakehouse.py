@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 
 from claimloom.jobs.gold import build_gold, store_labels
 from claimloom.jobs.silver import build_silver, merge_records
-from claimloom.schemas import CLAIM_FIELDS
+from claimloom.schemas import further_fields
 from claimloom.session import run_together
 from claimloom.sources import files
 from claimloom.sources.enrollment import bronze_enrollment_writer, read_bronze_enrollment
-from claimloom.sources.feed import finish_landing, land_pages, read_feed
+from claimloom.sources.feed import finish_landing, land_delivery, read_feed
 from claimloom.sources.lake import Lake
 from claimloom.sources.lookups import Lookups, read_lookups, store_lookups
 
@@ -50,7 +50,9 @@ def _update_gold(lake: Lake, salt: str) -> None:
     build_gold(lake.silver.read(), enrollment, read_lookups(lake.spark, lake.lookups), lake.gold, salt)
 
 
-def run_lakehouse(lake: Lake, run_id: str, claims: DataFrame, enrollment: DataFrame, lookups: Lookups, salt: str) -> None:
+def run_lakehouse(
+    lake: Lake, run_id: str, claims: DataFrame, enrollment: DataFrame, lookups: Lookups, salt: str
+) -> None:
     """Add a delivery of claims to the lake, replace the enrollment years given, and rebuild Gold.
 
     Each stage reads only what earlier stages have stored and leaves a receipt under ``run_id``, such
@@ -69,11 +71,10 @@ def run_lakehouse(lake: Lake, run_id: str, claims: DataFrame, enrollment: DataFr
 
     run_together(
         lake.spark,
-        partial(stage, "bronze_claims", land_pages, claims, lake.bronze_claims, run_id),
+        partial(stage, "bronze_claims", land_delivery, claims, lake.bronze_claims, run_id),
         partial(stage, "bronze_enrollment", _land_enrollment, lake, enrollment),
         partial(stage, "lookups", store_lookups, lookups, lake.lookups),
     )
-    extra_fields = [name for name in claims.columns if name not in ("feed_seq", *CLAIM_FIELDS)]
-    stage("silver", _update_silver, lake, salt, extra_fields)
+    stage("silver", _update_silver, lake, salt, further_fields(claims.columns))
     stage("gold", _update_gold, lake, salt)
     stage("labels", store_labels, lake.gold)

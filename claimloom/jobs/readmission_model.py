@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.bands import MODEL_AGE_BANDS, MODEL_AGE_EDGES
 from claimloom.ml.evaluation import outreach_level, roc_auc, threshold_metrics
+from claimloom.ml.features import FEATURES
 from claimloom.ml.model import DEFAULT_SETTINGS, BoostingSettings, ReadmissionModel
-from claimloom.ml.validation import HoldoutRun, LabelCounts, fit_with_holdout
+from claimloom.ml.splits import LabelCounts
+from claimloom.ml.validation import HoldoutRun, run_holdout
 from claimloom.operators.readmissions import training_set
 from claimloom.schemas import PATIENT_PAYMENT_YEAR
 from claimloom.session import checkpointed
@@ -40,7 +42,7 @@ def _measure(run: HoldoutRun) -> dict[str, Any]:
         "roc_auc": roc_auc(holdout, "probability").first().roc_auc if is_measurable else None,
         **by_threshold[HEADLINE_THRESHOLD],
         "thresholds": [{"threshold": threshold, **measures} for threshold, measures in by_threshold.items()],
-        "features": list(run.model.features),
+        "features": list(FEATURES),
         "age_bins": list(MODEL_AGE_EDGES),
         "age_labels": list(MODEL_AGE_BANDS),
     }
@@ -50,7 +52,7 @@ def train_model(
     gold: Gold, model_folder: str, metrics_folder: str, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> dict[str, Any]:
     """Fit and evaluate a new version of the model, save it with its metrics, and return the metrics."""
-    run = fit_with_holdout(training_set(gold.scored_patients(), gold["readmission_labels"].read()), settings)
+    run = run_holdout(training_set(gold.scored_patients(), gold["readmission_labels"].read()), settings)
     metrics = _measure(run) | {"settings": asdict(settings), "version": run.model.save(gold.spark, model_folder)}
     files.write_document(gold.spark, f"{metrics_folder}/{metrics['version']}.json", metrics)
     log.info("Saved model %(version)s: ROC AUC %(roc_auc)s on %(n_test)d held-out patient-years", metrics)
@@ -60,5 +62,5 @@ def train_model(
 def score_mart(gold: Gold, model_folder: str) -> DataFrame:
     """Store and return the latest model's probability and outreach level for every row of the mart."""
     predicted = ReadmissionModel.load(gold.spark, model_folder).predict(gold.scored_patients())
-    levels = predicted.select(*PATIENT_PAYMENT_YEAR, "raw_raf_score", "probability", outreach_level().alias("outreach_level"))
-    return gold.store("readmission_predictions", levels)
+    probabilities = predicted.select(*PATIENT_PAYMENT_YEAR, "raw_raf_score", "probability")
+    return gold.store("readmission_predictions", probabilities.withColumn("outreach_level", outreach_level()))

@@ -49,7 +49,9 @@ def _refresh(
         _replace_patients(target, patients, fresh)
 
 
-def refresh_scores(delta: DataFrame, claims: YearTable, mart: YearTable, demographics: DataFrame, lookups: Lookups) -> None:
+def refresh_scores(
+    delta: DataFrame, claims: YearTable, mart: YearTable, demographics: DataFrame, lookups: Lookups
+) -> None:
     """Merge a delta of cleaned claims into ``claims`` and rescore its patients in the stored mart."""
 
     def rescore(their_claims: DataFrame, patients: DataFrame) -> DataFrame:

@@ -58,7 +58,10 @@ def rotate_salt(tables: Sequence[YearTable], bronze: Sequence[DataFrame], old_sa
 
 def rows_per_patient(tables: dict[str, YearTable], pairs: DataFrame) -> DataFrame:
     """For each stored patient, both hashes and the rows that carry the new one in each named table."""
-    owners = (table.read().select(F.col(PATIENT).alias("new_hash"), F.lit(name).alias("name")) for name, table in tables.items())
+    owners = (
+        table.read().select(F.col(PATIENT).alias("new_hash"), F.lit(name).alias("name"))
+        for name, table in tables.items()
+    )
     counts = (F.count_if(F.col("name") == name).alias(name) for name in tables)
     counted = reduce(DataFrame.union, owners).groupBy("new_hash").agg(*counts)
     return counted.join(pairs, "new_hash", "left").select("old_hash", "new_hash", *tables)

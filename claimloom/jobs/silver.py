@@ -69,10 +69,13 @@ def log_damage(counts: dict[str, int | None]) -> None:
         log.warning("Some Bronze pages are damaged; the query bronze_page_damage lists them: %s", counts)
 
 
-def build_silver_from_pages(pages: DataFrame, silver: YearTable, salt: str) -> RunSummary:
+def build_silver_from_pages(
+    pages: DataFrame, silver: YearTable, salt: str, extra_fields: Sequence[str] = ()
+) -> RunSummary:
     """``build_silver`` over the vendor's pages. Damage is noted in the same pass and doesn't stop it."""
     damage = Observation()
-    summary = build_silver(page_records(parse_pages(pages).observe(damage, *damage_counts())), silver, salt, PAGE_ARRIVAL)
+    parsed = parse_pages(pages, extra_fields).observe(damage, *damage_counts())
+    summary = build_silver(page_records(parsed), silver, salt, PAGE_ARRIVAL)
     log_damage(damage.get)
     return summary
 

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.measures import or_zero, ratio
+from claimloom.ml.splits import label_counts
 from claimloom.operators.ordering import running_sum, with_preceding
 from claimloom.operators.readmissions import LABEL
-from claimloom.session import checkpointed
+from claimloom.session import checkpointed, small_table
 
 # The probabilities from which broad, standard and intensive outreach begin.
 OUTREACH_THRESHOLDS = (Decimal("0.3"), Decimal("0.5"), Decimal("0.7"))
@@ -21,10 +22,6 @@ OUTREACH_THRESHOLDS = (Decimal("0.3"), Decimal("0.5"), Decimal("0.7"))
 _BLOCKS_PER_POINT = 100
 
 
-def _label_counts() -> list[Column]:
-    return [F.count_if(F.col(LABEL) == 1).alias("positives"), F.count_if(F.col(LABEL) == 0).alias("negatives")]
-
-
 def _precision_recall_f1(positives: Column) -> list[Column]:
     hits, predicted = F.col("true_positives"), F.col("true_positives") + F.col("false_positives")
     return [
@@ -58,7 +55,7 @@ def roc_auc(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     narrow blocks and the blocks into the whole, so no pair is ever formed.
     """
     ties = F.col("positives").cast("double") * F.col("negatives") / 2
-    scores = rows.groupBy(*by, score).agg(*_label_counts())
+    scores = rows.groupBy(*by, score).agg(*label_counts())
     placed = scores.withColumns({"wins": ties, "block": F.floor(F.col(score) * _BLOCKS_PER_POINT)})
     whole = _merge_ranges(_merge_ranges(placed, [*by, "block"], score), by, "block")
     return whole.withColumn("roc_auc", ratio("wins", 2 * ties)).drop("wins")
@@ -67,13 +64,13 @@ def roc_auc(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
 def yearly_roc_auc(rows: DataFrame, score: str) -> DataFrame:
     """``roc_auc`` for each payment year, and always one row for ``all`` years."""
     labelled = rows.withColumn("year_label", F.explode(F.array(F.col("payment_year").cast("string"), F.lit("all"))))
-    unlabelled = rows.sparkSession.sql("SELECT 'all' AS year_label")
+    unlabelled = small_table(rows.sparkSession, [{"year_label": "all"}], "year_label string")
     return roc_auc(labelled.unionByName(unlabelled, allowMissingColumns=True), score, ["year_label"])
 
 
 def threshold_curve(rows: DataFrame, score: str) -> DataFrame:
     """The outcome of calling every row at or above a cut-off positive, for each score that occurs."""
-    scores = checkpointed(rows.groupBy(F.col(score).alias("threshold")).agg(*_label_counts()))
+    scores = checkpointed(rows.groupBy(F.col(score).alias("threshold")).agg(*label_counts()))
     ranked = with_preceding(
         scores.withColumn("block", -F.floor(F.col("threshold") * _BLOCKS_PER_POINT)),
         order=[F.desc("threshold")],
@@ -97,7 +94,7 @@ def threshold_metrics(predictions: DataFrame, thresholds: Sequence[Decimal] = OU
     outcomes = [
         F.struct(
             F.lit(threshold).alias("threshold"),
-            *_label_counts(),
+            *label_counts(),
             F.count_if(_reaches(threshold) & is_positive).alias("true_positives"),
             F.count_if(_reaches(threshold) & ~is_positive).alias("false_positives"),
         )
@@ -111,7 +108,8 @@ def calibration(predictions: DataFrame, bins: int = 10) -> DataFrame:
     """Mean probability against observed rate in each of ``bins`` equal ranges, empty ones included."""
     probability = F.col("probability")
     own_bin = F.least(F.floor(probability * bins), F.lit(bins - 1)).cast("int")
-    every_bin = predictions.sparkSession.range(bins, numPartitions=1).select(F.col("id").cast("int").alias("probability_bin"))
+    numbers = [{"probability_bin": number} for number in range(bins)]
+    every_bin = small_table(predictions.sparkSession, numbers, "probability_bin int")
     binned = (
         predictions.select(own_bin.alias("probability_bin"), probability, LABEL)
         .unionByName(every_bin, allowMissingColumns=True)

@@ -5,25 +5,30 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.measures import or_zero
-from claimloom.ml.features import FEATURES, with_indicators
-from claimloom.ml.splits import SEED, positive_weight
+from claimloom.ml.features import FEATURES, INDICATORS, with_indicators
+from claimloom.ml.splits import SEED, LabelCounts
 from claimloom.operators.readmissions import LABEL
-from claimloom.schemas import PATIENT_PAYMENT_YEAR
+from claimloom.schemas import PATIENT_PAYMENT_YEAR, SCORE_COLUMNS
 from claimloom.session import checkpointed
 from claimloom.sources import files
 
 log = logging.getLogger(__name__)
 
-# Examples with equal features and label are merged into at most this many weighted rows.
-LOTS_PER_PROFILE = 32
+# Examples that the trees can't tell apart are merged into at most this many weighted rows.
+LOTS_PER_PROFILE = 4
 ROWS_PER_TASK = 5_000
 
+# For each score, the values at which a new bin begins.
+Cuts = dict[str, list[float]]
+
+_SCORE_BINS = [f"{name}_bin" for name in SCORE_COLUMNS]
+_TREE_INPUTS = [*_SCORE_BINS, *INDICATORS]
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -34,34 +39,42 @@ class BoostingSettings:
     learning_rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8
+    bins: int = 64
     seed: int = SEED
 
 
 DEFAULT_SETTINGS = BoostingSettings()
 
 
-def _assemble(rows: DataFrame, features: tuple[str, ...]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+def _with_tree_inputs(scored: DataFrame, cuts: Cuts) -> DataFrame:
+    edges = [[-math.inf, *cuts[name], math.inf] for name in SCORE_COLUMNS]
+    binned = Bucketizer(splitsArray=edges, inputCols=SCORE_COLUMNS, outputCols=_SCORE_BINS).transform(scored)
+    # The cast drops the metadata that would make the trees take the bins for unordered categories.
+    return with_indicators(binned).withColumns({name: F.col(name).cast("int") for name in _SCORE_BINS})
+
+
+def _assembled(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=_TREE_INPUTS, outputCol="features").transform(rows)
 
 
 @dataclass(frozen=True)
 class ReadmissionModel:
-    """Fitted trees and the order of their features. Without any example there are no trees."""
+    """The bins of the scores and the trees fitted on them. A model without any example has neither."""
 
-    trees: GBTClassificationModel | None
-    features: tuple[str, ...] = FEATURES
+    cuts: Cuts | None = None
+    trees: GBTClassificationModel | None = None
 
     def predict(self, scored: DataFrame) -> DataFrame:
         """Add the ``probability`` of a readmission, on the scale where both labels weigh the same."""
         if self.trees is None:
             return scored.withColumn("probability", F.lit(0.5))
-        predicted = self.trees.transform(_assemble(with_indicators(scored), self.features))
+        predicted = self.trees.transform(_assembled(_with_tree_inputs(scored, self.cuts)))
         return predicted.select(*scored.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain of all splits, in feature order; all 0 without a split."""
-        shares = self.trees.featureImportances.toArray() if self.trees else [0] * len(self.features)
-        return {name: float(share) for name, share in zip(self.features, shares, strict=True)}
+        shares = self.trees.featureImportances.toArray() if self.trees else [0] * len(FEATURES)
+        return {name: float(share) for name, share in zip(FEATURES, shares, strict=True)}
 
     def save(self, spark: SparkSession, folder: str) -> str:
         """Add the model to ``folder`` as its next version, which is returned. Earlier ones are kept."""
@@ -69,47 +82,45 @@ class ReadmissionModel:
         version = f"v{max(numbers, default=0) + 1:06d}"
         if self.trees:
             self.trees.save(f"{folder}/{version}/trees")
-        manifest = {"features": self.features, "has_trees": self.trees is not None}
-        files.write_document(spark, f"{folder}/{version}/model.json", manifest)
+        files.write_document(spark, f"{folder}/{version}/model.json", {"features": FEATURES, "cuts": self.cuts})
         return version
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ReadmissionModel":
-        """The latest version in ``folder`` that was saved completely."""
+        """The latest version in ``folder`` that was saved completely. Its features must be today's."""
         for version in reversed(files.list_names(spark, folder)):
             if files.exists(spark, f"{folder}/{version}/model.json"):
                 manifest = files.read_document(spark, f"{folder}/{version}/model.json")
-                trees = GBTClassificationModel.load(f"{folder}/{version}/trees") if manifest["has_trees"] else None
-                return cls(trees, tuple(manifest["features"]))
+                if tuple(manifest["features"]) != FEATURES:
+                    raise ValueError(f"model {version} was fitted on other features: {manifest['features']}")
+                trees = GBTClassificationModel.load(f"{folder}/{version}/trees") if manifest["cuts"] else None
+                return cls(manifest["cuts"], trees)
         raise FileNotFoundError(f"no saved model in {folder}")
 
 
-def weighted_profiles(examples: DataFrame) -> DataFrame:
-    """Merge the examples that have equal features and label, keeping their number as ``count``.
+def find_cuts(examples: DataFrame, bins: int) -> Cuts:
+    """Cut each score at its exact quantiles, which unlike a sketch's don't depend on row order.
 
-    Boosting reads its input once per level of every tree. Scores have three decimals, so the
-    number of distinct profiles levels off however many patients there are, while every example
-    still counts. A common profile stays in several lots, so that row sampling thins it out
-    instead of dropping it.
+    They are found from a count per distinct score, and the weight table bounds the number of those.
     """
-    lot = F.pmod(F.xxhash64(*PATIENT_PAYMENT_YEAR), F.lit(LOTS_PER_PROFILE)).alias("lot")
-    return with_indicators(examples).groupBy(*FEATURES, LABEL, lot).count()
+    shares = [step / bins for step in range(1, bins)]
+    quantiles = examples.agg(*(F.percentile(name, shares) for name in SCORE_COLUMNS)).first()
+    return {name: sorted(set(values)) for name, values in zip(SCORE_COLUMNS, quantiles, strict=True)}
 
 
-def fit_model(examples: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS) -> ReadmissionModel:
-    """Fit on rows of the training set. The same rows give the same model, in whatever order they come."""
-    profiles = checkpointed(weighted_profiles(examples))
-    is_positive, count = F.col(LABEL) == 1, F.col("count")
-    balance = positive_weight(or_zero(F.sum(F.when(is_positive, count))), or_zero(F.sum(F.when(~is_positive, count))))
-    size, weight = profiles.agg(F.count("*"), balance).first()
-    if not size:
-        log.warning("There are no training examples; the model will give every patient the same probability")
-        return ReadmissionModel(None)
+def weighted_profiles(examples: DataFrame, cuts: Cuts) -> DataFrame:
+    """Merge the examples that have equal bins, indicators and label, keeping their number as ``count``.
 
-    tasks = min(math.ceil(size / ROWS_PER_TASK), examples.sparkSession.sparkContext.defaultParallelism)
-    arranged = profiles.repartition(tasks, *profiles.columns).sortWithinPartitions(*profiles.columns)
-    weighted = arranged.withColumn("weight", count * F.when(is_positive, weight or 1.0).otherwise(1.0))
-    classifier = GBTClassifier(
+    Boosting reads its input once per level of every tree. After the merge, the number of rows is
+    bounded however many patients there are, while every example still counts. A common profile
+    stays in several lots, so that row sampling thins it out instead of dropping it.
+    """
+    lot = F.pmod(F.xxhash64(*PATIENT_PAYMENT_YEAR), F.lit(LOTS_PER_PROFILE)).alias("lot")
+    return _with_tree_inputs(examples, cuts).groupBy(*_TREE_INPUTS, LABEL, lot).count()
+
+
+def _classifier(settings: BoostingSettings) -> GBTClassifier:
+    return GBTClassifier(
         labelCol=LABEL,
         weightCol="weight",
         maxIter=settings.trees,
@@ -117,8 +128,27 @@ def fit_model(examples: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS
         stepSize=settings.learning_rate,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
+        maxBins=settings.bins,
         seed=settings.seed,
+        checkpointInterval=4,
     )
+
+
+def fit_model(examples: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS) -> ReadmissionModel:
+    """Fit on rows of the training set, which are read several times and should be stored.
+
+    The same rows give the same model, in whatever order they come and on a cluster of any size.
+    """
+    labels = LabelCounts.of(examples)
+    if not labels.rows:
+        log.warning("There are no training examples; the model will give every patient the same probability")
+        return ReadmissionModel()
+
+    cuts = find_cuts(examples, settings.bins)
+    profiles = checkpointed(weighted_profiles(examples, cuts))
+    tasks = math.ceil(profiles.count() / ROWS_PER_TASK)
+    arranged = profiles.repartition(tasks, *profiles.columns).sortWithinPartitions(*profiles.columns)
+    class_weight = F.when(F.col(LABEL) == 1, labels.positive_weight or 1.0).otherwise(1.0)
+    weighted = _assembled(arranged).select("features", LABEL, (F.col("count") * class_weight).alias("weight"))
     # Every one of the many small jobs of boosting ships the input's lineage, so it is cut first.
-    training_rows = checkpointed(_assemble(weighted, FEATURES).select("features", LABEL, "weight"))
-    return ReadmissionModel(classifier.fit(training_rows))
+    return ReadmissionModel(cuts, _classifier(settings).fit(checkpointed(weighted)))

@@ -1,5 +1,7 @@
 """Repeatable divisions of the training set, and the balance of its two labels."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,40 @@ TRAIN, TEST = "train", "test"
 _BLOCK_BITS = 14
 
 
-def _holdout_size(rows: Column, holdout_percent: int) -> Column:
-    return whole_quotient(rows * holdout_percent + 50, 100)
+def label_counts() -> list[Column]:
+    """The aggregates ``positives`` and ``negatives``."""
+    return [F.count_if(F.col(LABEL) == 1).alias("positives"), F.count_if(F.col(LABEL) == 0).alias("negatives")]
+
+
+class LabelCounts(NamedTuple):
+    """How many rows have each label."""
+
+    positives: int
+    negatives: int
 
+    @classmethod
+    def of(cls, examples: DataFrame) -> "LabelCounts":
+        """Count the labels of ``examples``."""
+        return cls(*examples.agg(*label_counts()).first())
 
-def positive_weight(positives: Column, negatives: Column) -> Column:
-    """The weight with which the positive rows together count as much as the negative ones."""
-    return negatives / F.greatest(positives, F.lit(1))
+    @property
+    def rows(self) -> int:
+        """The number of all rows."""
+        return self.positives + self.negatives
+
+    @property
+    def has_both(self) -> bool:
+        """Whether there is anything to tell apart."""
+        return self.positives > 0 and self.negatives > 0
+
+    @property
+    def positive_weight(self) -> float:
+        """The weight with which the positive rows together count as much as the negative ones."""
+        return self.negatives / max(self.positives, 1)
+
+
+def _holdout_size(rows: Column, holdout_percent: int) -> Column:
+    return whole_quotient(rows * holdout_percent + 50, 100)
 
 
 def split_by_label(examples: DataFrame, holdout_percent: int = HOLDOUT_PERCENT, seed: int = SEED) -> DataFrame:
@@ -51,7 +80,7 @@ def patient_fold(folds: int) -> Column:
 def label_balance(examples: DataFrame, holdout_percent: int = HOLDOUT_PERCENT) -> DataFrame:
     """Label counts of ``all`` rows and of both splits. The splits' sizes follow from the totals."""
     positives, negatives = F.col("positives"), F.col("negatives")
-    totals = examples.agg(F.count_if(F.col(LABEL) == 1).alias("positives"), F.count_if(F.col(LABEL) == 0).alias("negatives"))
+    totals = examples.agg(*label_counts())
 
     def part_of(total: Column) -> Column:
         held_out, split = _holdout_size(total, holdout_percent), F.col("split_name")
@@ -64,5 +93,5 @@ def label_balance(examples: DataFrame, holdout_percent: int = HOLDOUT_PERCENT) -
         positives,
         negatives,
         ratio(positives, positives + negatives).alias("positive_rate"),
-        positive_weight(positives, negatives).alias("positive_weight"),
+        (negatives / F.greatest(positives, F.lit(1))).alias("positive_weight"),
     )

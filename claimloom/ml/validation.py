@@ -8,39 +8,12 @@ from pyspark.sql import functions as F
 
 from claimloom.ml.evaluation import roc_auc
 from claimloom.ml.model import DEFAULT_SETTINGS, BoostingSettings, ReadmissionModel, fit_model
-from claimloom.ml.splits import TEST, TRAIN, patient_fold, split_by_label
+from claimloom.ml.splits import TEST, TRAIN, LabelCounts, patient_fold, split_by_label
 from claimloom.operators.readmissions import LABEL, training_set
 from claimloom.schemas import PATIENT
 from claimloom.session import checkpointed, run_together
 
 
-class LabelCounts(NamedTuple):
-    """How many rows have each label."""
-
-    positives: int
-    negatives: int
-
-    @classmethod
-    def of(cls, examples: DataFrame) -> "LabelCounts":
-        """Count the labels of ``examples``."""
-        return cls(*examples.agg(F.count_if(F.col(LABEL) == 1), F.count_if(F.col(LABEL) == 0)).first())
-
-    @property
-    def rows(self) -> int:
-        """The number of all rows."""
-        return self.positives + self.negatives
-
-    @property
-    def has_both(self) -> bool:
-        """Whether there is anything to tell apart."""
-        return self.positives > 0 and self.negatives > 0
-
-    @property
-    def positive_weight(self) -> float:
-        """The weight that training gives to a positive row."""
-        return self.negatives / max(self.positives, 1)
-
-
 class HoldoutRun(NamedTuple):
     """A model, the rows that it was fitted on, and the held-out rows with their probability."""
 
@@ -49,11 +22,16 @@ class HoldoutRun(NamedTuple):
     holdout: DataFrame
 
 
-def fit_with_holdout(examples: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS) -> HoldoutRun:
-    """Split the training set, fit on the larger part and score the other."""
+def run_holdout(
+    examples: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS, model: ReadmissionModel | None = None
+) -> HoldoutRun:
+    """Split the training set, fit on the larger part and score the other.
+
+    A ``model`` from an earlier run saves the fitting. The holdout is new to it if rows and seed are the same.
+    """
     split = checkpointed(split_by_label(examples, seed=settings.seed))
     training, holdout = (split.where(F.col("split_name") == name) for name in (TRAIN, TEST))
-    model = fit_model(training, settings)
+    model = model or fit_model(training, settings)
     return HoldoutRun(model, training, model.predict(holdout))
 
 
@@ -64,7 +42,7 @@ def cross_validate(examples: DataFrame, folds: int, settings: BoostingSettings =
     def test_fold(fold: int) -> DataFrame:
         training, testing = assigned.where(F.col("fold") != fold), assigned.where(F.col("fold") == fold)
         counts = LabelCounts.of(training)
-        model = fit_model(training, settings) if counts.has_both else ReadmissionModel(None)
+        model = fit_model(training, settings) if counts.has_both else ReadmissionModel()
         return roc_auc(model.predict(testing), "probability").select(
             F.lit(fold).alias("fold"),
             F.lit(counts.rows).cast("bigint").alias("n_train"),
@@ -78,7 +56,9 @@ def cross_validate(examples: DataFrame, folds: int, settings: BoostingSettings =
     return reduce(DataFrame.union, results)
 
 
-def forecast_latest_year(scored: DataFrame, labels: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def forecast_latest_year(
+    scored: DataFrame, labels: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Predict the latest year's labels from the year before, with a model of all earlier pairs of years.
 
     A year's own score includes the diagnoses of its readmissions; the previous year's can't. A year

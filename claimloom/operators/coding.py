@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.measures import ratio, year_label
+from claimloom.functions.measures import ratio
 from claimloom.functions.parsing import clean_code
 from claimloom.operators.conditions import diagnoses, scored_diagnoses
 from claimloom.operators.joins import join_lookup
@@ -85,4 +85,5 @@ def patients_per_category(claims: DataFrame, crosswalk: DataFrame) -> DataFrame:
         F.sum("diagnoses").alias("diagnosis_count"),
         F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("approx_patients"),
     )
-    return merged.select("cc_category", year_label("claim_year").alias("year_label"), "diagnosis_count", "approx_patients")
+    year_label = F.coalesce(F.col("claim_year").cast("string"), F.lit("all")).alias("year_label")
+    return merged.select("cc_category", year_label, "diagnosis_count", "approx_patients")

@@ -42,7 +42,8 @@ def run_windows(feed: DataFrame, log: DataFrame, page_size: int = MAX_PAGE_SIZE)
     """The rows and pages that each run should have pulled: those stamped after its mark, up to its start."""
     runs = start_marks(log)
     time = F.col("time")
-    edges = runs.select("*", F.posexplode(F.array("start_mark", "started_at")).alias("is_upper", "time")).dropna(subset="time")
+    both_edges = F.posexplode(F.array("start_mark", "started_at")).alias("is_upper", "time")
+    edges = runs.select("*", both_edges).dropna(subset="time")
     edges_by_day = edges.groupBy(F.unix_date(time.cast("date")).alias("day")).agg(F.collect_set(time).alias("edges"))
     # A stamp is counted at the next edge of its day, or else at the day's last instant.
     next_edge = F.array_min(F.filter("edges", lambda edge: edge >= time))

@@ -11,6 +11,7 @@ from claimloom.functions.parsing import parse_date, parse_integer, parse_money
 from claimloom.operators.cleaning import precedence
 from claimloom.operators.staging import staged_beneficiaries, staged_claims
 from claimloom.schemas import CLAIM_KEY, PATIENT
+from claimloom.session import small_table
 
 # How each raw date and number field is read.
 CLAIM_READERS = {
@@ -93,9 +94,8 @@ def relation_counts(relations: dict[str, tuple[DataFrame, str]]) -> DataFrame:
         )
         for name, (rows, year) in relations.items()
     )
-    totals_of_nothing = labelled.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(relations))).alias("relation_name"), F.lit("all").alias("year_label")
-    )
+    totals = [{"relation_name": name, "year_label": "all"} for name in relations]
+    totals_of_nothing = small_table(labelled.sparkSession, totals, "relation_name string, year_label string")
     return (
         labelled.unionByName(totals_of_nothing, allowMissingColumns=True)
         .groupBy("relation_name", "year_label")
@@ -127,9 +127,8 @@ def join_overlap(claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
         level("patient_year", F.sum(claimed), F.sum(enrolled), F.sum(matched)),
     )
     overlap = patients.agg(levels.alias("levels")).select(F.inline("levels"))
-    return overlap.withColumns(
-        {"claims_only": claimed - matched, "beneficiaries_only": enrolled - matched, "match_rate": ratio(matched, claimed)}
-    )
+    one_sided = overlap.withColumns({"claims_only": claimed - matched, "beneficiaries_only": enrolled - matched})
+    return one_sided.withColumn("match_rate", ratio(matched, claimed))
 
 
 def audit_duplicates(versions: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ from claimloom.sources.lookups import Lookups
 
 def _factors(demographics: DataFrame, conditions: DataFrame, *details: str) -> DataFrame:
     """One row per scored patient-year and factor. ``details`` of conditions are null on demographic rows."""
-    active = by_payment_year(conditions).where(is_active())
-    listed = active.groupBy(*PATIENT_PAYMENT_YEAR).agg(F.collect_list(F.struct("cc_category", *details)).alias("active"))
+    active = by_payment_year(conditions).where(is_active()).groupBy(*PATIENT_PAYMENT_YEAR)
+    listed = active.agg(F.collect_list(F.struct("cc_category", *details)).alias("active"))
     people = scored_population(demographics).join(listed, PATIENT_PAYMENT_YEAR, "left")
     entries = F.concat(F.array(F.lit(None)), F.coalesce("active", F.array()))
     is_disease = F.col("cc_category").isNotNull()
@@ -42,7 +42,8 @@ def _factors(demographics: DataFrame, conditions: DataFrame, *details: str) -> D
 def contributions(demographics: DataFrame, claims: DataFrame, lookups: Lookups) -> DataFrame:
     """Every factor of every score, a disease factor with the earliest claim and code that support it."""
     evidence = F.min(F.struct("claim_start_date", "claim_id", "slot", "icd9_code")).alias("evidence")
-    factors = _factors(demographics, conditions_with(claims, lookups.crosswalk, lookups.hierarchy, evidence), "evidence")
+    supported = conditions_with(claims, lookups.crosswalk, lookups.hierarchy, evidence)
+    factors = _factors(demographics, supported, "evidence")
     return with_weight(factors, lookups.weights, F.col("variable_code")).select(
         *PATIENT_PAYMENT_YEAR,
         "variable_code",

@@ -16,7 +16,8 @@ def gold_not_null_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart and validate what was stored: its size, its range, and parts that add up."""
-    return quality.profile_mart(scratch_lake(spark).gold.store("patient_risk_scores", open_tables(spark, data_dir).mart))
+    mart = scratch_lake(spark).gold.store("patient_risk_scores", open_tables(spark, data_dir).mart)
+    return quality.profile_mart(mart)
 
 
 def masked_join_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

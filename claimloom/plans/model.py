@@ -1,14 +1,17 @@
-"""Queries that train the readmission model and show how good it is."""
+"""Queries that train the readmission model and show how good it is.
+
+A query with a ``model`` parameter uses the latest version saved in that folder, and trains only without one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.jobs.readmission_model import score_mart, train_model
 from claimloom.ml import evaluation, validation
-from claimloom.ml.model import DEFAULT_SETTINGS, BoostingSettings
+from claimloom.ml.model import DEFAULT_SETTINGS, BoostingSettings, ReadmissionModel
 from claimloom.operators.readmissions import LABEL
 from claimloom.plans.tables import open_tables, scratch_lake
 from claimloom.schemas import PATIENT_PAYMENT_YEAR
-from claimloom.session import run_together, scratch_folder
+from claimloom.session import run_together, scratch_folder, small_table
 from claimloom.sources.lake import Gold
 
 _HEADLINE_METRICS = (
@@ -30,46 +33,66 @@ def _stored_gold(spark: SparkSession, data_dir: str) -> Gold:
     return gold
 
 
-def _holdout_run(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> validation.HoldoutRun:
-    return validation.fit_with_holdout(open_tables(spark, data_dir).training_set, settings)
+def _holdout_run(
+    spark: SparkSession, data_dir: str, model: str | None, settings: BoostingSettings
+) -> validation.HoldoutRun:
+    saved = ReadmissionModel.load(spark, model) if model else None
+    return validation.run_holdout(open_tables(spark, data_dir).training_set, settings, saved)
 
 
-def readmission_model_train(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def readmission_model_train(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train on the Gold tables, save the model and its metrics, and return the headline metrics."""
     folder = scratch_folder(spark, "readmission")
     metrics = train_model(_stored_gold(spark, data_dir), f"{folder}/model", f"{folder}/metrics", settings)
-    return spark.createDataFrame([metrics], _HEADLINE_METRICS)
+    return small_table(spark, [metrics], _HEADLINE_METRICS)
 
 
-def readmission_batch_scoring(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Train and save the model, then load it and score every row of the mart for outreach."""
+def readmission_batch_scoring(
+    spark: SparkSession, data_dir: str, model: str | None = None, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Load the saved model and score every row of the mart for outreach."""
     gold, folder = _stored_gold(spark, data_dir), scratch_folder(spark, "readmission")
-    train_model(gold, f"{folder}/model", f"{folder}/metrics", settings)
-    return score_mart(gold, f"{folder}/model")
+    if not model:
+        model = f"{folder}/model"
+        train_model(gold, model, f"{folder}/metrics", settings)
+    return score_mart(gold, model)
 
 
-def readmission_holdout_scores(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def readmission_holdout_scores(
+    spark: SparkSession, data_dir: str, model: str | None = None, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every row of the training set with its split and, if it was held out, the model's probability."""
-    run = _holdout_run(spark, data_dir, settings)
+    run = _holdout_run(spark, data_dir, model, settings)
     rows = run.holdout.unionByName(run.training, allowMissingColumns=True)
     return rows.select(*PATIENT_PAYMENT_YEAR, LABEL, "split_name", "probability")
 
 
-def readmission_threshold_metrics(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def readmission_threshold_metrics(
+    spark: SparkSession, data_dir: str, model: str | None = None, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The model's holdout precision, recall and F1 at the three outreach thresholds."""
-    return evaluation.threshold_metrics(_holdout_run(spark, data_dir, settings).holdout)
+    return evaluation.threshold_metrics(_holdout_run(spark, data_dir, model, settings).holdout)
 
 
-def readmission_calibration(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def readmission_calibration(
+    spark: SparkSession, data_dir: str, model: str | None = None, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Holdout probabilities against observed rates. Class weights push the probabilities up."""
-    return evaluation.calibration(_holdout_run(spark, data_dir, settings).holdout)
+    return evaluation.calibration(_holdout_run(spark, data_dir, model, settings).holdout)
 
 
-def readmission_feature_importance(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def readmission_feature_importance(
+    spark: SparkSession, data_dir: str, model: str | None = None, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each feature's share of the gain of all splits in the model."""
-    shares = _holdout_run(spark, data_dir, settings).model.importances()
-    rows = [(name, position, share) for position, (name, share) in enumerate(shares.items(), start=1)]
-    return spark.createDataFrame(rows, "feature_name string, feature_position int, importance double")
+    trained = ReadmissionModel.load(spark, model) if model else _holdout_run(spark, data_dir, None, settings).model
+    rows = [
+        {"feature_name": name, "feature_position": position, "importance": share}
+        for position, (name, share) in enumerate(trained.importances().items(), start=1)
+    ]
+    return small_table(spark, rows, "feature_name string, feature_position int, importance double")
 
 
 def readmission_cross_validation(
@@ -79,7 +102,9 @@ def readmission_cross_validation(
     return validation.cross_validate(open_tables(spark, data_dir).training_set, folds, settings)
 
 
-def readmission_next_year_model(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def readmission_next_year_model(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The latest year's readmissions, predicted from the year before so that no claim can leak."""
     tables = open_tables(spark, data_dir)
     return validation.forecast_latest_year(tables.scored, tables.labels, settings)

@@ -11,7 +11,7 @@ from claimloom.jobs.silver import build_silver, merge_records, quarantine_reject
 from claimloom.operators import cleaning, population
 from claimloom.plans.tables import DEMO_MARK, RawTables, open_tables, scratch_lake
 from claimloom.schemas import CLAIM_KEY
-from claimloom.session import run_together, scratch_folder
+from claimloom.session import run_together, scratch_folder, small_table
 from claimloom.sources.year_table import YearTable
 
 
@@ -31,8 +31,7 @@ def silver_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver and reconcile the run: what came in, what was dropped and why, what was written."""
     tables = open_tables(spark, data_dir)
     summary = build_silver(tables.feed, scratch_lake(spark).silver, tables.salt)
-    counts = (F.lit(count).cast("bigint").alias(name) for name, count in summary._asdict().items())
-    return spark.range(1, numPartitions=1).select(*counts)
+    return small_table(spark, [summary._asdict()], ", ".join(f"{name} bigint" for name in summary._fields))
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str, mark: str = DEMO_MARK) -> DataFrame:

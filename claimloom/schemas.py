@@ -66,6 +66,11 @@ def feed_schema(extra_fields: Iterable[str] = ()) -> str:
     return f"feed_seq bigint, {text_schema([*CLAIM_FIELDS, *extra_fields])}"
 
 
+def further_fields(columns: Iterable[str]) -> list[str]:
+    """Those of a feed's columns that aren't in the declared schema."""
+    return [name for name in columns if name.lower() not in ("feed_seq", *CLAIM_FIELDS)]
+
+
 FEED = feed_schema()
 ENROLLMENT = f"desynpuf_id string, file_year int, {text_schema(ENROLLMENT_FIELDS[1:])}"
 ENROLLMENT_FILES = "file_id bigint, file_name string, body string"

@@ -109,7 +109,8 @@ def accepted_rows(lines: DataFrame) -> DataFrame:
 def bronze_enrollment_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of enrollment rows as CSV, in one ``year=YYYY`` folder per ``file_year``."""
     file_id = F.col("file_id") if "file_id" in rows.columns else F.lit(None)
-    laid_out = rows.select(file_id.cast("string").alias("file_id"), *ENROLLMENT_FIELDS, F.col("file_year").alias("year"))
+    year = F.col("file_year").alias("year")
+    laid_out = rows.select(file_id.cast("string").alias("file_id"), *ENROLLMENT_FIELDS, year)
     writer = laid_out.write.format("csv").partitionBy("year")
     return writer.options(**_BRONZE_FORMAT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 

@@ -3,13 +3,21 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-from claimloom.schemas import feed_schema
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from claimloom.operators.joins import join_lookup
+from claimloom.schemas import feed_schema, further_fields, text_schema
+from claimloom.session import small_table
 from claimloom.sources import files
 
 MAX_PAGE_SIZE = 1000
 
+# Spark's monotonically increasing id counts the rows of a task in its lowest 33 bits.
+_NUMBERS_PER_FILE = 2**33
+
 # Remarks hold line breaks, so a CSV file can't be split: an export should come as many files.
 # Bronze JSON is written by this library, so a damaged line there is an error, not dirt.
 _READ_OPTIONS = {
@@ -20,17 +28,57 @@ _READ_OPTIONS = {
 FEED_FORMATS = tuple(_READ_OPTIONS)
 
 
-def _blanks_as_text(records: DataFrame, file_format: str) -> DataFrame:
-    """CSV can't tell null from empty, so both are read as the empty string."""
-    return records.fillna("") if file_format == "csv" else records
+def _load(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str | list, file_format: str, schema: str
+) -> DataFrame:
+    """Files as a table or a stream. CSV can't tell null from empty, so there both are the empty string."""
+    reader = reader.format(file_format).options(**_READ_OPTIONS[file_format], recursiveFileLookup=True)
+    if file_format != "csv":
+        return reader.load(path, schema=schema)
+    header = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).first()
+    if not (header and header.value.endswith("\r")):
+        return reader.load(path, schema=schema).fillna("")
+
+    # If Spark knew that lines end in CRLF, it would also turn a CRLF inside a value into LF. Lines
+    # are split at LF instead, which leaves a CR on an unquoted last field, that of the header included.
+    *others, last = StructType.fromDDL(schema)
+    as_written = last.name if header.value.endswith('"\r') else f"{last.name}\r"
+    rows = reader.load(path, schema=StructType(others).add(as_written, last.dataType), lineSep="\n")
+    without_cr = F.regexp_replace(F.col(f"`{last.name}`"), r"\r\z", "")
+    return rows.withColumnRenamed(as_written, last.name).withColumn(last.name, without_cr).fillna("")
 
 
 def read_feed(
     spark: SparkSession, path: str | list[str], file_format: str = "parquet", extra_fields: Sequence[str] = ()
 ) -> DataFrame:
     """All claim records at or below ``path``, every field as text. Absent fields are null."""
-    reader = spark.read.schema(feed_schema(extra_fields)).options(**_READ_OPTIONS[file_format])
-    return _blanks_as_text(reader.load(path, file_format, recursiveFileLookup=True), file_format)
+    return _load(spark, spark.read, path, file_format, feed_schema(extra_fields))
+
+
+def _columns_of(spark: SparkSession, path: str, file_format: str) -> list[str]:
+    reader = spark.read.options(**_READ_OPTIONS[file_format], recursiveFileLookup=True, mergeSchema=True)
+    return reader.load(path, file_format).columns
+
+
+def find_extra_fields(spark: SparkSession, path: str, file_format: str) -> list[str]:
+    """The fields that the files hold beyond the known ones. For JSON this takes a pass over all of them."""
+    return further_fields(_columns_of(spark, path, file_format))
+
+
+def read_export(spark: SparkSession, path: str, first_number: int = 0) -> DataFrame:
+    """CSV files without record numbers, whose header may name any columns in any order and case.
+
+    Every field is text and blanks are empty. ``feed_seq`` rises from ``first_number``, with gaps, by
+    file name and line. The gaps depend on how the files are dealt to tasks, so store the rows once.
+    """
+    rows = _load(spark, spark.read, path, "csv", text_schema(_columns_of(spark, path, "csv")))
+    names = sorted(rows.inputFiles())
+    starts = [{"_file": name, "_start": first_number + place * _NUMBERS_PER_FILE} for place, name in enumerate(names)]
+    line = F.monotonically_increasing_id().bitwiseAND(_NUMBERS_PER_FILE - 1)
+    located = rows.withColumns({"_file": F.input_file_name(), "_line": line})
+    fields = [F.col(f"`{name}`").alias(name.lower()) for name in rows.columns]
+    placed = join_lookup(located, small_table(spark, starts, "_file string, _start bigint"), ["_file"], "left", fields)
+    return placed.select((F.col("_start") + F.col("_line")).alias("feed_seq"), *fields)
 
 
 def stream_feed(
@@ -41,12 +89,11 @@ def stream_feed(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The same records as a stream of the files that arrive in ``folder``."""
-    reader = spark.readStream.schema(feed_schema(extra_fields)).options(**_READ_OPTIONS[file_format])
+    # A copied file may keep an old modification time, which must not make Spark skip it.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A copied file may keep an old modification time, which must not make Spark skip it.
-    records = reader.load(folder, file_format, recursiveFileLookup=True, maxFileAge="36500d")
-    return _blanks_as_text(records, file_format)
+    return _load(spark, reader, folder, file_format, feed_schema(extra_fields))
 
 
 def require_page_size(page_size: int) -> int:
@@ -56,18 +103,19 @@ def require_page_size(page_size: int) -> int:
     return page_size
 
 
-def land_pages(
-    records: DataFrame, bronze: str, delivery: str, notes: dict | None = None, page_size: int = MAX_PAGE_SIZE
+def land_delivery(
+    records: DataFrame, bronze: str, delivery: str, notes: dict | None = None, page_size: int | None = None
 ) -> None:
-    """Add records to Bronze as JSON-lines pages in the folder ``delivery``, at most once per name.
+    """Add records to Bronze as JSON lines in the folder ``delivery``, at most once per name.
 
-    The pages are written out of sight and moved into place only when all of them exist, so a stop
-    never leaves half a delivery that a second attempt would repeat. Each task cuts its own pages.
+    The files are written out of sight and moved into place only when all of them exist, so a stop
+    never leaves half a delivery that a second attempt would repeat. Each task writes one file, or
+    cuts its own pages if there is a ``page_size``.
     """
     spark, landing = records.sparkSession, f"{bronze}/_landing/{delivery}"
     if not files.exists(spark, f"{landing}/ready.json"):
-        attempt = uuid.uuid4().hex
-        records.write.option("maxRecordsPerFile", require_page_size(page_size)).json(f"{landing}/{attempt}")
+        attempt, per_file = uuid.uuid4().hex, 0 if page_size is None else require_page_size(page_size)
+        records.write.option("maxRecordsPerFile", per_file).json(f"{landing}/{attempt}")
         files.write_document(spark, f"{landing}/ready.json", {"attempt": attempt, "notes": notes or {}})
     finish_landing(spark, bronze, delivery)
 

@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create the folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones aside; none if there is no such folder."""
     file_system, location = _locate(spark, folder)

@@ -1,9 +1,11 @@
 """Pages downloaded from the vendor: JSON lines or one JSON array per file, possibly damaged."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.measures import ratio
+from claimloom.functions.measures import or_zero, ratio
 from claimloom.operators.joins import join_lookup
 from claimloom.schemas import CLAIM_FIELDS, text_schema
 from claimloom.session import checkpointed
@@ -11,10 +13,12 @@ from claimloom.session import checkpointed
 # A record's place among all pages. Of two equally dated versions of a claim, the later one wins.
 PAGE_ARRIVAL = ("page_id", "line_no", "record_no")
 
-_VENDOR_NAMES = {name: name if name == "updated_at" else name.upper() for name in CLAIM_FIELDS}
-_CLAIM_RECORD = f"struct<{text_schema(_VENDOR_NAMES.values())}>"
 _ANY_RECORD = "struct<>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -22,7 +26,8 @@ def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file at or below ``folder``: ``page_id``, ``pull_id`` and ``body``.
 
     The ids are the last numbers in the path that follow "page" and "pull", as in
-    ``pull_7/claims_page_12.json``. A file without a page number gets a hash of its path.
+    ``pull_7/claims_page_12.json``. Page numbers should run on from pull to pull, since they tell
+    which version of a claim came later. A file without one gets a hash of its path.
     """
     path = F.col("_metadata.file_path")
 
@@ -81,16 +86,17 @@ def _parse(pieces: DataFrame, record_type: str) -> DataFrame:
     return judged.drop("layout", "text", "arrays", "closed", "corrupt")
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """One row per array or line of each page, with its claim ``records`` or its ``problem``."""
-    return _parse(_pieces(pages.select("page_id", "pull_id", "body")), _CLAIM_RECORD)
+    vendor_names = [name if name == "updated_at" else name.upper() for name in (*CLAIM_FIELDS, *extra_fields)]
+    return _parse(_pieces(pages.select("page_id", "pull_id", "body")), f"struct<{text_schema(vendor_names)}>")
 
 
 def page_records(parsed: DataFrame) -> DataFrame:
     """One all-text row per record of ``parse_pages``, with its place in the page."""
-    records = parsed.select("*", F.posexplode("records").alias("record_no", "record"))
-    fields = [F.col("record")[vendor_name].alias(name) for name, vendor_name in _VENDOR_NAMES.items()]
-    return records.select("page_id", "pull_id", "line_no", "record_no", *fields)
+    listed = parsed.select("*", F.posexplode("records").alias("record_no", "record"))
+    records = listed.select("page_id", "pull_id", "line_no", "record_no", "record.*")
+    return records.toDF(*(name.lower() for name in records.columns))
 
 
 def page_damage(pages: DataFrame) -> DataFrame:
@@ -110,26 +116,22 @@ def pull_completeness(pages: DataFrame) -> DataFrame:
     """Per download, what the feed announced against what is readable in each page's last copy."""
     copies = (
         _parse(_pieces(pages), _ANY_RECORD)
-        .groupBy("pull_id", "page_no", "page_id", "landed_at", "total_pages", "total_records")
-        .agg(F.sum(F.coalesce(F.array_size("records"), F.lit(0))).alias("records"))
-    )
-    numbers = copies.groupBy("pull_id", "page_no").agg(
-        F.count("*").alias("copies"),
-        F.max_by("records", F.struct("landed_at", "page_id")).alias("records"),
+        .groupBy("pull_id", "page_no", "page_id", "landed_at")
+        .agg(F.sum(or_zero(F.array_size("records"))).alias("records"))
     )
+    in_last_copy = F.max_by("records", F.struct("landed_at", "page_id")).alias("records")
+    numbers = checkpointed(copies.groupBy("pull_id", "page_no").agg(F.count("*").alias("copies"), in_last_copy))
     announced = pages.groupBy("pull_id").agg(
         F.max("total_pages").alias("expected_pages"), F.max("total_records").alias("expected_records")
     )
-    expected_pages = F.col("expected_pages")
+    expected_pages = F.greatest("expected_pages", F.lit(0))
     pulls = (
         join_lookup(numbers, announced, ["pull_id"], spread_by=["page_no"])
         .groupBy(*announced.columns)
         .agg(
             F.count("*").alias("landed_pages"),
             F.sum(F.col("copies") - 1).alias("repeated_pages"),
-            (F.greatest(expected_pages, F.lit(0)) - F.count_if(F.col("page_no").between(1, expected_pages))).alias(
-                "missing_pages"
-            ),
+            (expected_pages - F.count_if(F.col("page_no").between(1, expected_pages))).alias("missing_pages"),
             F.sum("records").alias("readable_records"),
         )
     )
@@ -140,7 +142,8 @@ def pull_completeness(pages: DataFrame) -> DataFrame:
 def schema_profile(pages: DataFrame) -> DataFrame:
     """How many records and pages carry each top-level field with each JSON type."""
     # Parsing into text drops the quotes that tell "12" from 12, so every string first gets a leading "s".
-    tagged = _pieces(pages.select("page_id", "body")).withColumn("text", F.regexp_replace("text", _JSON_STRING, '"s$1"'))
+    pieces = _pieces(pages.select("page_id", "body"))
+    tagged = pieces.withColumn("text", F.regexp_replace("text", _JSON_STRING, '"s$1"'))
     records = _parse(tagged, "map<string,string>").select("page_id", F.explode("records").alias("record"))
     # Read backwards, the first occurrence of a repeated name is the one that counts.
     fields = records.select(

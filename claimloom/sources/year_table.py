@@ -43,9 +43,10 @@ class YearTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.option("mergeSchema", True).parquet(self.path)
 
-    def register(self, name: str) -> DataFrame:
+    def register(self, name: str, all_columns: bool = False) -> DataFrame:
         """Enter the folder in the session's catalog, and return the table of that name."""
-        return register_table(self.spark, name, self.path, "parquet", self.read().schema, self.year_column)
+        schema = (self.read_all_columns() if all_columns else self.read()).schema
+        return register_table(self.spark, name, self.path, "parquet", schema, self.year_column)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving every stored file as it is."""

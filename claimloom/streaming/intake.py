@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimloom.operators.changes import daily_quality
 from claimloom.operators.cleaning import claim_versions
 from claimloom.schemas import CLAIM_KEY, MONEY
+from claimloom.sources import files
 from claimloom.sources.feed import MAX_PAGE_SIZE, require_page_size
 from claimloom.streaming.progress import Progress
 
@@ -13,6 +14,9 @@ RECORDS_SCHEMA = (
     "feed_seq bigint, patient_id_hash string, claim_id string, claim_start_date date, claim_end_date date, "
     f"claim_payment_amount {MONEY}, updated_at string"
 )
+_QUALITY_SCHEMA = (
+    "change_day string, record_count bigint, bad_key_count bigint, undated_count bigint, adjustment_count bigint"
+)
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,7 +28,8 @@ _STATE_ON_DISK = {
 
 def land_stream(feed: DataFrame, bronze: str, progress: Progress, page_size: int = MAX_PAGE_SIZE) -> StreamingQuery:
     """Append every record to Bronze as JSON-lines pages. The sink's log makes that exactly once."""
-    return progress.start(feed.writeStream.format("json").options(path=bronze, maxRecordsPerFile=require_page_size(page_size)))
+    writer = feed.writeStream.format("json").options(path=bronze, maxRecordsPerFile=require_page_size(page_size))
+    return progress.start(writer)
 
 
 def drop_replays(feed: DataFrame, folder: str, salt: str, progress: Progress) -> StreamingQuery:
@@ -55,13 +60,15 @@ def monitor_quality(feed: DataFrame, folder: str, progress: Progress) -> Streami
 
     The state is one row per calendar day, so it needs no watermark and no record is ever too late.
     """
+    table = f"{folder}/daily_feed_quality"
+    files.make_folder(feed.sparkSession, table)
 
     def store(counts: DataFrame) -> None:
-        counts.write.mode("overwrite").parquet(f"{folder}/daily_feed_quality")
+        counts.hint("rebalance").write.mode("overwrite").parquet(table)
 
     return progress.for_each_batch(daily_quality(feed), store, "complete")
 
 
 def read_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The counts that ``monitor_quality`` has stored."""
-    return spark.read.parquet(f"{folder}/daily_feed_quality")
+    return spark.read.schema(_QUALITY_SCHEMA).parquet(f"{folder}/daily_feed_quality")

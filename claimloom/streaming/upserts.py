@@ -15,11 +15,13 @@ from claimloom.operators.conditions import conditions
 from claimloom.operators.readmissions import STAY_COLUMNS
 from claimloom.operators.scoring import risk_scores
 from claimloom.schemas import CLAIM_KEY, DIAGNOSIS_COLUMNS
+from claimloom.sources import files
 from claimloom.sources.lake import silver_table
 from claimloom.sources.lookups import Lookups
 from claimloom.sources.year_table import YearTable
 from claimloom.streaming.progress import Progress
 
+_SCORING_COLUMNS = [*CLAIM_KEY, "feed_seq", "claim_start_date", "claim_year", *DIAGNOSIS_COLUMNS]
 _ALERTS_SCHEMA = (
     "patient_id_hash string, claim_id string, claim_year int, claim_start_date date, prev_claim_id string, "
     "prev_end_date date, gap_days int"
@@ -33,12 +35,16 @@ def alerts_table(spark: SparkSession, path: str) -> YearTable:
 
 def upsert_silver(feed: DataFrame, silver: YearTable, salt: str, progress: Progress) -> StreamingQuery:
     """Merge each batch of raw records into stored Silver."""
+    files.make_folder(silver.spark, silver.path)
     return progress.for_each_batch(feed, lambda batch: merge_records(batch, silver, salt))
 
 
-def track_readmissions(feed: DataFrame, history: str, alerts: YearTable, salt: str, progress: Progress) -> StreamingQuery:
+def track_readmissions(
+    feed: DataFrame, history: str, alerts: YearTable, salt: str, progress: Progress
+) -> StreamingQuery:
     """Keep ``alerts`` equal to the readmissions among all claims so far, whose dates are kept in ``history``."""
     stays = silver_table(alerts.spark, history)
+    files.make_folder(alerts.spark, alerts.path)
 
     def revise(batch: DataFrame) -> None:
         refresh_alerts(silver_claims(batch, salt).select(*STAY_COLUMNS, "feed_seq"), stays, alerts)
@@ -47,7 +53,13 @@ def track_readmissions(feed: DataFrame, history: str, alerts: YearTable, salt: s
 
 
 def track_scores(
-    feed: DataFrame, history: str, mart: YearTable, demographics: DataFrame, lookups: Lookups, salt: str, progress: Progress
+    feed: DataFrame,
+    history: str,
+    mart: YearTable,
+    demographics: DataFrame,
+    lookups: Lookups,
+    salt: str,
+    progress: Progress,
 ) -> StreamingQuery:
     """Keep ``mart`` equal to the scores of all claims so far, whose diagnoses are kept in ``history``.
 
@@ -60,7 +72,6 @@ def track_scores(
         mart.replace_all(risk_scores(demographics, none_yet, lookups.weights))
 
     def rescore(batch: DataFrame) -> None:
-        delta = silver_claims(batch, salt).select(*CLAIM_KEY, "feed_seq", "claim_start_date", "claim_year", *DIAGNOSIS_COLUMNS)
-        refresh_scores(delta, claims, mart, demographics, lookups)
+        refresh_scores(silver_claims(batch, salt).select(*_SCORING_COLUMNS), claims, mart, demographics, lookups)
 
     return progress.for_each_batch(feed, rescore)

@@ -26,9 +26,12 @@ SCHEMAS = {
 
 CATCH_ALL = "0" * 16
 PATIENTS = [f"{number:016X}" for number in range(160, 260)]
-ODD_IDS = [None, "", "  ", "00000000000000a0", " 00000000000000A0", "é", "\U0001f3e5", "～"]
-ODD_DATES = [None, "", "20230229", "20240229", "2024-01-05", " 20240105", "20240105\n", "19000101", "15821010", "99991231"]
-ODD_AMOUNTS = [None, "", " ", "N/A", "1,250.00", "$9", " 12.5 ", "\t7", "-0.004", "-0.005", "+.5", "7.", "1e3", "9" * 17]
+ODD_IDS = [None, "", "  ", "00000000000000a0", " 00000000000000A0", "é", "\U0001f3e5", "\uff5e"]
+ODD_DATES = [None, "", "20230229", "20240229", "2024-01-05", " 20240105", "20240105\n"]
+ODD_DATES += ["19000101", "15821010", "00010101", "99991231"]
+ODD_AMOUNTS = [None, "", " ", "N/A", "1,250.00", "$9", " 12.5 ", "\t7"]
+ODD_AMOUNTS += ["-0.004", "-0.005", "+.5", "7.", "1e3", "9" * 17]
+ODD_MONTHS = [None, "", " 6 ", "+11", "12.0", "13", "-1", "9" * 10]
 ODD_STAMPS = [
     None,
     "",
@@ -41,10 +44,11 @@ ODD_STAMPS = [
     "2026-03-08T02:30:00",
     "2025-11-02T01:30:00",
 ]
-ODD_TEXTS = [None, "", " ", 'a, "b"', "back\\slash\\", "two\nlines", "crlf\r\nend", "cr\rend", "null", '"', "#1", "ü" * 3000]
+ODD_TEXTS = [None, "", " ", 'a, "b"', "back\\slash\\", "two\nlines", "crlf\r\nend", "cr\rend"]
+ODD_TEXTS += ["null", "N/A", '"', '""', "#1", " \t padded ", "ü" * 3000]
 CATEGORIES = {"0031": 1, "031": 2, "25000": 3, "25001": 3, "V5867": 4, "E9500": 5, "4280": 6, "486": 7, "585": 8}
 CATEGORIES |= {"1510": 9, "2860": 177, "7070": 178, "7071": 0}
-ODD_CODES = [None, "", " ", "v5867", " 25000 ", "\t4280", "486 ", "250.00", "31", "99999", "..."]
+ODD_CODES = [None, "", " ", "v5867", " 25000 ", "\t4280", "486\u00a0", "250.00", "31", "99999", "..."]
 # A chain that isn't closed, a category with two parents, a cycle, a loop, and unscored parents.
 HIERARCHY = [(1, 2), (2, 3), (3, 4), (177, 3), (5, 6), (6, 7), (7, 5), (9, 9), (178, 8), (4, 178)]
 
@@ -92,7 +96,7 @@ def _person(random: Random, patient: str | None) -> dict:
         "desynpuf_id": patient,
         "bene_birth_dt": _sometimes(random, ODD_DATES, f"{random.randrange(1925, 1995)}0701"),
         "bene_sex_ident_cd": _sometimes(random, [None, "", "0", "F", "2 "], random.choice("12")),
-        "bene_smi_cvrage_tot_mons": _sometimes(random, [None, "", " 6 ", "+11", "12.0", "13", "-1", "9" * 10], "12", 0.3),
+        "bene_smi_cvrage_tot_mons": _sometimes(random, ODD_MONTHS, "12", 0.3),
         "bene_county_cd": random.choice([None, "", " 007 ", 'a, "b"', "back\\slash", "null"]),
     }
 
@@ -112,7 +116,8 @@ def _page_bodies(random: Random) -> list[str | None]:
     def record() -> dict:
         fields = {name if name == "updated_at" else name.upper(): value for name, value in _claim(random).items()}
         drifted = {"CLM_FROM_DT": 20240131, "clm_id": "other", "EXTRA": random.choice([{"a": 1}, [1], True, 1.5])}
-        return _sometimes(random, [fields | drifted, {name: value for name, value in fields.items() if value}], fields, 0.4)
+        without_blanks = {name: value for name, value in fields.items() if value}
+        return _sometimes(random, [fields | drifted, without_blanks], fields, 0.4)
 
     def lines(count: int, end: str = "\n") -> str:
         return "".join(json.dumps(record(), ensure_ascii=count % 2 == 0) + end for _ in range(count))
@@ -143,13 +148,13 @@ def _enrollment_files(random: Random) -> list[tuple]:
 
     header = ",".join(schemas.ENROLLMENT_FIELDS)
     lines = [",".join(map(field, _person(random, patient).values())) for patient in PATIENTS[:20] + ODD_IDS]
-    lines = [line for line in lines if "\n" not in line]
     sound = "\n".join([header, *lines])
     quoted_header = ",".join(f'"{name.upper()}"' for name in schemas.ENROLLMENT_FIELDS)
+    odd_lines = ["", lines[0], header, "," * 31, "a,b", lines[1] + ",", " "]
     named_bodies = [
         ("2024_a.csv", sound),
         ("2024_a.csv", sound),
-        ("2025_b.csv", "\r\n".join(["", quoted_header, *lines[:3], "", lines[0], header, "," * 31, "a,b", lines[1] + ",", " "])),
+        ("2025_b.csv", "\r\n".join(["", quoted_header, *lines[:3], *odd_lines])),
         ("0007_c.csv", sound),
         ("2024.csv", sound),
         ("x2024_d.csv", sound),
@@ -172,7 +177,8 @@ def _load_runs(random: Random) -> list[tuple]:
 
 def _weights(random: Random) -> list[tuple]:
     cells = [f"{sex}{cell}" for sex in "FM" for cell in ("0_34", "45_54", "65_69", "70_74", "80_84", "95_GT")]
-    factors = [*cells, "NEF66", "NEM95_GT", "NEF70_74", "HCC03", "hcc4", *(f"HCC{n}" for n in (1, 2, 3, 5, 7, 177, 178))]
+    diseases = [f"HCC{category}" for category in (1, 2, 3, 5, 7, 177, 178)]
+    factors = [*cells, *diseases, "NEF66", "NEM95_GT", "NEF70_74", "HCC03", "hcc4"]
     return [
         (f"{model}_{factor}", Decimal(random.choice([-100, 0, 250, 500, 1000, 1337])) / 1000, model, factor)
         for model in ("Community", "Institutional", "New_Enrollee", "community")

@@ -1,6 +1,7 @@
 """Comparison of a Spark result with what DuckDB computes from the same tables."""
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -53,6 +54,14 @@ def assert_query_matches_sql(
     assert_matches_sql(queries[name](spark, data_dirs[data]), statements[name], data_dirs[data])
 
 
+def area_under_curve(scores_and_labels: list[tuple]) -> float:
+    """The area under the ROC curve, from ranks. Rows without a label are ignored."""
+    negatives = sorted(score for score, label in scores_and_labels if label == 0)
+    positives = [score for score, label in scores_and_labels if label == 1]
+    wins = sum((bisect_left(negatives, score) + bisect_right(negatives, score)) / 2 for score in positives)
+    return wins / (len(positives) * len(negatives))
+
+
 def run_ahead(request: pytest.FixtureRequest, check: Callable[[str, str], None]) -> Iterator[dict[tuple, Future]]:
     """Start ``check(data, name)`` for each selected test of a module that uses the requesting fixture.
 

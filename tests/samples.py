@@ -1,5 +1,6 @@
 """Builders of small inputs. Every id, code and salt in the tests is made up."""
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from decimal import Decimal
@@ -11,11 +12,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimloom import schemas
+from claimloom.operators.joins import BROADCAST_LIMIT_SETTING
 from claimloom.sources.lookups import Lookups
 
 SALT = "salt-made-up-for-tests"
 
 
+def masked(patient: str, salt: str = SALT) -> str:
+    return hashlib.sha256((patient + salt).encode()).hexdigest()
+
+
 def arrow_table(rows: Iterable[dict | tuple], schema: str) -> pa.Table:
     """Rows given by name, with the rest null, or by position."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
@@ -63,7 +69,7 @@ def enrollment_of(spark: SparkSession, *people: dict) -> DataFrame:
 
 def small_model(spark: SparkSession) -> Lookups:
     """Code ``Dn`` shows category n. 1 suppresses 2 and 2 suppresses 3, but 1 isn't listed above 3."""
-    community = {"F70_74": "0.300", "M70_74": "0.400", "HCC1": "1.000", "HCC2": "0.200", "HCC3": "0.030", "HCC4": "0.004"}
+    community = {"F70_74": "0.3", "M70_74": "0.4", "HCC1": "1", "HCC2": "0.2", "HCC3": "0.03", "HCC4": "0.004"}
     weights = [(f"C_{code}", Decimal(weight), "Community", code) for code, weight in community.items()]
     return Lookups(
         frame(spark, [(f"D{category}", category) for category in (1, 2, 3, 4, 5, 178)], schemas.CROSSWALK),
@@ -78,6 +84,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def write_files(folder: Path, bodies: dict[str, str]) -> str:
+    for name, body in bodies.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(body.encode())
+    return str(folder)
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The files that a reader of the folder would open."""
     found = Path(folder).rglob("part-*")
@@ -92,3 +105,10 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(name)
+
+
+@contextmanager
+def without_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Treat every table as too large to broadcast."""
+    with setting(spark, BROADCAST_LIMIT_SETTING, "-1"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
