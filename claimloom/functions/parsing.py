@@ -66,6 +66,6 @@ def parse_money(text: Column) -> Column:
     )
 
 
-def clean_code(text: Column) -> Column:
+def clean_code(text: Column | str) -> Column:
     """A diagnosis or procedure code as the crosswalk spells it: upper case, no outer spaces."""
     return F.upper(F.trim(text))

@@ -1,13 +1,15 @@
-"""Bringing per-patient tables up to date after a delta, recomputing only the patients in it."""
+"""Bringing per-patient tables up to date after a delta, recomputing only the patients in it.
 
-from collections.abc import Callable
+Every patient in the delta is recomputed, in all years, whether or not one of their claims has
+changed. A refresh that stopped between two tables is therefore completed by running it again.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.jobs.silver import merge_claims
 from claimloom.operators.conditions import conditions
-from claimloom.operators.joins import join_lookup
+from claimloom.operators.joins import claims_of, join_lookup
 from claimloom.operators.readmissions import flag_readmissions
 from claimloom.operators.scoring import risk_scores
 from claimloom.schemas import PATIENT
@@ -16,55 +18,41 @@ from claimloom.sources.lookups import Lookups
 from claimloom.sources.year_table import YearTable
 
 
-def _of_patients(rows: DataFrame, patients: DataFrame, *spread_by: str) -> DataFrame:
-    return join_lookup(rows, patients, [PATIENT], "left_semi", spread_by)
-
-
 def _replace_patients(table: YearTable, patients: DataFrame, fresh: DataFrame) -> None:
     """Make ``fresh`` the only rows of ``patients``, rewriting just the years in which that changes anything."""
     table.finish_rewrites()
     if not table.years():
         table.append(fresh)
         return
-    stored = table.read()
-    both = _of_patients(stored, patients).unionByName(fresh).groupBy(*stored.columns).count()
-    years = both.where(F.col("count") == 1).agg(F.collect_set(table.year_column)).first()[0]
-    others = join_lookup(stored, patients, [PATIENT], "left_anti")
-    table.rewrite_years(others.unionByName(fresh).where(table.in_years(years)), years)
+    with workspace(table.spark) as keep:
+        fresh, current = keep(fresh), table.read()
+        theirs, others = (join_lookup(current, patients, [PATIENT], how) for how in ("left_semi", "left_anti"))
+        changed = theirs.unionByName(fresh).groupBy(*current.columns).count().where(F.col("count") == 1)
+        years = changed.agg(F.collect_set(table.year_column)).first()[0]
+        table.rewrite_years(others.unionByName(fresh).where(table.in_years(years)), years)
 
 
-def _refresh(
-    delta: DataFrame, claims: YearTable, target: YearTable, derive: Callable[[DataFrame, DataFrame], DataFrame]
+def rescore_patients(
+    patients: DataFrame, their_claims: DataFrame, mart: YearTable, demographics: DataFrame, lookups: Lookups
 ) -> None:
-    """Merge the delta, then replace its patients' rows by ``derive(their claims, the patients)``.
+    """Replace some patients' rows in the stored mart."""
+    found = conditions(their_claims, lookups.crosswalk, lookups.hierarchy)
+    people = join_lookup(demographics, patients, [PATIENT], "left_semi")
+    _replace_patients(mart, patients, risk_scores(people, found, lookups.weights))
 
-    Every patient in the delta is recomputed, in all years, whether or not the merge changed a
-    claim. A refresh that stopped between the two tables is therefore completed by running it again.
-    """
-    with workspace(claims.spark) as keep:
-        delta = keep(delta)
-        merge_claims(delta, claims)
-        patients = keep(delta.select(PATIENT).distinct())
-        fresh = keep(derive(_of_patients(claims.read(), patients, "claim_id"), patients))
-        _replace_patients(target, patients, fresh)
+
+def revise_alerts(patients: DataFrame, their_claims: DataFrame, alerts: YearTable) -> None:
+    """Raise, change or withdraw some patients' stored readmission alerts."""
+    readmissions = flag_readmissions(their_claims).where(F.col("is_readmit") == 1)
+    _replace_patients(alerts, patients, readmissions.drop("claim_end_date", "is_readmit"))
 
 
 def refresh_scores(
-    delta: DataFrame, claims: YearTable, mart: YearTable, demographics: DataFrame, lookups: Lookups
+    delta: DataFrame, silver: YearTable, mart: YearTable, demographics: DataFrame, lookups: Lookups
 ) -> None:
-    """Merge a delta of cleaned claims into ``claims`` and rescore its patients in the stored mart."""
-
-    def rescore(their_claims: DataFrame, patients: DataFrame) -> DataFrame:
-        found = conditions(their_claims, lookups.crosswalk, lookups.hierarchy)
-        return risk_scores(_of_patients(demographics, patients), found, lookups.weights)
-
-    _refresh(delta, claims, mart, rescore)
-
-
-def refresh_alerts(delta: DataFrame, claims: YearTable, alerts: YearTable) -> None:
-    """Merge a delta of cleaned claims into ``claims`` and raise, change or withdraw its patients' alerts."""
-
-    def readmissions(their_claims: DataFrame, _patients: DataFrame) -> DataFrame:
-        return flag_readmissions(their_claims).where(F.col("is_readmit") == 1).drop("claim_end_date", "is_readmit")
-
-    _refresh(delta, claims, alerts, readmissions)
+    """Merge a delta of cleaned claims into Silver and rescore its patients in the stored mart."""
+    with workspace(silver.spark) as keep:
+        delta = keep(delta)
+        merge_claims(delta, silver)
+        patients = keep(delta.select(PATIENT).distinct())
+        rescore_patients(patients, claims_of(patients, silver.read()), mart, demographics, lookups)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.measures import ratio, whole_quotient
-from claimloom.operators.ordering import running_sum, with_preceding
+from claimloom.operators.ordering import block_count, running_sum, with_preceding
 from claimloom.operators.readmissions import LABEL
 from claimloom.schemas import PATIENT, PATIENT_PAYMENT_YEAR
 from claimloom.session import checkpointed
@@ -15,9 +15,6 @@ SEED = 42
 HOLDOUT_PERCENT = 20
 TRAIN, TEST = "train", "test"
 
-# The leading bits of a row's hash name its block, which gives 2^14 even blocks per label.
-_BLOCK_BITS = 14
-
 
 def label_counts() -> list[Column]:
     """The aggregates ``positives`` and ``negatives``."""
@@ -62,8 +59,10 @@ def split_by_label(examples: DataFrame, holdout_percent: int = HOLDOUT_PERCENT,
     task changes the split.
     """
     draw = F.xxhash64(F.lit(seed), *PATIENT_PAYMENT_YEAR)
+    # Hashes are spread evenly, so their leading bits make blocks of equal size.
+    block = F.shiftright(draw, 64 - (block_count(examples.sparkSession) - 1).bit_length())
     ranked = with_preceding(
-        checkpointed(examples).withColumn("block", F.shiftright(draw, 64 - _BLOCK_BITS)),
+        checkpointed(examples).withColumn("block", block),
         by=[LABEL],
         order=[draw, *PATIENT_PAYMENT_YEAR],
         rows=running_sum(F.lit(1)),

@@ -58,7 +58,7 @@ def standardize(claims: DataFrame) -> DataFrame:
         {
             "claim_end_date": parse_date(F.col("claim_end_date")),
             **{name: parse_money(F.col(name)) for name in ("claim_payment_amount", "primary_payer_paid_amount")},
-            **{name: clean_code(F.col(name)) for name in CODE_COLUMNS},
+            **{name: clean_code(name) for name in CODE_COLUMNS},
         }
     )
     return typed.withColumns(
@@ -76,9 +76,12 @@ def precedence(arrival: Sequence[str] = FEED_ARRIVAL) -> list[Column]:
     return [start.isNull().alias("undated"), start, *(F.bitwise_not(name).alias(name) for name in arrival)]
 
 
-def _claim_group() -> list[Column | str]:
-    """The claim key led by its hash, which sorts quickly even where one patient has most claims."""
-    return [F.xxhash64(*CLAIM_KEY).alias("_key_hash"), *CLAIM_KEY]
+def _with_key_hash(claims: DataFrame) -> DataFrame:
+    """Led by this hash, claim keys sort quickly even where one patient has most claims.
+
+    It has to be a column: Spark pushes no filter below a window that is partitioned by an expression.
+    """
+    return claims.withColumn("_key_hash", F.xxhash64(*CLAIM_KEY))
 
 
 def winning_versions(claims: DataFrame, arrival: Sequence[str] = FEED_ARRIVAL) -> DataFrame:
@@ -87,15 +90,16 @@ def winning_versions(claims: DataFrame, arrival: Sequence[str] = FEED_ARRIVAL) -
     Spark applies a rank-1 filter before the shuffle as well, so however many copies a claim has,
     each input task sends at most one. Only the columns that are used later get read.
     """
-    rank = F.row_number().over(Window.partitionBy(*_claim_group()).orderBy(*precedence(arrival)))
-    return claims.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    rank = F.row_number().over(Window.partitionBy("_key_hash", *CLAIM_KEY).orderBy(*precedence(arrival)))
+    return _with_key_hash(claims).withColumn("_rank", rank).where("_rank = 1").drop("_key_hash", "_rank")
 
 
 def tally_versions(claims: DataFrame, *tallies: Column, arrival: Sequence[str] = FEED_ARRIVAL) -> DataFrame:
     """The rows of ``winning_versions``, each with aggregates over all versions of its claim."""
     version = F.struct(*(f"`{name}`" for name in claims.columns if name not in CLAIM_KEY))
     winner = F.min_by(version, F.struct(*precedence(arrival))).alias("_winner")
-    return claims.groupBy(*_claim_group()).agg(winner, *tallies).select("*", "_winner.*").drop("_key_hash", "_winner")
+    tallied = _with_key_hash(claims).groupBy("_key_hash", *CLAIM_KEY).agg(winner, *tallies)
+    return tallied.select("*", "_winner.*").drop("_key_hash", "_winner")
 
 
 def claim_versions(records: DataFrame, salt: str) -> DataFrame:

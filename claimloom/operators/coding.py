@@ -20,7 +20,7 @@ def coverage(uncleaned_claims: DataFrame, crosswalk: DataFrame) -> DataFrame:
     The claims carry their diagnoses as delivered. Each spelling is counted first and cleaned once.
     """
     spellings = diagnoses(uncleaned_claims).groupBy("claim_year", "slot", F.col("icd9_code").alias("raw")).count()
-    codes = spellings.withColumn("icd9_code", clean_code(F.col("raw"))).where(F.col("icd9_code") != "")
+    codes = spellings.withColumn("icd9_code", clean_code("raw")).where(F.col("icd9_code") != "")
     mapped = F.when(F.col("cc_category").isNotNull(), F.col("count")).otherwise(0)
     counted = (
         join_lookup(codes, crosswalk, ["icd9_code"], "left")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.schemas import PATIENT
 from claimloom.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.claimloom.broadcastLimitBytes"
@@ -31,3 +32,8 @@ def join_lookup(
     dealt = rows.withColumn("_lane", lane)
     copies = dealt.select(*on, "_lane").distinct().join(lookup, on)
     return dealt.join(copies, [*on, "_lane"], how).drop("_lane")
+
+
+def claims_of(patients: DataFrame, claims: DataFrame) -> DataFrame:
+    """The claims of some patients, one of whom may have a large share of all."""
+    return join_lookup(claims, patients, [PATIENT], "left_semi", spread_by=["claim_id", "feed_seq"])

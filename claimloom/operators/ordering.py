@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -22,13 +22,18 @@ MAX_BLOCKS = 16_384
 SMALLEST_BLOCK = 64
 
 
+def block_count(spark: SparkSession) -> int:
+    """Enough blocks to keep all tasks evenly busy, and few enough for one task to hold a row of each."""
+    return min(BLOCKS_PER_TASK * shuffle_partitions(spark), MAX_BLOCKS)
+
+
 def _draw_fences(keys: DataFrame, by: Sequence[str]) -> list[dict]:
     """Sorted keys at which to cut, no more than ``MAX_BLOCKS``. They share out work and affect no result.
 
     Candidates are picked by the last key column alone, a filter that Spark applies at the scan. They
     are hashed into lots, and one is drawn from each. A ``by`` group that is drawn once needs no cut.
     """
-    lots = min(BLOCKS_PER_TASK * shuffle_partitions(keys.sparkSession), MAX_BLOCKS) - 1
+    lots = block_count(keys.sparkSession) - 1
     candidates = keys.where(F.shiftrightunsigned(F.xxhash64(keys.columns[-1]), 32) < 2**32 // SMALLEST_BLOCK)
     ticket, key = F.xxhash64(*keys.columns), F.col("key")
     drawn = candidates.groupBy(F.pmod(ticket, F.lit(lots))).agg(F.min_by(F.struct(*keys.columns), ticket).alias("key"))

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from claimloom.functions.bands import TIER_CUTS, model_age_band, risk_tier
 from claimloom.functions.measures import exact_mean, or_zero, ratio, total_money, total_points, whole_quotient
 from claimloom.operators.conditions import conditions, is_active
-from claimloom.operators.joins import join_lookup
 from claimloom.operators.readmissions import LABEL
 from claimloom.schemas import PATIENT, PATIENT_PAYMENT_YEAR, POINTS_TOTAL
-from claimloom.session import shuffle_partitions, stored
+from claimloom.session import shuffle_partitions
 from claimloom.sources.lookups import Lookups
 
 UNSCORED = "Unscored"
@@ -60,7 +59,7 @@ def score_percentiles(mart: DataFrame, percent_points: Sequence[int]) -> DataFra
     return listed.select("payment_year", "percent_point", "patient_count", "approx_score")
 
 
-def _leaders(scored: DataFrame, per_year: int) -> DataFrame:
+def highest_risk(scored: DataFrame, per_year: int) -> DataFrame:
     """The ``per_year`` highest scores of each year, with their ``risk_rank``."""
 
     def best(rows: DataFrame, *within: Column) -> DataFrame:
@@ -73,16 +72,13 @@ def _leaders(scored: DataFrame, per_year: int) -> DataFrame:
     return best(scored).select("payment_year", "risk_rank", PATIENT, _SCORE, "age", "sex_code")
 
 
-def highest_risk(scored: DataFrame, claims: DataFrame, lookups: Lookups, per_year: int) -> DataFrame:
-    """The ``per_year`` highest scores of each year. Conditions and claims are counted for these patients only."""
-    leaders = stored(_leaders(scored, per_year))
-    theirs = join_lookup(claims, leaders.select(PATIENT), [PATIENT], "left_semi", spread_by=["claim_id"])
-    active = conditions(theirs, lookups.crosswalk, lookups.hierarchy).where(is_active())
-    counted = leaders
-    for name, rows in (("active_conditions", active), ("claim_count", theirs)):
+def with_case_counts(listed: DataFrame, their_claims: DataFrame, lookups: Lookups) -> DataFrame:
+    """Add the number of ``active_conditions`` and the ``claim_count`` of each listed patient-year."""
+    active = conditions(their_claims, lookups.crosswalk, lookups.hierarchy).where(is_active())
+    for name, rows in (("active_conditions", active), ("claim_count", their_claims)):
         counts = _per_patient_year(rows).agg(F.count("*").alias(name))
-        counted = counted.join(counts, PATIENT_PAYMENT_YEAR, "left").select(*counted.columns, or_zero(name).alias(name))
-    return counted
+        listed = listed.join(counts, PATIENT_PAYMENT_YEAR, "left").select(*listed.columns, or_zero(name).alias(name))
+    return listed
 
 
 def tier_transitions(mart: DataFrame, cuts: tuple[Decimal, Decimal] = TIER_CUTS) -> DataFrame:

@@ -61,11 +61,11 @@ def label_patient_years(claims: DataFrame) -> DataFrame:
         )
     )
     previous_end = F.lag("last_end").over(Window.partitionBy(PATIENT).orderBy("claim_start_date"))
-    readmissions = _is_readmit(previous_end) + F.col("after_own_ends") - _is_readmit("last_end")
+    readmissions = _is_readmit("previous_end") + F.col("after_own_ends") - _is_readmit("last_end")
     return (
-        days.withColumn("readmissions", readmissions)
+        days.withColumn("previous_end", previous_end)
         .groupBy(*PATIENT_CLAIM_YEAR)
-        .agg(F.sum("stays").alias("stay_count"), F.sum("readmissions").alias("readmission_count"))
+        .agg(F.sum("stays").alias("stay_count"), F.sum(readmissions).alias("readmission_count"))
         .withColumn(LABEL, (F.col("readmission_count") > 0).cast("int"))
     )
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.functions.bands import TIER_CUTS
 from claimloom.operators import population
 from claimloom.plans.tables import open_tables
+from claimloom.schemas import PATIENT
+from claimloom.session import stored
 
 
 def score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,8 @@ def approx_score_quantiles(
 def top_risk_patients(spark: SparkSession, data_dir: str, per_year: int = 100) -> DataFrame:
     """The highest-risk patients of each payment year, for care management."""
     tables = open_tables(spark, data_dir)
-    return population.highest_risk(tables.scored, tables.silver, tables.lookups, per_year)
+    leaders = stored(population.highest_risk(tables.scored, per_year))
+    return population.with_case_counts(leaders, tables.silver_of(leaders.select(PATIENT)), tables.lookups)
 
 
 def risk_tier_transitions(spark: SparkSession, data_dir: str, cuts: tuple[Decimal, Decimal] = TIER_CUTS) -> DataFrame:

@@ -9,6 +9,7 @@ from claimloom.operators import cleaning, readmissions, scoring
 from claimloom.operators.changes import changed_after
 from claimloom.operators.conditions import conditions
 from claimloom.operators.demographics import demographics
+from claimloom.operators.joins import claims_of, fits_broadcast
 from claimloom.operators.staging import staged_beneficiaries
 from claimloom.session import scratch_folder
 from claimloom.sources import files
@@ -76,6 +77,12 @@ class RawTables:
         """One cleaned row per patient and claim."""
         return cleaning.silver_claims(self.feed, self.salt)
 
+    def silver_of(self, patients: DataFrame) -> DataFrame:
+        """The Silver rows of some patients. If they are few, only their records are shuffled."""
+        if fits_broadcast(patients):
+            return cleaning.winning_versions(claims_of(patients, cleaning.claim_versions(self.feed, self.salt)))
+        return claims_of(patients, self.silver)
+
     @cached_property
     def beneficiaries(self) -> DataFrame:
         """Masked and typed enrollment rows."""
@@ -135,6 +142,9 @@ class LakeTables(RawTables):
     def silver(self) -> DataFrame:
         return self.lake.silver.read()
 
+    def silver_of(self, patients: DataFrame) -> DataFrame:
+        return claims_of(patients, self.silver)
+
     @cached_property
     def beneficiaries(self) -> DataFrame:
         return self.lake.gold["stage_beneficiaries"].read()

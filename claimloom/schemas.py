@@ -114,6 +114,10 @@ READMISSION_LABELS = (
     "patient_id_hash string, claim_year int, stay_count bigint, readmission_count bigint, "
     "readmitted_30d int"
 )
+READMISSION_ALERTS = (
+    "patient_id_hash string, claim_id string, claim_year int, claim_start_date date, "
+    "prev_claim_id string, prev_end_date date, gap_days int"
+)
 READMISSION_PREDICTIONS = (
     f"patient_id_hash string, payment_year int, raw_raf_score {POINTS}, probability double, "
     "outreach_level int"

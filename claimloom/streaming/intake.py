@@ -1,11 +1,16 @@
 """Streams at the door of the lake: landing the feed, dropping replays and watching its quality."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.operators.changes import daily_quality
 from claimloom.operators.cleaning import claim_versions
 from claimloom.schemas import CLAIM_KEY, MONEY
+from claimloom.session import default_settings
 from claimloom.sources import files
 from claimloom.sources.feed import MAX_PAGE_SIZE, require_page_size
 from claimloom.streaming.progress import Progress
@@ -32,6 +37,16 @@ def land_stream(feed: DataFrame, bronze: str, progress: Progress, page_size: int
     return progress.start(writer)
 
 
+def _without_nearby_copies(records: DataFrame) -> DataFrame:
+    """Drop the copies that a task sees together. On a stream, Spark would shuffle them all to one task."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["feed_seq"].unique(), value_set=batch["feed_seq"]))
+
+    return records.mapInArrow(first_of_each, records.schema)
+
+
 def drop_replays(feed: DataFrame, folder: str, salt: str, progress: Progress) -> StreamingQuery:
     """Append each record that passes the gate to Parquet once, masked and typed, however often it comes.
 
@@ -41,18 +56,10 @@ def drop_replays(feed: DataFrame, folder: str, salt: str, progress: Progress) ->
     records = claim_versions(feed, salt).select(
         "feed_seq", *CLAIM_KEY, "claim_start_date", "claim_end_date", "claim_payment_amount", "updated_at"
     )
-    writer = records.dropDuplicates(["feed_seq"]).writeStream.format("parquet").option("path", folder)
-    # A stream copies the session's settings as it starts, after which the session gets its own back.
-    conf = feed.sparkSession.conf
-    before = {name: conf.get(name, None) for name in _STATE_ON_DISK}
-    try:
-        for name, value in _STATE_ON_DISK.items():
-            conf.set(name, before[name] or value)
-        return progress.start(writer)
-    finally:
-        for name, value in before.items():
-            if value is None:
-                conf.unset(name)
+    first_seen = _without_nearby_copies(records).dropDuplicates(["feed_seq"])
+    # A stream keeps the settings that the session has as it starts.
+    with default_settings(feed.sparkSession, _STATE_ON_DISK):
+        return progress.start(first_seen.writeStream.format("parquet").option("path", folder))
 
 
 def monitor_quality(feed: DataFrame, folder: str, progress: Progress) -> StreamingQuery:
@@ -63,7 +70,7 @@ def monitor_quality(feed: DataFrame, folder: str, progress: Progress) -> Streami
     table = f"{folder}/daily_feed_quality"
     files.make_folder(feed.sparkSession, table)
 
-    def store(counts: DataFrame) -> None:
+    def store(counts: DataFrame, _number: int) -> None:
         counts.hint("rebalance").write.mode("overwrite").parquet(table)
 
     return progress.for_each_batch(daily_quality(feed), store, "complete")

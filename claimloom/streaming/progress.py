@@ -24,7 +24,7 @@ class Progress:
         return writer.option("checkpointLocation", self.folder).trigger(**trigger).start()
 
     def for_each_batch(
-        self, rows: DataFrame, apply: Callable[[DataFrame], None], mode: str = "append"
+        self, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Start or resume a stream that calls ``apply``, which must tolerate getting a batch twice."""
-        return self.start(rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _number: apply(batch)))
+        """Start or resume a stream that calls ``apply(batch, number)``, which must tolerate getting a batch twice."""
+        return self.start(rows.writeStream.outputMode(mode).foreachBatch(apply))

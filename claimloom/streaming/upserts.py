@@ -1,55 +1,75 @@
 """Streams that keep Silver, the readmission alerts and the risk scores current.
 
 A correction can come years after its claim, and one patient can hold a large share of all claims.
-The history is therefore kept in tables, not in per-patient stream state, and each batch goes
-through the same repeatable merge as a batch delta.
+Earlier claims are therefore kept in tables and not in per-patient stream state.
 """
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.jobs.refresh import refresh_alerts, refresh_scores
+from claimloom.jobs.refresh import rescore_patients, revise_alerts
 from claimloom.jobs.silver import merge_records
-from claimloom.operators.cleaning import silver_claims
+from claimloom.operators.cleaning import silver_claims, winning_versions
 from claimloom.operators.conditions import conditions
+from claimloom.operators.joins import claims_of
 from claimloom.operators.readmissions import STAY_COLUMNS
 from claimloom.operators.scoring import risk_scores
-from claimloom.schemas import CLAIM_KEY, DIAGNOSIS_COLUMNS
+from claimloom.schemas import CLAIM_KEY, DIAGNOSIS_COLUMNS, PATIENT, READMISSION_ALERTS
+from claimloom.session import workspace
 from claimloom.sources import files
 from claimloom.sources.lake import silver_table
 from claimloom.sources.lookups import Lookups
 from claimloom.sources.year_table import YearTable
 from claimloom.streaming.progress import Progress
 
-_SCORING_COLUMNS = [*CLAIM_KEY, "feed_seq", "claim_start_date", "claim_year", *DIAGNOSIS_COLUMNS]
-_ALERTS_SCHEMA = (
-    "patient_id_hash string, claim_id string, claim_year int, claim_start_date date, prev_claim_id string, "
-    "prev_end_date date, gap_days int"
-)
+# After this many batches, a history is rewritten into few files and without superseded versions.
+BATCHES_PER_COMPACTION = 100
+
+_SCORING_COLUMNS = [*CLAIM_KEY, "claim_start_date", "claim_year", *DIAGNOSIS_COLUMNS]
 
 
 def alerts_table(spark: SparkSession, path: str) -> YearTable:
     """The standing readmission alerts at ``path``."""
-    return YearTable(spark, path, "claim_year", _ALERTS_SCHEMA)
+    return YearTable(spark, path, "claim_year", READMISSION_ALERTS)
 
 
 def upsert_silver(feed: DataFrame, silver: YearTable, salt: str, progress: Progress) -> StreamingQuery:
     """Merge each batch of raw records into stored Silver."""
     files.make_folder(silver.spark, silver.path)
-    return progress.for_each_batch(feed, lambda batch: merge_records(batch, silver, salt))
+    return progress.for_each_batch(feed, lambda batch, _number: merge_records(batch, silver, salt))
+
+
+def _follow_patients(
+    history: YearTable, columns: Sequence[str], salt: str, revise: Callable[[DataFrame, DataFrame], None]
+) -> Callable[[DataFrame, int], None]:
+    """A batch handler that adds the batch to ``history`` and calls ``revise(its patients, all their claims)``.
+
+    Versions are only appended and their winners are picked on reading, so a batch adds no more
+    than its own rows to the history, and adding them twice does no harm.
+    """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        with workspace(history.spark) as keep:
+            delta = keep(silver_claims(batch, salt).select("feed_seq", *columns))
+            history.append(delta)
+            patients = keep(delta.select(PATIENT).distinct())
+            revise(patients, winning_versions(claims_of(patients, history.read())))
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            history.rewrite_years(winning_versions(history.read_all_columns()), history.years())
+
+    return handle
 
 
 def track_readmissions(
     feed: DataFrame, history: str, alerts: YearTable, salt: str, progress: Progress
 ) -> StreamingQuery:
     """Keep ``alerts`` equal to the readmissions among all claims so far, whose dates are kept in ``history``."""
-    stays = silver_table(alerts.spark, history)
     files.make_folder(alerts.spark, alerts.path)
-
-    def revise(batch: DataFrame) -> None:
-        refresh_alerts(silver_claims(batch, salt).select(*STAY_COLUMNS, "feed_seq"), stays, alerts)
-
-    return progress.for_each_batch(feed, revise)
+    stays, revise = silver_table(alerts.spark, history), partial(revise_alerts, alerts=alerts)
+    return progress.for_each_batch(feed, _follow_patients(stays, STAY_COLUMNS, salt, revise))
 
 
 def track_scores(
@@ -70,8 +90,5 @@ def track_scores(
     if not claims.years():
         none_yet = conditions(claims.read_all_columns(), lookups.crosswalk, lookups.hierarchy)
         mart.replace_all(risk_scores(demographics, none_yet, lookups.weights))
-
-    def rescore(batch: DataFrame) -> None:
-        refresh_scores(silver_claims(batch, salt).select(*_SCORING_COLUMNS), claims, mart, demographics, lookups)
-
-    return progress.for_each_batch(feed, rescore)
+    rescore = partial(rescore_patients, mart=mart, demographics=demographics, lookups=lookups)
+    return progress.for_each_batch(feed, _follow_patients(claims, _SCORING_COLUMNS, salt, rescore))

@@ -8,6 +8,7 @@ from claimloom.operators.cleaning import silver_claims
 from claimloom.plans import audits, dashboards, diagnoses, feed, gold, readmissions, silver
 from claimloom.plans.expected import SQL_FOLDER, expected_sql
 from claimloom.plans.index import named_queries
+from claimloom.plans.tables import open_tables
 from tests.compare import assert_query_matches_sql, run_ahead
 from tests.samples import SALT, claim, feed_of, setting, without_broadcasts
 
@@ -38,6 +39,15 @@ def test_copies_of_a_claim_are_dropped_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit.*, 1, Partial", plan_of(silver.claims_by_year))
 
 
+def test_a_filter_on_the_claim_key_reaches_the_scan_of_the_raw_records(plan_of):
+    plan = plan_of(lambda spark, data_dir: open_tables(spark, data_dir).silver.where("claim_id = '7'"))
+    assert "EqualTo(clm_id,7)" in plan
+
+
+def test_each_id_is_masked_once(plan_of):
+    assert plan_of(dashboards.score_trend).count("sha2(") == 2
+
+
 def test_a_report_on_one_year_opens_only_that_year(plan_of):
     assert re.search(r"PartitionFilters: \[.*claim_year#\d+ = 2024", plan_of(silver.silver_year_read))
 

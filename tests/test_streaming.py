@@ -90,7 +90,8 @@ def test_silver_keeps_the_winner_whichever_batch_brought_it(spark, deliver, outp
     assert winners == [("A", 5, 2024), ("B", 2, 2023), ("C", 7, 2024)]
 
 
-def test_a_late_claim_raises_changes_and_withdraws_the_alert_of_another(spark, deliver, output, tmp_path):
+def test_a_late_claim_raises_changes_and_withdraws_the_alert_of_another(spark, deliver, output, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "BATCHES_PER_COMPACTION", 3)
     alerts = upserts.alerts_table(spark, output)
 
     def start(feed, progress):
@@ -104,6 +105,7 @@ def test_a_late_claim_raises_changes_and_withdraws_the_alert_of_another(spark, d
     assert standing_after(claim(2, "P1", "earlier", "20231201", "20231231")) == [("later", "earlier", 10)]
     assert standing_after(claim(3, "P1", "earlier", "20231201", "20231230")) == [("later", "earlier", 11)]
     assert standing_after(claim(4, "P1", "earlier", "20231201", "20231202")) == []
+    assert rows_of(silver_table(spark, str(tmp_path / "stays")).read(), "feed_seq") == [(1,), (3,), (4,)]
 
 
 def test_a_later_claim_suppresses_a_category_and_its_correction_frees_it(spark, deliver, output, tmp_path):
@@ -119,4 +121,6 @@ def test_a_later_claim_suppresses_a_category_and_its_correction_frees_it(spark,
 
     assert weights_after(claim(1, claim_id="A", codes=["D2"])) == [0, Decimal("0.2")]
     assert weights_after(claim(2, claim_id="B", codes=["D1"])) == [0, 1]
+    forget_last_batch(tmp_path)
+    assert weights_after() == [0, 1]
     assert weights_after(claim(3, claim_id="B", start="20230101", codes=["D1"])) == [0, Decimal("0.2")]
