@@ -91,9 +91,10 @@ def threshold_curve(rows: DataFrame, score: str) -> DataFrame:
 def threshold_metrics(predictions: DataFrame, thresholds: Sequence[Decimal] = OUTREACH_THRESHOLDS) -> DataFrame:
     """One row per threshold with the counts, precision, recall and F1 of the probabilities that reach it."""
     is_positive = F.col(LABEL) == 1
+    decimals = max(-threshold.as_tuple().exponent for threshold in thresholds)
     outcomes = [
         F.struct(
-            F.lit(threshold).alias("threshold"),
+            F.lit(threshold).cast(f"decimal({decimals + 1},{decimals})").alias("threshold"),
             *label_counts(),
             F.count_if(_reaches(threshold) & is_positive).alias("true_positives"),
             F.count_if(_reaches(threshold) & ~is_positive).alias("false_positives"),

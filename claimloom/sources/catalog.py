@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimloom.sources import files
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -21,6 +23,8 @@ def register_table(
 
     A name that is already taken by another folder is refused.
     """
+    # The catalog would look for a relative path in its own warehouse folder.
+    path = files.full_path(spark, path)
     settings = {**(options or {}), "path": path}
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER({_quoted(name)}) ({schema.toDDL()}) USING {file_format} "

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from claimloom.operators.joins import join_lookup
 from claimloom.schemas import ENROLLMENT_FIELDS, text_schema
 from claimloom.sources.catalog import register_table
+from claimloom.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 SCORING_FIELDS = ["bene_birth_dt", "bene_sex_ident_cd", "bene_smi_cvrage_tot_mons", "desynpuf_id"]
 
 _FILE_FACTS = ["file_id", "file_year", "header_fields", "missing_columns", "is_accepted"]
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _BRONZE_SCHEMA = f"{text_schema(['file_id', *ENROLLMENT_FIELDS])}, year int"
-_BRONZE_FORMAT = {"header": "true", "escape": '"'}
 # A null is written as nothing and an empty text as "". They read back as they were only if the
 # reader's word for null is something other than the empty text.
-_BRONZE_READ_OPTIONS = {**_BRONZE_FORMAT, "multiLine": "true", "nullValue": "<no value was delivered>"}
+_BRONZE_READ_OPTIONS = {**CSV_READ_OPTIONS, "nullValue": "<no value was delivered>"}
 
 
 def split_fields(line: Column) -> Column:
@@ -112,7 +112,7 @@ def bronze_enrollment_writer(rows: DataFrame) -> DataFrameWriter:
     year = F.col("file_year").alias("year")
     laid_out = rows.select(file_id.cast("string").alias("file_id"), *ENROLLMENT_FIELDS, year)
     writer = laid_out.write.format("csv").partitionBy("year")
-    return writer.options(**_BRONZE_FORMAT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return writer.options(**CSV_WRITE_OPTIONS)
 
 
 def _as_enrollment(bronze: DataFrame) -> DataFrame:

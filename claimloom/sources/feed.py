@@ -20,11 +20,7 @@ _NUMBERS_PER_FILE = 2**33
 
 # Remarks hold line breaks, so a CSV file can't be split: an export should come as many files.
 # Bronze JSON is written by this library, so a damaged line there is an error, not dirt.
-_READ_OPTIONS = {
-    "parquet": {},
-    "json": {"mode": "FAILFAST"},
-    "csv": {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True, "mode": "FAILFAST"},
-}
+_READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}, "csv": files.CSV_READ_OPTIONS}
 FEED_FORMATS = tuple(_READ_OPTIONS)
 
 

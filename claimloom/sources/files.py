@@ -1,4 +1,4 @@
-"""Listings and small JSON documents on whichever file system Spark is set up to reach."""
+"""The CSV dialect, and listings and small JSON documents on any file system that Spark can reach."""
 
 import json
 import uuid
@@ -8,6 +8,23 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# CSV with a header, doubled quotes, and values that keep their line breaks and outer spaces. Unless
+# the reader is told what escapes the escape, it assumes NUL and drops that character from values.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+}
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -20,6 +37,12 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, from the root."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

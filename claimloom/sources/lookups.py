@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimloom import schemas
 from claimloom.session import run_together
+from claimloom.sources.files import CSV_READ_OPTIONS
 
 LOOKUP_SCHEMAS = {
     "icd9_crosswalk": schemas.CROSSWALK,
@@ -36,9 +37,8 @@ def read_lookup_csv(spark: SparkSession, crosswalk: str, hierarchy: str, weights
 
     Schemas are declared because inference would take the leading zeros off the codes.
     """
-    options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "multiLine": True}
     located = zip((crosswalk, hierarchy, weights), LOOKUP_SCHEMAS.values(), strict=True)
-    return Lookups(*(spark.read.schema(schema).options(**options).csv(path) for path, schema in located))
+    return Lookups(*(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path) for path, schema in located))
 
 
 def store_lookups(lookups: Lookups, folder: str) -> Lookups:

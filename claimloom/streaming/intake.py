@@ -32,7 +32,11 @@ _STATE_ON_DISK = {
 
 
 def land_stream(feed: DataFrame, bronze: str, progress: Progress, page_size: int = MAX_PAGE_SIZE) -> StreamingQuery:
-    """Append every record to Bronze as JSON-lines pages. The sink's log makes that exactly once."""
+    """Append every record to Bronze as JSON-lines pages.
+
+    The sink's log makes that exactly once. Spark then reads only the files in that log, so nothing
+    else may write to the folder.
+    """
     writer = feed.writeStream.format("json").options(path=bronze, maxRecordsPerFile=require_page_size(page_size))
     return progress.start(writer)
 
@@ -71,7 +75,7 @@ def monitor_quality(feed: DataFrame, folder: str, progress: Progress) -> Streami
     files.make_folder(feed.sparkSession, table)
 
     def store(counts: DataFrame, _number: int) -> None:
-        counts.hint("rebalance").write.mode("overwrite").parquet(table)
+        counts.repartition(1).write.mode("overwrite").parquet(table)
 
     return progress.for_each_batch(daily_quality(feed), store, "complete")
 

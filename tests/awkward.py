@@ -45,7 +45,7 @@ ODD_STAMPS = [
     "2025-11-02T01:30:00",
 ]
 ODD_TEXTS = [None, "", " ", 'a, "b"', "back\\slash\\", "two\nlines", "crlf\r\nend", "cr\rend"]
-ODD_TEXTS += ["null", "N/A", '"', '""', "#1", " \t padded ", "ü" * 3000]
+ODD_TEXTS += ["null", "N/A", '"', '""', "#1", '\0,"\0', " \t padded ", "ü" * 3000]
 CATEGORIES = {"0031": 1, "031": 2, "25000": 3, "25001": 3, "V5867": 4, "E9500": 5, "4280": 6, "486": 7, "585": 8}
 CATEGORIES |= {"1510": 9, "2860": 177, "7070": 178, "7071": 0}
 ODD_CODES = [None, "", " ", "v5867", " 25000 ", "\t4280", "486\u00a0", "250.00", "31", "99999", "..."]

@@ -2,6 +2,8 @@
 
 import csv
 import json
+import os
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -154,6 +156,11 @@ def test_registering_again_finds_new_years_and_refuses_another_folder(spark, tab
         other.register("by_year")
 
 
+def test_a_relative_path_can_be_registered(table):
+    relative = replace(table, path=os.path.relpath(table.path))
+    assert relative.register("by_relative_path").count() == 2
+
+
 def test_a_document_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "new folder" / "note.json")
     files.write_document(spark, path, {"text": "é"})
