@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom import schemas
-from claimloom.jobs.delta_load import load_delta
+from claimloom.jobs.delta_load import load_delta, load_missed
 from claimloom.jobs.enrollment_load import load_enrollment
 from claimloom.jobs.export_load import load_export
 from claimloom.jobs.gold import build_gold, store_labels
@@ -147,6 +147,12 @@ def _load_delta(spark: SparkSession, args: Arguments) -> None:
     load_delta(_feed(spark, args), args.bronze, args.marks)
 
 
+@_command("load-missed", *_FEED, "bronze", "marks")
+def _load_missed(spark: SparkSession, args: Arguments) -> None:
+    """Land the late and unstamped records that the delta load can't reach."""
+    load_missed(_feed(spark, args), args.bronze, args.marks)
+
+
 @_command("load-enrollment", "files", "bronze", "table")
 def _load_enrollment(spark: SparkSession, args: Arguments) -> None:
     """Load yearly enrollment files into a registered Bronze table."""

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.parsing import require_stamp
 from claimloom.operators.changes import changed_after
+from claimloom.operators.joins import broadcast_if_small
+from claimloom.session import workspace
 from claimloom.sources import files
-from claimloom.sources.feed import MAX_PAGE_SIZE, finish_landing, land_delivery
+from claimloom.sources.feed import MAX_PAGE_SIZE, finish_landing, land_delivery, read_feed
 
 log = logging.getLogger(__name__)
 
@@ -65,3 +67,26 @@ def load_delta(feed: DataFrame, bronze: str, marks: str, page_size: int = MAX_PA
     store_mark(spark, marks, new_mark)
     log.info("Landed %d records; the mark moved from %s to %s", records, mark, new_mark)
     return DeltaLoad(records, f"{bronze}/{delivery}", new_mark)
+
+
+def load_missed(feed: DataFrame, bronze: str, marks: str, page_size: int = MAX_PAGE_SIZE) -> int:
+    """Land the records that ``load_delta`` can't reach, and return how many there were, copies aside.
+
+    They have no stamp, or arrived after the mark had passed theirs. Finding them compares the
+    record numbers of the whole feed and of Bronze, so run this less often than the delta load.
+    """
+    spark, mark = feed.sparkSession, stored_mark(feed.sparkSession, marks)
+    files.make_folder(spark, bronze)
+    number = 1
+    while finish_landing(spark, bronze, f"missed_{number}") is not None:
+        number += 1
+    behind = feed.where(~changed_after(mark))
+    in_bronze = read_feed(spark, bronze, "json").select("feed_seq", F.lit(True).alias("landed"))
+    sightings = in_bronze.union(behind.select("feed_seq", F.lit(False)))
+    with workspace(spark) as keep:
+        missed = keep(sightings.groupBy("feed_seq").agg(F.bool_or("landed").alias("landed")).where("NOT landed"))
+        if records := missed.count():
+            late = behind.join(broadcast_if_small(missed), "feed_seq", "left_semi")
+            land_delivery(late, bronze, f"missed_{number}", page_size=page_size)
+    log.info("Landed %d records that were behind the mark %s", records, mark)
+    return records

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.measures import or_zero
 from claimloom.operators import cleaning
 from claimloom.operators.cleaning import FEED_ARRIVAL
-from claimloom.operators.joins import fits_broadcast
+from claimloom.operators.joins import broadcast_if_small
 from claimloom.schemas import CLAIM_KEY, UNDATED_YEAR
 from claimloom.session import workspace
 from claimloom.sources.pages import PAGE_ARRIVAL, damage_counts, page_records, parse_pages
@@ -80,11 +80,6 @@ def build_silver_from_pages(
     return summary
 
 
-def _hinted(rows: DataFrame) -> DataFrame:
-    """Claim keys are unique on both sides, so beyond the broadcast limit a plain shuffle is even."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def merge_claims(delta: DataFrame, table: YearTable, arrival: Sequence[str] = FEED_ARRIVAL) -> None:
     """Upsert cleaned claims, one row per key. ``delta`` is read several times and should be stored.
 
@@ -99,13 +94,13 @@ def merge_claims(delta: DataFrame, table: YearTable, arrival: Sequence[str] = FE
         return
     stored, rank = table.read_all_columns(), F.struct(*cleaning.precedence(arrival))
     challengers = delta.select(*CLAIM_KEY, rank.alias("challenger"))
-    duels = stored.join(_hinted(challengers), CLAIM_KEY)
+    duels = stored.join(broadcast_if_small(challengers), CLAIM_KEY)
     with workspace(table.spark) as keep:
         duels = keep(duels.select(*CLAIM_KEY, "claim_year", (F.col("challenger") < rank).alias("is_superseded")))
         superseded, upheld = duels.where("is_superseded"), duels.where(~F.col("is_superseded"))
         years = superseded.agg(F.collect_set("claim_year")).first()[0]
-        winners = delta.join(_hinted(upheld), CLAIM_KEY, "left_anti")
-        survivors = stored.join(_hinted(superseded), CLAIM_KEY, "left_anti")
+        winners = delta.join(broadcast_if_small(upheld), CLAIM_KEY, "left_anti")
+        survivors = stored.join(broadcast_if_small(superseded), CLAIM_KEY, "left_anti")
         merged = survivors.unionByName(winners, allowMissingColumns=True)
         table.rewrite_years(merged.where(table.in_years(years)), years)
         table.append(winners.where(~table.in_years(years)))

@@ -18,6 +18,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it is within the limit. For joins on keys that are spread evenly."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner", spread_by: Sequence[Column | str] = ()
 ) -> DataFrame:

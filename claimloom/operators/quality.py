@@ -149,6 +149,20 @@ def audit_duplicates(versions: DataFrame) -> DataFrame:
     return claims.where(is_repeated | is_undated).withColumn("finding", finding)
 
 
+def overruled_corrections(versions: DataFrame) -> DataFrame:
+    """The claims whose latest record lost to an older one, because it has a later start date or none."""
+
+    def version(name: str) -> Column:
+        fields = {"feed_seq": "feed_seq", "claim_start_date": "start_date", "claim_payment_amount": "payment"}
+        return F.struct(*(F.col(column).alias(f"{name}_{field}") for column, field in fields.items()))
+
+    claims = versions.groupBy(*CLAIM_KEY).agg(
+        F.min_by(version("kept"), F.struct(*precedence())).alias("kept"),
+        F.max_by(version("latest"), "feed_seq").alias("latest"),
+    )
+    return claims.select(*CLAIM_KEY, "kept.*", "latest.*").where("kept_feed_seq <> latest_feed_seq")
+
+
 def profile_fields(table_name: str, rows: DataFrame, readers: dict[str, Callable[[Column], Column]]) -> DataFrame:
     """Per text field, how many values are null, empty, readable and unreadable. Takes one scan."""
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.measures import or_zero, ratio, total_points
+from claimloom.functions.measures import or_zero, ratio, total_money, total_points
 from claimloom.operators.conditions import (
     conditions_of_sets,
     conditions_with,
@@ -11,7 +11,7 @@ from claimloom.operators.conditions import (
     is_active,
     scored_diagnoses,
 )
-from claimloom.operators.demographics import DEMOGRAPHIC_FACTOR
+from claimloom.operators.demographics import DEMOGRAPHIC_FACTOR, NEW_ENROLLEE
 from claimloom.operators.scoring import (
     by_payment_year,
     disease_factor,
@@ -20,7 +20,7 @@ from claimloom.operators.scoring import (
     scored_population,
     with_weight,
 )
-from claimloom.schemas import PATIENT_CLAIM_YEAR, PATIENT_PAYMENT_YEAR, POINTS_TOTAL
+from claimloom.schemas import PATIENT_CLAIM_YEAR, PATIENT_PAYMENT_YEAR, POINTS_TOTAL, UNDATED_YEAR
 from claimloom.sources.lookups import Lookups
 
 
@@ -139,3 +139,22 @@ def recapture_gaps(demographics: DataFrame, claims: DataFrame, lookups: Lookups)
         .drop("shown", "parents")
     )
     return with_weight(gaps, lookups.weights, disease_factor(), "weight_at_stake")
+
+
+def scoring_outcomes(demographics: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per claim year, the patients, claims and payments that reach the mart, and those that don't by reason."""
+    billed = claims.groupBy(*PATIENT_CLAIM_YEAR).agg(
+        F.count("*").alias("claims"), F.sum("claim_payment_amount").alias("payment")
+    )
+    outcome = (
+        F.when(F.col("claim_year") == UNDATED_YEAR, "undated")
+        .when(F.col("model_type").isNull(), "not_enrolled")
+        .when(F.col("model_type") == NEW_ENROLLEE, "new_enrollee")
+        .otherwise("scored")
+    )
+    matched = billed.join(demographics.withColumnRenamed("payment_year", "claim_year"), PATIENT_CLAIM_YEAR, "left")
+    return matched.groupBy("claim_year", outcome.alias("outcome")).agg(
+        F.count("*").alias("patient_count"),
+        F.sum("claims").alias("claim_count"),
+        total_money("payment").alias("total_payment"),
+    )

@@ -32,6 +32,18 @@ def duplicate_claims_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_duplicates(claim_versions(tables.feed, tables.salt))
 
 
+def discarded_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections that Silver ignores because an older version of the claim has an earlier start date."""
+    tables = open_tables(spark, data_dir)
+    return quality.overruled_corrections(claim_versions(tables.feed, tables.salt))
+
+
+def claim_scoring_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile Silver with the mart: which claims and payments belong to a scored patient-year, and why not."""
+    tables = open_tables(spark, data_dir)
+    return score_audit.scoring_outcomes(tables.demographics, tables.silver)
+
+
 def typed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw date and number field, the values that typing turns into nulls."""
     tables = open_tables(spark, data_dir)

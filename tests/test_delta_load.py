@@ -3,7 +3,7 @@
 from functools import partial
 from itertools import count
 
-from claimloom.jobs.delta_load import load_delta, stored_mark
+from claimloom.jobs.delta_load import load_delta, load_missed, stored_mark
 from claimloom.sources.feed import read_feed
 from tests.samples import claim, data_files, feed_of, rows_of
 from tests.stops import is_stopped_at
@@ -37,3 +37,13 @@ def test_a_stop_at_any_step_neither_loses_nor_repeats_rows_although_the_feed_mov
         assert load_delta(grown, bronze, marks).mark == LATE["updated_at"]
         assert rows_of(read_feed(spark, bronze, "json")) == rows_of(grown)
     assert step > 3
+
+
+def test_catching_up_lands_late_and_unstamped_records_once_and_leaves_new_ones_to_the_delta(spark, tmp_path):
+    bronze, marks = str(tmp_path / "bronze"), str(tmp_path / "marks")
+    behind_the_mark = [claim(5, updated_at="2026-01-03T00:00:00"), claim(6, updated_at=None), claim(6, updated_at=None)]
+    grown = feed_of(spark, *EARLY, LATE, *behind_the_mark)
+    load_delta(feed_of(spark, *EARLY), bronze, marks)
+    assert [load_missed(grown, bronze, marks) for _ in range(2)] == [2, 0]
+    assert load_delta(grown, bronze, marks).records == 1
+    assert rows_of(read_feed(spark, bronze, "json")) == rows_of(grown)
