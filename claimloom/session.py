@@ -28,6 +28,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.sql.session.timeZone": "UTC",
             # Recording the Python call site of every column expression doubles the time to plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # The default of 100 generated classes is too few to keep those that jobs share compiled.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
