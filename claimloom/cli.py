@@ -47,7 +47,6 @@ _OPTIONS = {
     "extra-fields": {"help": "further text fields of the feed to carry along", "nargs": "*", "default": ()},
     "all-fields": {"help": "carry along every field that the files hold", "action": "store_true", "default": False},
     "export": {"help": "CSV file or folder of claims without record numbers"},
-    "first-number": {"help": "record number to begin at, above those in the feed", "type": int, "default": 0},
     "first-stamp": {"help": "change time of the first record that has none, as yyyy-MM-ddTHH:mm:ss"},
     "pages": {"help": "folder of pages downloaded from the vendor"},
     "files": {"help": "folder of delivered enrollment CSV files"},
@@ -135,10 +134,10 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     run_lakehouse(Lake(spark, args.lake), args.run_id, *inputs, _salt(args))
 
 
-@_command("load-export", "export", "feed", "first-number", "first-stamp")
+@_command("load-export", "export", "feed", "first-stamp")
 def _load_export(spark: SparkSession, args: Arguments) -> None:
     """Number and stamp the rows of a bulk CSV export, and add them to a Parquet feed."""
-    load_export(read_export(spark, args.export, args.first_number), args.feed, args.first_stamp)
+    load_export(read_export(spark, args.export), args.feed, args.first_stamp)
 
 
 @_command("load-delta", *_FEED, "bronze", "marks")

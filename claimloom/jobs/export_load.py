@@ -1,20 +1,24 @@
 """Turning a vendor's bulk CSV export into feed records that the delta load can pull."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimloom.operators.changes import backfill_stamps
 from claimloom.operators.cleaning import conform
 from claimloom.session import stored
 from claimloom.sources import files
+from claimloom.sources.feed import read_feed
 
 
 def load_export(export: DataFrame, feed: str, first_stamp: str) -> None:
-    """Add the rows of ``read_export`` to a Parquet feed, with every column that they have.
+    """Add the rows of ``read_export`` to the end of a Parquet feed, with every column that they have.
 
     Records without a stamp get one each, a minute apart from ``first_stamp`` on. The rows hold raw
     patient ids, so their working copy stays inside the feed's own folder.
     """
-    with files.working_folder(export.sparkSession, f"{feed}/_loading") as folder:
-        records = stored(conform(export), folder)
+    spark = export.sparkSession
+    with files.working_folder(spark, f"{feed}/_loading") as folder:
+        first_number = read_feed(spark, feed).agg(F.max("feed_seq") + 1).first()[0] or 0
+        records = stored(conform(export).withColumn("feed_seq", F.col("feed_seq") + first_number), folder)
         stamps = backfill_stamps(records, first_stamp).drop("was_backfilled")
         records.drop("updated_at").join(stamps, "feed_seq").write.mode("append").parquet(feed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimloom.jobs.silver import merge_claims
 from claimloom.operators.conditions import conditions
-from claimloom.operators.joins import claims_of, join_lookup
+from claimloom.operators.joins import broadcast_if_small, claims_of, join_lookup
 from claimloom.operators.readmissions import flag_readmissions
 from claimloom.operators.scoring import risk_scores
 from claimloom.schemas import PATIENT
@@ -37,7 +37,7 @@ def rescore_patients(
 ) -> None:
     """Replace some patients' rows in the stored mart."""
     found = conditions(their_claims, lookups.crosswalk, lookups.hierarchy)
-    people = join_lookup(demographics, patients, [PATIENT], "left_semi")
+    people = demographics.join(broadcast_if_small(patients), PATIENT, "left_semi")
     _replace_patients(mart, patients, risk_scores(people, found, lookups.weights))
 
 

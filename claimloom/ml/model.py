@@ -137,7 +137,7 @@ def _classifier(settings: BoostingSettings) -> GBTClassifier:
 def fit_model(examples: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS) -> ReadmissionModel:
     """Fit on rows of the training set, which are read several times and should be stored.
 
-    The same rows give the same model, in whatever order they come and on a cluster of any size.
+    Up to rounding, the same rows give the same model in whatever order they come.
     """
     labels = LabelCounts.of(examples)
     if not labels.rows:

@@ -61,15 +61,15 @@ def find_extra_fields(spark: SparkSession, path: str, file_format: str) -> list[
     return further_fields(_columns_of(spark, path, file_format))
 
 
-def read_export(spark: SparkSession, path: str, first_number: int = 0) -> DataFrame:
+def read_export(spark: SparkSession, path: str) -> DataFrame:
     """CSV files without record numbers, whose header may name any columns in any order and case.
 
-    Every field is text and blanks are empty. ``feed_seq`` rises from ``first_number``, with gaps, by
-    file name and line. The gaps depend on how the files are dealt to tasks, so store the rows once.
+    Every field is text and blanks are empty. ``feed_seq`` rises from 0, with gaps, by file name and
+    line. The gaps depend on how the files are dealt to tasks, so store the rows once.
     """
     rows = _load(spark, spark.read, path, "csv", text_schema(_columns_of(spark, path, "csv")))
     names = sorted(rows.inputFiles())
-    starts = [{"_file": name, "_start": first_number + place * _NUMBERS_PER_FILE} for place, name in enumerate(names)]
+    starts = [{"_file": name, "_start": place * _NUMBERS_PER_FILE} for place, name in enumerate(names)]
     line = F.monotonically_increasing_id().bitwiseAND(_NUMBERS_PER_FILE - 1)
     located = rows.withColumns({"_file": F.input_file_name(), "_line": line})
     fields = [F.col(f"`{name}`").alias(name.lower()) for name in rows.columns]

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimloom.operators.changes import daily_quality
 from claimloom.operators.cleaning import claim_versions
 from claimloom.schemas import CLAIM_KEY, MONEY
-from claimloom.session import default_settings
+from claimloom.session import temporary_settings
 from claimloom.sources import files
 from claimloom.sources.feed import MAX_PAGE_SIZE, require_page_size
 from claimloom.streaming.progress import Progress
@@ -61,8 +61,8 @@ def drop_replays(feed: DataFrame, folder: str, salt: str, progress: Progress) ->
         "feed_seq", *CLAIM_KEY, "claim_start_date", "claim_end_date", "claim_payment_amount", "updated_at"
     )
     first_seen = _without_nearby_copies(records).dropDuplicates(["feed_seq"])
-    # A stream keeps the settings that the session has as it starts.
-    with default_settings(feed.sparkSession, _STATE_ON_DISK):
+    unless_chosen = {name: feed.sparkSession.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    with temporary_settings(feed.sparkSession, unless_chosen):
         return progress.start(first_seen.writeStream.format("parquet").option("path", folder))
 
 
@@ -70,6 +70,7 @@ def monitor_quality(feed: DataFrame, folder: str, progress: Progress) -> Streami
     """Keep the daily quality counts of the feed under ``folder``.
 
     The state is one row per calendar day, so it needs no watermark and no record is ever too late.
+    It also needs few partitions, each of which writes a file with every batch.
     """
     table = f"{folder}/daily_feed_quality"
     files.make_folder(feed.sparkSession, table)
@@ -77,7 +78,8 @@ def monitor_quality(feed: DataFrame, folder: str, progress: Progress) -> Streami
     def store(counts: DataFrame, _number: int) -> None:
         counts.repartition(1).write.mode("overwrite").parquet(table)
 
-    return progress.for_each_batch(daily_quality(feed), store, "complete")
+    with temporary_settings(feed.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
+        return progress.for_each_batch(daily_quality(feed), store, "complete")
 
 
 def read_daily_quality(spark: SparkSession, folder: str) -> DataFrame:

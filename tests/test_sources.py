@@ -53,14 +53,16 @@ def test_an_export_is_numbered_and_stamped_by_file_name_and_line(spark, tmp_path
     header = "CLM_ID,WARD,DESYNPUF_ID\n"
     bodies = {"a.csv": header + "007,,P1\n", "b.csv": header + "9,east,P2\n8,,P3\n"}
     export, feed = write_files(tmp_path / "an export", bodies), str(tmp_path / "feed")
-    load_export(read_export(spark, export, first_number=100), feed, "2026-01-01T00:00:00")
+    load_export(read_export(spark, export), feed, "2026-01-01T00:00:00")
+    load_export(read_export(spark, f"{export}/a.csv"), feed, "2026-02-01T00:00:00")
     records = read_feed(spark, feed, extra_fields=find_extra_fields(spark, feed, "parquet"))
     rows = rows_of(records, "feed_seq", "clm_id", "ward", "updated_at")
-    assert rows[0][0] >= 100
+    assert len({row[0] for row in rows}) == 4
     assert [row[1:] for row in rows] == [
         ("007", "", "2026-01-01T00:00:00"),
         ("9", "east", "2026-01-01T00:01:00"),
         ("8", "", "2026-01-01T00:02:00"),
+        ("007", "", "2026-02-01T00:00:00"),
     ]
 
 
