@@ -1,6 +1,7 @@
 """The command line: one command per job and stream, and ``query`` for the named queries."""
 
 import argparse
+import inspect
 import json
 import logging
 import os
@@ -76,6 +77,7 @@ _OPTIONS = {
     "data": {"help": "folder of raw NAME.parquet tables, or a lake"},
     "name": {"help": "a query that 'list' shows", "choices": named_queries(), "metavar": "NAME"},
     "parameters": {"help": 'the query\'s parameters, such as {"page": 2}', "type": json.loads, "default": {}},
+    "statement": {"help": "a Spark SQL query"},
     "save": {"help": "new folder for the whole result as Parquet; else its first rows are shown", "default": None},
 }
 _FEED = ("feed", "format", "extra-fields", "all-fields")
@@ -121,6 +123,13 @@ def _enrollment(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_bronze_enrollment(spark, args.enrollment)
 
 
+def _save_or_show(result: DataFrame, args: Arguments) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show()
+
+
 def _show_and_require(checks: DataFrame) -> None:
     checks = checkpointed(checks)
     checks.show(truncate=False)
@@ -295,11 +304,18 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query."""
     if salt := _given_salt(args.salt_file):
         spark.conf.set(SALT_SETTING, salt)
-    result = named_queries()[args.name](spark, args.data, **args.parameters)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show()
+    parameters = dict(args.parameters)
+    if "settings" in parameters:
+        parameters["settings"] = BoostingSettings(**parameters["settings"])
+    _save_or_show(named_queries()[args.name](spark, args.data, **parameters), args)
+
+
+@_command("sql", "statement", "lake", "save")
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run your own SQL over silver_claims and the Gold tables of a lake."""
+    for name, table in Lake(spark, args.lake).masked_tables().items():
+        table.read_all_columns().createOrReplaceTempView(name)
+    _save_or_show(spark.sql(args.statement), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -318,7 +334,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():
-            print(f"{name:33}{query.__doc__.splitlines()[0]}")
+            parameters = "".join(f" [{parameter}]" for parameter in list(inspect.signature(query).parameters)[2:])
+            print(f"{name:33}{query.__doc__.splitlines()[0]}{parameters}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimloom").setLevel(logging.INFO)

@@ -37,7 +37,7 @@ def load_enrollment(lines: DataFrame, bronze: str, table_name: str) -> DataFrame
         ).first()
         if refused or malformed:
             report = rejects_folder(bronze)
-            flawed.write.mode("append").json(report)
+            files.appending(flawed.write).json(report)
             log.warning("Refused %d files and %d further lines; see %s", refused, malformed or 0, report)
-        bronze_enrollment_writer(accepted_rows(lines)).mode("append").save(bronze)
+        files.appending(bronze_enrollment_writer(accepted_rows(lines))).save(bronze)
     return register_bronze_enrollment(spark, bronze, table_name)

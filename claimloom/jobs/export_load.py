@@ -21,4 +21,4 @@ def load_export(export: DataFrame, feed: str, first_stamp: str) -> None:
         first_number = read_feed(spark, feed).agg(F.max("feed_seq") + 1).first()[0] or 0
         records = stored(conform(export).withColumn("feed_seq", F.col("feed_seq") + first_number), folder)
         stamps = backfill_stamps(records, first_stamp).drop("was_backfilled")
-        records.drop("updated_at").join(stamps, "feed_seq").write.mode("append").parquet(feed)
+        files.appending(records.drop("updated_at").join(stamps, "feed_seq").write).parquet(feed)

@@ -39,6 +39,7 @@ def _update_silver(lake: Lake, salt: str, extra_fields: list[str]) -> None:
     for name in waiting:
         finish_landing(spark, lake.bronze_claims, name)
     records = read_feed(spark, [f"{lake.bronze_claims}/{name}" for name in waiting], "json", extra_fields)
+    lake.silver.finish_rewrites()
     write = merge_records if lake.silver.years() else build_silver
     write(records, lake.silver, salt)
     for name in waiting:

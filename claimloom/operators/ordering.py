@@ -50,17 +50,17 @@ def in_blocks(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) ->
     The columns aren't null. ``closes_block`` marks the rows after which a cut was made.
     """
     keys = rows.select(*by, *order)
-    fences, key, block = _draw_fences(keys, by), F.struct(*keys.columns), F.col("block")
+    fences, key, block = _draw_fences(keys, by), F.col("_key"), F.col("block")
 
     def fence_among(some: list[dict]) -> Column:
         return F.get(F.from_json(F.lit(json.dumps(some)), ArrayType(keys.schema)), block)
 
     # A binary search for the number of fences before each row: every step finds one more binary digit.
-    placed = rows.withColumn("block", F.lit(0))
+    placed = rows.withColumns({"_key": F.struct(*keys.columns), "block": F.lit(0)})
     for digit in reversed(range(len(fences).bit_length())):
         is_past = fence_among(fences[2**digit - 1 :: 2 ** (digit + 1)]) < key
         placed = placed.withColumn("block", 2 * block + F.when(is_past, 1).otherwise(0))
-    return placed.withColumn("closes_block", fence_among(fences).eqNullSafe(key))
+    return placed.withColumn("closes_block", fence_among(fences).eqNullSafe(key)).drop("_key")
 
 
 class Running(NamedTuple):

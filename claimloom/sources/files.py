@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 # CSV with a header, doubled quotes, and values that keep their line breaks and outer spaces. Unless
 # the reader is told what escapes the escape, it assumes NUL and drops that character from values.
@@ -31,7 +31,8 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that isn't taken."""
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
@@ -85,16 +86,24 @@ def write_document(spark: SparkSession, path: str, contents: Any) -> None:
         stream.write(bytearray(json.dumps(contents, indent=2) + "\n", "utf-8"))
     finally:
         stream.close()
-    _rename(spark, draft, path)
+    rename(spark, draft, path)
+
+
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Put a writer in append mode, with a folder for pending files that is its alone.
+
+    All writes to a path share one by default, so a commit also publishes what a killed run left there.
+    """
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
 
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Move a flat folder, or finish moving it: an object store does this file by file and may be stopped."""
     if not exists(spark, target):
-        _rename(spark, source, target)
+        rename(spark, source, target)
     elif exists(spark, source):
         for name in set(list_names(spark, source)) - set(list_names(spark, target)):
-            _rename(spark, f"{source}/{name}", f"{target}/{name}")
+            rename(spark, f"{source}/{name}", f"{target}/{name}")
 
 
 @contextmanager

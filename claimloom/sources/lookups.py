@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom import schemas
-from claimloom.session import run_together
+from claimloom.session import run_together, workspace
 from claimloom.sources.files import CSV_READ_OPTIONS
 
 LOOKUP_SCHEMAS = {
@@ -44,15 +44,17 @@ def read_lookup_csv(spark: SparkSession, crosswalk: str, hierarchy: str, weights
 def store_lookups(lookups: Lookups, folder: str) -> Lookups:
     """Replace the three stored tables and return them.
 
-    All three are read to the end first, so that a damaged file leaves the stored model as it was.
+    All three are copied first, so that a damaged file leaves the stored model as it was, and so
+    that they may come from ``folder`` itself.
     """
     spark = lookups.crosswalk.sparkSession
-    run_together(spark, *(table.write.format("noop").mode("append").save for table in lookups))
-    writes = [
-        partial(table.write.mode("overwrite").parquet, f"{folder}/{name}.parquet")
-        for name, table in zip(LOOKUP_SCHEMAS, lookups, strict=True)
-    ]
-    run_together(spark, *writes)
+    with workspace(spark) as keep:
+        copies = run_together(spark, *(partial(keep, table) for table in lookups))
+        writes = [
+            partial(table.write.mode("overwrite").parquet, f"{folder}/{name}.parquet")
+            for name, table in zip(LOOKUP_SCHEMAS, copies, strict=True)
+        ]
+        run_together(spark, *writes)
     return read_lookups(spark, folder)
 
 

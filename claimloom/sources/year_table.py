@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.session import small_table
 from claimloom.sources import files
 from claimloom.sources.catalog import register_table
 
@@ -22,7 +23,7 @@ class YearTable:
     spark: SparkSession
     path: str
     year_column: str
-    schema: StructType | str
+    schema: str
 
     def years(self) -> set[int]:
         """The years that have a folder."""
@@ -34,13 +35,13 @@ class YearTable:
 
     def read(self) -> DataFrame:
         """The declared columns, in their declared order."""
-        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        return self.spark.read.schema(schema).parquet(self.path).to(schema.toNullable())
+        schema = StructType.fromDDL(self.schema)
+        return self.spark.read.schema(schema).parquet(self.path).to(schema)
 
     def read_all_columns(self) -> DataFrame:
         """Every stored column, declared or not, so that a rewrite loses none."""
         if not self.years():
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.spark, [], self.schema)
         return self.spark.read.option("mergeSchema", True).parquet(self.path)
 
     def register(self, name: str, all_columns: bool = False) -> DataFrame:
@@ -51,7 +52,7 @@ class YearTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving every stored file as it is."""
         self.finish_rewrites()
-        rows.write.mode("append").partitionBy(self.year_column).parquet(self.path)
+        files.appending(rows.write).partitionBy(self.year_column).parquet(self.path)
 
     def replace_years(self, rows: DataFrame) -> None:
         """Replace the years that occur in ``rows`` and leave the others untouched."""
@@ -81,8 +82,7 @@ class YearTable:
     def finish_rewrites(self) -> None:
         """Publish what a stopped run had staged. Call this before reading the table to change it."""
         for name in files.list_names(self.spark, self._rewrites):
-            contents = files.list_names(self.spark, f"{self._rewrites}/{name}")
-            if "staged.json" in contents and "published.json" not in contents:
+            if files.exists(self.spark, f"{self._rewrites}/{name}/staged.json"):
                 self._publish(f"{self._rewrites}/{name}")
 
     @property
@@ -99,7 +99,8 @@ class YearTable:
         schema = StructType.fromJson(intent["schema"])
         self._overwrite_years(self.spark.read.schema(schema).parquet(f"{staging}/rows"))
         self._empty_years(set(intent["years"]) - self._years_in(f"{staging}/rows"), schema)
-        files.write_document(self.spark, f"{staging}/published.json", {})
+        # A second marker wouldn't do: a stop while the staging folder is removed could leave just the first.
+        files.rename(self.spark, f"{staging}/staged.json", f"{staging}/published.json")
 
     def _overwrite_years(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -108,5 +109,5 @@ class YearTable:
     def _empty_years(self, years: Collection[int], schema: StructType) -> None:
         """Dynamic overwrite skips a year that has no rows left, so it is replaced explicitly."""
         for year in years:
-            nothing = self.spark.createDataFrame([], schema).limit(0).drop(self.year_column)
+            nothing = small_table(self.spark, [], schema.toDDL()).drop(self.year_column)
             nothing.write.mode("overwrite").parquet(f"{self.path}/{self.year_column}={year}")

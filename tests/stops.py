@@ -29,7 +29,7 @@ def _stop_before_write(number: int) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         for name in ("save", "parquet", "json"):
             patch.setattr(DataFrameWriter, name, guarded(getattr(DataFrameWriter, name)))
-        patch.setattr(files, "_rename", guarded(files._rename))
+        patch.setattr(files, "rename", guarded(files.rename))
         yield
 
 

@@ -73,7 +73,14 @@ def folder(built, tmp_path) -> Path:
 def test_the_jobs_one_by_one_score_an_export_and_keep_its_other_columns(spark, folder):
     run(folder, f"test-sources {SOURCES}", "test-mart --gold @/gold", "register --lake @")
     assert scores(spark, folder) == SCORES
-    assert rows_of(spark.table("silver_claims"), "claim_id", "ward") == [("A", "east"), ("B", "west"), ("C", "east")]
+    registered = spark.table("default.silver_claims")
+    assert rows_of(registered, "claim_id", "ward") == [("A", "east"), ("B", "west"), ("C", "east")]
+
+
+def test_sql_sees_silver_and_gold(spark, folder):
+    statement = "SELECT claim_id FROM silver_claims JOIN patient_risk_scores USING (patient_id_hash)"
+    run(folder, f"sql --lake @ --statement '{statement} WHERE raw_raf_score > 1' --save @/answer")
+    assert rows_of(spark.read.parquet(str(folder / "answer"))) == [("A",), ("B",)]
 
 
 def test_one_command_runs_all_layers(spark, folder):

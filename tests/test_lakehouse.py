@@ -12,10 +12,12 @@ from claimloom.jobs import lakehouse
 from claimloom.jobs.gold import build_gold
 from claimloom.jobs.lakehouse import run_lakehouse
 from claimloom.jobs.rotation import rotate_salt
+from claimloom.jobs.silver import merge_records
 from claimloom.operators import quality
 from claimloom.operators.staging import staged_beneficiaries
 from claimloom.plans import dashboards
 from claimloom.sources.lake import Gold, Lake
+from claimloom.sources.year_table import YearTable
 from tests.samples import SALT, claim, data_files, enrollment_of, feed_of, masked, person, rows_of, small_model
 from tests.stops import Stopped, is_stopped_at
 
@@ -69,6 +71,20 @@ def test_a_restart_resumes_at_the_first_unfinished_stage(lake, tmp_path, monkeyp
     assert data_files(tmp_path) == everything
 
 
+def test_a_restart_after_silver_lost_its_only_year_in_a_swap_keeps_the_earlier_claims(lake, monkeypatch):
+    def lose_the_year(_table, _rows):
+        shutil.rmtree(f"{lake.silver.path}/claim_year=2024")
+        raise Stopped
+
+    monkeypatch.setattr(lakehouse, "build_gold", lambda *_arguments: None)
+    merge_records(feed_of(lake.spark, SECOND), lake.silver, SALT)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(YearTable, "_overwrite_years", lose_the_year)
+        run(lake, "corrected", FIRST | {"feed_seq": 3})
+    run(lake, "corrected", FIRST | {"feed_seq": 3})
+    assert rows_of(lake.silver.read(), "claim_id", "feed_seq") == [("A", 3), ("B", 2)]
+
+
 def test_a_run_without_new_rows_changes_no_row(lake):
     before = {name: rows_of(table.read()) for name, table in lake.masked_tables().items()}
     run(lake, "nothing_new")

@@ -16,7 +16,18 @@ from claimloom.sources.feed import find_extra_fields, land_delivery, read_export
 from claimloom.sources.lookups import read_lookup_csv, read_lookups, store_lookups
 from claimloom.sources.year_table import YearTable
 from tests import awkward
-from tests.samples import claim, data_files, enrollment_of, feed_of, frame, person, rows_of, setting, write_files
+from tests.samples import (
+    claim,
+    data_files,
+    enrollment_of,
+    feed_of,
+    frame,
+    person,
+    rows_of,
+    setting,
+    small_model,
+    write_files,
+)
 
 ODD_CLAIMS = [claim(number, clm_rmrk_txt=text, clm_drg_cd="007") for number, text in enumerate(awkward.ODD_TEXTS)]
 
@@ -122,6 +133,12 @@ def test_a_damaged_lookup_file_leaves_all_stored_lookups_as_they_were(spark, tmp
     assert kept == [[("0031", 2)], [(1, 2)], [("C2", Decimal("0.125"), "Community", "HCC2")]]
 
 
+def test_lookups_may_be_stored_in_the_folder_that_they_come_from(spark, tmp_path):
+    model = small_model(spark)
+    stored_twice = store_lookups(store_lookups(model, str(tmp_path)), str(tmp_path))
+    assert [rows_of(table) for table in stored_twice] == [rows_of(table) for table in model]
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> YearTable:
     table = YearTable(spark, str(tmp_path / "table"), "year", "year int, name string")
@@ -148,6 +165,13 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, table):
     assert rows_of(table.read()) == [(2023, "old"), (2024, "old")]
 
 
+def test_an_append_does_not_publish_the_leftovers_of_a_killed_one(spark, table):
+    finished_task = f"{table.path}/_temporary/0/task_202601010000_0001_m_000000"
+    frame(spark, [(2024, "left over")], table.schema).write.partitionBy("year").parquet(finished_task)
+    table.append(frame(spark, [(2024, "new")], table.schema))
+    assert rows_of(table.read()) == [(2023, "old"), (2024, "new"), (2024, "old")]
+
+
 def test_registering_again_finds_new_years_and_refuses_another_folder(spark, table, tmp_path):
     table.register("by_year")
     table.append(frame(spark, [(2025, "new")], table.schema))
