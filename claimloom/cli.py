@@ -18,7 +18,7 @@ from claimloom.jobs.gold import build_gold, store_labels
 from claimloom.jobs.lakehouse import run_lakehouse
 from claimloom.jobs.readmission_model import score_mart, train_model
 from claimloom.jobs.refresh import refresh_scores
-from claimloom.jobs.rotation import rotate_salt
+from claimloom.jobs.rotation import rotate_lake
 from claimloom.jobs.silver import build_silver, build_silver_from_pages, merge_records, quarantine_rejects
 from claimloom.ml.model import DEFAULT_SETTINGS, BoostingSettings
 from claimloom.operators import quality
@@ -237,9 +237,7 @@ def _register(spark: SparkSession, args: Arguments) -> None:
 @_command("rotate-salt", "lake", "salt-file", "new-salt-file")
 def _rotate_salt(spark: SparkSession, args: Arguments) -> None:
     """Re-key Silver and every Gold table of a lake to a new salt."""
-    lake = Lake(spark, args.lake)
-    bronze = [read_feed(spark, lake.bronze_claims, "json"), read_bronze_enrollment(spark, lake.bronze_enrollment)]
-    rotate_salt(list(lake.masked_tables().values()), bronze, _salt(args), _given_salt(args.new_salt_file))
+    rotate_lake(Lake(spark, args.lake), _salt(args), _given_salt(args.new_salt_file))
 
 
 @_command("train", "gold", "model", "metrics", "trees")

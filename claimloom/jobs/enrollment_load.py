@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import join_lookup
-from claimloom.session import workspace
+from claimloom.session import stored
 from claimloom.sources import files
 from claimloom.sources.enrollment import (
     accepted_rows,
@@ -24,20 +24,36 @@ def rejects_folder(bronze: str) -> str:
     return f"{bronze}/_rejects/files"
 
 
+def _report_flaws(flawed: DataFrame, bronze: str) -> None:
+    is_accepted = F.col("is_accepted")
+    refused, malformed = flawed.agg(F.count_if(~is_accepted), F.sum(F.when(is_accepted, F.col("bad_lines")))).first()
+    if refused or malformed:
+        files.appending(flawed.write).json(rejects_folder(bronze))
+        log.warning("Refused %d files and %d further lines; see %s", refused, malformed or 0, rejects_folder(bronze))
+
+
+def _finish_loads(spark: SparkSession, bronze: str) -> None:
+    """Move the rows of every load that was written in full into the year folders."""
+    for name in files.list_names(spark, f"{bronze}/_loading"):
+        load = f"{bronze}/_loading/{name}"
+        if files.exists(spark, f"{load}/ready.json"):
+            for year in files.list_names(spark, f"{load}/rows"):
+                files.move_folder(spark, f"{load}/rows/{year}", f"{bronze}/{year}")
+
+
 def load_enrollment(lines: DataFrame, bronze: str, table_name: str) -> DataFrame:
-    """Append the sound lines of the files that Bronze doesn't hold yet, and return the registered table."""
+    """Add the sound lines of the files that Bronze doesn't hold yet, and return the registered table.
+
+    They are written out of sight first, or a stop could leave part of a file that then passes for loaded.
+    """
     spark = lines.sparkSession
-    with workspace(spark) as keep:
+    _finish_loads(spark, bronze)
+    with files.working_folder(spark, f"{bronze}/_loading") as load:
         if files.list_names(spark, bronze):
-            loaded = keep(read_bronze_enrollment(spark, bronze).select("file_id").distinct())
+            loaded = stored(read_bronze_enrollment(spark, bronze).select("file_id").distinct(), load)
             lines = join_lookup(lines, loaded, ["file_id"], "left_anti")
-        flawed = keep(audit_files(lines).where(~F.col("is_accepted") | (F.col("bad_lines") > 0)))
-        refused, malformed = flawed.agg(
-            F.count_if(~F.col("is_accepted")), F.sum(F.when(F.col("is_accepted"), F.col("bad_lines")))
-        ).first()
-        if refused or malformed:
-            report = rejects_folder(bronze)
-            files.appending(flawed.write).json(report)
-            log.warning("Refused %d files and %d further lines; see %s", refused, malformed or 0, report)
-        files.appending(bronze_enrollment_writer(accepted_rows(lines))).save(bronze)
+        _report_flaws(stored(audit_files(lines).where("NOT is_accepted OR bad_lines > 0"), load), bronze)
+        bronze_enrollment_writer(accepted_rows(lines)).save(f"{load}/rows")
+        files.write_document(spark, f"{load}/ready.json", {})
+        _finish_loads(spark, bronze)
     return register_bronze_enrollment(spark, bronze, table_name)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.jobs.gold import build_gold, store_labels
 from claimloom.jobs.silver import build_silver, merge_records
+from claimloom.operators.quality import DataQualityError
 from claimloom.schemas import further_fields
 from claimloom.session import run_together
 from claimloom.sources import files
@@ -61,6 +62,9 @@ def run_lakehouse(
     """
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", run_id):
         raise ValueError(f"a run id must be a plain folder name, not {run_id!r}")
+    if not (salt and lake.accepts_salt(salt)):
+        raise DataQualityError("this isn't the salt of the lake, so new claims would match no stored patient")
+    lake.record_salt(salt)
 
     def stage(name: str, work: Callable[..., object], *arguments: object) -> None:
         if files.exists(lake.spark, _receipt(lake, run_id, name)):

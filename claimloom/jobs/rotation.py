@@ -12,6 +12,9 @@ from claimloom.operators.joins import join_lookup
 from claimloom.operators.quality import DataQualityError
 from claimloom.schemas import PATIENT
 from claimloom.session import run_together, workspace
+from claimloom.sources.enrollment import read_bronze_enrollment
+from claimloom.sources.feed import read_feed
+from claimloom.sources.lake import Lake
 from claimloom.sources.year_table import YearTable
 
 log = logging.getLogger(__name__)
@@ -56,6 +59,14 @@ def rotate_salt(tables: Sequence[YearTable], bronze: Sequence[DataFrame], old_sa
     log.info("Rotated the salt of %s", ", ".join(table.path for table in filled))
 
 
+def rotate_lake(lake: Lake, old_salt: str, new_salt: str) -> None:
+    """Move Silver and every Gold table of a lake to the new salt, which later runs must then use."""
+    claims = read_feed(lake.spark, lake.bronze_claims, "json")
+    enrollment = read_bronze_enrollment(lake.spark, lake.bronze_enrollment)
+    rotate_salt(list(lake.masked_tables().values()), [claims, enrollment], old_salt, new_salt)
+    lake.record_salt(new_salt)
+
+
 def rows_per_patient(tables: dict[str, YearTable], pairs: DataFrame) -> DataFrame:
     """For each stored patient, both hashes and the rows that carry the new one in each named table."""
     owners = (

@@ -1,5 +1,6 @@
 """Where each stored table of the lakehouse lies, and what it holds."""
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,11 @@ class Gold:
         return mart.join(demographics, schemas.PATIENT_PAYMENT_YEAR)
 
 
+def _fingerprint(salt: str) -> str:
+    """Tells salts apart without giving them away."""
+    return hashlib.pbkdf2_hmac("sha256", salt.encode(), b"claimloom", 100_000).hex()
+
+
 class Lake:
     """The standard layout of all layers under one folder. Raw patient ids are only under ``bronze``."""
 
@@ -56,6 +62,7 @@ class Lake:
         self.bronze_enrollment = f"{folder}/bronze/enrollment"
         self.lookups = f"{folder}/lookups"
         self.runs = f"{folder}/runs"
+        self._salts = f"{folder}/salt_fingerprints"
         self.silver = silver_table(spark, f"{folder}/silver/claims")
         self.gold = Gold(spark, f"{folder}/gold")
 
@@ -63,3 +70,14 @@ class Lake:
         """Silver and the Gold tables that have been built, by name: all that carry a masked patient id."""
         tables = {"silver_claims": self.silver} | {name: self.gold[name] for name in GOLD_TABLES}
         return {name: table for name, table in tables.items() if files.exists(self.spark, table.path)}
+
+    def accepts_salt(self, salt: str) -> bool:
+        """Whether this is the salt that was recorded last, or none has been recorded yet."""
+        names = files.list_names(self.spark, self._salts)
+        return not names or files.read_document(self.spark, f"{self._salts}/{names[-1]}") == _fingerprint(salt)
+
+    def record_salt(self, salt: str) -> None:
+        """Note that the lake is masked with this salt from now on."""
+        recorded = len(files.list_names(self.spark, self._salts))
+        if not (recorded and self.accepts_salt(salt)):
+            files.write_document(self.spark, f"{self._salts}/{recorded + 1:06d}.json", _fingerprint(salt))

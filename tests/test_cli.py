@@ -110,7 +110,9 @@ def test_a_model_is_trained_and_used_even_without_a_holdout(spark, folder):
 def test_rotating_the_salt_rekeys_every_table(spark, folder):
     run(folder, f"rotate-salt --lake @ {SALTED} --new-salt-file @/new_salt")
     new_hashes = {(masked("P1", "rotated"),), (masked("P2", "rotated"),)}
-    tables = Lake(spark, str(folder)).masked_tables().values()
+    lake = Lake(spark, str(folder))
+    assert lake.accepts_salt("rotated") and not lake.accepts_salt(SALT)
+    tables = lake.masked_tables().values()
     assert {row for table in tables for row in rows_of(table.read(), "patient_id_hash")} == new_hashes
 
 

@@ -48,7 +48,7 @@ def lake(spark, built, tmp_path) -> Lake:
 def test_raw_ids_and_the_salt_are_nowhere_outside_bronze(built):
     stored = data_files(built) - data_files(built / "bronze")
     texts = [str(pq.read_table(path).to_pylist()) for path in stored]
-    texts += [path.read_text() for path in (built / "runs").rglob("*.json")]
+    texts += [path.read_text() for path in built.rglob("*.json") if built / "bronze" not in path.parents]
     assert any(masked(SICK) in text for text in texts)
     assert not any("RAW-ID" in text or SALT in text for text in texts)
 
@@ -96,6 +96,13 @@ def test_a_run_id_must_be_a_plain_name(lake):
         run(lake, "../elsewhere")
 
 
+def test_a_run_with_another_salt_is_refused_before_it_writes(spark, lake, tmp_path):
+    before = data_files(tmp_path)
+    with pytest.raises(quality.DataQualityError, match="salt"):
+        run_lakehouse(lake, "second", feed_of(spark, SECOND), enrollment_of(spark), small_model(spark), NEW_SALT)
+    assert data_files(tmp_path) == before
+
+
 def test_a_query_on_a_lake_reads_the_stored_mart(spark, built):
     trend = dashboards.score_trend(spark, str(built))
     assert rows_of(trend) == [(2024, 2, 0.4), (2025, 1, 0.3)]

@@ -5,6 +5,7 @@ import json
 import os
 from dataclasses import replace
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -28,6 +29,7 @@ from tests.samples import (
     small_model,
     write_files,
 )
+from tests.stops import is_stopped_at
 
 ODD_CLAIMS = [claim(number, clm_rmrk_txt=text, clm_drg_cd="007") for number, text in enumerate(awkward.ODD_TEXTS)]
 
@@ -115,6 +117,15 @@ def test_enrollment_files_load_once_even_if_many_tasks_share_one(spark, tmp_path
     assert files.list_names(spark, bronze) == ["year=2024", "year=2025"]
 
 
+@pytest.mark.parametrize("step", [3, 5])
+def test_a_stopped_enrollment_load_is_completed_by_running_it_again(spark, tmp_path, step):
+    body = ",".join(schemas.ENROLLMENT_FIELDS) + "\nP1" + "," * 31
+    delivered = frame(spark, [(1, "2024_a.csv", body), (2, "2025_b.csv", body)], schemas.ENROLLMENT_FILES)
+    load = partial(load_enrollment, enrollment.lines_of_files(delivered), str(tmp_path), f"stopped_at_{step}")
+    assert is_stopped_at(step, load)
+    assert rows_of(load(), "file_id", "file_year") == [(1, 2024), (2, 2025)]
+
+
 def test_a_damaged_lookup_file_leaves_all_stored_lookups_as_they_were(spark, tmp_path):
     bodies = {
         "crosswalk.csv": "icd9_code,cc_category\n0031,2\n",
