@@ -38,6 +38,9 @@ log = logging.getLogger(__name__)
 
 SALT_VARIABLE = "CLAIMLOOM_SALT"
 
+# The quality stream shuffles one row per day, whatever the cluster is sized for.
+MONITOR_PARTITIONS = "4"
+
 Arguments = argparse.Namespace
 Handler = Callable[[SparkSession, Arguments], None]
 
@@ -269,6 +272,7 @@ def _stream_records(spark: SparkSession, args: Arguments) -> None:
 @_command("stream-quality", *_STREAM, "output")
 def _stream_quality(spark: SparkSession, args: Arguments) -> None:
     """Keep daily counts of records, bad keys, missing dates and adjustments."""
+    spark.conf.set("spark.sql.shuffle.partitions", MONITOR_PARTITIONS)
     feed, progress = _stream(spark, args)
     intake.monitor_quality(feed, args.output, progress).awaitTermination()
 

@@ -9,7 +9,8 @@ WITH copies AS (
 )
 SELECT pull_id, expected_pages, max(total_records) AS expected_records, count(DISTINCT page_no) AS landed_pages,
     count(*) - landed_pages AS repeated_pages,
-    greatest(expected_pages, 0) - count(DISTINCT page_no) FILTER (page_no BETWEEN 1 AND expected_pages) AS missing_pages,
+    greatest(expected_pages, 0)
+        - count(DISTINCT page_no) FILTER (page_no BETWEEN 1 AND expected_pages) AS missing_pages,
     (sum(records) FILTER (is_last))::BIGINT AS readable_records,
     missing_pages = 0 AND readable_records = expected_records AS is_complete
 FROM copies

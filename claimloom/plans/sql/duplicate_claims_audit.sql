@@ -2,7 +2,8 @@
 -- uses: claim_versions claims_bronze_to_silver
 WITH claims AS (
     SELECT patient_id_hash, claim_id, count(*) AS row_count, count(DISTINCT feed_seq) AS record_count,
-        count(*) FILTER (claim_start_date IS NULL) AS undated_rows, count(DISTINCT claim_payment_amount) AS payment_versions
+        count(*) FILTER (claim_start_date IS NULL) AS undated_rows,
+            count(DISTINCT claim_payment_amount) AS payment_versions
     FROM claim_versions GROUP BY ALL
 )
 SELECT claims.*, feed_seq AS kept_feed_seq, claim_year AS kept_claim_year,

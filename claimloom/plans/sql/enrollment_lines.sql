@@ -7,6 +7,7 @@ lines AS (SELECT file_id, generate_subscripts(lines, 1) AS line_no, unnest(lines
 SELECT file_id, line_no,
     list_transform(
         regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-        lambda field: CASE WHEN regexp_full_match(field, '"([^"]|"")*"') THEN replace(field[2:-2], '""', '"') ELSE field END
+        lambda field: CASE WHEN regexp_full_match(field, '"([^"]|"")*"') THEN replace(field[2:-2], '""', '"')
+            ELSE field END
     ) AS fields
 FROM lines

@@ -12,7 +12,8 @@ names (relation_name) AS (
     VALUES ('stage_claims'), ('stage_beneficiaries'), ('patient_demographics'), ('condition_flags'),
         ('condition_flags_suppressed'), ('patient_risk_scores')
 )
-SELECT relation_name, year::VARCHAR AS year_label, count(*) AS row_count, count(DISTINCT patient_id_hash) AS patient_count
+SELECT relation_name, year::VARCHAR AS year_label, count(*) AS row_count,
+    count(DISTINCT patient_id_hash) AS patient_count
 FROM stored GROUP BY ALL
 UNION ALL
 SELECT relation_name, 'all', count(year), count(DISTINCT patient_id_hash)

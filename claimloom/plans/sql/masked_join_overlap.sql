@@ -3,7 +3,8 @@
 WITH claimed AS (SELECT DISTINCT patient_id_hash, claim_year AS year FROM claims_bronze_to_silver),
 enrolled AS (SELECT DISTINCT patient_id_hash, file_year AS year FROM stage_beneficiaries),
 levels (key_level, claim_keys, beneficiary_keys, matched_keys) AS (
-    SELECT 'patient', (SELECT count(DISTINCT patient_id_hash) FROM claimed), (SELECT count(DISTINCT patient_id_hash) FROM enrolled),
+    SELECT 'patient', (SELECT count(DISTINCT patient_id_hash) FROM claimed),
+        (SELECT count(DISTINCT patient_id_hash) FROM enrolled),
         (SELECT count(DISTINCT patient_id_hash) FROM claimed JOIN enrolled USING (patient_id_hash))
     UNION ALL
     SELECT 'patient_year', (SELECT count(*) FROM claimed), (SELECT count(*) FROM enrolled),

@@ -8,5 +8,6 @@ SELECT stay.prvdr_num, count(*) AS discharge_count, count(again.claim_id) AS rea
     readmission_count / discharge_count AS readmission_rate,
     coalesce(sum(again.claim_payment_amount), 0)::DECIMAL(28, 2) AS readmission_payment
 FROM stays stay
-LEFT JOIN stays again ON again.patient_id_hash = stay.patient_id_hash AND again.prev_claim_id = stay.claim_id AND again.is_readmit = 1
+LEFT JOIN stays again ON again.patient_id_hash = stay.patient_id_hash AND again.prev_claim_id = stay.claim_id
+    AND again.is_readmit = 1
 GROUP BY stay.prvdr_num

@@ -8,5 +8,6 @@ WITH moves AS (
 )
 SELECT from_year, from_tier, to_tier, count(*) AS patient_count, sum(change)::DECIMAL(28, 3) AS score_change_total
 FROM moves
-WHERE from_year IN (SELECT payment_year FROM tiered_scores) AND from_year + 1 IN (SELECT payment_year FROM tiered_scores)
+WHERE from_year IN (SELECT payment_year FROM tiered_scores)
+    AND from_year + 1 IN (SELECT payment_year FROM tiered_scores)
 GROUP BY ALL

@@ -70,7 +70,7 @@ def monitor_quality(feed: DataFrame, folder: str, progress: Progress) -> Streami
     """Keep the daily quality counts of the feed under ``folder``.
 
     The state is one row per calendar day, so it needs no watermark and no record is ever too late.
-    It also needs few partitions, each of which writes a file with every batch.
+    Start it in a session with few shuffle partitions, since each writes a file with every batch.
     """
     table = f"{folder}/daily_feed_quality"
     files.make_folder(feed.sparkSession, table)
@@ -78,8 +78,7 @@ def monitor_quality(feed: DataFrame, folder: str, progress: Progress) -> Streami
     def store(counts: DataFrame, _number: int) -> None:
         counts.repartition(1).write.mode("overwrite").parquet(table)
 
-    with temporary_settings(feed.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
-        return progress.for_each_batch(daily_quality(feed), store, "complete")
+    return progress.for_each_batch(daily_quality(feed), store, "complete")
 
 
 def read_daily_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from claimloom import schemas
 from claimloom.cli import SALT_VARIABLE, main
 from claimloom.plans.index import named_queries
+from claimloom.session import temporary_settings
 from claimloom.sources.lake import Lake
 from tests.samples import SALT, masked, person, rows_of, write_files
 
@@ -126,6 +127,12 @@ def test_a_stream_and_the_quarantine_share_the_records_between_them(spark, folde
     assert rows_of(spark.read.parquet(str(folder / "rejected")), "claim_id") == [("D",)]
 
 
+def test_the_quality_stream_keeps_its_state_in_few_partitions(spark, folder):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        run(folder, f"stream-quality {BRONZE} --progress @/progress --output @/monitor")
+    assert len(list(folder.glob("progress/state/0/[0-9]*"))) == 4
+
+
 def test_a_failed_check_gives_a_failure_status_after_all_have_run(folder, capsys):
     header = ",".join(["file_id", *schemas.ENROLLMENT_FIELDS])
     write_files(folder, {"bronze/enrollment/year=2024/no_id.csv": f"{header}\n1{',' * 32}\n"})

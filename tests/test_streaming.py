@@ -74,7 +74,6 @@ def test_a_late_row_counts_on_its_own_day(spark, deliver, output, tmp_path):
     deliver(start)
     expected = [("2024-02-01", 2, 1, 1, 1), ("2030-01-01", 1, 0, 0, 0), ("unknown", 1, 0, 0, 0)]
     assert rows_of(intake.read_daily_quality(spark, output)) == expected
-    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 4
 
 
 def test_silver_keeps_the_winner_whichever_batch_brought_it(spark, deliver, output, tmp_path):
