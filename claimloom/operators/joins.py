@@ -12,9 +12,11 @@ BROADCAST_LIMIT_SETTING = "spark.claimloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the limit, judging by the size of the files that it comes from."""
+def fits_broadcast(table: DataFrame, size_bytes: int | None = None) -> bool:
+    """Whether the table is within the limit, by ``size_bytes`` or else by the files that it comes from."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if size_bytes is not None:
+        return size_bytes <= limit
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
@@ -24,14 +26,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner", spread_by: Sequence[Column | str] = ()
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    spread_by: Sequence[Column | str] = (),
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task receives all the rows of one key.
 
     A small ``lookup`` is broadcast. Otherwise each key's rows are dealt over lanes by the hash of
     ``spread_by`` (all columns by default), and a lookup row is copied only to its key's lanes.
+    A caller that knows the lookup's size gives it as ``lookup_bytes``.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, lookup_bytes):
         return rows.join(F.broadcast(lookup), on, how)
     lane = F.pmod(F.xxhash64(*(spread_by or rows.columns)), F.lit(4 * shuffle_partitions(rows.sparkSession)))
     dealt = rows.withColumn("_lane", lane)
