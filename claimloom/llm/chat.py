@@ -73,9 +73,9 @@ def format_conversations(
     and after ``segment_chars``, so that no task needs all of it. Its rows follow each other by ``first_turn``
     (null last) and ``sequence``.
 
-    Turns without a number come last. Ties are ordered by role and parts, and repeated rows are all kept. A
-    null role, text or list of parts is empty, null parts are skipped, and rows without a ``conv_id`` form one
-    conversation. Other columns are ignored, and an empty table gives no rows.
+    Turns without a number come last, in a row of their own. Ties are ordered by role and parts, and repeated
+    rows are all kept. A null role, text or list of parts is empty, null parts are skipped, and rows without a
+    ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives no rows.
     """
 
     def format_rows(rows: Iterable[dict]) -> Iterator[dict]:

@@ -17,6 +17,7 @@ from pyspark.sql.types import NumericType
 
 from claimloom.llm.frames import unused_name
 from claimloom.operators.ordering import running_sum, with_preceding
+from claimloom.schemas import quoted
 
 FIELD_BYTES = 8
 
@@ -30,7 +31,12 @@ def fisher_yates(count: int, random: np.random.Generator) -> list[int]:
 
 
 def _as_text(records: DataFrame) -> list[Column]:
-    return [records[number].cast("string") for number in range(len(records.columns))]
+    return [F.col(quoted(name)).cast("string") for name in records.columns]
+
+
+def _digest(records: DataFrame) -> Column:
+    """A hash of the whole row. Each value comes with a mark of whether it is null, since hashing passes over nulls."""
+    return F.xxhash64(*(part for text in _as_text(records) for part in (text.isNull(), text)))
 
 
 def _total_bytes(records: DataFrame) -> int:
@@ -70,7 +76,7 @@ def shuffle_into_shards(
     bucket, digest = unused_name(records, "bucket"), unused_name(records, "digest")
     buckets = max(shards, math.ceil(_total_bytes(records) / bucket_bytes))
     scatter = F.pmod(F.xxhash64(F.lit(seed).cast("long"), *key), F.lit(buckets)).cast("int")
-    scattered = records.select("*", scatter.alias(bucket), F.xxhash64(*_labelled(records)).alias(digest))
+    scattered = records.select("*", scatter.alias(bucket), _digest(records).alias(digest))
     offsets = _bucket_offsets(records.select(scatter.alias("bucket")), buckets)
 
     def shuffle_bucket(rows: pa.Table, offset: pa.Table) -> pa.Table:
@@ -90,8 +96,3 @@ def shuffle_into_shards(
     ordered = placed.applyInArrow(shuffle_bucket, schema).sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder, compression="zstd")
     return records.sparkSession.read.schema(schema).parquet(folder)
-
-
-def _labelled(records: DataFrame) -> list[Column]:
-    """Every value with a mark of whether it is null, since a hash would pass over nulls."""
-    return [part for text in _as_text(records) for part in (text.isNull(), text)]
