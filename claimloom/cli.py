@@ -6,31 +6,38 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom import schemas
+from claimloom.errors import DataQualityError
+from claimloom.jobs.compaction import TARGET_FILE_BYTES, compact
 from claimloom.jobs.delta_load import load_delta, load_missed
 from claimloom.jobs.enrollment_load import load_enrollment
 from claimloom.jobs.export_load import load_export
 from claimloom.jobs.gold import build_gold, store_labels
-from claimloom.jobs.lakehouse import run_lakehouse
+from claimloom.jobs.lakehouse import run_export, run_lakehouse
 from claimloom.jobs.readmission_model import score_mart, train_model
 from claimloom.jobs.refresh import refresh_scores
 from claimloom.jobs.rotation import rotate_lake
-from claimloom.jobs.silver import build_silver, build_silver_from_pages, merge_records, quarantine_rejects
+from claimloom.jobs.silver import build_silver, merge_records, quarantine_rejects, records_of_pages
 from claimloom.ml.model import DEFAULT_SETTINGS, BoostingSettings
 from claimloom.operators import quality
-from claimloom.operators.cleaning import silver_claims
+from claimloom.operators.cleaning import without_fields
+from claimloom.operators.conditions import suppress_flags
+from claimloom.operators.leaks import find_leaks
 from claimloom.plans.index import named_queries
 from claimloom.plans.tables import SALT_SETTING
 from claimloom.session import build_session, checkpointed
 from claimloom.sources.enrollment import lines_of_folder, read_bronze_enrollment
-from claimloom.sources.feed import FEED_FORMATS, find_extra_fields, read_export, read_feed, stream_feed
+from claimloom.sources.exports import exports_of_folder
+from claimloom.sources.feed import FEED_FORMATS, read_feed, stream_feed
 from claimloom.sources.lake import Gold, Lake, silver_table
 from claimloom.sources.lookups import read_lookup_csv, read_lookups, store_lookups
 from claimloom.sources.pages import read_page_folder
+from claimloom.sources.salts import require_salt
 from claimloom.streaming import intake, upserts
 from claimloom.streaming.progress import Progress
 
@@ -48,10 +55,12 @@ Handler = Callable[[SparkSession, Arguments], None]
 _OPTIONS = {
     "feed": {"help": "file or folder of raw claim records"},
     "format": {"help": "format of the claim records", "choices": FEED_FORMATS, "default": "parquet"},
-    "extra-fields": {"help": "further text fields of the feed to carry along", "nargs": "*", "default": ()},
-    "all-fields": {"help": "carry along every field that the files hold", "action": "store_true", "default": False},
+    "without-fields": {"help": "further fields of the feed to keep out of Silver", "nargs": "*", "default": ()},
     "export": {"help": "CSV file or folder of claims without record numbers"},
-    "first-stamp": {"help": "change time of the first record that has none, as yyyy-MM-ddTHH:mm:ss"},
+    "first-stamp": {"help": "yyyy-MM-ddTHH:mm:ss of the first record; else it follows the last", "default": None},
+    "target-bytes": {"help": "size of the files to write", "type": int, "default": TARGET_FILE_BYTES},
+    "flags": {"help": "Parquet table of patient_id_hash, claim_year and the 0/1 columns hcc_1, hcc_2 and so on"},
+    "max-category": {"help": "number of the last flag column", "type": int, "default": schemas.MAX_CATEGORY},
     "pages": {"help": "folder of pages downloaded from the vendor"},
     "files": {"help": "folder of delivered enrollment CSV files"},
     "enrollment": {"help": "Bronze enrollment folder, or a path ending in .parquet"},
@@ -83,7 +92,8 @@ _OPTIONS = {
     "statement": {"help": "a Spark SQL query"},
     "save": {"help": "new folder for the whole result as Parquet; else its first rows are shown", "default": None},
 }
-_FEED = ("feed", "format", "extra-fields", "all-fields")
+_FEED = ("feed", "format")
+_SILVER = ("silver", "without-fields", "salt-file")
 _STREAM = (*_FEED, "progress", "interval", "files-per-batch")
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
@@ -107,19 +117,23 @@ def _salt(args: Arguments) -> str:
     raise SystemExit(f"give the masking salt with --salt-file or in ${SALT_VARIABLE}")
 
 
-def _extra_fields(spark: SparkSession, args: Arguments) -> Sequence[str]:
-    return find_extra_fields(spark, args.feed, args.format) if args.all_fields else args.extra_fields
+def _now() -> str:
+    return datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="seconds")
 
 
 def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_feed(spark, args.feed, args.format, _extra_fields(spark, args))
+    return read_feed(spark, args.feed, args.format)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> tuple[DataFrame, Progress]:
-    feed = stream_feed(spark, args.feed, args.format, _extra_fields(spark, args), args.files_per_batch)
+    feed = stream_feed(spark, args.feed, args.format, files_per_batch=args.files_per_batch)
     return feed, Progress(args.progress, args.interval)
 
 
+def _to_silver(write: Callable, records: DataFrame, args: Arguments) -> None:
+    write(without_fields(records, args.without_fields), silver_table(records.sparkSession, args.silver), _salt(args))
+
+
 def _enrollment(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.enrollment.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schemas.ENROLLMENT).parquet(args.enrollment)
@@ -139,17 +153,24 @@ def _show_and_require(checks: DataFrame) -> None:
     quality.require_passed(checks)
 
 
-@_command("run", "lake", "run-id", *_FEED, "enrollment", "lookups", "salt-file")
+@_command("run", "lake", "run-id", *_FEED, "enrollment", "lookups", "without-fields", "salt-file")
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Take a delivery through Bronze, Silver, Gold and the labels."""
     inputs = _feed(spark, args), _enrollment(spark, args), read_lookups(spark, args.lookups)
-    run_lakehouse(Lake(spark, args.lake), args.run_id, *inputs, _salt(args))
+    run_lakehouse(Lake(spark, args.lake), args.run_id, *inputs, _salt(args), args.without_fields)
+
+
+@_command("run-export", "export", "lake", "first-stamp", "without-fields", "salt-file")
+def _run_export(spark: SparkSession, args: Arguments) -> None:
+    """Take the new files of a bulk CSV export through Bronze into Silver."""
+    export = exports_of_folder(spark, args.export)
+    run_export(Lake(spark, args.lake), export, _salt(args), args.first_stamp, _now(), args.without_fields)
 
 
 @_command("load-export", "export", "feed", "first-stamp")
 def _load_export(spark: SparkSession, args: Arguments) -> None:
     """Number and stamp the rows of a bulk CSV export, and add them to a Parquet feed."""
-    load_export(read_export(spark, args.export), args.feed, args.first_stamp)
+    load_export(exports_of_folder(spark, args.export), args.feed, args.first_stamp, _now())
 
 
 @_command("load-delta", *_FEED, "bronze", "marks")
@@ -176,23 +197,43 @@ def _load_lookups(spark: SparkSession, args: Arguments) -> None:
     store_lookups(read_lookup_csv(spark, args.crosswalk, args.hierarchy, args.weights), args.lookups)
 
 
-@_command("build-silver", *_FEED, "silver", "salt-file")
+@_command("build-silver", *_FEED, *_SILVER)
 def _build_silver(spark: SparkSession, args: Arguments) -> None:
     """Write Silver from raw records, replacing the years that occur in them."""
-    build_silver(_feed(spark, args), silver_table(spark, args.silver), _salt(args))
+    _to_silver(build_silver, _feed(spark, args), args)
 
 
-@_command("build-silver-from-pages", "pages", "extra-fields", "silver", "salt-file")
+@_command("build-silver-from-pages", "pages", *_SILVER)
 def _build_silver_from_pages(spark: SparkSession, args: Arguments) -> None:
     """Write Silver from the vendor's JSON pages, skipping and reporting damaged ones."""
-    pages = read_page_folder(spark, args.pages)
-    build_silver_from_pages(pages, silver_table(spark, args.silver), _salt(args), args.extra_fields)
+    with records_of_pages(read_page_folder(spark, args.pages)) as records:
+        _to_silver(build_silver, records, args)
 
 
-@_command("merge-silver", *_FEED, "silver", "salt-file")
+@_command("merge-silver", *_FEED, *_SILVER)
 def _merge_silver(spark: SparkSession, args: Arguments) -> None:
     """Merge new and corrected records into stored Silver."""
-    merge_records(_feed(spark, args), silver_table(spark, args.silver), _salt(args))
+    _to_silver(merge_records, _feed(spark, args), args)
+
+
+@_command("merge-silver-from-pages", "pages", *_SILVER)
+def _merge_silver_from_pages(spark: SparkSession, args: Arguments) -> None:
+    """Merge the vendor's JSON pages into stored Silver, skipping and reporting damaged ones."""
+    with records_of_pages(read_page_folder(spark, args.pages)) as records:
+        _to_silver(merge_records, records, args)
+
+
+@_command("compact-silver", "silver", "target-bytes")
+def _compact_silver(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite each year's small files into few large ones."""
+    compact(silver_table(spark, args.silver), args.target_bytes)
+
+
+@_command("compact-lake", "lake", "target-bytes")
+def _compact_lake(spark: SparkSession, args: Arguments) -> None:
+    """Compact Silver and every Gold table of a lake."""
+    for table in Lake(spark, args.lake).masked_tables().values():
+        compact(table, args.target_bytes)
 
 
 @_command("quarantine", *_FEED, "output", "salt-file")
@@ -204,22 +245,42 @@ def _quarantine(spark: SparkSession, args: Arguments) -> None:
 @_command("build-gold", "silver", "enrollment", "lookups", "gold", "salt-file")
 def _build_gold(spark: SparkSession, args: Arguments) -> None:
     """Test the sources, then replace the scoring tables and the readmission labels."""
-    gold, silver = Gold(spark, args.gold), silver_table(spark, args.silver).read()
+    gold, silver = Gold(spark, args.gold), silver_table(spark, args.silver)
     build_gold(silver, _enrollment(spark, args), read_lookups(spark, args.lookups), gold, _salt(args))
     store_labels(gold)
 
 
-@_command("refresh-scores", *_FEED, "silver", "lookups", "gold", "salt-file")
+@_command("refresh-scores", *_FEED, *_SILVER, "lookups", "gold")
 def _refresh_scores(spark: SparkSession, args: Arguments) -> None:
     """Merge a delta into Silver and rescore only its patients in the mart."""
-    gold, delta = Gold(spark, args.gold), silver_claims(_feed(spark, args), _salt(args))
+    gold, delta = Gold(spark, args.gold), without_fields(_feed(spark, args), args.without_fields)
     people, lookups = gold["patient_demographics"].read(), read_lookups(spark, args.lookups)
-    refresh_scores(delta, silver_table(spark, args.silver), gold["patient_risk_scores"], people, lookups)
+    refresh_scores(delta, silver_table(spark, args.silver), gold["patient_risk_scores"], people, lookups, _salt(args))
+
+
+@_command("suppress-flags", "flags", "lookups", "max-category", "output")
+def _suppress_flags(spark: SparkSession, args: Arguments) -> None:
+    """Apply the hierarchy to a wide table of condition flags, and write the result to a new folder."""
+    hierarchy = read_lookups(spark, args.lookups).hierarchy
+    suppress_flags(spark.read.parquet(args.flags), hierarchy, args.max_category).write.parquet(args.output)
+
+
+@_command("test-leaks", "lake", "save", "salt-file")
+def _test_leaks(spark: SparkSession, args: Arguments) -> None:
+    """Search Silver's text for raw patient ids; the exit status is 1 if any is found."""
+    lake = Lake(spark, args.lake)
+    lake.require_salt(_salt(args))
+    leaks = checkpointed(find_leaks(lake.silver.read_all_columns(), lake.raw_ids(), _salt(args)))
+    if args.save:
+        leaks.write.parquet(args.save)
+    if by_column := dict(leaks.groupBy("column_name").count().collect()):
+        raise DataQualityError(f"claims that mention a raw patient id, by column: {by_column}")
 
 
 @_command("test-sources", "silver", "enrollment", "salt-file")
 def _test_sources(spark: SparkSession, args: Arguments) -> None:
     """Run the four not-null tests; the exit status is 1 if any fails."""
+    require_salt(spark, _salt(args), args.silver)
     silver = silver_table(spark, args.silver).read()
     _show_and_require(quality.patient_id_tests(silver, _enrollment(spark, args), _salt(args)))
 
@@ -277,11 +338,12 @@ def _stream_quality(spark: SparkSession, args: Arguments) -> None:
     intake.monitor_quality(feed, args.output, progress).awaitTermination()
 
 
-@_command("stream-silver", *_STREAM, "silver", "salt-file")
+@_command("stream-silver", *_STREAM, *_SILVER)
 def _stream_silver(spark: SparkSession, args: Arguments) -> None:
     """Keep Silver current."""
     feed, progress = _stream(spark, args)
-    upserts.upsert_silver(feed, silver_table(spark, args.silver), _salt(args), progress).awaitTermination()
+    wanted = without_fields(feed, args.without_fields)
+    upserts.upsert_silver(wanted, silver_table(spark, args.silver), _salt(args), progress).awaitTermination()
 
 
 @_command("stream-alerts", *_STREAM, "history", "output", "salt-file")
@@ -297,6 +359,7 @@ def _stream_scores(spark: SparkSession, args: Arguments) -> None:
     """Keep a risk score mart current for the demographics stored in Gold."""
     feed, progress = _stream(spark, args)
     mart, people = Gold(spark, args.output)["patient_risk_scores"], Gold(spark, args.gold)["patient_demographics"]
+    require_salt(spark, _salt(args), people.path)
     lookups = read_lookups(spark, args.lookups)
     upserts.track_scores(feed, args.history, mart, people.read(), lookups, _salt(args), progress).awaitTermination()
 
@@ -344,7 +407,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     handler, _ = _COMMANDS[args.command]
     try:
         handler(SparkSession.getActiveSession() or build_session(), args)
-    except quality.DataQualityError as error:
+    except DataQualityError as error:
         log.error("%s", error)
         return 1
     return 0

@@ -4,15 +4,17 @@ import logging
 import re
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimloom.errors import DataQualityError
 from claimloom.functions.parsing import require_stamp
 from claimloom.operators.changes import changed_after
 from claimloom.operators.joins import broadcast_if_small
 from claimloom.session import workspace
 from claimloom.sources import files
-from claimloom.sources.feed import MAX_PAGE_SIZE, finish_landing, land_delivery, read_feed
+from claimloom.sources.feed import read_feed
+from claimloom.sources.landing import MAX_PAGE_SIZE, finish_landing, land_delivery, next_delivery
 
 log = logging.getLogger(__name__)
 
@@ -69,24 +71,27 @@ def load_delta(feed: DataFrame, bronze: str, marks: str, page_size: int = MAX_PA
     return DeltaLoad(records, f"{bronze}/{delivery}", new_mark)
 
 
-def load_missed(feed: DataFrame, bronze: str, marks: str, page_size: int = MAX_PAGE_SIZE) -> int:
-    """Land the records that ``load_delta`` can't reach, and return how many there were, copies aside.
+def load_missed(feed: DataFrame, bronze: str, marks: str, page_size: int = MAX_PAGE_SIZE) -> DeltaLoad:
+    """Land, each once, the records that ``load_delta`` can't reach. The mark stays where it is.
 
     They have no stamp, or arrived after the mark had passed theirs. Finding them compares the
     record numbers of the whole feed and of Bronze, so run this less often than the delta load.
     """
     spark, mark = feed.sparkSession, stored_mark(feed.sparkSession, marks)
     files.make_folder(spark, bronze)
-    number = 1
-    while finish_landing(spark, bronze, f"missed_{number}") is not None:
-        number += 1
+    delivery, _ = next_delivery(spark, bronze, "missed")
     behind = feed.where(~changed_after(mark))
-    in_bronze = read_feed(spark, bronze, "json").select("feed_seq", F.lit(True).alias("landed"))
+    in_bronze = read_feed(spark, bronze, "json", ()).select("feed_seq", F.lit(True).alias("landed")).dropna()
     sightings = in_bronze.union(behind.select("feed_seq", F.lit(False)))
     with workspace(spark) as keep:
         missed = keep(sightings.groupBy("feed_seq").agg(F.bool_or("landed").alias("landed")).where("NOT landed"))
-        if records := missed.count():
+        records, numbered = missed.agg(F.count("*"), F.count("feed_seq")).first()
+        if records > numbered:
+            raise DataQualityError("without a feed_seq, a missed record can't be told from a landed one")
+        if records:
             late = behind.join(broadcast_if_small(missed), "feed_seq", "left_semi")
-            land_delivery(late, bronze, f"missed_{number}", page_size=page_size)
+            copy_no = F.row_number().over(Window.partitionBy("feed_seq").orderBy("updated_at"))
+            once = late.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+            land_delivery(once, bronze, delivery, page_size=page_size)
     log.info("Landed %d records that were behind the mark %s", records, mark)
-    return records
+    return DeltaLoad(records, f"{bronze}/{delivery}" if records else None, mark)

@@ -2,10 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import join_lookup
+from claimloom.schemas import ENROLLMENT_FIELDS
 from claimloom.session import stored
 from claimloom.sources import files
 from claimloom.sources.enrollment import (
@@ -13,8 +14,11 @@ from claimloom.sources.enrollment import (
     audit_files,
     bronze_enrollment_writer,
     read_bronze_enrollment,
+    read_located_enrollment,
     register_bronze_enrollment,
+    rejected_lines,
 )
+from claimloom.sources.swaps import FILE, files_holding, finish_swaps, swap_files
 
 log = logging.getLogger(__name__)
 
@@ -24,36 +28,56 @@ def rejects_folder(bronze: str) -> str:
     return f"{bronze}/_rejects/files"
 
 
-def _report_flaws(flawed: DataFrame, bronze: str) -> None:
+def rejected_lines_folder(bronze: str) -> str:
+    """Where each load appends the lines that it left out of the files that it took."""
+    return f"{bronze}/_rejects/lines"
+
+
+def _report_flaws(lines: DataFrame, bronze: str, scratch: str) -> None:
+    flawed = stored(audit_files(lines, "file_name").where("NOT is_accepted OR bad_lines > 0"), scratch)
     is_accepted = F.col("is_accepted")
     refused, malformed = flawed.agg(F.count_if(~is_accepted), F.sum(F.when(is_accepted, F.col("bad_lines")))).first()
+    if malformed:
+        files.appending(rejected_lines(lines).write).json(rejected_lines_folder(bronze))
     if refused or malformed:
         files.appending(flawed.write).json(rejects_folder(bronze))
-        log.warning("Refused %d files and %d further lines; see %s", refused, malformed or 0, rejects_folder(bronze))
+        log.warning("Refused %d files and %d further lines; see %s/_rejects", refused, malformed or 0, bronze)
+
+
+def _contents() -> Column:
+    """An aggregate that tells one multiset of enrollment rows from another."""
+    row = f"xxhash64(file_year, to_json(array({', '.join(ENROLLMENT_FIELDS)})))"
+    return F.expr(f"sum(CAST({row} AS decimal(38,0)))").alias("contents")
 
 
-def _finish_loads(spark: SparkSession, bronze: str) -> None:
-    """Move the rows of every load that was written in full into the year folders."""
-    for name in files.list_names(spark, f"{bronze}/_loading"):
-        load = f"{bronze}/_loading/{name}"
-        if files.exists(spark, f"{load}/ready.json"):
-            for year in files.list_names(spark, f"{load}/rows"):
-                files.move_folder(spark, f"{load}/rows/{year}", f"{bronze}/{year}")
+def _differences(delivered: DataFrame, bronze: str, scratch: str) -> tuple[list[str], DataFrame]:
+    """The Bronze files with rows of a delivered file that has changed, and the rows to write in their place."""
+    spark = delivered.sparkSession
+    located = read_located_enrollment(spark, bronze).groupBy("file_id")
+    held = stored(located.agg(_contents(), F.collect_set(FILE).alias("files")), scratch)
+    offered = delivered.groupBy("file_id").agg(_contents())
+    changed = stored(offered.join(held, ["file_id", "contents"], "left_anti").select("file_id"), scratch)
+    rows = join_lookup(delivered, changed, ["file_id"], "left_semi")
+    touched = files_holding(held.join(changed, "file_id").select(F.explode("files").alias(FILE)))
+    if touched:
+        log.warning("Some files have changed since they were loaded; their rows in %s are replaced", bronze)
+        beside_them = read_bronze_enrollment(spark, bronze, touched)
+        rows = rows.union(join_lookup(beside_them, changed, ["file_id"], "left_anti"))
+    return touched, rows
 
 
 def load_enrollment(lines: DataFrame, bronze: str, table_name: str) -> DataFrame:
-    """Add the sound lines of the files that Bronze doesn't hold yet, and return the registered table.
+    """Make Bronze hold the sound lines of the delivered files, and return the registered table.
 
-    They are written out of sight first, or a stop could leave part of a file that then passes for loaded.
+    A file that it already holds adds nothing. If the file has changed, its new lines replace its old ones,
+    unless none of them is sound. Refused files and lines are reported under ``_rejects``.
     """
     spark = lines.sparkSession
-    _finish_loads(spark, bronze)
-    with files.working_folder(spark, f"{bronze}/_loading") as load:
+    finish_swaps(spark, bronze)
+    with files.working_folder(spark, f"{bronze}/_loading") as scratch:
+        _report_flaws(lines, bronze, scratch)
+        touched, rows = [], accepted_rows(lines)
         if files.list_names(spark, bronze):
-            loaded = stored(read_bronze_enrollment(spark, bronze).select("file_id").distinct(), load)
-            lines = join_lookup(lines, loaded, ["file_id"], "left_anti")
-        _report_flaws(stored(audit_files(lines).where("NOT is_accepted OR bad_lines > 0"), load), bronze)
-        bronze_enrollment_writer(accepted_rows(lines)).save(f"{load}/rows")
-        files.write_document(spark, f"{load}/ready.json", {})
-        _finish_loads(spark, bronze)
+            touched, rows = _differences(rows, bronze, scratch)
+        swap_files(spark, bronze, touched, bronze_enrollment_writer(rows).save)
     return register_bronze_enrollment(spark, bronze, table_name)

@@ -1,24 +1,95 @@
-"""Turning a vendor's bulk CSV export into feed records that the delta load can pull."""
+"""Turning a vendor's bulk CSV exports into feed records that the delta load can pull."""
+
+import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.changes import backfill_stamps
-from claimloom.operators.cleaning import conform
+from claimloom.errors import DataQualityError
+from claimloom.functions.parsing import format_stamp, require_stamp
+from claimloom.operators.changes import change_time
+from claimloom.operators.joins import join_lookup
+from claimloom.operators.ordering import in_blocks, running_sum, with_preceding
+from claimloom.schemas import CLAIM_FIELDS, EXPORT_COLUMNS, column_name
 from claimloom.session import stored
 from claimloom.sources import files
-from claimloom.sources.feed import read_feed
+from claimloom.sources.csv_records import field_named
+from claimloom.sources.exports import audit_exports
+from claimloom.sources.feed import distinct_names
+from claimloom.sources.landing import land, next_delivery
+
+log = logging.getLogger(__name__)
+
+STAMP_OF_NEW_FEED = "2026-01-01T00:00:00"
+_ADDED_COLUMNS = "file_id bigint, feed_seq bigint, updated_at string"
+
+
+def rejects_folder(feed: str) -> str:
+    """Where each load appends the files that it refused, with their reasons."""
+    return f"{feed}/_rejects"
+
+
+def _choose_first_stamp(wanted: str | None, greatest: str | None, now: str | None) -> str:
+    if wanted is None:
+        following = greatest and (datetime.fromisoformat(greatest) + timedelta(minutes=1)).isoformat()
+        wanted = min(filter(None, [following or STAMP_OF_NEW_FEED, now]))
+    if greatest and require_stamp(wanted) <= greatest:
+        raise DataQualityError(f"the first stamp must be after {greatest}, or no delta load would reach the records")
+    if now and wanted > now:
+        raise DataQualityError(f"the first stamp can't be after the present, {now}")
+    return require_stamp(wanted)
+
+
+def _report_rejects(audit: DataFrame, feed: str) -> None:
+    rejected = audit.where(F.col("reason").isNotNull()).select("file_id", "file_name", "reason")
+    if reasons := dict(rejected.groupBy("reason").count().collect()):
+        files.appending(rejected.write).json(rejects_folder(feed))
+        log.warning("Refused export files: %s; see %s", reasons, rejects_folder(feed))
+
+
+def _as_feed(export: DataFrame, new_files: DataFrame, last_number: int, first_stamp: str, now: str | None) -> DataFrame:
+    """The records of ``new_files``. Only a count per file is put in order; a record adds its place in the file."""
+    order = ["delivered_at", "file"]
+    starts = with_preceding(in_blocks(new_files, order), order=order, records=running_sum("records"))
+    size_bytes = new_files.agg(F.sum(F.octet_length(F.col("file").cast("string")) + 64)).first()[0]
+    records = export.where("record_no > 0").select("file", "record_no", "header", "fields")
+    lookup = starts.select("file", "file_id", "records_before")
+    placed = join_lookup(records, lookup, ["file"], spread_by=["record_no"], lookup_bytes=size_bytes)
+
+    earlier = F.col("records_before") + F.col("record_no") - 1
+    time = F.timestamp_add("MINUTE", earlier, F.lit(first_stamp).cast("timestamp_ntz"))
+    known = [name.upper() for name in CLAIM_FIELDS if name not in EXPORT_COLUMNS]
+    names = dict.fromkeys([*known, *distinct_names(new_files.select("header"))])
+    return placed.select(
+        "file_id",
+        (earlier + last_number + 1).alias("feed_seq"),
+        format_stamp(F.least(time, F.lit(now).cast("timestamp_ntz"))).alias("updated_at"),
+        *(field_named(name).alias(column_name(name, EXPORT_COLUMNS)) for name in names),
+    )
+
 
+def load_export(export: DataFrame, feed: str, first_stamp: str | None = None, now: str | None = None) -> int:
+    """Add the records of the sound files that a Parquet feed doesn't hold yet, and return how many there were.
 
-def load_export(export: DataFrame, feed: str, first_stamp: str) -> None:
-    """Add the rows of ``read_export`` to the end of a Parquet feed, with every column that they have.
+    Records are numbered on from the feed's last, by time of delivery, file and position. Each field gets a text
+    column, which is null where a file lacks it. Stamps rise by a minute per record from ``first_stamp``, which
+    must lie after all of the feed's and by default follows the last.
 
-    Records without a stamp get one each, a minute apart from ``first_stamp`` on. The rows hold raw
-    patient ids, so their working copy stays inside the feed's own folder.
+    With ``now``, stamps stop rising at that time. Otherwise a large export would carry the mark of the delta
+    load into the future, past the real records that are still to come.
     """
     spark = export.sparkSession
+    delivery, _ = next_delivery(spark, feed, "export")
     with files.working_folder(spark, f"{feed}/_loading") as folder:
-        first_number = read_feed(spark, feed).agg(F.max("feed_seq") + 1).first()[0] or 0
-        records = stored(conform(export).withColumn("feed_seq", F.col("feed_seq") + first_number), folder)
-        stamps = backfill_stamps(records, first_stamp).drop("was_backfilled")
-        files.appending(records.drop("updated_at").join(stamps, "feed_seq").write).parquet(feed)
+        held = spark.read.schema(_ADDED_COLUMNS).parquet(feed, recursiveFileLookup=True)
+        ends = F.max("feed_seq").alias("feed_seq"), F.max(change_time()).alias("time")
+        loaded, audit = stored(held.groupBy("file_id").agg(*ends), folder), stored(audit_exports(export), folder)
+        new_files = stored(audit.where("reason IS NULL AND records > 0").join(loaded, "file_id", "left_anti"), folder)
+        if records := new_files.agg(F.sum("records")).first()[0] or 0:
+            last_number, greatest = loaded.agg(F.max("feed_seq"), format_stamp(F.max("time"))).first()
+            rows = _as_feed(export, new_files, last_number or 0, _choose_first_stamp(first_stamp, greatest, now), now)
+            land(spark, feed, delivery, rows.write.parquet, {})
+        _report_rejects(audit, feed)
+    log.info("Added %d exported records to %s", records, feed)
+    return records

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.parsing import is_filled, parse_date
 from claimloom.operators import quality
-from claimloom.operators.conditions import as_flags, condition_sets, conditions, conditions_of_sets
+from claimloom.operators.conditions import active_conditions, as_flags, condition_sets, conditions
 from claimloom.operators.demographics import demographics
 from claimloom.operators.readmissions import label_patient_years
 from claimloom.operators.scoring import risk_scores
@@ -16,6 +16,8 @@ from claimloom.schemas import PATIENT
 from claimloom.session import run_together, workspace
 from claimloom.sources.lake import Gold
 from claimloom.sources.lookups import Lookups
+from claimloom.sources.salts import adopt_salt, require_salt
+from claimloom.sources.year_table import YearTable
 
 log = logging.getLogger(__name__)
 
@@ -43,37 +45,39 @@ def _store_beneficiaries(enrollment: DataFrame, gold: Gold, salt: str) -> DataFr
 
 def store_staged_beneficiaries(enrollment: DataFrame, gold: Gold, salt: str) -> DataFrame:
     """Check the ids before and after masking, then store the staged table and return it."""
-    before = quality.not_null_test("beneficiary_summary", enrollment, "desynpuf_id")
-    after = quality.not_null_test("stage_beneficiaries", staged_beneficiaries(enrollment, salt), PATIENT)
-    quality.require_passed(before.union(after))
+    quality.require_passed(quality.enrollment_id_tests(enrollment, salt))
+    adopt_salt(gold.spark, salt, gold["stage_beneficiaries"].path)
     return _store_beneficiaries(enrollment, gold, salt)
 
 
 def store_staged_claims(silver: DataFrame, gold: Gold) -> DataFrame:
     """Check the patient ids, then store the staged table and return it."""
     staged = staged_claims(silver)
-    quality.require_passed(quality.not_null_test("stage_claims", staged, PATIENT))
+    quality.require_passed(quality.not_null_tests(staged, stage_claims=PATIENT))
     return gold.store("stage_claims", staged)
 
 
-def build_gold(silver: DataFrame, enrollment: DataFrame, lookups: Lookups, gold: Gold, salt: str) -> None:
-    """Replace the six scoring tables. ``salt`` must be the one that Silver was masked with.
+def build_gold(silver: YearTable, enrollment: DataFrame, lookups: Lookups, gold: Gold, salt: str) -> None:
+    """Replace the six scoring tables. Any salt but the one that Silver was masked with is refused.
 
     The not-null tests run before anything is written. Tables that don't depend on each other are
     built side by side, and a failure ends the build before anything downstream of it starts.
     """
-    quality.require_passed(quality.patient_id_tests(silver, enrollment, salt))
+    require_salt(gold.spark, salt, silver.path)
+    stored_claims = silver.read()
+    quality.require_passed(quality.patient_id_tests(stored_claims, enrollment, salt))
+    adopt_salt(gold.spark, salt, *(gold[name].path for name in SCORING_TABLES))
     with workspace(gold.spark) as keep:
 
         def claims_side() -> DataFrame:
-            claims = gold.store("stage_claims", staged_claims(silver))
+            claims = gold.store("stage_claims", staged_claims(stored_claims))
             return keep(condition_sets(conditions(claims, lookups.crosswalk, lookups.hierarchy)))
 
         def enrollment_side() -> DataFrame:
             return gold.store("patient_demographics", demographics(_store_beneficiaries(enrollment, gold, salt)))
 
         sets, people = run_together(gold.spark, claims_side, enrollment_side)
-        found = conditions_of_sets(sets.drop("active"), lookups.hierarchy)
+        found = active_conditions(sets)
         run_together(
             gold.spark,
             lambda: gold["condition_flags"].replace_all(as_flags(sets, "shown")),

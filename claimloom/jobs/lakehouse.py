@@ -1,78 +1,112 @@
-"""One run of the whole lakehouse: a delivery to Bronze, then Silver, Gold and the labels."""
+"""Runs over a whole lake: a delivery through Bronze, Silver and Gold, and a bulk export into Silver."""
 
+import hashlib
 import logging
 import re
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimloom.jobs.gold import build_gold, store_labels
+from claimloom.jobs.export_load import load_export
+from claimloom.jobs.gold import SCORING_TABLES, build_gold, store_labels
+from claimloom.jobs.refresh import refresh_gold
 from claimloom.jobs.silver import build_silver, merge_records
-from claimloom.operators.quality import DataQualityError
-from claimloom.schemas import further_fields
+from claimloom.operators.cleaning import claim_versions, without_fields
+from claimloom.schemas import ARRIVAL, quoted, vendor_spelling
 from claimloom.session import run_together
 from claimloom.sources import files
 from claimloom.sources.enrollment import bronze_enrollment_writer, read_bronze_enrollment
-from claimloom.sources.feed import finish_landing, land_delivery, read_feed
+from claimloom.sources.feed import read_feed
 from claimloom.sources.lake import Lake
+from claimloom.sources.landing import MAX_PAGE_SIZE, finish_landing, land, land_delivery, next_delivery
 from claimloom.sources.lookups import Lookups, read_lookups, store_lookups
+from claimloom.sources.year_table import YearTable
 
 log = logging.getLogger(__name__)
 
 
-def _receipt(lake: Lake, run_id: str, stage: str) -> str:
-    return f"{lake.runs}/{run_id}/{stage}.json"
-
-
 def _land_enrollment(lake: Lake, enrollment: DataFrame) -> None:
     writer = bronze_enrollment_writer(enrollment).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.save(lake.bronze_enrollment)
 
 
-def _update_silver(lake: Lake, salt: str, extra_fields: list[str]) -> None:
+def _read_deliveries(lake: Lake, names: list[str]) -> DataFrame:
+    """Some deliveries with all their fields. Those that a job has landed come with a list of them."""
+    listed = [(finish_landing(lake.spark, lake.bronze_claims, name) or {}).get("fields") for name in names]
+    fields = None if None in listed else [field for of_one in listed for field in of_one]
+    return read_feed(lake.spark, [f"{lake.bronze_claims}/{name}" for name in names], "json", fields)
+
+
+def _state_of(*tables: YearTable) -> str:
+    """A digest of the names of the tables' files, which every write changes."""
+    return hashlib.sha256(repr([sorted(table.file_sizes()) for table in tables]).encode()).hexdigest()
+
+
+def _contents_of(*tables: DataFrame) -> str:
+    """A digest of the tables' rows, in whatever order and files they lie."""
+    hashes = (table.selectExpr("CAST(xxhash64(to_json(struct(*))) AS decimal(38,0)) AS row") for table in tables)
+    return str(reduce(DataFrame.union, hashes).agg(F.sum("row")).first()[0])
+
+
+def _update_silver(lake: Lake, salt: str, unwanted: Sequence[str]) -> dict:
     """Take in every Bronze delivery that Silver lacks, also one that an abandoned run left behind."""
-    spark = lake.spark
-    deliveries = files.list_names(spark, lake.bronze_claims)
-    waiting = [name for name in deliveries if not files.exists(spark, _receipt(lake, name, "merged"))]
-    if not waiting:
-        return
-    for name in waiting:
-        finish_landing(spark, lake.bronze_claims, name)
-    records = read_feed(spark, [f"{lake.bronze_claims}/{name}" for name in waiting], "json", extra_fields)
-    lake.silver.finish_rewrites()
-    write = merge_records if lake.silver.years() else build_silver
-    write(records, lake.silver, salt)
+    spark, merged = lake.spark, f"{lake.runs}/_merged"
+    waiting = sorted(set(files.list_names(spark, lake.bronze_claims)) - set(files.list_names(spark, merged)))
+    before = _state_of(lake.silver)
+    if waiting:
+        lake.silver.finish_rewrites()
+        before, write = _state_of(lake.silver), merge_records if lake.silver.years() else build_silver
+        write(without_fields(_read_deliveries(lake, waiting), unwanted), lake.silver, salt)
     for name in waiting:
-        files.write_document(spark, _receipt(lake, name, "merged"), {})
+        files.write_document(spark, f"{merged}/{name}", {})
+    return {"deliveries": waiting, "before": before, "after": _state_of(lake.silver)}
 
 
-def _update_gold(lake: Lake, salt: str) -> None:
-    enrollment = read_bronze_enrollment(lake.spark, lake.bronze_enrollment)
-    build_gold(lake.silver.read(), enrollment, read_lookups(lake.spark, lake.lookups), lake.gold, salt)
+def _update_gold(lake: Lake, salt: str, merge: dict) -> None:
+    """Refresh only the patients of the ``merge`` if nothing else has changed since Gold was last brought up to date."""
+    spark, history = lake.spark, f"{lake.runs}/_gold"
+    enrollment, lookups = read_bronze_enrollment(spark, lake.bronze_enrollment), read_lookups(spark, lake.lookups)
+    tables = [lake.gold[name] for name in (*SCORING_TABLES, "readmission_labels")]
+    state = {"inputs": _contents_of(enrollment, *lookups), "silver": _state_of(lake.silver), "gold": _state_of(*tables)}
+    if state["silver"] != merge["after"] or files.last_entry(spark, history) != state | {"silver": merge["before"]}:
+        build_gold(lake.silver, enrollment, lookups, lake.gold, salt)
+        store_labels(lake.gold)
+    elif merge["before"] != merge["after"]:
+        refresh_gold(claim_versions(_read_deliveries(lake, merge["deliveries"]), salt), lake.silver, lake.gold, lookups)
+    files.add_entry(spark, history, state | {"gold": _state_of(*tables)})
 
 
 def run_lakehouse(
-    lake: Lake, run_id: str, claims: DataFrame, enrollment: DataFrame, lookups: Lookups, salt: str
+    lake: Lake,
+    run_id: str,
+    claims: DataFrame,
+    enrollment: DataFrame,
+    lookups: Lookups,
+    salt: str,
+    unwanted_fields: Sequence[str] = (),
 ) -> None:
-    """Add a delivery of claims to the lake, replace the enrollment years given, and rebuild Gold.
+    """Add a delivery of claims to the lake, replace the enrollment years given, and bring Gold up to date.
 
     Each stage reads only what earlier stages have stored and leaves a receipt under ``run_id``, such
     as the date of a nightly run. Calling again with the same id resumes at the first stage without one.
+    Bronze gets every field, and Silver all but the ``unwanted_fields``.
     """
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", run_id):
         raise ValueError(f"a run id must be a plain folder name, not {run_id!r}")
-    if not (salt and lake.accepts_salt(salt)):
-        raise DataQualityError("this isn't the salt of the lake, so new claims would match no stored patient")
-    lake.record_salt(salt)
+    lake.require_salt(salt)
 
-    def stage(name: str, work: Callable[..., object], *arguments: object) -> None:
-        if files.exists(lake.spark, _receipt(lake, run_id, name)):
+    def stage(name: str, work: Callable[..., Any], *arguments: object) -> dict:
+        receipt = f"{lake.runs}/{run_id}/{name}.json"
+        if files.exists(lake.spark, receipt):
             log.info("Run %s: %s was already finished", run_id, name)
-            return
-        work(*arguments)
-        files.write_document(lake.spark, _receipt(lake, run_id, name), {})
-        log.info("Run %s: finished %s", run_id, name)
+        else:
+            outcome = work(*arguments)
+            files.write_document(lake.spark, receipt, outcome if isinstance(outcome, dict) else {})
+            log.info("Run %s: finished %s", run_id, name)
+        return files.read_document(lake.spark, receipt)
 
     run_together(
         lake.spark,
@@ -80,6 +114,39 @@ def run_lakehouse(
         partial(stage, "bronze_enrollment", _land_enrollment, lake, enrollment),
         partial(stage, "lookups", store_lookups, lookups, lake.lookups),
     )
-    stage("silver", _update_silver, lake, salt, further_fields(claims.columns))
-    stage("gold", _update_gold, lake, salt)
-    stage("labels", store_labels, lake.gold)
+    merge = stage("silver", _update_silver, lake, salt, unwanted_fields)
+    stage("gold", _update_gold, lake, salt, merge)
+
+
+def _land_pull(lake: Lake) -> None:
+    """Land the exported records that no pull holds yet as numbered pages, spelled as the vendor spells them."""
+    pull, earlier = next_delivery(lake.spark, lake.bronze_claims, "export_pull")
+    number, landed = F.col("feed_seq"), earlier.get("last_number", 0)
+    records = read_feed(lake.spark, lake.bronze_exports).where(number > landed)
+    if (last_number := records.agg(F.max(number)).first()[0]) is None:
+        return
+    fields = {name: vendor_spelling(name) for name in records.columns if name not in ("file_id", "feed_seq")}
+    line = F.expr(f"to_json(struct({', '.join(f'{quoted(name)} AS {quoted(fields[name])}' for name in fields)}))")
+    paged = records.select(number, F.ceil((number - landed) / MAX_PAGE_SIZE).alias("page"), line.alias("line"))
+    writer = paged.repartition("page").sortWithinPartitions("page", number).drop(number).write.partitionBy("page")
+    notes = {"last_number": last_number, "fields": [*fields.values(), ARRIVAL]}
+    land(lake.spark, lake.bronze_claims, pull, writer.text, notes)
+
+
+def run_export(
+    lake: Lake,
+    export: DataFrame,
+    salt: str,
+    first_stamp: str | None = None,
+    now: str | None = None,
+    unwanted_fields: Sequence[str] = (),
+) -> None:
+    """Take the new files of a bulk export through Bronze into Silver as one pull, with all their columns.
+
+    Stamps are those of ``load_export``. Earlier pulls are neither changed nor read, and a run that was stopped
+    is completed by running it again.
+    """
+    lake.require_salt(salt)
+    load_export(export, lake.bronze_exports, first_stamp, now)
+    _land_pull(lake)
+    _update_silver(lake, salt, unwanted_fields)

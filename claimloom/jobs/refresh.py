@@ -4,32 +4,43 @@ Every patient in the delta is recomputed, in all years, whether or not one of th
 changed. A refresh that stopped between two tables is therefore completed by running it again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.jobs.silver import merge_claims
-from claimloom.operators.conditions import conditions
-from claimloom.operators.joins import broadcast_if_small, claims_of, join_lookup
-from claimloom.operators.readmissions import flag_readmissions
+from claimloom.operators.cleaning import silver_claims
+from claimloom.operators.conditions import active_conditions, as_flags, condition_sets, conditions
+from claimloom.operators.joins import broadcast_if_small, rows_of_patients
+from claimloom.operators.readmissions import flag_readmissions, label_patient_years
 from claimloom.operators.scoring import risk_scores
+from claimloom.operators.staging import staged_claims
 from claimloom.schemas import PATIENT
-from claimloom.session import workspace
+from claimloom.session import run_together, workspace
+from claimloom.sources.lake import Gold
 from claimloom.sources.lookups import Lookups
+from claimloom.sources.salts import adopt_salt
+from claimloom.sources.swaps import FILE, files_holding
 from claimloom.sources.year_table import YearTable
 
 
 def _replace_patients(table: YearTable, patients: DataFrame, fresh: DataFrame) -> None:
-    """Make ``fresh`` the only rows of ``patients``, rewriting just the years in which that changes anything."""
+    """Make ``fresh`` the only rows of ``patients``, rewriting just the files that hold a row which has changed."""
     table.finish_rewrites()
     if not table.years():
         table.append(fresh)
         return
+    digest = F.expr(f"unhex(md5(to_json(struct({', '.join(fresh.columns)}))))").alias("_digest")
     with workspace(table.spark) as keep:
-        fresh, current = keep(fresh), table.read()
-        theirs, others = (join_lookup(current, patients, [PATIENT], how) for how in ("left_semi", "left_anti"))
-        changed = theirs.unionByName(fresh).groupBy(*current.columns).count().where(F.col("count") == 1)
-        years = changed.agg(F.collect_set(table.year_column)).first()[0]
-        table.rewrite_years(others.unionByName(fresh).where(table.in_years(years)), years)
+        fresh = keep(fresh.select("*", digest))
+        stored = rows_of_patients(patients, table.read_located()).select(digest, FILE)
+        sightings = stored.unionByName(fresh.select("_digest"), allowMissingColumns=True).groupBy("_digest")
+        changed = keep(sightings.agg(F.max(FILE).alias(FILE), F.count("*").alias("sides")).where("sides = 1"))
+        digests, touched = broadcast_if_small(changed.select("_digest")), files_holding(changed)
+        unchanged = table.read_files(touched).select("*", digest).join(digests, "_digest", "left_anti")
+        rows = unchanged.unionByName(fresh.join(digests, "_digest", "left_semi"), allowMissingColumns=True)
+        table.replace_files(touched, table.in_ranges(rows.drop("_digest")))
 
 
 def rescore_patients(
@@ -37,8 +48,7 @@ def rescore_patients(
 ) -> None:
     """Replace some patients' rows in the stored mart."""
     found = conditions(their_claims, lookups.crosswalk, lookups.hierarchy)
-    people = demographics.join(broadcast_if_small(patients), PATIENT, "left_semi")
-    _replace_patients(mart, patients, risk_scores(people, found, lookups.weights))
+    _replace_patients(mart, patients, risk_scores(rows_of_patients(patients, demographics), found, lookups.weights))
 
 
 def revise_alerts(patients: DataFrame, their_claims: DataFrame, alerts: YearTable) -> None:
@@ -48,11 +58,34 @@ def revise_alerts(patients: DataFrame, their_claims: DataFrame, alerts: YearTabl
 
 
 def refresh_scores(
-    delta: DataFrame, silver: YearTable, mart: YearTable, demographics: DataFrame, lookups: Lookups
+    records: DataFrame, silver: YearTable, mart: YearTable, demographics: DataFrame, lookups: Lookups, salt: str
 ) -> None:
-    """Merge a delta of cleaned claims into Silver and rescore its patients in the stored mart."""
+    """Merge a delta of raw records into Silver and rescore its patients in the stored mart."""
+    adopt_salt(silver.spark, salt, silver.path, mart.path)
     with workspace(silver.spark) as keep:
-        delta = keep(delta)
+        delta = keep(silver_claims(records, salt))
         merge_claims(delta, silver)
         patients = keep(delta.select(PATIENT).distinct())
-        rescore_patients(patients, claims_of(patients, silver.read()), mart, demographics, lookups)
+        rescore_patients(patients, rows_of_patients(patients, silver.read()), mart, demographics, lookups)
+
+
+def refresh_gold(patients: DataFrame, silver: YearTable, gold: Gold, lookups: Lookups) -> None:
+    """Replace some patients' rows in every Gold table that depends on claims, the labels included.
+
+    The result equals a full build if enrollment, lookups and the claims of all others are as they were.
+    """
+    with workspace(silver.spark) as keep:
+        patients = keep(patients.select(PATIENT).distinct())
+        if patients.isEmpty():
+            return
+        claims = keep(staged_claims(rows_of_patients(patients, silver.read())))
+        sets = keep(condition_sets(conditions(claims, lookups.crosswalk, lookups.hierarchy)))
+        people = rows_of_patients(patients, gold["patient_demographics"].read())
+        fresh = {
+            "stage_claims": claims,
+            "condition_flags": as_flags(sets, "shown"),
+            "condition_flags_suppressed": as_flags(sets, "active"),
+            "patient_risk_scores": risk_scores(people, active_conditions(sets), lookups.weights),
+            "readmission_labels": label_patient_years(claims),
+        }
+        run_together(gold.spark, *(partial(_replace_patients, gold[name], patients, fresh[name]) for name in fresh))

@@ -7,14 +7,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.errors import DataQualityError
 from claimloom.functions.masking import hidden_salt, mask_id
 from claimloom.operators.joins import join_lookup
-from claimloom.operators.quality import DataQualityError
-from claimloom.schemas import PATIENT
+from claimloom.schemas import PATIENT, quoted
 from claimloom.session import run_together, workspace
-from claimloom.sources.enrollment import read_bronze_enrollment
-from claimloom.sources.feed import read_feed
+from claimloom.sources import files
 from claimloom.sources.lake import Lake
+from claimloom.sources.salts import change_salt
+from claimloom.sources.swaps import retired_folder
 from claimloom.sources.year_table import YearTable
 
 log = logging.getLogger(__name__)
@@ -32,8 +33,10 @@ def _rekey(table: YearTable, pairs: DataFrame) -> None:
     # A row's place in its file spreads even exact copies of one patient's row.
     place = ["_metadata.file_path", "_metadata.row_index"]
     matched = join_lookup(rows, pairs.withColumnRenamed("old_hash", PATIENT), [PATIENT], "left", place)
-    rekeyed = matched.withColumn(PATIENT, F.coalesce("new_hash", PATIENT)).select(*rows.columns)
+    rekeyed = matched.withColumn(PATIENT, F.coalesce("new_hash", PATIENT)).select(*map(quoted, rows.columns))
     table.rewrite_years(rekeyed, table.years())
+    if files.exists(table.spark, retired_folder(table.path)):
+        log.warning("The files under %s keep their old hashes and can be deleted", retired_folder(table.path))
 
 
 def rotate_salt(tables: Sequence[YearTable], bronze: Sequence[DataFrame], old_salt: str, new_salt: str) -> None:
@@ -41,7 +44,7 @@ def rotate_salt(tables: Sequence[YearTable], bronze: Sequence[DataFrame], old_sa
 
     A hash can't be reversed, so the raw ids come from ``bronze``. If it doesn't account for every
     stored patient, nothing is changed. Rows that already carry a new hash keep it, so a rotation
-    that was stopped is completed by running it again.
+    that was stopped is completed by running it again. Until then the tables accept neither salt.
     """
     for table in tables:
         table.finish_rewrites()
@@ -55,16 +58,15 @@ def rotate_salt(tables: Sequence[YearTable], bronze: Sequence[DataFrame], old_sa
         stored = reduce(DataFrame.union, (table.read().select(PATIENT) for table in filled)).distinct()
         if strangers := stored.join(known, PATIENT, "left_anti").count():
             raise DataQualityError(f"{strangers} stored patients match no Bronze id under either salt")
+        change_salt(spark, None, *(table.path for table in filled))
         run_together(spark, *(partial(_rekey, table, pairs) for table in filled))
+    change_salt(spark, new_salt, *(table.path for table in filled))
     log.info("Rotated the salt of %s", ", ".join(table.path for table in filled))
 
 
 def rotate_lake(lake: Lake, old_salt: str, new_salt: str) -> None:
     """Move Silver and every Gold table of a lake to the new salt, which later runs must then use."""
-    claims = read_feed(lake.spark, lake.bronze_claims, "json")
-    enrollment = read_bronze_enrollment(lake.spark, lake.bronze_enrollment)
-    rotate_salt(list(lake.masked_tables().values()), [claims, enrollment], old_salt, new_salt)
-    lake.record_salt(new_salt)
+    rotate_salt(list(lake.masked_tables().values()), [lake.raw_ids()], old_salt, new_salt)
 
 
 def rows_per_patient(tables: dict[str, YearTable], pairs: DataFrame) -> DataFrame:

@@ -1,23 +1,29 @@
 """Writing Silver: a full build from Bronze, the merge of a delta, and the quarantine of rejects."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimloom.functions.measures import or_zero
+from claimloom.functions.parsing import parse_stamp
 from claimloom.operators import cleaning
-from claimloom.operators.cleaning import FEED_ARRIVAL
-from claimloom.operators.joins import broadcast_if_small
-from claimloom.schemas import CLAIM_KEY, UNDATED_YEAR
-from claimloom.session import workspace
-from claimloom.sources.pages import PAGE_ARRIVAL, damage_counts, page_records, parse_pages
+from claimloom.operators.joins import broadcast_if_small, narrowed_to
+from claimloom.schemas import ARRIVAL, CLAIM_KEY, RAW_KEY, UNDATED_YEAR
+from claimloom.session import shuffle_partitions, workspace
+from claimloom.sources.pages import damage_counts, page_records, parse_pages
+from claimloom.sources.salts import adopt_salt
+from claimloom.sources.swaps import FILE, files_holding
 from claimloom.sources.year_table import YearTable
 
 log = logging.getLogger(__name__)
 
+# Every task writes a file into every year that it has rows of. Beyond so many tasks, a build first gathers the years.
+MAX_TASKS_WRITING_ALL_YEARS = 32
+
 
 class RunSummary(NamedTuple):
     """The records read are those dropped for their keys, those dropped as duplicates and those written."""
@@ -30,24 +36,19 @@ class RunSummary(NamedTuple):
     sentinel_written: int
 
 
-def build_silver(records: DataFrame, silver: YearTable, salt: str, arrival: Sequence[str] = FEED_ARRIVAL) -> RunSummary:
-    """Write the Silver rows of raw records, replacing the claim years that occur in them.
+def _tallied(records: DataFrame, salt: str) -> DataFrame:
+    """The Silver rows with counts of their versions. Records that fail the gate are counted under a null key."""
+    gated = cleaning.conform(records).withColumns({key: F.when(cleaning.has_keys(), F.col(key)) for key in RAW_KEY})
+    tallies = F.count("*").alias("_versions"), F.count_if(F.col("claim_start_date").isNull()).alias("_undated")
+    return cleaning.standardize(cleaning.tally_versions(cleaning.identify(gated, salt), *tallies))
+
+
+def _counted(tallied: DataFrame, counts: Observation) -> DataFrame:
+    """The Silver rows alone, with the tallies summed into ``counts`` where the rows are written.
 
-    Bronze is read once. Records that fail the gate are reduced to a count under a null key, and all
-    counts travel through the shuffle to be observed where the rows are written. Observed before
-    the shuffle, they would count twice whatever is recomputed after the loss of an executor.
+    Observed before the shuffle, they would count twice whatever is recomputed after the loss of an executor.
     """
-    gated = cleaning.conform(records).withColumns(
-        {key: F.when(cleaning.has_keys(), F.col(key)) for key in ("desynpuf_id", "clm_id")}
-    )
-    tallied = cleaning.tally_versions(
-        cleaning.identify(gated, salt),
-        F.count("*").alias("_versions"),
-        F.count_if(F.col("claim_start_date").isNull()).alias("_undated"),
-        arrival=arrival,
-    )
     is_claim, versions = F.col("claim_id").isNotNull(), F.col("_versions")
-    counts = Observation()
     observed = tallied.observe(
         counts,
         or_zero(F.sum(versions)).alias("records_read"),
@@ -55,61 +56,85 @@ def build_silver(records: DataFrame, silver: YearTable, salt: str, arrival: Sequ
         or_zero(F.sum(F.when(is_claim, F.col("_undated")))).alias("undated_records"),
         or_zero(F.sum(F.when(is_claim, versions - 1))).alias("dropped_duplicates"),
         F.count_if(is_claim).alias("records_written"),
-        F.count_if(is_claim & (cleaning.claim_year() == UNDATED_YEAR)).alias("sentinel_written"),
+        F.count_if(is_claim & (F.col("claim_year") == UNDATED_YEAR)).alias("sentinel_written"),
     )
-    silver.replace_years(cleaning.standardize(observed.where(is_claim).drop("_versions", "_undated")))
+    return observed.where(is_claim).drop("_versions", "_undated")
+
+
+def build_silver(records: DataFrame, silver: YearTable, salt: str) -> RunSummary:
+    """Write the Silver rows of raw records, which are read once, replacing the claim years that occur in them."""
+    adopt_salt(silver.spark, salt, silver.path)
+    tallied, counts = _tallied(records, salt), Observation()
+    if shuffle_partitions(silver.spark) > MAX_TASKS_WRITING_ALL_YEARS:
+        tallied = silver.in_ranges(tallied)
+    silver.replace_years(_counted(tallied, counts))
     summary = RunSummary(**counts.get)
     log.info("Wrote %s: %s", silver.path, summary)
     return summary
 
 
-def log_damage(counts: dict[str, int | None]) -> None:
-    """Warn about the pages and lines that ``damage_counts`` found unreadable, if any."""
-    if counts.get("first_damaged_page") is not None:
-        log.warning("Some Bronze pages are damaged; the query bronze_page_damage lists them: %s", counts)
+@contextmanager
+def records_of_pages(pages: DataFrame, extra_fields: Sequence[str] | None = None) -> Iterator[DataFrame]:
+    """The records of the vendor's pages, for a block that reads them. Damage is noted in that pass and then logged."""
+    damage = Observation()
+    yield page_records(parse_pages(pages, extra_fields).observe(damage, *damage_counts()))
+    if damage.get.get("first_damaged_page") is not None:
+        log.warning("Some Bronze pages are damaged; the query bronze_page_damage lists them: %s", damage.get)
 
 
-def build_silver_from_pages(
-    pages: DataFrame, silver: YearTable, salt: str, extra_fields: Sequence[str] = ()
-) -> RunSummary:
-    """``build_silver`` over the vendor's pages. Damage is noted in the same pass and doesn't stop it."""
-    damage = Observation()
-    parsed = parse_pages(pages, extra_fields).observe(damage, *damage_counts())
-    summary = build_silver(page_records(parsed), silver, salt, PAGE_ARRIVAL)
-    log_damage(damage.get)
-    return summary
+def _strength(claims: DataFrame) -> Column:
+    return F.struct(*cleaning.precedence(claims), parse_stamp(F.col("updated_at")).alias("changed"))
+
+
+def _beats(challenger: Column, holder: Column) -> Column:
+    """A record number and a place in a file can't be compared, so between those the later change comes first."""
+    is_mixed = challenger.feed_seq.isNull() != holder.feed_seq.isNull()
+
+    def rank(version: Column) -> Column:
+        changed = F.when(is_mixed, version.changed).alias("changed")
+        return F.struct(version.earliness, changed, version.feed_seq, version[ARRIVAL])
+
+    return rank(challenger) > rank(holder)
 
 
-def merge_claims(delta: DataFrame, table: YearTable, arrival: Sequence[str] = FEED_ARRIVAL) -> None:
+def merge_claims(delta: DataFrame, table: YearTable) -> None:
     """Upsert cleaned claims, one row per key. ``delta`` is read several times and should be stored.
 
-    Only the keys of the stored table are scanned to find the claims that it already has. A year is
-    rewritten only if one of its rows is superseded; a year that merely gains rows gets new files.
-    Old copies go before new ones come, and a row that is already stored never wins, so a merge
-    that is stopped at any point or run twice leaves no duplicates.
+    Only the keys of the stored table are scanned to find the claims that it already has, and for a delta of
+    few patients only where they lie. Just the files that hold a superseded row are rewritten, together with
+    the new rows. A row that is already stored never wins, so a merge that is stopped at any point or run
+    twice leaves no duplicates.
     """
     table.finish_rewrites()
     if not table.years():
-        table.append(delta)
+        table.replace_files([], table.in_ranges(delta))
         return
-    stored, rank = table.read_all_columns(), F.struct(*cleaning.precedence(arrival))
-    challengers = delta.select(*CLAIM_KEY, rank.alias("challenger"))
-    duels = stored.join(broadcast_if_small(challengers), CLAIM_KEY)
+    placed = delta if ARRIVAL in delta.columns else delta.withColumn(ARRIVAL, F.lit(None).cast("string"))
+    challengers = placed.select(*CLAIM_KEY, _strength(placed).alias("challenger"))
+    stored = narrowed_to(delta, table.read_located(f"{ARRIVAL} string"))
+    is_superseded = _beats(F.col("challenger"), _strength(stored)).alias("is_superseded")
     with workspace(table.spark) as keep:
-        duels = keep(duels.select(*CLAIM_KEY, "claim_year", (F.col("challenger") < rank).alias("is_superseded")))
+        duels = keep(stored.join(broadcast_if_small(challengers), CLAIM_KEY).select(*CLAIM_KEY, FILE, is_superseded))
         superseded, upheld = duels.where("is_superseded"), duels.where(~F.col("is_superseded"))
-        years = superseded.agg(F.collect_set("claim_year")).first()[0]
-        winners = delta.join(broadcast_if_small(upheld), CLAIM_KEY, "left_anti")
-        survivors = stored.join(broadcast_if_small(superseded), CLAIM_KEY, "left_anti")
-        merged = survivors.unionByName(winners, allowMissingColumns=True)
-        table.rewrite_years(merged.where(table.in_years(years)), years)
-        table.append(winners.where(~table.in_years(years)))
+        touched = files_holding(superseded)
+        winners = delta.join(broadcast_if_small(upheld.select(*CLAIM_KEY)), CLAIM_KEY, "left_anti")
+        losers = broadcast_if_small(superseded.select(*CLAIM_KEY))
+        survivors = table.read_files(touched).join(losers, CLAIM_KEY, "left_anti")
+        table.replace_files(touched, table.in_ranges(survivors.unionByName(winners, allowMissingColumns=True)))
 
 
-def merge_records(records: DataFrame, silver: YearTable, salt: str, arrival: Sequence[str] = FEED_ARRIVAL) -> None:
-    """Clean a delta of raw records and merge it. The result equals a full build from all records."""
+def merge_records(records: DataFrame, silver: YearTable, salt: str) -> RunSummary:
+    """Clean a delta of raw records and merge it. The result equals a full build from all records.
+
+    The summary is that of the delta on its own: its written records are those that were offered to the table.
+    """
+    adopt_salt(silver.spark, salt, silver.path)
+    counts = Observation()
     with workspace(silver.spark) as keep:
-        merge_claims(keep(cleaning.silver_claims(records, salt, arrival)), silver, arrival)
+        merge_claims(keep(_counted(_tallied(records, salt), counts)), silver)
+    summary = RunSummary(**counts.get)
+    log.info("Merged into %s: %s", silver.path, summary)
+    return summary
 
 
 def quarantine_rejects(records: DataFrame, folder: str, salt: str) -> DataFrame:

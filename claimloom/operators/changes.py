@@ -3,7 +3,7 @@
 A record's change time counts only if it is a stamp, as ``parse_stamp`` defines one.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.measures import or_zero, pages_needed
@@ -11,7 +11,10 @@ from claimloom.functions.parsing import format_stamp, parse_date, parse_money, p
 from claimloom.operators.cleaning import has_keys
 from claimloom.operators.ordering import in_blocks, running_max, running_sum, with_preceding
 from claimloom.session import checkpointed
-from claimloom.sources.feed import require_page_size
+from claimloom.sources.landing import require_page_size
+
+# The most record numbers that one task puts in order to cut a page out of them.
+NUMBERS_PER_TASK = 1_000_000
 
 
 def change_time() -> Column:
@@ -35,28 +38,38 @@ def _overlapping(counts: DataFrame, order: str, first: int, last: int, skipped:
     return placed.where((F.col("start") <= last) & (F.col("end") >= first))
 
 
+def _span(records: DataFrame, first: int, last: int, skipped: int) -> Row:
+    """The blocks that hold some positions: their range of numbers, their ``rows`` and the rows ``skipped`` before."""
+    blocks = (
+        in_blocks(records, ["feed_seq"])
+        .groupBy("block")
+        .agg(F.count("*").alias("count"), F.min("feed_seq").alias("low"), F.max("feed_seq").alias("high"))
+        .withColumn("total", F.sum("count").over(Window.partitionBy()))
+    )
+    counts = "sum(count) AS rows", "min(start) - 1 AS skipped", "max(total) AS total"
+    hit = _overlapping(blocks, "block", first, last, skipped)
+    return hit.selectExpr("min(low) AS low", "max(high) AS high", *counts).first()
+
+
 def page_of_changes(feed: DataFrame, updated_after: str | None, page: int, page_size: int) -> DataFrame:
     """One page, numbered from 1, of the changed records in feed order, with the totals of all pages.
 
     The feed is never sorted, and the last page costs no more than the first. Counting the records
-    per block of numbers shows which blocks hold the page, and only their range is read again.
+    per block of numbers shows which blocks hold the page, and only their range is read again, to be
+    cut into blocks once more if it is still long.
     """
     if page < 1:
         raise ValueError(f"pages are numbered from 1, not {page}")
     last = page * require_page_size(page_size)
     first = last - page_size + 1
     changed = feed.where(changed_after(updated_after))
-    blocks = (
-        in_blocks(changed, ["feed_seq"])
-        .groupBy("block")
-        .agg(F.count("*").alias("count"), F.min("feed_seq").alias("low"), F.max("feed_seq").alias("high"))
-        .withColumn("total", F.sum("count").over(Window.partitionBy()))
-    )
-    span = F.min("low"), F.max("high"), F.min("start") - 1, F.max("total")
-    low, high, skipped, total = _overlapping(blocks, "block", first, last).agg(*span).first()
+    span = _span(changed, first, last, 0)
+    total, near = span.total, changed.where(F.col("feed_seq").between(span.low, span.high))
+    while span.rows and NUMBERS_PER_TASK < span.rows < span.total:
+        span = _span(near, first, last, span.skipped)
+        near = changed.where(F.col("feed_seq").between(span.low, span.high))
 
-    near = changed.where(F.col("feed_seq").between(low, high))
-    on_page = _overlapping(near.groupBy("feed_seq").count(), "feed_seq", first, last, skipped or 0)
+    on_page = _overlapping(near.groupBy("feed_seq").count(), "feed_seq", first, last, span.skipped or 0)
     # At most one page of record numbers is broadcast.
     records = near.join(F.broadcast(on_page), "feed_seq").distinct()
     positions = F.sequence(F.greatest("start", F.lit(first)), F.least("end", F.lit(last)))

@@ -1,5 +1,6 @@
 """The rules that turn raw claim records into Silver: gate, mask, type, and keep one version."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,10 +8,18 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.masking import hidden_salt, mask_id
 from claimloom.functions.parsing import clean_code, is_filled, parse_date, parse_money
-from claimloom.schemas import CLAIM_FIELDS, CLAIM_KEY, CODE_COLUMNS, PATIENT, UNDATED_YEAR
-
-# The numeric columns that tell which record of the feed came later.
-FEED_ARRIVAL = ("feed_seq",)
+from claimloom.schemas import (
+    ARRIVAL,
+    CLAIM_FIELDS,
+    CLAIM_KEY,
+    CODE_COLUMNS,
+    PATIENT,
+    UNDATED_YEAR,
+    further_fields,
+    quoted,
+)
+
+log = logging.getLogger(__name__)
 
 # Feed fields that have a plainer name in Silver.
 SILVER_NAMES = {
@@ -25,10 +34,21 @@ SILVER_NAMES = {
 
 def conform(records: DataFrame) -> DataFrame:
     """Every claim field as text under its lower-case name, null if absent. Other columns are kept."""
-    present = {name.lower(): f"`{name}`" for name in records.columns}
+    present = {name.lower(): quoted(name) for name in records.columns}
     others = [column for name, column in present.items() if name not in CLAIM_FIELDS]
+    number = [] if "feed_seq" in present else ["CAST(NULL AS BIGINT) AS feed_seq"]
     fields = [f"CAST({present.get(name, 'NULL')} AS STRING) AS {name}" for name in CLAIM_FIELDS]
-    return records.selectExpr(*others, *fields)
+    return records.selectExpr(*number, *others, *fields)
+
+
+def without_fields(records: DataFrame, unwanted: Sequence[str]) -> DataFrame:
+    """Leave out some of the further fields, and log which go on to Silver unmasked and which don't."""
+    if known := sorted(set(unwanted) - set(further_fields(unwanted))):
+        raise ValueError(f"only further fields can be left out, not {', '.join(known)}")
+    further, names = set(further_fields(records.columns)) - {ARRIVAL}, {name.lower() for name in unwanted}
+    if further:
+        log.info("Further fields that reach Silver: %s; left out: %s", sorted(further - names), sorted(further & names))
+    return records.drop(*(further & names))
 
 
 def has_keys() -> Column:
@@ -47,7 +67,7 @@ def identify(records: DataFrame, salt: str) -> DataFrame:
     This comes before any shuffle, so that no raw patient id reaches an executor's disk.
     """
     patient = mask_id(F.col("desynpuf_id"), hidden_salt(records.sparkSession, salt)).alias(PATIENT)
-    rest = [f"`{name}`" for name in records.columns if name not in ("desynpuf_id", "clm_id")]
+    rest = [quoted(name) for name in records.columns if name not in ("desynpuf_id", "clm_id")]
     renamed = records.select(patient, "clm_id", *rest).withColumnsRenamed(SILVER_NAMES)
     return renamed.withColumn("claim_start_date", parse_date(F.col("claim_start_date")))
 
@@ -70,10 +90,10 @@ def standardize(claims: DataFrame) -> DataFrame:
     )
 
 
-def precedence(arrival: Sequence[str] = FEED_ARRIVAL) -> list[Column]:
-    """The order of a claim's versions, winner first: earliest start, undated last, then latest arrival."""
-    start = F.col("claim_start_date")
-    return [start.isNull().alias("undated"), start, *(F.bitwise_not(name).alias(name) for name in arrival)]
+def precedence(claims: DataFrame) -> list[Column]:
+    """What ranks a claim's versions. The greatest wins: earliest start, undated last, then latest arrival."""
+    earliness = (-F.unix_date("claim_start_date")).alias("earliness")
+    return [earliness, *(F.col(name) for name in ("feed_seq", ARRIVAL) if name in claims.columns)]
 
 
 def _with_key_hash(claims: DataFrame) -> DataFrame:
@@ -84,20 +104,21 @@ def _with_key_hash(claims: DataFrame) -> DataFrame:
     return claims.withColumn("_key_hash", F.xxhash64(*CLAIM_KEY))
 
 
-def winning_versions(claims: DataFrame, arrival: Sequence[str] = FEED_ARRIVAL) -> DataFrame:
+def winning_versions(claims: DataFrame) -> DataFrame:
     """One row per patient and claim.
 
     Spark applies a rank-1 filter before the shuffle as well, so however many copies a claim has,
     each input task sends at most one. Only the columns that are used later get read.
     """
-    rank = F.row_number().over(Window.partitionBy("_key_hash", *CLAIM_KEY).orderBy(*precedence(arrival)))
+    winner_first = (part.desc() for part in precedence(claims))
+    rank = F.row_number().over(Window.partitionBy("_key_hash", *CLAIM_KEY).orderBy(*winner_first))
     return _with_key_hash(claims).withColumn("_rank", rank).where("_rank = 1").drop("_key_hash", "_rank")
 
 
-def tally_versions(claims: DataFrame, *tallies: Column, arrival: Sequence[str] = FEED_ARRIVAL) -> DataFrame:
+def tally_versions(claims: DataFrame, *tallies: Column) -> DataFrame:
     """The rows of ``winning_versions``, each with aggregates over all versions of its claim."""
-    version = F.struct(*(f"`{name}`" for name in claims.columns if name not in CLAIM_KEY))
-    winner = F.min_by(version, F.struct(*precedence(arrival))).alias("_winner")
+    version = F.struct(*(quoted(name) for name in claims.columns if name not in CLAIM_KEY))
+    winner = F.max_by(version, F.struct(*precedence(claims))).alias("_winner")
     tallied = _with_key_hash(claims).groupBy("_key_hash", *CLAIM_KEY).agg(winner, *tallies)
     return tallied.select("*", "_winner.*").drop("_key_hash", "_winner")
 
@@ -107,9 +128,9 @@ def claim_versions(records: DataFrame, salt: str) -> DataFrame:
     return standardize(identify(conform(records).where(has_keys()), salt))
 
 
-def silver_claims(records: DataFrame, salt: str, arrival: Sequence[str] = FEED_ARRIVAL) -> DataFrame:
+def silver_claims(records: DataFrame, salt: str) -> DataFrame:
     """The Silver rows of raw records. The gate comes first, or keyless records would pass as duplicates."""
-    return standardize(winning_versions(identify(conform(records).where(has_keys()), salt), arrival))
+    return standardize(winning_versions(identify(conform(records).where(has_keys()), salt)))
 
 
 def rejected_records(records: DataFrame, salt: str) -> DataFrame:

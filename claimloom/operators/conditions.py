@@ -78,6 +78,12 @@ def condition_sets(conditions: DataFrame) -> DataFrame:
     )
 
 
+def active_conditions(sets: DataFrame) -> DataFrame:
+    """The conditions that count towards a score, from ``condition_sets``."""
+    unsuppressed = F.lit(None).cast("int").alias("suppressed_by")
+    return sets.select(*PATIENT_CLAIM_YEAR, F.explode("active").alias("cc_category"), unsuppressed)
+
+
 def as_flags(sets: DataFrame, categories: str, max_category: int = MAX_CATEGORY) -> DataFrame:
     """The wide form of an array column: one 0/1 column ``hcc_N`` per category."""
     flags = [

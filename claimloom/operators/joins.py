@@ -1,28 +1,52 @@
 """Joins of a large table, in which one key may dominate, with a table that describes its keys."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.schemas import PATIENT
+from claimloom.schemas import PATIENT, quoted
 from claimloom.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.claimloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+# Files that are this many times smaller than the limit pass unmeasured. That spares the risk model's tables a job.
+SURELY_SMALL = 256
+# What a broadcast's hash table takes for each row and for each value, beyond the values themselves.
+ROW_OVERHEAD, VALUE_OVERHEAD = 32, 8
+# Up to so many patients are named in a filter, which Parquet answers from its statistics and bloom filters.
+FEW_PATIENTS = 1000
+
+
+def _source_bytes(table: DataFrame) -> int:
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """What the table would take as a broadcast, from a pass over its values."""
+    widths = (f"{VALUE_OVERHEAD}L + zeroifnull(octet_length(string({quoted(name)})))" for name in table.columns)
+    return table.selectExpr(f"sum({ROW_OVERHEAD} + {' + '.join(widths)})").first()[0] or 0
+
 
 def fits_broadcast(table: DataFrame, size_bytes: int | None = None) -> bool:
-    """Whether the table is within the limit, by ``size_bytes`` or else by the files that it comes from."""
+    """Whether the table is within the limit, by the ``size_bytes`` that the caller knows or else by measuring it.
+
+    Spark's own estimate takes every text for 20 bytes and overlooks compression, so it only serves to refuse.
+    """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if size_bytes is not None:
         return size_bytes <= limit
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > limit:
+        return False
+    return SURELY_SMALL * _source_bytes(table) <= limit or measured_bytes(table) <= limit
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, size_bytes: int | None = None) -> DataFrame:
     """The table, marked for broadcast if it is within the limit. For joins on keys that are spread evenly."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    return F.broadcast(table) if fits_broadcast(table, size_bytes) else table.hint("merge")
 
 
 def join_lookup(
@@ -41,12 +65,29 @@ def join_lookup(
     """
     if fits_broadcast(lookup, lookup_bytes):
         return rows.join(F.broadcast(lookup), on, how)
-    lane = F.pmod(F.xxhash64(*(spread_by or rows.columns)), F.lit(4 * shuffle_partitions(rows.sparkSession)))
-    dealt = rows.withColumn("_lane", lane)
-    copies = dealt.select(*on, "_lane").distinct().join(lookup, on)
-    return dealt.join(copies, [*on, "_lane"], how).drop("_lane")
+    spread, lane = F.xxhash64(*(spread_by or map(quoted, rows.columns))), f"_lane_{uuid.uuid4().hex[:8]}"
+    dealt = rows.withColumn(lane, F.pmod(spread, F.lit(4 * shuffle_partitions(rows.sparkSession))))
+    copies = dealt.select(*on, lane).distinct().join(lookup, on)
+    return dealt.join(copies, [*on, lane], how).drop(lane)
+
+
+def _naming(patients: DataFrame) -> Column | None:
+    """A filter for the patients, if they are few."""
+    named = [patient for (patient,) in patients.select(PATIENT).distinct().limit(FEW_PATIENTS + 1).collect()]
+    return F.col(PATIENT).isin(named) if len(named) <= FEW_PATIENTS else None
+
+
+def narrowed_to(patients: DataFrame, rows: DataFrame) -> DataFrame:
+    """At least the rows of some patients: just theirs if they are few, so that the scan can skip the rest."""
+    wanted = _naming(patients)
+    return rows if wanted is None else rows.where(wanted)
 
 
-def claims_of(patients: DataFrame, claims: DataFrame) -> DataFrame:
-    """The claims of some patients, one of whom may have a large share of all."""
-    return join_lookup(claims, patients, [PATIENT], "left_semi", spread_by=["claim_id", "feed_seq"])
+def rows_of_patients(patients: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of some patients, one of whom may have a large share of all claims."""
+    wanted, spread_by = _naming(patients), [name for name in ("claim_id", "feed_seq") if name in rows.columns]
+    if wanted is not None:
+        return rows.where(wanted)
+    if not spread_by:
+        return rows.join(broadcast_if_small(patients), PATIENT, "left_semi")
+    return join_lookup(rows, patients, [PATIENT], "left_semi", spread_by)

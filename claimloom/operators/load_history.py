@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.measures import or_zero, pages_needed
 from claimloom.operators.changes import change_time
 from claimloom.operators.joins import join_lookup
-from claimloom.sources.feed import MAX_PAGE_SIZE
+from claimloom.sources.landing import MAX_PAGE_SIZE
 
 
 def _or_before_all_stamps(time: Column | str) -> Column:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.errors import DataQualityError
 from claimloom.functions.measures import exact_mean, or_zero, ratio, total_points
 from claimloom.functions.parsing import parse_date, parse_integer, parse_money
 from claimloom.operators.cleaning import precedence
@@ -24,10 +25,6 @@ CLAIM_READERS = {
 ENROLLMENT_READERS = {"bene_birth_dt": parse_date, "bene_smi_cvrage_tot_mons": parse_integer}
 
 
-class DataQualityError(Exception):
-    """A check that gates a job has failed."""
-
-
 def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -39,28 +36,35 @@ def require_passed(checks: DataFrame) -> None:
         raise DataQualityError(f"failed checks: {failed}")
 
 
-def not_null_test(relation_name: str, rows: DataFrame, column: str) -> DataFrame:
-    """One row that says how many of ``rows`` have a null in ``column``."""
-    failures = F.count_if(F.col(column).isNull())
-    return rows.agg(
-        F.lit(relation_name).alias("relation_name"),
-        F.lit(column).alias("column_name"),
-        F.count("*").alias("rows_checked"),
-        failures.alias("failures"),
-        (failures == 0).alias("passed"),
-    )
+def not_null_tests(rows: DataFrame, **columns: str) -> DataFrame:
+    """For each ``relation_name=column``, one row that says how many of ``rows`` have a null there. Takes one scan."""
+
+    def test(relation_name: str, column: str) -> Column:
+        failures = F.count_if(F.col(column).isNull())
+        return F.struct(
+            F.lit(relation_name).alias("relation_name"),
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("rows_checked"),
+            failures.alias("failures"),
+            (failures == 0).alias("passed"),
+        )
+
+    return rows.agg(F.array(*(test(*named) for named in columns.items())).alias("tests")).select(F.inline("tests"))
+
+
+def enrollment_id_tests(enrollment: DataFrame, salt: str) -> DataFrame:
+    """That no enrollment row lacks its id, before or after masking."""
+    staged = staged_beneficiaries(enrollment, salt, "desynpuf_id")
+    return not_null_tests(staged, beneficiary_summary="desynpuf_id", stage_beneficiaries=PATIENT)
 
 
 def patient_id_tests(silver: DataFrame, enrollment: DataFrame, salt: str) -> DataFrame:
-    """The gate of the Gold build: no patient id is null in either source, before or after staging."""
-    return _stacked(
-        [
-            not_null_test("beneficiary_summary", enrollment, "desynpuf_id"),
-            not_null_test("claims_bronze_to_silver", silver, PATIENT),
-            not_null_test("stage_beneficiaries", staged_beneficiaries(enrollment, salt), PATIENT),
-            not_null_test("stage_claims", staged_claims(silver), PATIENT),
-        ]
-    )
+    """The gate of the Gold build: no patient id is null in either source, before or after staging.
+
+    Staging passes every claim on with its id, so one scan of the staged claims answers for Silver too.
+    """
+    of_claims = not_null_tests(staged_claims(silver), claims_bronze_to_silver=PATIENT, stage_claims=PATIENT)
+    return enrollment_id_tests(enrollment, salt).union(of_claims)
 
 
 def profile_mart(mart: DataFrame) -> DataFrame:
@@ -135,7 +139,7 @@ def audit_duplicates(versions: DataFrame) -> DataFrame:
     """The claims that came more than once or without a date, and the version that Silver keeps."""
     records = versions.groupBy(*CLAIM_KEY, "feed_seq", "claim_start_date", "claim_year", "claim_payment_amount").count()
     undated = F.when(F.col("claim_start_date").isNull(), F.col("count")).otherwise(0)
-    kept = F.min_by(F.struct("feed_seq", "claim_year"), F.struct(*precedence()))
+    kept = F.max_by(F.struct("feed_seq", "claim_year"), F.struct(*precedence(records)))
     claims = records.groupBy(*CLAIM_KEY).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("record_count"),
@@ -157,7 +161,7 @@ def overruled_corrections(versions: DataFrame) -> DataFrame:
         return F.struct(*(F.col(column).alias(f"{name}_{field}") for column, field in fields.items()))
 
     claims = versions.groupBy(*CLAIM_KEY).agg(
-        F.min_by(version("kept"), F.struct(*precedence())).alias("kept"),
+        F.max_by(version("kept"), F.struct(*precedence(versions))).alias("kept"),
         F.max_by(version("latest"), "feed_seq").alias("latest"),
     )
     return claims.select(*CLAIM_KEY, "kept.*", "latest.*").where("kept_feed_seq <> latest_feed_seq")

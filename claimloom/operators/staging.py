@@ -16,12 +16,13 @@ def staged_claims(silver: DataFrame) -> DataFrame:
     )
 
 
-def staged_beneficiaries(enrollment: DataFrame, salt: str) -> DataFrame:
-    """Every enrollment row, masked as claims are, with the fields that scoring needs."""
+def staged_beneficiaries(enrollment: DataFrame, salt: str, *kept: str) -> DataFrame:
+    """Every enrollment row, masked as claims are, with the fields that scoring needs and any ``kept`` as they are."""
     return enrollment.select(
         mask_id(F.col("desynpuf_id"), hidden_salt(enrollment.sparkSession, salt)).alias(PATIENT),
         "file_year",
         parse_date(F.col("bene_birth_dt")).alias("bene_birth_dt"),
         "bene_sex_ident_cd",
         parse_integer(F.col("bene_smi_cvrage_tot_mons")).alias("bene_smi_cvrage_tot_mons"),
+        *kept,
     )

@@ -5,16 +5,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.jobs.enrollment_load import load_enrollment
-from claimloom.jobs.silver import log_damage
+from claimloom.jobs.silver import records_of_pages
 from claimloom.plans.tables import open_tables, scratch_lake
+from claimloom.schemas import CLAIM_FIELDS
+from claimloom.session import stored
 from claimloom.sources import enrollment, pages
 
 
 def bronze_pages_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable record of the landed pages as text. A warning is logged if some are damaged."""
-    landed = open_tables(spark, data_dir).pages
-    log_damage(pages.page_damage(landed).agg(*pages.damage_counts()).first().asDict())
-    return pages.page_records(pages.parse_pages(landed)).drop("line_no", "record_no")
+    with records_of_pages(open_tables(spark, data_dir).pages, ()) as records:
+        return stored(records.select("page_id", "pull_id", *CLAIM_FIELDS))
 
 
 def bronze_page_damage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.bands import TIER_CUTS
 from claimloom.operators import population
+from claimloom.operators.joins import rows_of_patients
 from claimloom.plans.tables import open_tables
 from claimloom.schemas import PATIENT
 from claimloom.session import stored
@@ -36,9 +37,10 @@ def approx_score_quantiles(
 
 def top_risk_patients(spark: SparkSession, data_dir: str, per_year: int = 100) -> DataFrame:
     """The highest-risk patients of each payment year, for care management."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).sharing_claims()
     leaders = stored(population.highest_risk(tables.scored, per_year))
-    return population.with_case_counts(leaders, tables.silver_of(leaders.select(PATIENT)), tables.lookups)
+    their_claims = rows_of_patients(leaders.select(PATIENT), tables.silver)
+    return population.with_case_counts(leaders, their_claims, tables.lookups)
 
 
 def risk_tier_transitions(spark: SparkSession, data_dir: str, cuts: tuple[Decimal, Decimal] = TIER_CUTS) -> DataFrame:
@@ -48,5 +50,5 @@ def risk_tier_transitions(spark: SparkSession, data_dir: str, cuts: tuple[Decima
 
 def payment_by_risk_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores against the payments really made, by score decile and payment year."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).sharing_claims("claim_payment_amount")
     return population.payments_by_decile(tables.mart, tables.silver)

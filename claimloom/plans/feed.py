@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.jobs.delta_load import load_delta, store_mark
+from claimloom.jobs.export_load import load_export
 from claimloom.operators import changes, load_history
 from claimloom.plans.tables import DEMO_MARK, open_tables
+from claimloom.schemas import CLAIM_FIELDS, further_fields
 from claimloom.session import scratch_folder
+from claimloom.sources.exports import exports_of_table, listed_fields
 from claimloom.sources.feed import read_feed
 
 
@@ -15,10 +18,23 @@ def claims_delta_load(spark: SparkSession, data_dir: str, mark: str = DEMO_MARK)
     feed, folder = open_tables(spark, data_dir).feed, scratch_folder(spark, "delta_load")
     store_mark(spark, f"{folder}/marks", mark)
     load = load_delta(feed, f"{folder}/bronze", f"{folder}/marks")
-    landed = read_feed(spark, load.folder, "json") if load.folder else feed.limit(0)
+    landed = read_feed(spark, load.folder, "json", ()) if load.folder else feed.limit(0)
     return landed.withColumn("new_mark", F.lit(load.mark))
 
 
+def claims_export_load(spark: SparkSession, data_dir: str, first_stamp: str = DEMO_MARK) -> DataFrame:
+    """Number and stamp the records of the bulk exports, and read them back from the feed with their further fields."""
+    folder = scratch_folder(spark, "exported_feed")
+    load_export(exports_of_table(open_tables(spark, data_dir).export_files), folder, first_stamp)
+    feed = read_feed(spark, folder)
+    return feed.select(
+        (F.col("file_id") if "file_id" in feed.columns else F.lit(None)).cast("bigint").alias("file_id"),
+        "feed_seq",
+        *(F.coalesce(name, F.lit("")).alias(name) for name in CLAIM_FIELDS),
+        listed_fields([name for name in further_fields(feed.columns) if name != "file_id"]).alias("further_fields"),
+    )
+
+
 def feed_page_slice(
     spark: SparkSession, data_dir: str, updated_after: str = "2025-01-01T00:00:00", page: int = 3, limit: int = 100
 ) -> DataFrame:

@@ -7,7 +7,6 @@ from claimloom.jobs.lakehouse import run_lakehouse
 from claimloom.jobs.refresh import refresh_scores
 from claimloom.jobs.silver import build_silver
 from claimloom.operators import population, scoring
-from claimloom.operators.cleaning import silver_claims
 from claimloom.operators.conditions import as_flags, condition_sets, conditions, documented_conditions
 from claimloom.plans.tables import DEMO_MARK, open_tables, scratch_lake
 from claimloom.schemas import PATIENT_CLAIM_YEAR
@@ -70,7 +69,7 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver and all six scoring tables, and count the stored rows and patients per table and year."""
     tables, lake = open_tables(spark, data_dir), scratch_lake(spark)
     build_silver(tables.feed, lake.silver, tables.salt)
-    gold_jobs.build_gold(lake.silver.read(), tables.enrollment, tables.lookups, lake.gold, tables.salt)
+    gold_jobs.build_gold(lake.silver, tables.enrollment, tables.lookups, lake.gold, tables.salt)
     return gold_jobs.stored_counts(lake.gold)
 
 
@@ -86,7 +85,7 @@ def risk_scores_incremental_refresh(spark: SparkSession, data_dir: str, mark: st
     found = conditions(lake.silver.read(), lookups.crosswalk, lookups.hierarchy)
     previous = checkpointed(lake.gold.store("patient_risk_scores", scoring.risk_scores(people, found, lookups.weights)))
     mart = lake.gold["patient_risk_scores"]
-    refresh_scores(silver_claims(delta, tables.salt), lake.silver, mart, people, lookups)
+    refresh_scores(delta, lake.silver, mart, people, lookups, tables.salt)
     return scoring.score_changes(previous, mart.read())
 
 

@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.jobs import rotation
+from claimloom.jobs.lakehouse import run_export
 from claimloom.jobs.silver import build_silver, merge_records, quarantine_rejects
 from claimloom.operators import cleaning, population
+from claimloom.operators.leaks import find_leaks
 from claimloom.plans.tables import DEMO_MARK, RawTables, open_tables, scratch_lake
-from claimloom.schemas import CLAIM_KEY
+from claimloom.schemas import ARRIVAL, CLAIM_KEY
 from claimloom.session import run_together, scratch_folder, small_table
+from claimloom.sources import files
+from claimloom.sources.exports import exports_of_table, listed_fields
+from claimloom.sources.feed import read_feed
+from claimloom.sources.lake import Lake
 from claimloom.sources.year_table import YearTable
 
 
@@ -43,6 +49,32 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str, mark: str = DEM
     return silver.read()
 
 
+def _lake_of_exports(tables: RawTables, mark: str) -> Lake:
+    """A new lake that has taken the exports delivered up to ``mark`` as one pull, and the others as a second."""
+    lake, is_early = scratch_lake(tables.spark), F.col("delivered_at") <= F.lit(mark).cast("timestamp_ntz")
+    files.make_folder(tables.spark, lake.silver.path)
+    for pull in (is_early, ~is_early):
+        run_export(lake, exports_of_table(tables.export_files.where(pull)), tables.salt)
+    return lake
+
+
+def export_to_silver_run(spark: SparkSession, data_dir: str, mark: str = DEMO_MARK) -> DataFrame:
+    """Take the bulk exports through Bronze into Silver in two pulls, and read Silver with its further fields."""
+    silver = _lake_of_exports(open_tables(spark, data_dir), mark).silver
+    claims, declared = silver.read_all_columns(), silver.read().columns
+    further = listed_fields([name for name in claims.columns if name not in (*declared, ARRIVAL)])
+    return claims.select(*declared, further.alias("further_fields")).drop("feed_seq")
+
+
+def raw_id_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build Silver from the bulk exports, and find the raw patient ids that have reached it inside other text."""
+    tables = open_tables(spark, data_dir)
+    lake = _lake_of_exports(tables, DEMO_MARK)
+    exported = read_feed(spark, lake.bronze_exports, extra_fields=()).select("desynpuf_id")
+    raw_ids = exported.union(tables.enrollment.select("desynpuf_id"))
+    return find_leaks(lake.silver.read_all_columns(), raw_ids, tables.salt)
+
+
 def silver_year_overwrite(
     spark: SparkSession, data_dir: str, years: Sequence[int] = (2025, 2026), mark: str = DEMO_MARK
 ) -> DataFrame:

@@ -9,9 +9,8 @@ from claimloom.operators import cleaning, readmissions, scoring
 from claimloom.operators.changes import changed_after
 from claimloom.operators.conditions import conditions
 from claimloom.operators.demographics import demographics
-from claimloom.operators.joins import claims_of, fits_broadcast
 from claimloom.operators.staging import staged_beneficiaries
-from claimloom.session import scratch_folder
+from claimloom.session import scratch_folder, stored
 from claimloom.sources import files
 from claimloom.sources.enrollment import read_bronze_enrollment
 from claimloom.sources.feed import read_feed
@@ -33,7 +32,11 @@ class RawTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.salt = spark.conf.get(SALT_SETTING, DEMO_SALT)
+
+    @cached_property
+    def salt(self) -> str:
+        """What queries mask with."""
+        return self.spark.conf.get(SALT_SETTING, DEMO_SALT)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
@@ -58,6 +61,11 @@ class RawTables:
         """Delivered enrollment files, one row per file."""
         return self._read("beneficiary_files", schemas.ENROLLMENT_FILES)
 
+    @cached_property
+    def export_files(self) -> DataFrame:
+        """The vendor's bulk exports, one row per file."""
+        return self._read("claim_export_files", schemas.EXPORT_FILES)
+
     @cached_property
     def load_runs(self) -> DataFrame:
         """The log of past delta loads."""
@@ -77,11 +85,14 @@ class RawTables:
         """One cleaned row per patient and claim."""
         return cleaning.silver_claims(self.feed, self.salt)
 
-    def silver_of(self, patients: DataFrame) -> DataFrame:
-        """The Silver rows of some patients. If they are few, only their records are shuffled."""
-        if fits_broadcast(patients):
-            return cleaning.winning_versions(claims_of(patients, cleaning.claim_versions(self.feed, self.salt)))
-        return claims_of(patients, self.silver)
+    def sharing_claims(self, *columns: str) -> "RawTables":
+        """The same tables over claims that are cleaned once and stored, for a query that uses them twice.
+
+        The claims have what scoring needs, and ``columns``.
+        """
+        shared, scored = RawTables(self.spark, self.folder), ["claim_year", *schemas.DIAGNOSIS_COLUMNS]
+        shared.silver = stored(self.silver.select(*schemas.CLAIM_KEY, *scored, *columns))
+        return shared
 
     @cached_property
     def beneficiaries(self) -> DataFrame:
@@ -116,7 +127,8 @@ class RawTables:
     @cached_property
     def training_set(self) -> DataFrame:
         """Scored patient-years with their label."""
-        return readmissions.training_set(self.scored, self.labels)
+        shared = self.sharing_claims("claim_start_date", "claim_end_date")
+        return readmissions.training_set(shared.scored, shared.labels)
 
 
 class LakeTables(RawTables):
@@ -126,9 +138,19 @@ class LakeTables(RawTables):
         super().__init__(spark, folder)
         self.lake = Lake(spark, folder)
 
+    @cached_property
+    def salt(self) -> str:
+        """Only the lake's own salt will do, or new hashes would match no stored one."""
+        salt = self.spark.conf.get(SALT_SETTING, DEMO_SALT)
+        self.lake.require_salt(salt)
+        return salt
+
+    def sharing_claims(self, *columns: str) -> RawTables:
+        return self
+
     @cached_property
     def feed(self) -> DataFrame:
-        return read_feed(self.spark, self.lake.bronze_claims, "json")
+        return read_feed(self.spark, self.lake.bronze_claims, "json", ())
 
     @cached_property
     def enrollment(self) -> DataFrame:
@@ -142,9 +164,6 @@ class LakeTables(RawTables):
     def silver(self) -> DataFrame:
         return self.lake.silver.read()
 
-    def silver_of(self, patients: DataFrame) -> DataFrame:
-        return claims_of(patients, self.silver)
-
     @cached_property
     def beneficiaries(self) -> DataFrame:
         return self.lake.gold["stage_beneficiaries"].read()

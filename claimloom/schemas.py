@@ -39,6 +39,18 @@ UNDATED_YEAR = 1900
 # The risk model scores condition categories 1 to this number.
 MAX_CATEGORY = 177
 
+FEED_FIELDS = ["feed_seq", *CLAIM_FIELDS]
+RAW_KEY = ["desynpuf_id", "clm_id"]
+# Orders the records that have no feed_seq by where they arrived.
+ARRIVAL = "arrival_key"
+# The columns that the load of an export, the reader of pages and the cleaning add to the vendor's.
+EXPORT_COLUMNS = ("file_id", "feed_seq", "updated_at", ARRIVAL)
+PAGE_COLUMNS = ("page_id", "pull_id", "line_no", "record_no", "feed_seq", ARRIVAL)
+CLEANED_COLUMNS = """
+    patient_id_hash claim_id claim_start_date claim_end_date claim_payment_amount primary_payer_paid_amount
+    utilization_days length_of_stay_days is_payment_adjustment claim_year
+""".split()
+
 PATIENT = "patient_id_hash"
 CLAIM_KEY = [PATIENT, "claim_id"]
 PATIENT_CLAIM_YEAR = [PATIENT, "claim_year"]
@@ -51,9 +63,31 @@ POINTS = "decimal(18,3)"
 POINTS_TOTAL = "decimal(28,3)"
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, in which dots, spaces and backticks are ordinary characters."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def text_schema(names: Iterable[str]) -> str:
     """A schema in which every named column is a string."""
-    return ", ".join(f"`{name}` string" for name in names)
+    return ", ".join(f"{quoted(name)} string" for name in names)
+
+
+def column_name(field: str, taken: Iterable[str] = ()) -> str:
+    """The column of a vendor's field: its name in lower case, with a prefix if the library uses that name."""
+    name = field.lower()
+    return f"vendor_{name}" if name in ("", *CLEANED_COLUMNS, *taken) or name.startswith("_") else name
+
+
+def field_name(column: str) -> str:
+    """The upper-case field of an export that ``column_name`` made this column of."""
+    bare = column.removeprefix("vendor_")
+    return (bare if column_name(bare, EXPORT_COLUMNS) == column else column).upper()
+
+
+def vendor_spelling(column: str) -> str:
+    """How the vendor's JSON spells a column."""
+    return column if column == "updated_at" else column.upper()
 
 
 def flag_column(category: int) -> str:
@@ -68,12 +102,13 @@ def feed_schema(extra_fields: Iterable[str] = ()) -> str:
 
 def further_fields(columns: Iterable[str]) -> list[str]:
     """Those of a feed's columns that aren't in the declared schema."""
-    return [name for name in columns if name.lower() not in ("feed_seq", *CLAIM_FIELDS)]
+    return [name for name in columns if name.lower() not in FEED_FIELDS]
 
 
 FEED = feed_schema()
 ENROLLMENT = f"desynpuf_id string, file_year int, {text_schema(ENROLLMENT_FIELDS[1:])}"
 ENROLLMENT_FILES = "file_id bigint, file_name string, body string"
+EXPORT_FILES = "file_id bigint, file_name string, delivered_at timestamp_ntz, body string"
 PAGES = (
     "page_id bigint, pull_id bigint, page_no int, total_pages int, total_records bigint, "
     "landed_at timestamp_ntz, body string"

@@ -1,5 +1,7 @@
 """The Spark session, its shared scratch space, and running several actions at once."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -67,13 +69,17 @@ def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without naming one."""
+    """The folder that every executor can reach. Only a local session may go without naming one.
+
+    It then gets a temporary folder, which may come to hold raw ids and so is removed when the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="claimloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -4,41 +4,34 @@ Each file has its own header and may be malformed, and Spark's CSV reader neithe
 apart nor counts fields. Delivered files are therefore read as lines and split here.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import join_lookup
 from claimloom.schemas import ENROLLMENT_FIELDS, text_schema
 from claimloom.sources.catalog import register_table
+from claimloom.sources.csv_records import split_fields
 from claimloom.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from claimloom.sources.swaps import file_of_row
 
 SCORING_FIELDS = ["bene_birth_dt", "bene_sex_ident_cd", "bene_smi_cvrage_tot_mons", "desynpuf_id"]
 
 _FILE_FACTS = ["file_id", "file_year", "header_fields", "missing_columns", "is_accepted"]
-_QUOTED = r'"(?:[^"]++|"")*+"'
 _BRONZE_SCHEMA = f"{text_schema(['file_id', *ENROLLMENT_FIELDS])}, year int"
 # A null is written as nothing and an empty text as "". They read back as they were only if the
 # reader's word for null is something other than the empty text.
 _BRONZE_READ_OPTIONS = {**CSV_READ_OPTIONS, "nullValue": "<no value was delivered>"}
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of one CSV line, with enclosing quotes removed and doubled quotes made single."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.rlike(rf"^{_QUOTED}\z"), inner).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
-    return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, ","))
-
-
 def _file_facts(header: Column) -> list[Column]:
     """What a file's name and header line say about it."""
     names = F.coalesce(split_fields(F.lower(header)), F.array())
     year = F.regexp_extract("file_name", r"^(\d{4})_", 1).try_cast("int")
     return [
         F.col("file_id"),
+        F.col("file_name"),
         year.alias("file_year"),
         F.size(names).alias("header_fields"),
         F.array_join(F.array_except(F.lit(SCORING_FIELDS), names), ",").alias("missing_columns"),
@@ -55,7 +48,7 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("lines", F.array_remove(F.split(F.coalesce("body", F.lit("")), r"\r?\n"), ""))
         .select(*_file_facts(F.get(lines, 0)), lines)
-        .select(*_FILE_FACTS, F.explode_outer(F.slice(lines, 2, F.size(lines))).alias("line"))
+        .select(*_FILE_FACTS, "file_name", F.explode_outer(F.slice(lines, 2, F.size(lines))).alias("line"))
     )
 
 
@@ -80,14 +73,21 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
         .select(*_file_facts(F.col("header")), "header")
     )
     lines = join_lookup(filled.select("file_id", "line"), headers, ["file_id"])
-    return lines.select(*_FILE_FACTS, F.nullif("line", "header").alias("line"))
+    return lines.select(*_FILE_FACTS, "file_name", F.nullif("line", "header").alias("line"))
 
 
-def audit_files(lines: DataFrame) -> DataFrame:
+def audit_files(lines: DataFrame, *kept: str) -> DataFrame:
     """One row per file: its year, what its header lacks, its malformed lines and whether it loads."""
     is_bad = F.array_size(split_fields(F.col("line"))) != F.col("header_fields")
-    counts = lines.groupBy(*_FILE_FACTS).agg(F.count("line").alias("data_lines"), F.count_if(is_bad).alias("bad_lines"))
-    return counts.select(*_FILE_FACTS[:-1], "data_lines", "bad_lines", "is_accepted")
+    files = lines.groupBy(*_FILE_FACTS, *kept)
+    counts = files.agg(F.count("line").alias("data_lines"), F.count_if(is_bad).alias("bad_lines"))
+    return counts.select(*_FILE_FACTS[:-1], "data_lines", "bad_lines", "is_accepted", *kept)
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Each line of an accepted file that has too many or too few ``fields``. It may hold a raw id."""
+    counted = lines.where("is_accepted").withColumn("fields", F.array_size(split_fields(F.col("line"))))
+    return counted.where("fields <> header_fields").select("file_id", "file_name", "fields", "line")
 
 
 def accepted_rows(lines: DataFrame) -> DataFrame:
@@ -115,17 +115,23 @@ def bronze_enrollment_writer(rows: DataFrame) -> DataFrameWriter:
     return writer.options(**CSV_WRITE_OPTIONS)
 
 
-def _as_enrollment(bronze: DataFrame) -> DataFrame:
-    return bronze.select(F.col("file_id").cast("bigint"), F.col("year").alias("file_year"), *ENROLLMENT_FIELDS)
+def _as_enrollment(bronze: DataFrame, *more: Column) -> DataFrame:
+    return bronze.select(F.col("file_id").cast("bigint"), F.col("year").alias("file_year"), *ENROLLMENT_FIELDS, *more)
 
 
-def _scan_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_BRONZE_SCHEMA).options(**_BRONZE_READ_OPTIONS).csv(folder)
+def _scan_bronze(spark: SparkSession, folder: str, only_files: Sequence[str] = ()) -> DataFrame:
+    reader = spark.read.schema(_BRONZE_SCHEMA).options(**_BRONZE_READ_OPTIONS, basePath=folder)
+    return reader.csv([f"{folder}/{name}" for name in only_files] or folder)
 
 
-def read_bronze_enrollment(spark: SparkSession, folder: str) -> DataFrame:
+def read_bronze_enrollment(spark: SparkSession, folder: str, only_files: Sequence[str] = ()) -> DataFrame:
     """The stored rows, with ``file_year`` taken from the path."""
-    return _as_enrollment(_scan_bronze(spark, folder))
+    return _as_enrollment(_scan_bronze(spark, folder, only_files))
+
+
+def read_located_enrollment(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rows with the file that holds each."""
+    return _as_enrollment(_scan_bronze(spark, folder), file_of_row())
 
 
 def register_bronze_enrollment(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,126 +1,177 @@
-"""The claims feed as Parquet, as a bulk CSV export, and as the JSON-lines pages of Bronze."""
+"""The claims feed as Parquet, CSV or JSON lines, with whatever fields its files hold, in either letter case."""
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from claimloom.operators.joins import join_lookup
-from claimloom.schemas import feed_schema, further_fields, text_schema
-from claimloom.session import small_table
-from claimloom.sources import files
-
-MAX_PAGE_SIZE = 1000
-
-# Spark's monotonically increasing id counts the rows of a task in its lowest 33 bits.
-_NUMBERS_PER_FILE = 2**33
-
-# Remarks hold line breaks, so a CSV file can't be split: an export should come as many files.
-# Bronze JSON is written by this library, so a damaged line there is an error, not dirt.
-_READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}, "csv": files.CSV_READ_OPTIONS}
-FEED_FORMATS = tuple(_READ_OPTIONS)
+from claimloom.errors import DataQualityError
+from claimloom.functions.arrival import arrival_key, file_order
+from claimloom.functions.parsing import parse_stamp
+from claimloom.schemas import ARRIVAL, FEED_FIELDS, RAW_KEY, feed_schema, further_fields, quoted
+from claimloom.sources import csv_records
+from claimloom.sources.spellings import Spellings
+
+FEED_FORMATS = ("parquet", "json", "csv")
+MAX_FIELDS = 2000
+
+_USUAL_SPELLINGS = [spelling for name in FEED_FIELDS for spelling in (name, name.upper())]
+_ORIGIN = ["_metadata.file_path AS _file", "_metadata.file_modification_time AS _modified"]
+_RESTART = "has fields, or lacks record numbers, unlike the files at the stream's start; start it again to take them"
+
+Reader = DataFrameReader | DataStreamReader
+
+
+def _require(rows: DataFrame, condition: Column, complaint: str) -> DataFrame:
+    """Fail the read, naming the file but not the record, where the condition doesn't hold."""
+    failure = F.raise_error(F.concat_ws(" ", "_file", F.lit(complaint)))
+    return rows.where(F.when(condition, True).otherwise(failure))
+
+
+def _json_lines(reader: Reader, path: str | list[str]) -> DataFrame:
+    return reader.text(path, recursiveFileLookup=True).where(F.col("value").rlike(r"\S"))
+
+
+def _rising_number(lines: DataFrame) -> Column:
+    """A number that rises along the rows of a task. Spark's own isn't available on a stream."""
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = 0
+        for batch in batches:
+            yield pa.array(np.arange(seen, seen := seen + len(batch)))
+
+    if lines.isStreaming:
+        return F.arrow_udf(count, "bigint").asNondeterministic()("_block")
+    return F.monotonically_increasing_id()
+
+
+def _from_json(lines: DataFrame, fields: Spellings, is_guarded: bool) -> DataFrame:
+    parsed = F.from_json("value", f"{fields.as_spelled}, _damage string", {"columnNameOfCorruptRecord": "_damage"})
+    located = lines.selectExpr("value", *_ORIGIN, "_metadata.file_block_start AS _block")
+    if is_guarded:
+        strangers = F.array_except(F.json_object_keys("value"), F.lit(fields.all))
+        located = _require(located, F.get(strangers, 0).isNull(), _RESTART)
+    placed = located.withColumn("_place", _rising_number(lines) if ARRIVAL in fields.columns else F.lit(0))
+    # Filters aren't pushed through a generator, so each line is parsed once.
+    records = placed.select("*", F.inline(F.array(parsed.cast(f"struct<{fields.by_position}, _damage string>"))))
+    sound = _require(records, F.col("_damage").isNull(), "has a line that isn't a JSON object; read it as pages")
+    return sound.selectExpr("_file", "_modified", "_block", "_place", *fields.merged())
+
+
+def _from_csv(records: DataFrame, fields: Spellings, is_guarded: bool) -> DataFrame:
+    """CSV can't tell null from empty, so there both are the empty string."""
+    located = records.where("record_no > 0").withColumnsRenamed({"file": "_file", "modified": "_modified"})
+    names, header = [name.upper() for name in fields.all], F.col("header")
+    is_whole = F.col("is_sound") & (F.size("fields") == F.size(header)) & (F.array_distinct(header) == header)
+    located = _require(located, is_whole, "repeats a column, or has a record with wrong quotes or field count")
+    if is_guarded:
+        located = _require(located, F.size(F.array_except(header, F.lit(names))) == 0, _RESTART)
+    by_header = Spellings(names)
+    values = (csv_records.field_named(name).alias(f"_{place}") for place, name in enumerate(by_header.all))
+    spread = located.select("_file", "_modified", "record_no", *values)
+    return spread.selectExpr("_file", "_modified", "0 AS _block", "record_no AS _place", *by_header.merged())
+
+
+def _from_parquet(reader: Reader, path: str | list[str], fields: Spellings, found: StructType) -> DataFrame:
+    """Columns are read with the types that were ``found`` in the files, and then made text."""
+    by_column = Spellings(name.lower() for name in fields.all)
+    types = {field.name.lower(): field for field in found}
+    declared = StructType.fromDDL(feed_schema(further_fields(by_column.all)))
+    rows = reader.schema(StructType([types.get(field.name, field) for field in declared]))
+    texts = (f"CAST({quoted(name)} AS STRING) AS _{place}" for place, name in enumerate(by_column.all))
+    located = rows.load(path, "parquet", recursiveFileLookup=True).selectExpr(*_ORIGIN, "_metadata.row_index", *texts)
+    return located.selectExpr("_file", "_modified", "0 AS _block", "row_index AS _place", *by_column.merged())
+
+
+def _parquet_schema(spark: SparkSession, path: str | list[str]) -> StructType:
+    reader = spark.read.options(recursiveFileLookup=True, mergeSchema=True)
+    has_files = spark.read.load(path, "parquet", "feed_seq bigint", recursiveFileLookup=True).inputFiles()
+    return reader.load(path, "parquet").schema if has_files else StructType()
+
+
+def distinct_names(listed: DataFrame) -> list[str]:
+    """The different members of a table's only column, which lists field names."""
+    names = listed.select(F.explode(listed.columns[0])).distinct().limit(MAX_FIELDS + 1).collect()
+    if len(names) > MAX_FIELDS:
+        raise DataQualityError(f"the files have over {MAX_FIELDS} different fields, so they can't be claims")
+    return sorted(name for (name,) in names)
+
+
+def _survey(spark: SparkSession, path: str | list[str], file_format: str, found: StructType) -> list[str]:
+    """The names of all fields in the files, and ``ARRIVAL`` if a record has no number."""
+    if file_format == "parquet":
+        numbers = _from_parquet(spark.read, path, Spellings(FEED_FIELDS), found).select("feed_seq")
+        names = found.names + ([] if numbers.where("feed_seq IS NULL").isEmpty() else [ARRIVAL])
+    else:
+        if file_format == "json":
+            rows = _json_lines(spark.read, path).select(F.from_json("value", "map<string,string>").alias("record"))
+            listed, number = F.map_keys("record"), F.coalesce("record.feed_seq", "record.FEED_SEQ")
+        else:
+            rows = csv_records.read_records(spark, path).where("record_no > 0")
+            listed, number = F.col("header"), csv_records.field_named("FEED_SEQ")
+        unnumbered = F.when(number.try_cast("bigint").isNull(), F.array_append(listed, ARRIVAL))
+        names = distinct_names(rows.select(F.coalesce(unnumbered, listed).alias("names")))
+    if names and not set(RAW_KEY) & {name.lower() for name in names}:
+        raise DataQualityError(f"no record in {path} has a field {' or '.join(RAW_KEY)}")
+    return names
 
 
 def _load(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str | list, file_format: str, schema: str
+    spark: SparkSession, reader: Reader, path: str | list[str], file_format: str, extra_fields: Sequence[str] | None
 ) -> DataFrame:
-    """Files as a table or a stream. CSV can't tell null from empty, so there both are the empty string."""
-    reader = reader.format(file_format).options(**_READ_OPTIONS[file_format], recursiveFileLookup=True)
-    if file_format != "csv":
-        return reader.load(path, schema=schema)
-    header = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).first()
-    if not (header and header.value.endswith("\r")):
-        return reader.load(path, schema=schema).fillna("")
-
-    # If Spark knew that lines end in CRLF, it would also turn a CRLF inside a value into LF. Lines
-    # are split at LF instead, which leaves a CR on an unquoted last field, that of the header included.
-    *others, last = StructType.fromDDL(schema)
-    as_written = last.name if header.value.endswith('"\r') else f"{last.name}\r"
-    rows = reader.load(path, schema=StructType(others).add(as_written, last.dataType), lineSep="\n")
-    without_cr = F.regexp_replace(F.col(f"`{last.name}`"), r"\r\z", "")
-    return rows.withColumnRenamed(as_written, last.name).withColumn(last.name, without_cr).fillna("")
+    is_stream, is_surveyed = isinstance(reader, DataStreamReader), extra_fields is None
+    found = _parquet_schema(spark, path) if is_surveyed and file_format == "parquet" else StructType()
+    if is_surveyed:
+        extra_fields = _survey(spark, path, file_format, found) or [ARRIVAL] * is_stream
+    fields, is_guarded = Spellings([*_USUAL_SPELLINGS, *extra_fields]), is_stream and is_surveyed
+    if file_format == "parquet":
+        rows = _from_parquet(reader, path, fields, found)
+    elif file_format == "json":
+        rows = _from_json(_json_lines(reader, path), fields, is_guarded)
+    else:
+        records = csv_records.stream_records(reader, path) if is_stream else csv_records.read_records(spark, path)
+        rows = _from_csv(records, fields, is_guarded)
+
+    rows = rows.withColumn("feed_seq", F.col("feed_seq").try_cast("bigint"))
+    if ARRIVAL in fields.columns:
+        file = file_order(F.col("_file"), parse_stamp(F.col("updated_at")), F.unix_millis("_modified"))
+        place = F.when(F.col("feed_seq").isNull(), arrival_key(file, "_block", "_place"))
+        rows = rows.withColumn(ARRIVAL, F.coalesce(ARRIVAL, place))
+    elif is_guarded:
+        rows = _require(rows, F.col("feed_seq").isNotNull(), _RESTART)
+    return rows.drop("_file", "_modified", "_block", "_place")
 
 
 def read_feed(
-    spark: SparkSession, path: str | list[str], file_format: str = "parquet", extra_fields: Sequence[str] = ()
+    spark: SparkSession, path: str | list[str], file_format: str = "parquet", extra_fields: Sequence[str] | None = None
 ) -> DataFrame:
-    """All claim records at or below ``path``, every field as text. Absent fields are null."""
-    return _load(spark, spark.read, path, file_format, feed_schema(extra_fields))
-
-
-def _columns_of(spark: SparkSession, path: str, file_format: str) -> list[str]:
-    reader = spark.read.options(**_READ_OPTIONS[file_format], recursiveFileLookup=True, mergeSchema=True)
-    return reader.load(path, file_format).columns
-
-
-def find_extra_fields(spark: SparkSession, path: str, file_format: str) -> list[str]:
-    """The fields that the files hold beyond the known ones. For JSON this takes a pass over all of them."""
-    return further_fields(_columns_of(spark, path, file_format))
-
-
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files without record numbers, whose header may name any columns in any order and case.
+    """All claim records at or below ``path``, every field as text under its lower-case name, null if absent.
 
-    Every field is text and blanks are empty. ``feed_seq`` rises from 0, with gaps, by file name and
-    line. The gaps depend on how the files are dealt to tasks, so store the rows once.
+    A first pass finds the fields beyond the known ones, and refuses files that have neither key field. Naming
+    the ``extra_fields``, as the files spell them, spares that pass and leaves all others out. If some records
+    have no ``feed_seq``, a column ``ARRIVAL`` orders them by file and line.
     """
-    rows = _load(spark, spark.read, path, "csv", text_schema(_columns_of(spark, path, "csv")))
-    names = sorted(rows.inputFiles())
-    starts = [{"_file": name, "_start": place * _NUMBERS_PER_FILE} for place, name in enumerate(names)]
-    line = F.monotonically_increasing_id().bitwiseAND(_NUMBERS_PER_FILE - 1)
-    located = rows.withColumns({"_file": F.input_file_name(), "_line": line})
-    fields = [F.col(f"`{name}`").alias(name.lower()) for name in rows.columns]
-    placed = join_lookup(located, small_table(spark, starts, "_file string, _start bigint"), ["_file"], "left", fields)
-    return placed.select((F.col("_start") + F.col("_line")).alias("feed_seq"), *fields)
+    return _load(spark, spark.read, path, file_format, extra_fields)
 
 
 def stream_feed(
     spark: SparkSession,
     folder: str,
     file_format: str = "json",
-    extra_fields: Sequence[str] = (),
+    extra_fields: Sequence[str] | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The same records as a stream of the files that arrive in ``folder``."""
+    """The same records as a stream of the files that arrive in ``folder``.
+
+    Its columns are fixed at its start. A JSON or CSV file with a new field stops it, so that a restart takes the
+    file whole. A new column of a Parquet file is only noticed by a restart.
+    """
     # A copied file may keep an old modification time, which must not make Spark skip it.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _load(spark, reader, folder, file_format, feed_schema(extra_fields))
-
-
-def require_page_size(page_size: int) -> int:
-    """Return the page size, or raise ``ValueError`` if the feed doesn't allow it."""
-    if not 1 <= page_size <= MAX_PAGE_SIZE:
-        raise ValueError(f"a page holds 1 to {MAX_PAGE_SIZE} records, not {page_size}")
-    return page_size
-
-
-def land_delivery(
-    records: DataFrame, bronze: str, delivery: str, notes: dict | None = None, page_size: int | None = None
-) -> None:
-    """Add records to Bronze as JSON lines in the folder ``delivery``, at most once per name.
-
-    The files are written out of sight and moved into place only when all of them exist, so a stop
-    never leaves half a delivery that a second attempt would repeat. Each task writes one file, or
-    cuts its own pages if there is a ``page_size``.
-    """
-    spark, landing = records.sparkSession, f"{bronze}/_landing/{delivery}"
-    if not files.exists(spark, f"{landing}/ready.json"):
-        attempt, per_file = uuid.uuid4().hex, 0 if page_size is None else require_page_size(page_size)
-        records.write.option("maxRecordsPerFile", per_file).json(f"{landing}/{attempt}")
-        files.write_document(spark, f"{landing}/ready.json", {"attempt": attempt, "notes": notes or {}})
-    finish_landing(spark, bronze, delivery)
-
-
-def finish_landing(spark: SparkSession, bronze: str, delivery: str) -> dict | None:
-    """See that a fully written delivery is in place and return its notes; ``None`` if there is none."""
-    landing = f"{bronze}/_landing/{delivery}"
-    if not files.exists(spark, f"{landing}/ready.json"):
-        return None
-    ready = files.read_document(spark, f"{landing}/ready.json")
-    files.move_folder(spark, f"{landing}/{ready['attempt']}", f"{bronze}/{delivery}")
-    return ready["notes"]
+    return _load(spark, reader, folder, file_format, extra_fields)

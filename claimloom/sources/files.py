@@ -65,6 +65,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file in a folder, hidden ones aside."""
+    file_system, location = _locate(spark, folder)
+    sizes = {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location)}
+    return {name: size for name, size in sizes.items() if not name.startswith((".", "_"))}
+
+
 def read_document(spark: SparkSession, path: str) -> Any:
     """The contents of a JSON document."""
     file_system, location = _locate(spark, path)
@@ -89,6 +96,18 @@ def write_document(spark: SparkSession, path: str, contents: Any) -> None:
     rename(spark, draft, path)
 
 
+def add_entry(spark: SparkSession, folder: str, contents: Any) -> None:
+    """Add a document to a folder of numbered ones."""
+    number = max((int(name.removesuffix(".json")) for name in list_names(spark, folder)), default=0) + 1
+    write_document(spark, f"{folder}/{number:09d}.json", contents)
+
+
+def last_entry(spark: SparkSession, folder: str) -> Any:
+    """What ``add_entry`` added last, or ``None``."""
+    names = list_names(spark, folder)
+    return read_document(spark, f"{folder}/{names[-1]}") if names else None
+
+
 def appending(writer: DataFrameWriter) -> DataFrameWriter:
     """Put a writer in append mode, with a folder for pending files that is its alone.
 

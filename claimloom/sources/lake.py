@@ -1,12 +1,13 @@
 """Where each stored table of the lakehouse lies, and what it holds."""
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom import schemas
-from claimloom.sources import files
+from claimloom.sources import files, salts
+from claimloom.sources.enrollment import read_bronze_enrollment
+from claimloom.sources.feed import read_feed
 from claimloom.sources.year_table import YearTable
 
 # The year column and schema of each Gold table.
@@ -24,7 +25,7 @@ GOLD_TABLES = {
 
 def silver_table(spark: SparkSession, path: str) -> YearTable:
     """The Silver claims at ``path``."""
-    return YearTable(spark, path, "claim_year", schemas.SILVER)
+    return YearTable(spark, path, "claim_year", schemas.SILVER, tuple(schemas.CLAIM_KEY))
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,8 @@ class Gold:
     folder: str
 
     def __getitem__(self, name: str) -> YearTable:
-        return YearTable(self.spark, f"{self.folder}/{name}", *GOLD_TABLES[name])
+        key = tuple(schemas.CLAIM_KEY) if name == "stage_claims" else (schemas.PATIENT,)
+        return YearTable(self.spark, f"{self.folder}/{name}", *GOLD_TABLES[name], key)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's contents and return them as stored."""
@@ -48,11 +50,6 @@ class Gold:
         return mart.join(demographics, schemas.PATIENT_PAYMENT_YEAR)
 
 
-def _fingerprint(salt: str) -> str:
-    """Tells salts apart without giving them away."""
-    return hashlib.pbkdf2_hmac("sha256", salt.encode(), b"claimloom", 100_000).hex()
-
-
 class Lake:
     """The standard layout of all layers under one folder. Raw patient ids are only under ``bronze``."""
 
@@ -60,24 +57,25 @@ class Lake:
         self.spark = spark
         self.bronze_claims = f"{folder}/bronze/claims"
         self.bronze_enrollment = f"{folder}/bronze/enrollment"
+        self.bronze_exports = f"{folder}/bronze/exports"
         self.lookups = f"{folder}/lookups"
         self.runs = f"{folder}/runs"
-        self._salts = f"{folder}/salt_fingerprints"
         self.silver = silver_table(spark, f"{folder}/silver/claims")
         self.gold = Gold(spark, f"{folder}/gold")
 
+    def raw_ids(self) -> DataFrame:
+        """The ``desynpuf_id`` of every claim and enrollment row in Bronze."""
+        ids = read_feed(self.spark, self.bronze_claims, "json", ()).select("desynpuf_id")
+        if not files.exists(self.spark, self.bronze_enrollment):
+            return ids
+        return ids.union(read_bronze_enrollment(self.spark, self.bronze_enrollment).select("desynpuf_id"))
+
     def masked_tables(self) -> dict[str, YearTable]:
         """Silver and the Gold tables that have been built, by name: all that carry a masked patient id."""
         tables = {"silver_claims": self.silver} | {name: self.gold[name] for name in GOLD_TABLES}
         return {name: table for name, table in tables.items() if files.exists(self.spark, table.path)}
 
-    def accepts_salt(self, salt: str) -> bool:
-        """Whether this is the salt that was recorded last, or none has been recorded yet."""
-        names = files.list_names(self.spark, self._salts)
-        return not names or files.read_document(self.spark, f"{self._salts}/{names[-1]}") == _fingerprint(salt)
-
-    def record_salt(self, salt: str) -> None:
-        """Note that the lake is masked with this salt from now on."""
-        recorded = len(files.list_names(self.spark, self._salts))
-        if not (recorded and self.accepts_salt(salt)):
-            files.write_document(self.spark, f"{self._salts}/{recorded + 1:06d}.json", _fingerprint(salt))
+    def require_salt(self, salt: str) -> None:
+        """Raise ``DataQualityError`` unless every masked table of the lake accepts this salt."""
+        tables = {self.silver.path, *(table.path for table in self.masked_tables().values())}
+        salts.require_salt(self.spark, salt, *sorted(tables))

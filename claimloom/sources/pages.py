@@ -1,17 +1,18 @@
 """Pages downloaded from the vendor: JSON lines or one JSON array per file, possibly damaged."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.arrival import arrival_key, file_order, number_after
 from claimloom.functions.measures import or_zero, ratio
 from claimloom.operators.joins import join_lookup
-from claimloom.schemas import CLAIM_FIELDS, text_schema
+from claimloom.schemas import ARRIVAL, CLAIM_FIELDS, PAGE_COLUMNS, vendor_spelling
 from claimloom.session import checkpointed
-
-# A record's place among all pages. Of two equally dated versions of a claim, the later one wins.
-PAGE_ARRIVAL = ("page_id", "line_no", "record_no")
+from claimloom.sources.feed import distinct_names
+from claimloom.sources.spellings import Spellings
 
 _ANY_RECORD = "struct<>"
 _STRICT_JSON = {
@@ -23,20 +24,16 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file at or below ``folder``: ``page_id``, ``pull_id`` and ``body``.
+    """One row per file at or below ``folder``: ``page_id``, ``pull_id``, ``path`` and ``body``.
 
     The ids are the last numbers in the path that follow "page" and "pull", as in
-    ``pull_7/claims_page_12.json``. Page numbers should run on from pull to pull, since they tell
-    which version of a claim came later. A file without one gets a hash of its path.
+    ``pull_7/claims_page_12.json``. A file without a page number gets a hash of its path.
     """
     path = F.col("_metadata.file_path")
-
-    def number_after(word: str) -> Column:
-        return F.regexp_extract(path, rf".*{word}(?:_id)?[-_=]?(\d+)", 1).try_cast("bigint")
-
     return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.coalesce(number_after("page"), F.xxhash64(path)).alias("page_id"),
-        number_after("pull").alias("pull_id"),
+        F.coalesce(number_after("page", path), F.xxhash64(path)).alias("page_id"),
+        number_after("pull", path).alias("pull_id"),
+        path.alias("path"),
         F.col("value").alias("body"),
     )
 
@@ -60,16 +57,17 @@ def _parse(pieces: DataFrame, record_type: str) -> DataFrame:
     """Replace each piece's text by its ``records``, or by a ``problem`` if it isn't sound JSON.
 
     Spark stops reading after the first JSON value. Enclosing the text in a document with a closing
-    field exposes anything that trails it.
+    field exposes anything that trails it. The field has a random value, which no text can forge.
     """
     by_line = F.col("layout") == "lines"
     as_array = F.when(by_line, F.concat(F.lit("["), "text", F.lit("]"))).otherwise(F.col("text"))
-    document = F.concat(F.lit('{"arrays":['), as_array, F.lit('],"closed":true}'))
-    parsed = F.from_json(document, f"arrays array<array<{record_type}>>, closed boolean, corrupt string", _STRICT_JSON)
+    seal = uuid.uuid4().hex
+    document = F.concat(F.lit('{"arrays":['), as_array, F.lit(f'],"closed":"{seal}"}}'))
+    parsed = F.from_json(document, f"arrays array<array<{record_type}>>, closed string, corrupt string", _STRICT_JSON)
     records = F.get("arrays", 0)
     is_sound = (
         F.col("corrupt").isNull()
-        & F.col("closed")
+        & (F.col("closed") == seal)
         & (F.size("arrays") == 1)
         & (~by_line | (F.size(records) == 1))
         & F.forall(records, lambda record: record.isNotNull())
@@ -86,17 +84,32 @@ def _parse(pieces: DataFrame, record_type: str) -> DataFrame:
     return judged.drop("layout", "text", "arrays", "closed", "corrupt")
 
 
-def parse_pages(pages: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
-    """One row per array or line of each page, with its claim ``records`` or its ``problem``."""
-    vendor_names = [name if name == "updated_at" else name.upper() for name in (*CLAIM_FIELDS, *extra_fields)]
-    return _parse(_pieces(pages.select("page_id", "pull_id", "body")), f"struct<{text_schema(vendor_names)}>")
+def _further_page_fields(pages: DataFrame) -> list[str]:
+    records = _parse(_pieces(pages.select("body")), "map<string,string>").select(F.explode("records").alias("record"))
+    names = distinct_names(records.select(F.map_keys("record").alias("names")))
+    return [name for name in names if name.lower() not in CLAIM_FIELDS]
+
+
+def parse_pages(pages: DataFrame, extra_fields: Sequence[str] | None = ()) -> DataFrame:
+    """One row per array or line of each page, with its claim ``records`` or its ``problem``.
+
+    Records have the known fields as the vendor spells them, and the ``extra_fields`` as given or in upper case.
+    With ``None``, a first pass finds all that there are. Pages without a ``path`` follow each other by id.
+    """
+    extra = _further_page_fields(pages) if extra_fields is None else [*extra_fields, *map(str.upper, extra_fields)]
+    path = F.col("path") if "path" in pages.columns else F.concat(F.lit("page_"), F.col("page_id").cast("string"))
+    placed = pages.select("page_id", "pull_id", file_order(path).alias("file_order"), "body")
+    return _parse(_pieces(placed), f"struct<{Spellings([*map(vendor_spelling, CLAIM_FIELDS), *extra]).as_spelled}>")
 
 
 def page_records(parsed: DataFrame) -> DataFrame:
-    """One all-text row per record of ``parse_pages``, with its place in the page."""
-    listed = parsed.select("*", F.posexplode("records").alias("record_no", "record"))
-    records = listed.select("page_id", "pull_id", "line_no", "record_no", "record.*")
-    return records.toDF(*(name.lower() for name in records.columns))
+    """One all-text row per record of ``parse_pages``, with its place in the page and among all pages."""
+    fields = Spellings(parsed.schema["records"].dataType.elementType.names, PAGE_COLUMNS)
+    records = F.col("records").cast(f"array<struct<{fields.by_position}>>")
+    listed = parsed.select("*", F.posexplode(records).alias("record_no", "record"))
+    place = arrival_key(F.col("file_order"), "line_no", "record_no").alias(ARRIVAL)
+    spread = listed.select("page_id", "pull_id", "line_no", "record_no", place, "record.*")
+    return spread.selectExpr("page_id", "pull_id", "line_no", "record_no", ARRIVAL, *fields.merged())
 
 
 def page_damage(pages: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.session import small_table
-from claimloom.sources import files
+from claimloom.sources import files, swaps
 from claimloom.sources.catalog import register_table
 
 
@@ -16,14 +16,15 @@ from claimloom.sources.catalog import register_table
 class YearTable:
     """Plain partitioned Parquet that any engine can read. It expects one writer at a time.
 
-    No write shuffles by year: a year is far too large for one task, so each task writes its own
-    file into every year that it holds rows of.
+    Files are sorted by ``key`` and have a bloom filter on its first column, so that a search for a few
+    patients skips nearly all of them. No write puts a whole year in one task.
     """
 
     spark: SparkSession
     path: str
     year_column: str
     schema: str
+    key: tuple[str, ...] = ()
 
     def years(self) -> set[int]:
         """The years that have a folder."""
@@ -38,6 +39,24 @@ class YearTable:
         schema = StructType.fromDDL(self.schema)
         return self.spark.read.schema(schema).parquet(self.path).to(schema)
 
+    def read_located(self, *further_columns: str) -> DataFrame:
+        """The declared columns, some further ones given as ``name type``, and the file that holds each row."""
+        rows = self.spark.read.schema(", ".join([self.schema, *further_columns])).parquet(self.path)
+        return rows.select("*", swaps.file_of_row())
+
+    def read_files(self, names: Collection[str]) -> DataFrame:
+        """Every stored column of some files, which are named with their year folder."""
+        if not names:
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.options(mergeSchema=True, basePath=self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names))
+
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each data file, named with its year folder."""
+        folders = (f"{self.year_column}={year}" for year in sorted(self.years()))
+        listed = {folder: files.file_sizes(self.spark, f"{self.path}/{folder}") for folder in folders}
+        return {f"{folder}/{name}": size for folder, sizes in listed.items() for name, size in sizes.items()}
+
     def read_all_columns(self) -> DataFrame:
         """Every stored column, declared or not, so that a rewrite loses none."""
         if not self.years():
@@ -49,10 +68,19 @@ class YearTable:
         schema = (self.read_all_columns() if all_columns else self.read()).schema
         return register_table(self.spark, name, self.path, "parquet", schema, self.year_column)
 
+    def in_ranges(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Deal rows out by ranges of year and key, so that each year gets no more files than its size needs."""
+        order = [self.year_column, *self.key]
+        return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving every stored file as it is."""
         self.finish_rewrites()
-        files.appending(rows.write).partitionBy(self.year_column).parquet(self.path)
+        files.appending(self._writer(rows)).parquet(self.path)
+
+    def replace_files(self, names: Collection[str], rows: DataFrame) -> None:
+        """Put ``rows``, which may be computed from this table, in the place of some of its files."""
+        swaps.swap_files(self.spark, self.path, names, self._writer(rows).parquet)
 
     def replace_years(self, rows: DataFrame) -> None:
         """Replace the years that occur in ``rows`` and leave the others untouched."""
@@ -66,7 +94,7 @@ class YearTable:
         self._empty_years(self.years() - set(seen.get["years"]), rows.schema)
 
     def rewrite_years(self, rows: DataFrame, years: Collection[int]) -> None:
-        """Make ``rows``, which may be computed from this table, the contents of ``years``.
+        """Make ``rows``, which may be computed from this table, the contents of ``years``, keeping no old file.
 
         Spark swaps year folders one at a time, so a stop could lose rows that exist nowhere else.
         The new contents are therefore staged in full first, and the next writer finishes the swap.
@@ -74,13 +102,14 @@ class YearTable:
         if not years:
             return
         with files.working_folder(self.spark, self._rewrites) as staging:
-            rows.write.partitionBy(self.year_column).parquet(f"{staging}/rows")
+            self._writer(rows).parquet(f"{staging}/rows")
             intent = {"years": sorted(years), "schema": rows.schema.jsonValue()}
             files.write_document(self.spark, f"{staging}/staged.json", intent)
             self._publish(staging)
 
     def finish_rewrites(self) -> None:
         """Publish what a stopped run had staged. Call this before reading the table to change it."""
+        swaps.finish_swaps(self.spark, self.path)
         for name in files.list_names(self.spark, self._rewrites):
             if files.exists(self.spark, f"{self._rewrites}/{name}/staged.json"):
                 self._publish(f"{self._rewrites}/{name}")
@@ -102,9 +131,15 @@ class YearTable:
         # A second marker wouldn't do: a stop while the staging folder is removed could leave just the first.
         files.rename(self.spark, f"{staging}/staged.json", f"{staging}/published.json")
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self.key:
+            return rows.write.partitionBy(self.year_column)
+        filters = {f"parquet.bloom.filter.enabled#{self.key[0]}": True, "parquet.bloom.filter.adaptive.enabled": True}
+        ordered = rows.sortWithinPartitions(self.year_column, *self.key)
+        return ordered.write.partitionBy(self.year_column).options(**filters)
+
     def _overwrite_years(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.year_column).parquet(self.path)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _empty_years(self, years: Collection[int], schema: StructType) -> None:
         """Dynamic overwrite skips a year that has no rows left, so it is replaced explicitly."""

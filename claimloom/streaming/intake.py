@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.operators.changes import daily_quality
@@ -12,7 +13,8 @@ from claimloom.operators.cleaning import claim_versions
 from claimloom.schemas import CLAIM_KEY, MONEY
 from claimloom.session import temporary_settings
 from claimloom.sources import files
-from claimloom.sources.feed import MAX_PAGE_SIZE, require_page_size
+from claimloom.sources.landing import MAX_PAGE_SIZE, require_page_size
+from claimloom.sources.salts import adopt_salt
 from claimloom.streaming.progress import Progress
 
 RECORDS_SCHEMA = (
@@ -57,8 +59,10 @@ def drop_replays(feed: DataFrame, folder: str, salt: str, progress: Progress) ->
     A replay can come at any time, so no watermark may expire a record number. The state is those
     numbers alone, spread evenly by hash and kept in RocksDB instead of on the heap.
     """
+    adopt_salt(feed.sparkSession, salt, folder)
+    number = F.coalesce("feed_seq", F.raise_error("without a feed_seq, a replay can't be recognized")).alias("feed_seq")
     records = claim_versions(feed, salt).select(
-        "feed_seq", *CLAIM_KEY, "claim_start_date", "claim_end_date", "claim_payment_amount", "updated_at"
+        number, *CLAIM_KEY, "claim_start_date", "claim_end_date", "claim_payment_amount", "updated_at"
     )
     first_seen = _without_nearby_copies(records).dropDuplicates(["feed_seq"])
     unless_chosen = {name: feed.sparkSession.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}

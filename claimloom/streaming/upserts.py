@@ -14,14 +14,14 @@ from claimloom.jobs.refresh import rescore_patients, revise_alerts
 from claimloom.jobs.silver import merge_records
 from claimloom.operators.cleaning import silver_claims, winning_versions
 from claimloom.operators.conditions import conditions
-from claimloom.operators.joins import claims_of
+from claimloom.operators.joins import rows_of_patients
 from claimloom.operators.readmissions import STAY_COLUMNS
 from claimloom.operators.scoring import risk_scores
-from claimloom.schemas import CLAIM_KEY, DIAGNOSIS_COLUMNS, PATIENT, READMISSION_ALERTS
+from claimloom.schemas import ARRIVAL, CLAIM_KEY, DIAGNOSIS_COLUMNS, PATIENT, READMISSION_ALERTS
 from claimloom.session import workspace
-from claimloom.sources import files
 from claimloom.sources.lake import silver_table
 from claimloom.sources.lookups import Lookups
+from claimloom.sources.salts import adopt_salt
 from claimloom.sources.year_table import YearTable
 from claimloom.streaming.progress import Progress
 
@@ -33,12 +33,12 @@ _SCORING_COLUMNS = [*CLAIM_KEY, "claim_start_date", "claim_year", *DIAGNOSIS_COL
 
 def alerts_table(spark: SparkSession, path: str) -> YearTable:
     """The standing readmission alerts at ``path``."""
-    return YearTable(spark, path, "claim_year", READMISSION_ALERTS)
+    return YearTable(spark, path, "claim_year", READMISSION_ALERTS, tuple(CLAIM_KEY))
 
 
 def upsert_silver(feed: DataFrame, silver: YearTable, salt: str, progress: Progress) -> StreamingQuery:
     """Merge each batch of raw records into stored Silver."""
-    files.make_folder(silver.spark, silver.path)
+    adopt_salt(silver.spark, salt, silver.path)
     return progress.for_each_batch(feed, lambda batch, _number: merge_records(batch, silver, salt))
 
 
@@ -53,12 +53,12 @@ def _follow_patients(
 
     def handle(batch: DataFrame, number: int) -> None:
         with workspace(history.spark) as keep:
-            delta = keep(silver_claims(batch, salt).select("feed_seq", *columns))
-            history.append(delta)
+            delta = keep(silver_claims(batch, salt).select("feed_seq", *{ARRIVAL} & {*batch.columns}, *columns))
+            history.append(history.in_ranges(delta))
             patients = keep(delta.select(PATIENT).distinct())
-            revise(patients, winning_versions(claims_of(patients, history.read())))
+            revise(patients, winning_versions(rows_of_patients(patients, history.read_located(f"{ARRIVAL} string"))))
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
-            history.rewrite_years(winning_versions(history.read_all_columns()), history.years())
+            history.rewrite_years(history.in_ranges(winning_versions(history.read_all_columns())), history.years())
 
     return handle
 
@@ -67,7 +67,7 @@ def track_readmissions(
     feed: DataFrame, history: str, alerts: YearTable, salt: str, progress: Progress
 ) -> StreamingQuery:
     """Keep ``alerts`` equal to the readmissions among all claims so far, whose dates are kept in ``history``."""
-    files.make_folder(alerts.spark, alerts.path)
+    adopt_salt(alerts.spark, salt, history, alerts.path)
     stays, revise = silver_table(alerts.spark, history), partial(revise_alerts, alerts=alerts)
     return progress.for_each_batch(feed, _follow_patients(stays, STAY_COLUMNS, salt, revise))
 
@@ -85,6 +85,7 @@ def track_scores(
 
     Before the first claim, the mart is filled with every patient's demographic weight.
     """
+    adopt_salt(mart.spark, salt, history, mart.path)
     claims = silver_table(mart.spark, history)
     claims.finish_rewrites()
     if not claims.years():

@@ -3,7 +3,10 @@
 Everything here is made up for the tests, and the damaged JSON and CSV are damaged on purpose.
 """
 
+import csv
+import io
 import json
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -20,6 +23,7 @@ SCHEMAS = {
     "beneficiary_summary": schemas.ENROLLMENT,
     "bronze_pages": schemas.PAGES,
     "beneficiary_files": schemas.ENROLLMENT_FILES,
+    "claim_export_files": schemas.EXPORT_FILES,
     "load_runs": schemas.LOAD_RUNS,
     **LOOKUP_SCHEMAS,
 }
@@ -138,7 +142,8 @@ def _pages(random: Random) -> list[tuple]:
         (page_id, page_id % 4, random.randrange(6), random.randrange(5), 68, random.choice(landed), body)
         for page_id, body in enumerate(_page_bodies(random))
     ]
-    return [*pages, (100, 9, 1, 1, 1, landed[0], "{}"), (101, 10, 1, 0, 0, landed[0], "[]")]
+    below_zero = [(page_id, 11, 1, 1, 1, landed[0], '{"CLM_ID": "-", "DESYNPUF_ID": "-"}') for page_id in (-5, -40)]
+    return [*pages, (100, 9, 1, 1, 1, landed[0], "{}"), (101, 10, 1, 0, 0, landed[0], "[]"), *below_zero]
 
 
 def _enrollment_files(random: Random) -> list[tuple]:
@@ -167,6 +172,37 @@ def _enrollment_files(random: Random) -> list[tuple]:
     return [(file_id, name, body) for file_id, (name, body) in enumerate(named_bodies)]
 
 
+def _export_files(random: Random) -> list[tuple]:
+    """Sound files in several layouts, some of whose texts quote a patient id, and one file with each flaw."""
+    usual = [name for name in schemas.CLAIM_FIELDS if name != "updated_at"]
+
+    def body(count: int, names: list[str], spell: Callable[[str], str] = str.upper, **dialect) -> str:
+        text = io.StringIO(newline="")
+        writer = csv.DictWriter(text, names, extrasaction="ignore", **dialect)
+        writer.writerow({name: spell(name) for name in names})
+        for record in (_claim(random) for _ in range(count)):
+            own, other = record["desynpuf_id"], random.choice(PATIENTS)
+            mentions = [f"see {own}/{own}", f"é{other.lower()}_{own}", f"x{other}", "F" * 16]
+            writer.writerow(record | {name: random.choice([*mentions, *ODD_TEXTS]) for name in set(names) - set(usual)})
+        return text.getvalue()
+
+    plain = body(2, usual[:4], lineterminator="\n")
+    sound = [
+        body(120, [*usual, "ward", "ward_2"], lineterminator="\n"),
+        "\ufeff\r\n" + body(
+            60, [*reversed(usual[:15]), "src.batch no"], str.lower, quoting=csv.QUOTE_ALL
+        ).rstrip("\r\n"),
+        body(60, ["a`b", *usual]) + "\r\n\r\nshort,0000000000000000,7\r\n",
+        plain + '\n""\n',
+    ]
+    flawed = [
+        None, "", "\n", "CLM_ID,DESYNPUF_ID", plain + '"open', plain + 'a"b"', plain + '"a"b', plain + "1,2,3,4,5"
+    ]
+    flawed += [plain.replace("CLM_FROM_DT", "clm_id"), plain.replace("CLM_ID", " CLM_ID")]
+    times = [datetime(2026, 1, 1), datetime(2026, 1, 1, 0, 0, 1), datetime(2025, 1, 1)]
+    return [(7 - n, f"export_{n}.csv", times[n % 3], text) for n, text in enumerate([*sound, sound[0], *flawed])]
+
+
 def _load_runs(random: Random) -> list[tuple]:
     """Runs begin and end on the hour, as most stamps do. Some overlap, and some end before they begin."""
     starts = [datetime(2025, 12, 3) + timedelta(hours=6 * random.randrange(150)) for _ in range(70)]
@@ -198,6 +234,7 @@ def tables(seed: int = 1) -> dict[str, list]:
         "icd9_crosswalk": list(CATEGORIES.items()),
         "hcc_hierarchy": HIERARCHY,
         "hcc_weights": _weights(random),
+        "claim_export_files": _export_files(random),
     }
 
 

@@ -17,6 +17,7 @@ from tests.awkward import SCHEMAS
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement over the raw tables of a folder."""
     with duckdb.connect() as connection:
+        connection.execute("SET enable_progress_bar = false")
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)

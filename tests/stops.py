@@ -27,7 +27,7 @@ def _stop_before_write(number: int) -> Iterator[None]:
         return write_unless_stopped
 
     with pytest.MonkeyPatch.context() as patch:
-        for name in ("save", "parquet", "json"):
+        for name in ("save", "parquet", "json", "text"):
             patch.setattr(DataFrameWriter, name, guarded(getattr(DataFrameWriter, name)))
         patch.setattr(files, "rename", guarded(files.rename))
         yield

@@ -6,7 +6,9 @@ from claimloom.operators import changes, ordering
 from tests.samples import claim, feed_of, rows_of
 
 
-def test_all_pages_together_hold_each_changed_row_once(spark, monkeypatch):
+@pytest.mark.parametrize("numbers_per_task", [10, 1000])
+def test_all_pages_together_hold_each_changed_row_once(spark, monkeypatch, numbers_per_task):
+    monkeypatch.setattr(changes, "NUMBERS_PER_TASK", numbers_per_task)
     monkeypatch.setattr(ordering, "SMALLEST_BLOCK", 4)
     numbers = sorted([*range(0, 900, 9), *[333] * 50])
     skipped = [claim(1, updated_at="2024-01-01T00:00:00"), claim(2, updated_at="2025"), claim(3, updated_at=None)]

@@ -12,8 +12,9 @@ from claimloom import schemas
 from claimloom.cli import SALT_VARIABLE, main
 from claimloom.plans.index import named_queries
 from claimloom.session import temporary_settings
-from claimloom.sources.lake import Lake
-from tests.samples import SALT, masked, person, rows_of, write_files
+from claimloom.sources.lake import Lake, silver_table
+from claimloom.sources.salts import accepts_salt
+from tests.samples import SALT, data_files, masked, person, rows_of, write_files
 
 EXPORT = """DESYNPUF_ID,CLM_ID,WARD,CLM_FROM_DT,CLM_THRU_DT,ICD9_DGNS_CD_1
 P1,A,east,20240101,20240105,0031
@@ -57,10 +58,10 @@ def built(spark, tmp_path_factory) -> Path:
     run(
         folder,
         "load-export --export @/export.csv --feed @/feed --first-stamp 2026-01-01T00:00:00",
-        "load-delta --feed @/feed --all-fields --bronze @/bronze/claims --marks @/marks",
+        "load-delta --feed @/feed --bronze @/bronze/claims --marks @/marks",
         "load-enrollment --files @/enrollment --bronze @/bronze/enrollment",
         f"load-lookups {LOOKUP_FILES} --lookups @/lookups",
-        f"build-silver {BRONZE} --all-fields --silver @/silver/claims {SALTED}",
+        f"build-silver {BRONZE} --silver @/silver/claims {SALTED}",
         f"build-gold {SOURCES} --lookups @/lookups --gold @/gold",
     )
     return folder
@@ -95,6 +96,99 @@ def test_records_that_are_already_in_the_lake_change_no_score(spark, folder):
     assert scores(spark, folder) == SCORES
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        f"run --lake @ --run-id 1 {BRONZE} --enrollment @/bronze/enrollment --lookups @/lookups",
+        "run-export --lake @ --export @/export.csv",
+        f"build-silver {BRONZE} --silver @/silver/claims",
+        f"merge-silver {BRONZE} --silver @/silver/claims",
+        "build-silver-from-pages --pages @/bronze/claims --silver @/silver/claims",
+        "merge-silver-from-pages --pages @/bronze/claims --silver @/silver/claims",
+        "build-gold --silver @/silver/claims --enrollment @/bronze/enrollment --lookups @/lookups --gold @/gold",
+        "build-gold --silver @/silver/claims --enrollment @/bronze/enrollment --lookups @/lookups --gold @/new",
+        f"refresh-scores {BRONZE} --silver @/silver/claims --lookups @/lookups --gold @/gold",
+        f"stream-records {BRONZE} --progress @/progress --output @/silver/claims",
+        f"stream-silver {BRONZE} --progress @/progress --silver @/silver/claims",
+        f"stream-alerts {BRONZE} --progress @/progress --history @/silver/claims --output @/alerts",
+        f"stream-scores {BRONZE} --progress @/p --history @/h --lookups @/lookups --gold @/gold --output @/out",
+        "test-leaks --lake @",
+    ],
+    ids=lambda command: command.split()[0],
+)
+def test_a_wrong_salt_is_refused_before_any_row_is_written(folder, command, caplog):
+    before = data_files(folder)
+    assert status(folder, f"{command} --salt-file @/new_salt") == 1
+    assert "isn't the salt" in caplog.text and data_files(folder) == before
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        f"run --lake @/new --run-id 1 --enrollment @/bronze/enrollment --lookups @/lookups {SALTED}",
+        f"build-silver --silver @/new/silver/claims {SALTED}",
+        f"stream-silver --progress @/progress --silver @/new/silver/claims {SALTED}",
+        "stream-bronze --progress @/progress --bronze @/new/bronze",
+    ],
+    ids=lambda command: command.split()[0],
+)
+def test_the_vendors_json_lines_lose_nothing_and_files_without_keys_are_refused(spark, folder, command):
+    version = {"DESYNPUF_ID": "P1", "CLM_ID": "A", "CLM_FROM_DT": 20240101}
+    lines = [json.dumps(version | {"CLM_PMT_AMT": str(n), "ADMTNG_ICD9_DGNS_CD": f"00{n}"}) for n in range(4)]
+    write_files(
+        folder, {"in/page_9.json": "\n".join(lines[:2]), "in/page_10.json": "\n".join(lines[2:]), "bad/a": '{"A": 1}'}
+    )
+    assert status(folder, f"{command} --feed @/bad --format json") == 1
+    run(folder, f"{command} --feed @/in --format json")
+    if command.startswith("stream-bronze"):
+        run(folder, f"build-silver --feed @/new/bronze --format json --silver @/new/silver/claims {SALTED}")
+    silver = Lake(spark, str(folder / "new")).silver.read_all_columns()
+    assert rows_of(
+        silver, "claim_id", "claim_year", "claim_payment_amount", "admtng_icd9_dgns_cd"
+    ) == [("A", 2024, 3, "003")]
+
+
+def test_fields_can_be_kept_out_of_silver_and_the_log_says_which(spark, folder, caplog):
+    run(folder, f"build-silver {BRONZE} --without-fields WARD --silver @/lean {SALTED}")
+    assert "ward" not in spark.read.parquet(str(folder / "lean")).columns
+    assert "left out: ['ward']" in caplog.text
+
+
+def test_a_later_pull_corrects_an_earlier_one_in_a_build_and_in_a_merge(spark, folder):
+    def page(amount: int, **more: str) -> str:
+        return json.dumps(
+            [{"DESYNPUF_ID": "P1", "CLM_ID": "A", "CLM_FROM_DT": "20240101", "CLM_PMT_AMT": amount, **more}]
+        )
+
+    def amounts(*more: str) -> list[tuple]:
+        stored = silver_table(spark, str(folder / "paged")).read_all_columns()
+        return rows_of(stored.where("claim_id = 'A'"), "claim_payment_amount", *more)
+
+    write_files(folder / "pages", {"pull_9/claims_page_2.json": page(10), "pull_10/claims_page_1.json": page(99)})
+    write_files(folder / "fresh", {"pull_11/claims_page_1.json": page(7, NOTE="new", updated_at="2026-02-01T00:00:00")})
+    run(folder, f"build-silver-from-pages --pages @/pages --silver @/paged {SALTED}")
+    assert amounts() == [(99,)]
+    run(folder, *(
+        f"merge-silver-from-pages --pages @/{pages} --silver @/paged {SALTED}" for pages in ("fresh", "pages")
+    ))
+    run(folder, f"merge-silver {BRONZE} --silver @/paged {SALTED}")
+    assert amounts("note") == [(7, "new")]
+    assert spark.read.parquet(str(folder / "paged")).count() == 3
+
+
+def test_a_raw_id_in_a_remark_fails_the_leak_test_without_being_logged(folder, caplog):
+    write_files(folder, {"leaky.csv": "DESYNPUF_ID,CLM_ID,NOTE\n00000000000000AB,A,call 00000000000000ab\n"})
+    run(folder, f"test-leaks --lake @ {SALTED}", f"run-export --lake @ --export @/leaky.csv {SALTED}")
+    run(folder, "compact-lake --lake @")
+    assert status(folder, f"test-leaks --lake @ {SALTED}") == 1
+    assert "'note': 1" in caplog.text and "00000000000000ab" not in caplog.text.lower()
+
+
+def test_any_wide_flag_table_can_be_suppressed(spark, folder):
+    run(folder, "suppress-flags --flags @/gold/condition_flags --lookups @/lookups --max-category 3 --output @/out")
+    assert rows_of(spark.read.parquet(str(folder / "out"))) == [(masked("P1"), 2024, 1, 0, 0)]
+
+
 def test_a_model_is_trained_and_used_even_without_a_holdout(spark, folder):
     run(
         folder,
@@ -112,8 +206,8 @@ def test_rotating_the_salt_rekeys_every_table(spark, folder):
     run(folder, f"rotate-salt --lake @ {SALTED} --new-salt-file @/new_salt")
     new_hashes = {(masked("P1", "rotated"),), (masked("P2", "rotated"),)}
     lake = Lake(spark, str(folder))
-    assert lake.accepts_salt("rotated") and not lake.accepts_salt(SALT)
     tables = lake.masked_tables().values()
+    assert all(accepts_salt(spark, "rotated", t.path) and not accepts_salt(spark, SALT, t.path) for t in tables)
     assert {row for table in tables for row in rows_of(table.read(), "patient_id_hash")} == new_hashes
 
 

@@ -3,6 +3,9 @@
 from functools import partial
 from itertools import count
 
+import pytest
+
+from claimloom.errors import DataQualityError
 from claimloom.jobs.delta_load import load_delta, load_missed, stored_mark
 from claimloom.sources.feed import read_feed
 from tests.samples import claim, data_files, feed_of, rows_of
@@ -44,6 +47,11 @@ def test_catching_up_lands_late_and_unstamped_records_once_and_leaves_new_ones_t
     behind_the_mark = [claim(5, updated_at="2026-01-03T00:00:00"), claim(6, updated_at=None), claim(6, updated_at=None)]
     grown = feed_of(spark, *EARLY, LATE, *behind_the_mark)
     load_delta(feed_of(spark, *EARLY), bronze, marks)
-    assert [load_missed(grown, bronze, marks) for _ in range(2)] == [2, 0]
+    assert [load_missed(grown, bronze, marks).records for _ in range(2)] == [2, 0]
     assert load_delta(grown, bronze, marks).records == 1
-    assert rows_of(read_feed(spark, bronze, "json")) == rows_of(grown)
+    assert rows_of(read_feed(spark, bronze, "json")) == rows_of(feed_of(spark, *EARLY, LATE, *behind_the_mark[:2]))
+
+
+def test_catching_up_needs_record_numbers(spark, tmp_path):
+    with pytest.raises(DataQualityError, match="feed_seq"):
+        load_missed(feed_of(spark, claim(None, updated_at=None)), str(tmp_path / "bronze"), str(tmp_path / "marks"))

@@ -4,21 +4,25 @@ import shutil
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from claimloom.jobs import lakehouse
-from claimloom.jobs.gold import build_gold
+from claimloom.jobs.compaction import compact
+from claimloom.jobs.gold import SCORING_TABLES, build_gold, store_labels
 from claimloom.jobs.lakehouse import run_lakehouse
 from claimloom.jobs.rotation import rotate_salt
 from claimloom.jobs.silver import merge_records
 from claimloom.operators import quality
 from claimloom.operators.staging import staged_beneficiaries
-from claimloom.plans import dashboards
-from claimloom.sources.lake import Gold, Lake
-from claimloom.sources.year_table import YearTable
-from tests.samples import SALT, claim, data_files, enrollment_of, feed_of, masked, person, rows_of, small_model
+from claimloom.plans import audits, dashboards
+from claimloom.plans.tables import SALT_SETTING
+from claimloom.sources import files
+from claimloom.sources.files import move_folder
+from claimloom.sources.lake import Gold, Lake, silver_table
+from tests.samples import SALT, claim, data_files, enrollment_of, feed_of, masked, person, rows_of, setting, small_model
 from tests.stops import Stopped, is_stopped_at
 
 SICK, WELL = "RAW-ID-SICK", "RAW-ID-WELL"
@@ -58,7 +62,7 @@ def test_a_restart_resumes_at_the_first_unfinished_stage(lake, tmp_path, monkeyp
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(lakehouse, "build_gold", stop)
+        patch.setattr(lakehouse, "_update_gold", stop)
         run(lake, "second", FIRST, SECOND)
     finished = data_files(lake.bronze_claims) | data_files(lake.silver.path)
     run(lake, "second", FIRST, SECOND)
@@ -72,23 +76,51 @@ def test_a_restart_resumes_at_the_first_unfinished_stage(lake, tmp_path, monkeyp
 
 
 def test_a_restart_after_silver_lost_its_only_year_in_a_swap_keeps_the_earlier_claims(lake, monkeypatch):
-    def lose_the_year(_table, _rows):
-        shutil.rmtree(f"{lake.silver.path}/claim_year=2024")
-        raise Stopped
+    def lose_the_year(spark, source, target):
+        if source.startswith(lake.silver.path):
+            raise Stopped
+        move_folder(spark, source, target)
 
-    monkeypatch.setattr(lakehouse, "build_gold", lambda *_arguments: None)
+    monkeypatch.setattr(lakehouse, "_update_gold", lambda *_arguments: None)
     merge_records(feed_of(lake.spark, SECOND), lake.silver, SALT)
+    compact(lake.silver)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(YearTable, "_overwrite_years", lose_the_year)
+        patch.setattr(files, "move_folder", lose_the_year)
         run(lake, "corrected", FIRST | {"feed_seq": 3})
+    assert not data_files(lake.silver.path)
     run(lake, "corrected", FIRST | {"feed_seq": 3})
     assert rows_of(lake.silver.read(), "claim_id", "feed_seq") == [("A", 3), ("B", 2)]
 
 
-def test_a_run_without_new_rows_changes_no_row(lake):
-    before = {name: rows_of(table.read()) for name, table in lake.masked_tables().items()}
+def test_a_run_without_new_rows_rewrites_no_file_of_silver_or_gold(lake):
+    before = data_files(lake.silver.path) | data_files(lake.gold.folder)
     run(lake, "nothing_new")
-    assert {name: rows_of(table.read()) for name, table in lake.masked_tables().items()} == before
+    assert data_files(lake.silver.path) | data_files(lake.gold.folder) == before
+
+
+def test_a_delivery_rescores_only_its_patients_and_gives_what_a_full_build_does(spark, lake, tmp_path):
+    unaffected = data_files(f"{lake.gold['patient_risk_scores'].path}/payment_year=2025")
+    unaffected |= data_files(lake.gold["patient_demographics"].path)
+    run(lake, "second", SECOND, claim(3, SICK, "A", "20231231", "20240101", ["D3"]))
+    assert unaffected < data_files(lake.gold.folder)
+
+    rebuilt = Gold(spark, str(tmp_path / "rebuilt"))
+    build_gold(lake.silver, enrollment_of(spark, *PEOPLE), small_model(spark), rebuilt, SALT)
+    store_labels(rebuilt)
+    for name in (*SCORING_TABLES, "readmission_labels"):
+        assert rows_of(lake.gold[name].read()) == rows_of(rebuilt[name].read())
+
+
+@pytest.mark.parametrize("changed", ["enrollment", "silver", "gold"])
+def test_any_other_change_since_the_last_run_makes_gold_be_rebuilt(spark, lake, monkeypatch, changed):
+    people = enrollment_of(spark, *PEOPLE[1 if changed == "enrollment" else 0 :])
+    if changed == "silver":
+        merge_records(feed_of(spark, SECOND), lake.silver, SALT)
+    if changed == "gold":
+        lake.gold["patient_risk_scores"].append(lake.gold["patient_risk_scores"].read())
+    monkeypatch.setattr(lakehouse, "build_gold", Mock(side_effect=Stopped))
+    with pytest.raises(Stopped):
+        run_lakehouse(lake, "next", feed_of(spark), people, small_model(spark), SALT)
 
 
 def test_a_run_id_must_be_a_plain_name(lake):
@@ -112,26 +144,36 @@ def test_a_query_on_a_lake_reads_the_stored_mart(spark, built):
 def test_a_null_patient_id_stops_the_gold_build_before_it_writes(spark, lake, tmp_path):
     gold = Gold(spark, str(tmp_path / "other_gold"))
     with pytest.raises(quality.DataQualityError, match="beneficiary_summary.*stage_beneficiaries"):
-        build_gold(lake.silver.read(), enrollment_of(spark, person(None)), small_model(spark), gold, SALT)
+        build_gold(lake.silver, enrollment_of(spark, person(None)), small_model(spark), gold, SALT)
     assert not Path(gold.folder).exists()
 
 
-def test_the_checks_expose_a_gold_build_with_the_wrong_salt(spark, lake):
-    enrollment = enrollment_of(spark, *PEOPLE)
+def test_a_query_on_a_lake_masks_only_with_the_salt_of_the_lake(spark, built):
+    with pytest.raises(quality.DataQualityError, match="salt"):
+        audits.duplicate_claims_audit(spark, str(built))
+    with setting(spark, SALT_SETTING, SALT):
+        assert audits.duplicate_claims_audit(spark, str(built)).isEmpty()
+
+
+def test_the_checks_expose_a_wrong_salt_where_silver_has_lost_its_fingerprint(spark, lake, tmp_path):
+    enrollment, gold = enrollment_of(spark, *PEOPLE), Gold(spark, str(tmp_path / "other_gold"))
+    copied = shutil.copytree(lake.silver.path, tmp_path / "copied", ignore=shutil.ignore_patterns("_salt"))
     assert quality.profile_mart(lake.gold["patient_risk_scores"].read()).first().passed
-    build_gold(lake.silver.read(), enrollment, small_model(spark), lake.gold, NEW_SALT)
-    assert not quality.profile_mart(lake.gold["patient_risk_scores"].read()).first().passed
+    build_gold(silver_table(spark, str(copied)), enrollment, small_model(spark), gold, NEW_SALT)
+    assert not quality.profile_mart(gold["patient_risk_scores"].read()).first().passed
     overlap = quality.join_overlap(lake.silver.read(), staged_beneficiaries(enrollment, NEW_SALT))
     assert rows_of(overlap, "key_level", "match_rate") == [("patient", 0), ("patient_year", 0)]
 
 
-@pytest.mark.parametrize("step", [4, 7, 9])
+@pytest.mark.parametrize("step", [4, 9, 12])
 def test_a_stopped_rotation_is_completed_by_running_it_again(spark, lake, step):
     tables = [lake.silver, lake.gold["stage_beneficiaries"]]
     renamed = {masked(patient): masked(patient, NEW_SALT) for patient in (SICK, WELL)}
     expected = [sorted((renamed[row[0]], *row[1:]) for row in rows_of(table.read())) for table in tables]
     rotate = partial(rotate_salt, tables, [feed_of(spark, FIRST), enrollment_of(spark, *PEOPLE)], SALT, NEW_SALT)
     assert is_stopped_at(step, rotate)
+    with pytest.raises(quality.DataQualityError, match="rotation"):
+        merge_records(feed_of(spark, SECOND), lake.silver, SALT)
     rotate()
     assert [rows_of(table.read()) for table in tables] == expected
 

@@ -6,10 +6,13 @@ from random import Random
 
 import pytest
 
+from claimloom.schemas import ARRIVAL
 from claimloom.sources import pages
 from tests.samples import frame, rows_of
 
-VALUES = ["", "007", ' a "b" \\ ', "é \U0001f3e5", "\n", "[{", 20240131, -5, 10**30, 1.5, None, True, [1], {"a": {}}]
+VALUES = [
+    "", "007", ' a "b" \\ ', "é\u2028\U0001f3e5", "\n", "[{", 20240131, -5, 10**30, 1.5, None, True, [1], {"a": {}}
+]
 NAMES = ["CLM_ID", "CLM_ID", "clm_id", "", 'with "quotes"', "é"]
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
 
@@ -55,13 +58,20 @@ def landed(spark, bodies):
 
 
 def test_exactly_the_sound_records_are_read(landed, bodies):
-    read = rows_of(pages.page_records(pages.parse_pages(landed)), *pages.PAGE_ARRIVAL, "clm_id")
+    read = rows_of(pages.page_records(pages.parse_pages(landed)), "page_id", ARRIVAL, "clm_id")
     expected = [(page_id, record.get("CLM_ID")) for page_id, body in enumerate(bodies) for record in records_in(body)]
     assert [row[0] for row in read] == [page_id for page_id, _ in expected]
     for (*_, text), (page_id, value) in zip(read, expected, strict=True):
         assert value == (text if isinstance(value, str | None) else json.loads(text)), bodies[page_id]
 
 
+def test_a_line_cannot_forge_the_end_of_its_document(spark):
+    forged = [f'{{"CLM_ID":"1"}}]],"closed":{value}}} junk' for value in ("true", '"true"', '""')]
+    landed = frame(spark, [(1, 1, "\n".join(forged))], "page_id bigint, pull_id bigint, body string")
+    assert pages.page_records(pages.parse_pages(landed)).isEmpty()
+    assert rows_of(pages.page_damage(landed), "problem") == [("unreadable_line",)] * 3
+
+
 def test_the_profile_counts_the_last_value_of_each_name(landed, bodies):
     records = [record for body in bodies for record in records_in(body)]
     fields = [field for record in records for field in record.items()]

@@ -1,14 +1,18 @@
 """The shape of the physical plans, on which the cost at scale depends."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from claimloom.operators import cleaning, joins
 from claimloom.operators.cleaning import silver_claims
-from claimloom.plans import audits, dashboards, diagnoses, feed, gold, readmissions, silver
+from claimloom.operators.joins import rows_of_patients
+from claimloom.plans import audits, bronze, dashboards, diagnoses, feed, gold, readmissions, silver
 from claimloom.plans.expected import SQL_FOLDER, expected_sql
 from claimloom.plans.index import named_queries
 from claimloom.plans.tables import open_tables
+from claimloom.sources import pages
 from tests.compare import assert_query_matches_sql, run_ahead
 from tests.samples import SALT, claim, feed_of, setting, without_broadcasts
 
@@ -48,6 +52,30 @@ def test_each_id_is_masked_once(plan_of):
     assert plan_of(dashboards.score_trend).count("sha2(") == 2
 
 
+@pytest.mark.parametrize(
+    "query", [readmissions.readmission_training_set, dashboards.payment_by_risk_decile, dashboards.top_risk_patients]
+)
+def test_claims_that_are_used_twice_are_cleaned_once(plan_of, query, monkeypatch):
+    monkeypatch.setattr(cleaning, "winning_versions", counted := Mock(wraps=cleaning.winning_versions))
+    assert "inpatient_claims" not in plan_of(query)
+    assert counted.call_count == 1
+
+
+def test_pages_are_parsed_once(plan_of, monkeypatch):
+    monkeypatch.setattr(pages, "_parse", counted := Mock(wraps=pages._parse))
+    assert "from_json" not in plan_of(bronze.bronze_pages_read)
+    assert counted.call_count == 1
+
+
+def test_a_few_patients_are_looked_up_by_a_filter_that_reaches_the_files(spark, plan_of):
+    def of_one_patient(spark, data_dir):
+        claims = silver.claims_bronze_to_silver(spark, data_dir)
+        return rows_of_patients(claims.select("patient_id_hash").limit(1), claims)
+
+    plan = plan_of(of_one_patient)
+    assert "EqualTo(patient_id_hash" in plan and "Join" not in plan
+
+
 def test_a_report_on_one_year_opens_only_that_year(plan_of):
     assert re.search(r"PartitionFilters: \[.*claim_year#\d+ = 2024", plan_of(silver.silver_year_read))
 
@@ -84,7 +112,8 @@ def comparisons(request, spark, data_dirs):
     def compare(data: str, name: str) -> None:
         assert_query_matches_sql(spark, data_dirs, named_queries(), expected_sql(SQL_FOLDER), data, name)
 
-    with without_broadcasts(spark):
+    with without_broadcasts(spark), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "FEW_PATIENTS", 0)
         yield from run_ahead(request, compare)
 
 
@@ -94,6 +123,7 @@ def comparisons(request, spark, data_dirs):
         "bronze_pull_completeness",
         "clock_mark_missed_rows",
         "load_run_windows",
+        "raw_id_leak_audit",
         "risk_scores_incremental_refresh",
         "salt_rotation",
         "score_contributions",

@@ -1,13 +1,17 @@
 """Building Silver, merging deltas into it, and refreshing the scores that depend on it."""
 
 import shutil
+from collections import Counter
 from dataclasses import replace
 from decimal import Decimal
 from functools import partial
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from claimloom.jobs.compaction import compact, compact_and_report
 from claimloom.jobs.refresh import refresh_scores
 from claimloom.jobs.silver import RunSummary, build_silver, merge_records
 from claimloom.operators.cleaning import silver_claims
@@ -15,9 +19,10 @@ from claimloom.operators.conditions import conditions
 from claimloom.operators.demographics import demographics
 from claimloom.operators.scoring import risk_scores
 from claimloom.operators.staging import staged_beneficiaries
+from claimloom.sources import swaps
 from claimloom.sources.lake import Gold, silver_table
 from claimloom.sources.year_table import YearTable
-from tests.samples import SALT, claim, data_files, enrollment_of, feed_of, masked, person, rows_of, small_model
+from tests.samples import SALT, claim, data_files, enrollment_of, feed_of, masked, person, rows_of, setting, small_model
 from tests.stops import is_stopped_at
 
 HISTORY = [
@@ -89,17 +94,51 @@ def test_a_merge_stopped_at_any_step_is_completed_by_running_it_again(spark, sil
     assert step > 4
 
 
-def test_a_year_lost_while_folders_were_swapped_comes_back_from_staging(spark, silver, monkeypatch):
-    def lose_a_year(_table, _rows):
-        shutil.rmtree(f"{silver.path}/claim_year=2022")
-        raise OSError("made-up failure")
+def test_a_correction_rewrites_one_file_of_its_year_and_writes_it_once(spark, silver, monkeypatch):
+    for number in (20, 21):
+        merge_records(feed_of(spark, claim(number, f"P{number}")), silver, SALT)
+    before, staged, publish = data_files(silver.path), set(), swaps._publish
 
-    correction = feed_of(spark, claim(6, "P1", "keeps its place", start="20220501"))
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(YearTable, "_overwrite_years", lose_a_year)
-        merge_records(correction, silver, SALT)
-    merge_records(correction, silver, SALT)
-    assert rows_of(silver.read(), "feed_seq") == [(1,), (2,), (3,), (4,), (6,)]
+    def note_and_publish(spark, table, staging):
+        staged.update(path.stat().st_ino for path in Path(staging).rglob("part-*"))
+        publish(spark, table, staging)
+
+    monkeypatch.setattr(swaps, "_publish", note_and_publish)
+    assert merge_records(feed_of(spark, claim(22, "P20"), claim(23, "")), silver, SALT)[:2] == (2, 1)
+    (gone,), (added,) = before - data_files(silver.path), data_files(silver.path) - before
+    assert pq.read_table(added)["feed_seq"].to_pylist() == [22] and staged == {added.stat().st_ino}
+    assert Path(swaps.retired_folder(silver.path), gone.parent.name, f"{gone.name}.retired").exists()
+
+
+def test_a_build_on_many_tasks_writes_few_files_and_counts_each_record_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimloom.jobs.silver.MAX_TASKS_WRITING_ALL_YEARS", 0)
+    records = feed_of(spark, *(claim(n, f"P{n}", start="20240101" if n > 9 else None) for n in range(400)))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert build_silver(records, silver_table(spark, str(tmp_path)), SALT).records_read == 400
+    assert [len(data_files(tmp_path / f"claim_year={year}")) for year in (1900, 2024)] == [1, 8]
+
+
+def test_compaction_keeps_all_rows_and_columns_even_if_stopped_and_then_has_nothing_to_do(spark, silver):
+    merge_records(feed_of(spark, claim(20, "P3")).selectExpr("*", "'east' AS `the.ward`"), silver, SALT)
+    expected = Counter(frozenset(row.asDict().items()) for row in silver.read_all_columns().collect())
+    compact_years = {name for name in silver.file_sizes() if "2024" not in name.split("/")[0]}
+    for step in count(1):
+        table = copy_of(silver, step)
+        was_stopped = is_stopped_at(step, partial(compact, table))
+        compact(table)
+        assert Counter(frozenset(row.asDict().items()) for row in table.read_all_columns().collect()) == expected
+        assert len(set(table.file_sizes()) ^ compact_years) == 1
+        if not was_stopped:
+            break
+    assert step > 4 and not is_stopped_at(1, partial(compact, table))
+
+
+def test_the_compaction_report_counts_files_and_claims_per_year(spark, silver):
+    merge_records(feed_of(spark, claim(20, "P3", clm_pmt_amt="-5")), silver, SALT)
+    assert rows_of(compact_and_report(silver, target_bytes=100), "files_after") == [(1,), (1,), (2,)]
+    assert rows_of(compact_and_report(silver)) == [
+        (1900, 1, 1, 1, 1, 100), (2022, 1, 1, 2, 2, 200), (2024, 2, 1, 3, 2, 195)
+    ]
 
 
 def test_a_refresh_rescores_the_year_that_a_claim_left_even_after_a_stop(spark, silver, tmp_path):
@@ -111,7 +150,7 @@ def test_a_refresh_rescores_the_year_that_a_claim_left_even_after_a_stop(spark,
 
     # This is the state that a stop between Silver and the mart leaves.
     merge_records(feed_of(spark, *DELTA), silver, SALT)
-    refresh_scores(silver_claims(feed_of(spark, *DELTA), SALT), silver, mart, people, model)
+    refresh_scores(feed_of(spark, *DELTA), silver, mart, people, model, SALT)
 
     expected = [("P1", 2023, "1"), ("P1", 2024, "0.03"), ("P2", 2022, "0.004"), ("P2", 2024, "0")]
     stored = rows_of(mart.read(), "patient_id_hash", "payment_year", "disease_weight")

@@ -73,6 +73,12 @@ def test_only_a_table_within_the_limit_is_broadcast(spark):
         assert not fits_broadcast(table)
 
 
+def test_long_texts_count_at_their_real_size_however_well_they_compress(spark):
+    table = stored(spark.range(5000, numPartitions=1).selectExpr("id", "repeat('x', 1000) AS text"))
+    with setting(spark, BROADCAST_LIMIT_SETTING, "4000000"):
+        assert fits_broadcast(table.select("id")) and not fits_broadcast(table.select("text"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_rows_of_a_plain_join(spark, skewed, no_broadcasts, how):
     lookup = frame(spark, [("hot", 1), ("hot", 2), ("5", 3), ("absent", 4), (None, 5)], "key string, value int")

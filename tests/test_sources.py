@@ -3,6 +3,7 @@
 import csv
 import json
 import os
+import shutil
 from dataclasses import replace
 from decimal import Decimal
 from functools import partial
@@ -10,10 +11,10 @@ from functools import partial
 import pytest
 
 from claimloom import schemas
-from claimloom.jobs.enrollment_load import load_enrollment, rejects_folder
-from claimloom.jobs.export_load import load_export
+from claimloom.jobs.enrollment_load import load_enrollment, rejected_lines_folder, rejects_folder
 from claimloom.sources import enrollment, files, pages
-from claimloom.sources.feed import find_extra_fields, land_delivery, read_export, read_feed
+from claimloom.sources.feed import read_feed
+from claimloom.sources.landing import land_delivery
 from claimloom.sources.lookups import read_lookup_csv, read_lookups, store_lookups
 from claimloom.sources.year_table import YearTable
 from tests import awkward
@@ -44,13 +45,6 @@ def test_any_text_survives_in_a_csv_feed(spark, tmp_path, line_end, quoting):
     assert rows_of(read_feed(spark, str(tmp_path), "csv")) == rows_of(feed_of(spark, *ODD_CLAIMS).fillna(""))
 
 
-def test_a_csv_feed_with_columns_in_another_order_is_refused(spark, tmp_path):
-    header = ",".join(["feed_seq", *reversed(schemas.CLAIM_FIELDS)])
-    folder = write_files(tmp_path, {"swapped.csv": f"{header}\n1{',' * len(schemas.CLAIM_FIELDS)}\n"})
-    with pytest.raises(Exception, match="swapped.csv"):
-        read_feed(spark, folder, "csv").collect()
-
-
 def test_bronze_keeps_every_value_and_tells_null_from_empty(spark, tmp_path):
     feed = feed_of(spark, *ODD_CLAIMS)
     land_delivery(feed, str(tmp_path / "claims"), "first")
@@ -62,23 +56,6 @@ def test_bronze_keeps_every_value_and_tells_null_from_empty(spark, tmp_path):
     assert rows_of(read_back, *people.columns) == rows_of(people)
 
 
-def test_an_export_is_numbered_and_stamped_by_file_name_and_line(spark, tmp_path):
-    header = "CLM_ID,WARD,DESYNPUF_ID\n"
-    bodies = {"a.csv": header + "007,,P1\n", "b.csv": header + "9,east,P2\n8,,P3\n"}
-    export, feed = write_files(tmp_path / "an export", bodies), str(tmp_path / "feed")
-    load_export(read_export(spark, export), feed, "2026-01-01T00:00:00")
-    load_export(read_export(spark, f"{export}/a.csv"), feed, "2026-02-01T00:00:00")
-    records = read_feed(spark, feed, extra_fields=find_extra_fields(spark, feed, "parquet"))
-    rows = rows_of(records, "feed_seq", "clm_id", "ward", "updated_at")
-    assert len({row[0] for row in rows}) == 4
-    assert [row[1:] for row in rows] == [
-        ("007", "", "2026-01-01T00:00:00"),
-        ("9", "east", "2026-01-01T00:01:00"),
-        ("8", "", "2026-01-01T00:02:00"),
-        ("007", "", "2026-02-01T00:00:00"),
-    ]
-
-
 def test_both_page_layouts_give_the_same_records_and_damage_is_located(spark, tmp_path):
     records = [{"CLM_ID": "1", "CLM_FROM_DT": 20240131, "WARD": "east"}, {"CLM_ID": "", "clm_from_dt": "other field"}]
     lines, array = "\r\n".join(map(json.dumps, records)), json.dumps(records, indent=2)
@@ -112,11 +89,25 @@ def test_enrollment_files_load_once_even_if_many_tasks_share_one(spark, tmp_path
     assert load() == expected
     assert "Refused 1 files and 1 further lines" in caplog.text
     assert rows_of(spark.read.json(rejects_folder(bronze)), "is_accepted", "bad_lines") == [(False, 0), (True, 1)]
+    assert rows_of(spark.read.json(rejected_lines_folder(bronze)), "file_name", "line") == [("2024_a.csv", "too,short")]
     write_files(tmp_path / "files", {"2025_b.csv": f"{header}\n{lines[0]}\n"})
     assert load() == [*expected, (2025, "00000", 'a, "b"', None)]
     assert files.list_names(spark, bronze) == ["year=2024", "year=2025"]
 
 
+def test_a_corrected_enrollment_file_replaces_its_earlier_rows_and_no_others(spark, tmp_path):
+    def load(**lines: list[str]) -> list[tuple]:
+        bodies = {
+            f"2024_{name}.csv": "\n".join([",".join(schemas.ENROLLMENT_FIELDS), *of]) for name, of in lines.items()
+        }
+        delivered = enrollment.lines_of_folder(spark, write_files(tmp_path / "".join(lines), bodies)).coalesce(1)
+        return rows_of(load_enrollment(delivered, str(tmp_path / "bronze"), "corrected_enrollment"), "desynpuf_id")
+
+    rest = "," * 31
+    assert load(a=[f"P1{rest}", f"wrong{rest}", "P2,cut off"], b=[f"P3{rest}"]) == [("P1",), ("P3",), ("wrong",)]
+    assert load(a=[f"P1{rest}", f"P2{rest}"]) == [("P1",), ("P2",), ("P3",)]
+
+
 @pytest.mark.parametrize("step", [3, 5])
 def test_a_stopped_enrollment_load_is_completed_by_running_it_again(spark, tmp_path, step):
     body = ",".join(schemas.ENROLLMENT_FIELDS) + "\nP1" + "," * 31
@@ -176,6 +167,18 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, table):
     assert rows_of(table.read()) == [(2023, "old"), (2024, "old")]
 
 
+def test_a_year_lost_while_folders_were_swapped_comes_back_from_staging(spark, table, monkeypatch):
+    def lose_a_year(_table, _rows):
+        shutil.rmtree(f"{table.path}/year=2023")
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(YearTable, "_overwrite_years", lose_a_year)
+        table.rewrite_years(table.read().selectExpr("year", "upper(name) AS name"), table.years())
+    table.finish_rewrites()
+    assert rows_of(table.read()) == [(2023, "OLD"), (2024, "OLD")]
+
+
 def test_an_append_does_not_publish_the_leftovers_of_a_killed_one(spark, table):
     finished_task = f"{table.path}/_temporary/0/task_202601010000_0001_m_000000"
     frame(spark, [(2024, "left over")], table.schema).write.partitionBy("year").parquet(finished_task)
