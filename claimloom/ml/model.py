@@ -12,17 +12,14 @@ from pyspark.sql import functions as F
 
 from claimloom.ml.features import FEATURES, INDICATORS, with_indicators
 from claimloom.ml.splits import SEED, LabelCounts
+from claimloom.operators.joins import join_lookup
 from claimloom.operators.readmissions import LABEL
 from claimloom.schemas import PATIENT_PAYMENT_YEAR, SCORE_COLUMNS
-from claimloom.session import checkpointed
+from claimloom.session import checkpointed, stored
 from claimloom.sources import files
 
 log = logging.getLogger(__name__)
 
-# Examples that the trees can't tell apart are merged into at most this many weighted rows.
-LOTS_PER_PROFILE = 4
-ROWS_PER_TASK = 5_000
-
 # For each score, the values at which a new bin begins.
 Cuts = dict[str, list[float]]
 
@@ -32,7 +29,12 @@ _TREE_INPUTS = [*_SCORE_BINS, *INDICATORS]
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size of the ensemble and its sampling. Spark draws the features anew for every node."""
+    """The size of the ensemble and its sampling. Spark draws the features anew for every node.
+
+    Up to ``max_fitted_rows`` examples are fitted, and so sampled, one by one. More are merged with their equals
+    into about that many weighted rows; none is dropped. ``rows_per_task`` shares the rows out, and since Spark
+    seeds its sampling per task, it is part of what makes a fit repeatable.
+    """
 
     trees: int = 300
     depth: int = 4
@@ -41,6 +43,8 @@ class BoostingSettings:
     feature_share: float = 0.8
     bins: int = 64
     seed: int = SEED
+    max_fitted_rows: int = 1_000_000
+    rows_per_task: int = 10_000
 
 
 DEFAULT_SETTINGS = BoostingSettings()
@@ -108,15 +112,21 @@ def find_cuts(examples: DataFrame, bins: int) -> Cuts:
     return {name: sorted(set(values)) for name, values in zip(SCORE_COLUMNS, quantiles, strict=True)}
 
 
-def weighted_profiles(examples: DataFrame, cuts: Cuts) -> DataFrame:
-    """Merge the examples that have equal bins, indicators and label, keeping their number as ``count``.
+def fitted_rows(examples: DataFrame, cuts: Cuts, count: int, max_rows: int) -> DataFrame:
+    """The tree inputs and label of ``count`` examples, in rows that each stand for ``count`` of them.
 
-    Boosting reads its input once per level of every tree. After the merge, the number of rows is
-    bounded however many patients there are, while every example still counts. A common profile
-    stays in several lots, so that row sampling thins it out instead of dropping it.
+    Boosting reads its input once per level of every tree, so beyond ``max_rows`` the examples that the trees
+    can't tell apart are merged into lots of about equal size. Each such profile keeps at least one row.
     """
-    lot = F.pmod(F.xxhash64(*PATIENT_PAYMENT_YEAR), F.lit(LOTS_PER_PROFILE)).alias("lot")
-    return _with_tree_inputs(examples, cuts).groupBy(*_TREE_INPUTS, LABEL, lot).count()
+    profile = [*_TREE_INPUTS, LABEL]
+    rows = _with_tree_inputs(examples, cuts).select(*PATIENT_PAYMENT_YEAR, *profile)
+    if count <= max_rows:
+        return rows.withColumn("count", F.lit(1))
+    profiles = stored(rows.groupBy(*profile).count())
+    lots_per_example = max(0, max_rows - profiles.count()) / count
+    lots = profiles.select(*profile, (F.floor(F.col("count") * lots_per_example) + 1).alias("lots"))
+    lot = F.pmod(F.xxhash64(*PATIENT_PAYMENT_YEAR), F.col("lots")).alias("lot")
+    return join_lookup(rows, lots, profile, spread_by=PATIENT_PAYMENT_YEAR).groupBy(*profile, lot).count()
 
 
 def _classifier(settings: BoostingSettings) -> GBTClassifier:
@@ -145,8 +155,8 @@ def fit_model(examples: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS
         return ReadmissionModel()
 
     cuts = find_cuts(examples, settings.bins)
-    profiles = checkpointed(weighted_profiles(examples, cuts))
-    tasks = math.ceil(profiles.count() / ROWS_PER_TASK)
+    profiles = checkpointed(fitted_rows(examples, cuts, labels.rows, settings.max_fitted_rows))
+    tasks = math.ceil(profiles.count() / settings.rows_per_task)
     arranged = profiles.repartition(tasks, *profiles.columns).sortWithinPartitions(*profiles.columns)
     class_weight = F.when(F.col(LABEL) == 1, labels.positive_weight or 1.0).otherwise(1.0)
     weighted = _assembled(arranged).select("features", LABEL, (F.col("count") * class_weight).alias("weight"))

@@ -1,4 +1,4 @@
-"""The split, the measures and the readmission model. Short ensembles keep these tests quick."""
+"""The split, the measures and the readmission model. All tests but one use short ensembles."""
 
 from collections import Counter
 from decimal import Decimal
@@ -10,7 +10,7 @@ from claimloom import schemas
 from claimloom.jobs.readmission_model import score_mart, train_model
 from claimloom.ml import evaluation
 from claimloom.ml.features import FEATURES
-from claimloom.ml.model import DEFAULT_SETTINGS, BoostingSettings, ReadmissionModel, find_cuts, weighted_profiles
+from claimloom.ml.model import DEFAULT_SETTINGS, BoostingSettings, ReadmissionModel, find_cuts, fitted_rows
 from claimloom.ml.splits import split_by_label
 from claimloom.ml.validation import cross_validate, forecast_latest_year, run_holdout
 from claimloom.sources import files
@@ -91,11 +91,22 @@ def test_calibration_lists_empty_bins_and_puts_certainty_in_the_last(spark):
     ]
 
 
-def test_merging_examples_bounds_the_rows_but_counts_every_example(spark):
+def test_examples_are_merged_only_as_far_as_the_bound_needs_and_all_still_count(spark):
     many = frame(spark, example_rows(30_000), TRAINING_SET)
-    counts = [count for (count,) in rows_of(weighted_profiles(many, find_cuts(many, 8)), "count")]
+    cuts = find_cuts(many, 8)
+    assert rows_of(fitted_rows(many, cuts, 30_000, 30_000), "count") == [(1,)] * 30_000
+    counts = [count for (count,) in rows_of(fitted_rows(many, cuts, 30_000, 3000), "count")]
     assert sum(counts) == 30_000
-    assert len(counts) < 800
+    assert 2500 < len(counts) <= 3000 and max(counts) < 30
+
+
+def test_with_the_shipped_settings_the_model_ranks_about_as_well_as_the_risk_score(spark):
+    shipped = run_holdout(frame(spark, example_rows(4200), TRAINING_SET))
+    model, score = (
+        area_under_curve(rows_of(shipped.holdout, by, "readmitted_30d")) for by in ("probability", "raw_raf_score")
+    )
+    assert shipped.model.trees.getNumTrees == 300
+    assert model > score - 0.03 > 0.8
 
 
 def test_the_settings_reach_the_trees(run):
