@@ -2,17 +2,23 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from claimloom.plans import audits, bronze, dashboards, diagnoses, feed, gold, model, readmissions, silver
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the query modules, in the order in which data flows."""
+def queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function that the modules define."""
     return {
         name: function
-        for module in (feed, bronze, silver, gold, audits, diagnoses, dashboards, readmissions, model)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """All named queries, in the order in which data flows."""
+    return queries_of(feed, bronze, silver, gold, audits, diagnoses, dashboards, readmissions, model)
