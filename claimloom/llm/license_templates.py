@@ -77,6 +77,7 @@ WORDINGS = {
 }
 
 COMMON_TEMPLATES = (
-    *(Template(spdx, text) for spdx, texts in WORDINGS.items() for text in [*texts, f"SPDX-License-Identifier: {spdx}"]),
+    *(Template(spdx, text) for spdx, texts in WORDINGS.items() for text in texts),
+    *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in WORDINGS),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

@@ -14,7 +14,7 @@ from claimloom.llm.license_templates import COMMON_TEMPLATES, Template
 from claimloom.llm.words import InvertedIndex, bare_words, distinct, shingle_hashes, word_hashes
 
 MATCH_SCORE, EDIT_COST = 2, 1
-FINDINGS = pa.list_(pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}))
+FINDING = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -130,7 +130,7 @@ class TemplateIndex:
         places, findings = self.fingerprints.places_of_known(grams.values), [[] for _ in range(len(texts))]
         for text in distinct(np.searchsorted(grams.bounds, places, "right") - 1):
             findings[text] = self._findings(bare[text].as_py(), words.of(text), grams.of(text))
-        return pa.array(findings, FINDINGS)
+        return pa.array(findings, pa.list_(FINDING))
 
 
 def find_licenses(

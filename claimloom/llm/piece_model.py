@@ -145,7 +145,8 @@ class PieceModel:
         if self.algorithm == BPE and (symbols := sorted(self.texts_of(USER_DEFINED), key=len, reverse=True)):
             # What lies between two symbols is looked up whole as well, so it mustn't spell a byte piece.
             cuts = "|".join(map(re.escape, symbols)), r"\A<(?=0x[0-9A-F]{2}>\z)"
-            tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(Regex(c), "isolated") for c in cuts])
+            splits = [pre_tokenizers.Split(Regex(cut), "isolated") for cut in cuts]
+            tokenizer.pre_tokenizer = pre_tokenizers.Sequence(splits)
         steps = [decoders.Replace(names[unknown], self.unknown_surface), decoders.Replace(METASPACE, " ")]
         steps += [decoders.ByteFallback(), decoders.Fuse()]
         if self.adds_dummy_prefix:

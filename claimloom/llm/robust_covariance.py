@@ -28,7 +28,8 @@ FROM_COVARIANCE, FROM_FLOORS = STARTS = (0, 1)
 def chi_square_below(value: float, freedom: int) -> float:
     """The chi-square distribution function, by the series of the incomplete gamma function."""
     x, shape = value / 2, freedom / 2
-    return math.fsum(math.exp((shape + n) * math.log(x) - x - math.lgamma(shape + n + 1)) for n in range(int(3 * x) + 60))
+    powers = (shape + n for n in range(int(3 * x) + 60))
+    return math.fsum(math.exp(power * math.log(x) - x - math.lgamma(power + 1)) for power in powers)
 
 
 def chi_square_quantile(chance: float, freedom: int) -> float:
@@ -106,7 +107,8 @@ def _binned_moments(blocks: DataFrame, fit: RobustFit, step: int) -> DataFrame:
                     sums = _lists(np.add.reduceat(moments[order], firsts))
                     yield pa.record_batch({**columns, "bin": used, "moments": sums})
 
-    return blocks.mapInArrow(over_blocks, "group long, start long, log_determinant double, bin long, moments array<double>")
+    schema = "group long, start long, log_determinant double, bin long, moments array<double>"
+    return blocks.mapInArrow(over_blocks, schema)
 
 
 def _closest_share(binned: DataFrame, fit: RobustFit) -> DataFrame:
