@@ -13,9 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
-from claimloom.llm.frames import unused_name
 from claimloom.operators.ordering import running_sum, with_preceding
 from claimloom.schemas import quoted
 
@@ -73,26 +72,23 @@ def shuffle_into_shards(
     if shards < 1 or seed < 0:
         raise ValueError("there must be at least one shard, and the seed can't be negative")
     records = records.drop("shard", "slot")
-    bucket, digest = unused_name(records, "bucket"), unused_name(records, "digest")
     buckets = max(shards, math.ceil(_total_bytes(records) / bucket_bytes))
-    scatter = F.pmod(F.xxhash64(F.lit(seed).cast("long"), *key), F.lit(buckets)).cast("int")
-    scattered = records.select("*", scatter.alias(bucket), _digest(records).alias(digest))
-    offsets = _bucket_offsets(records.select(scatter.alias("bucket")), buckets)
+    bucket = F.pmod(F.xxhash64(F.lit(seed).cast("long"), *key), F.lit(buckets)).cast("int").alias("bucket")
+    scattered = records.select(bucket, _digest(records).alias("digest"), F.struct("*").alias("record"))
+    offsets = _bucket_offsets(records.select(bucket), buckets)
 
     def shuffle_bucket(rows: pa.Table, offset: pa.Table) -> pa.Table:
         (place,) = offset.to_pylist()
         random = np.random.default_rng([seed, place["bucket"]])
         # Rows arrive in any order. Sorting them first lets a repeated task write what the lost one did.
-        order = pc.sort_indices(rows[digest]).take(fisher_yates(len(rows), random))
+        order = pc.sort_indices(rows["digest"]).take(fisher_yates(len(rows), random))
         position = place["rows_before"] + np.arange(len(rows))
         firsts = np.array([-(-place["rows_overall"] * shard // shards) for shard in range(shards)])
         shard = np.searchsorted(firsts, position, "right").astype(np.int32) - 1
-        shuffled = rows.drop_columns([bucket, digest]).take(order)
-        return shuffled.append_column("slot", [position - firsts[shard]]).append_column("shard", [shard])
-
-    schema = records.withColumns({"slot": F.lit(None).cast("long"), "shard": F.lit(None).cast("int")}).schema
-    by_bucket = scattered.repartitionById(buckets, bucket).groupBy(bucket)
-    placed = by_bucket.cogroup(offsets.repartitionById(buckets, "bucket").groupBy("bucket"))
-    ordered = placed.applyInArrow(shuffle_bucket, schema).sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder, compression="zstd")
-    return records.sparkSession.read.schema(schema).parquet(folder)
+        return pa.table({"record": rows["record"].take(order), "slot": position - firsts[shard], "shard": shard})
+
+    left, right = (side.repartitionById(buckets, "bucket").groupBy("bucket") for side in (scattered, offsets))
+    schema = StructType().add("record", records.schema).add("slot", "long").add("shard", "integer")
+    placed = left.cogroup(right).applyInArrow(shuffle_bucket, schema).select("record.*", "slot", "shard")
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder, compression="zstd")
+    return records.sparkSession.read.schema(placed.schema).parquet(folder)
