@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import join_lookup
+from claimloom.operators.joins import broadcast_if_small, join_lookup
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -39,6 +39,10 @@ class Lookup(NamedTuple):
     def of(cls, rows: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> "Lookup":
         return cls(rows, rows.count() * row_bytes)
 
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it is small. For joins on keys that are spread evenly."""
+        return broadcast_if_small(self.rows, self.size_bytes)
+
     def join_to(self, rows: DataFrame, on: str, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
         """Join by broadcast if this table is small, and else by a shuffle that splits frequent keys."""
         return join_lookup(rows, self.rows, [on], how, spread_by, lookup_bytes=self.size_bytes)

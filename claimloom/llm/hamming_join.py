@@ -5,32 +5,23 @@ is the number of symbols in which they differ. By pigeonhole, two signatures wit
 chunk, out of m, with at most r // m errors. So every chunk is filed once for each way of blanking out so
 many symbols, and any pair within the distance is certain to share such a key.
 
-The buckets of the keys are never expanded into all their pairs:
-
-1. A close pair shares not one key but several, so each document leaves its most crowded buckets.
-2. In each bucket, all members are paired with one leader. That connects a group of near copies, however large.
-3. Members that the leaders left unconnected are compared in tiles of bounded size.
+The buckets of the keys are never expanded into their pairs. Each gets a leader, and the join's result is who
+follows whom: of any two documents within the distance, one follows the other, or both follow the same.
 """
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.batches import sorted_groups
-from claimloom.llm.frames import Lookup, Store
+from claimloom.llm.frames import Store
 from claimloom.llm.words import Runs, min_hashes
 
 CHUNK_BITS = 64
-# The low bits of a key hold its slot: which chunk it comes from, and which symbols are blank.
-SLOT_BITS = 12
-TILE_SIDE = 1024
-PAIRS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -96,11 +87,7 @@ class HammingIndex:
 
     def keys(self, signed: DataFrame) -> DataFrame:
         """``doc_id`` and ``key`` for every chunk of every ``signature`` under every mask."""
-        masks = self.masks.tolist()
-        keys = [
-            F.shiftleft(F.xxhash64(F.col("chunk").bitwiseAND(mask)), SLOT_BITS) + F.col("place") * len(masks) + number
-            for number, mask in enumerate(masks)
-        ]
+        keys = (F.xxhash64("place", F.lit(mask), F.col("chunk").bitwiseAND(mask)) for mask in self.masks.tolist())
         chunks = signed.select("doc_id", F.posexplode("signature").alias("place", "chunk"))
         return chunks.select("doc_id", F.explode(F.array(*keys)).alias("key"))
 
@@ -118,87 +105,18 @@ def shared_keys(signed: DataFrame, index: HammingIndex, store: Store) -> DataFra
     ranked = shared.agg(by_crowd.alias("keys"), F.sum("crowd").alias("crowds"))
     return ranked.where(F.size("keys") >= index.min_shared_keys).select(
         "doc_id",
-        F.slice("keys", index.min_shared_keys, 1 << SLOT_BITS).alias("keys"),
+        F.slice("keys", index.min_shared_keys, F.size("keys")).alias("keys"),
         (F.shiftleft("crowds", 16) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 16))).alias("centrality"),
     )
 
 
 def follow_leaders(suspects: DataFrame, store: Store) -> DataFrame:
-    """Each document's ``leaders``, and the ``keys`` of the buckets in which it isn't the only follower.
+    """Replace the ``keys`` and ``centrality`` of each document by one row for each ``leader`` that it follows.
 
     A bucket is led by its most central member, which in a group of near copies is the one most like the rest.
+    It leads most buckets of the group, so a document has far fewer leaders than keys.
     """
-    members = suspects.select("doc_id", "centrality", F.explode("keys").alias("key"))
+    members = suspects.withColumn("key", F.explode("keys")).drop("keys")
     buckets = members.groupBy("key").agg(F.max_by("doc_id", "centrality").alias("leader"), F.count("*").alias("size"))
     led = members.join(store(buckets.where(F.col("size") > 1)).hint("merge"), "key")
-    followers = led.where(F.col("doc_id") != F.col("leader")).groupBy("doc_id")
-    keys = F.collect_list(F.when(F.col("size") > 2, F.col("key")))
-    return followers.agg(F.collect_set("leader").alias("leaders"), keys.alias("keys"))
-
-
-def _tile_places(followers: DataFrame, components: Lookup, store: Store) -> DataFrame:
-    """Lay each bucket out as a grid: all followers as hosts, against those outside its main component as guests."""
-    placed = components.join_to(followers.select("doc_id", "keys"), "doc_id", "left", ["doc_id"])
-    component = F.coalesce("component_id", "doc_id").alias("component")
-    members = placed.select("doc_id", component, F.explode("keys").alias("key"))
-    buckets = members.groupBy("key", "component").count().groupBy("key").agg(
-        F.max_by("component", "count").alias("main"),
-        F.ceil(F.sum("count") / TILE_SIDE).alias("rows"),
-        F.ceil((F.sum("count") - F.max("count")) / TILE_SIDE).alias("columns"),
-    )
-
-    def own(side: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.col(side))
-
-    def across(side: str, tile, is_guest: bool) -> Column:
-        numbers = F.sequence(F.lit(0).cast("long"), F.col(side) - 1)
-        return F.transform(numbers, lambda n: F.struct(tile(n).alias("tile"), F.lit(is_guest).alias("is_guest")))
-
-    as_host = across("columns", lambda column: F.xxhash64("key", own("rows"), column), False)
-    as_guest = across("rows", lambda row: F.xxhash64("key", row, own("columns")), True)
-    is_main = F.col("component") == F.col("main")
-    mixed = members.join(store(buckets.where(F.col("columns") > 0)).hint("merge"), "key")
-    tiles = F.inline(F.when(is_main, as_host).otherwise(F.concat(as_host, as_guest)))
-    return mixed.select("doc_id", "component", is_main.alias("is_main"), _slot(F.col("key")).alias("slot"), tiles)
-
-
-def _slot(key: Column) -> Column:
-    return key.bitwiseAND((1 << SLOT_BITS) - 1).cast("short")
-
-
-def _compare_tile(tile: pa.RecordBatch, index: HammingIndex) -> Iterator[pa.RecordBatch]:
-    """The close pairs of a tile that span two components and share no bucket of an earlier slot."""
-    ids, component, is_main, is_guest, slot = (
-        np.asarray(tile[name]) for name in ("doc_id", "component", "is_main", "is_guest", "slot")
-    )
-    signatures, hosts, guests = index.matrix(tile["signature"]), np.flatnonzero(~is_guest), np.flatnonzero(is_guest)
-    step, of_guests, follows = max(1, PAIRS_AT_ONCE // max(1, len(guests))), signatures[guests], None
-    for start in range(0, len(hosts), step):
-        rows, columns = np.nonzero(index.are_close(signatures[hosts[start : start + step], None], of_guests))
-        host, guest = hosts[start + rows], guests[columns]
-        wanted = (component[host] != component[guest]) & (is_main[host] | (ids[host] > ids[guest]))
-        if not wanted.any():
-            continue
-        host, guest, masks = host[wanted], guest[wanted], index.masks
-        if follows is None:
-            follows = np.zeros((len(tile), index.chunks * len(masks)), bool)
-            follows[np.asarray(tile["slots"].value_parent_indices()), np.asarray(tile["slots"].flatten())] = True
-        agree = ((signatures[host] ^ signatures[guest])[:, :, None] & masks == 0).reshape(len(host), -1)
-        is_first = (agree & follows[host] & follows[guest]).argmax(axis=1) == slot[host]
-        if is_first.any():
-            yield pa.record_batch({"host": ids[host[is_first]], "guest": ids[guest[is_first]]})
-
-
-def unconnected_close_pairs(
-    followers: DataFrame, signed: DataFrame, components: Lookup, index: HammingIndex, store: Store
-) -> DataFrame:
-    """``host`` and ``guest`` of every pair of followers within the distance that lies in two components, once."""
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in sorted_groups(batches, "tile"):
-            yield from _compare_tile(tile, index)
-
-    slots = followers.select("doc_id", F.transform("keys", _slot).alias("slots"))
-    described = slots.join(signed.select("doc_id", "signature").hint("merge"), "doc_id")
-    tiles = _tile_places(followers, components, store).join(described.hint("merge"), "doc_id")
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "host long, guest long")
+    return led.where(F.col("doc_id") != F.col("leader")).drop("key", "centrality", "size").distinct()

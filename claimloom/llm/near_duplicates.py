@@ -1,25 +1,28 @@
-"""Grouping near-duplicate documents: MinHash signatures propose links, and whole shingle sets confirm them."""
+"""Grouping near-duplicate documents: MinHash signatures propose links, and whole shingle sets confirm them.
+
+1. Documents with equal sets of shingles are reduced to one.
+2. A multi-index Hamming join of the signatures finds the suspects, and gives each a few leaders.
+3. Every suspect is compared with its leaders, which connects a group of near copies in linear time.
+4. Followers of one leader that are still unconnected are compared with the others, so that no link is lost.
+"""
 
-import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.llm.batches import map_texts, struct_of
+from claimloom.llm.batches import bounds_of, map_texts, struct_of
 from claimloom.llm.components import connected_components
 from claimloom.llm.frames import Lookup, Store, unused_name
-from claimloom.llm.hamming_join import HammingIndex, follow_leaders, shared_keys, unconnected_close_pairs
-from claimloom.llm.words import distinct, is_among, shingle_hashes, word_hashes
-from claimloom.session import shuffle_partitions, stored, workspace
+from claimloom.llm.hamming_join import HammingIndex, follow_leaders, shared_keys
+from claimloom.llm.link_checks import LinkRule, links_among_followers, links_to_leaders, unlinkable
+from claimloom.llm.words import distinct, shingle_hashes, word_hashes
+from claimloom.session import stored, workspace
 
-# How many bytes of shingle sets a task holds at a time while it confirms links.
-CELL_BYTES = 32 << 20
 SKETCH = "n_shingles: long, fingerprint: binary, signature: array<long>"
 
 
@@ -48,61 +51,22 @@ def _sketches(documents: DataFrame, similarity: Similarity, with_sets: bool = Fa
 
     def sketch(texts: pa.Array) -> pa.StructArray:
         shingles = shingle_hashes(word_hashes(pc.ascii_lower(texts)), similarity.shingle_words, short_as_one=True)
-        sets = [distinct(shingles.of(text)) for text in range(len(texts))]
-        chunks = index.signatures(shingles, similarity.seed)
+        sets = [distinct(shingles.of(text).view(np.int64)) for text in range(len(texts))]
+        sizes, chunks = [len(members) for members in sets], index.signatures(shingles, similarity.seed)
         return struct_of(
-            n_shingles=[len(members) for members in sets],
+            n_shingles=sizes,
             fingerprint=[xxhash.xxh3_128_digest(members) for members in sets],
             signature=pa.ListArray.from_arrays(np.arange(len(texts) + 1) * index.chunks, chunks.ravel()),
-            **({"shingles": [members.tobytes() for members in sets]} if with_sets else {}),
+            **({"shingles": pa.ListArray.from_arrays(bounds_of(sizes), np.concatenate(sets))} if with_sets else {}),
         )
 
-    returns = f"struct<{SKETCH}, shingles: binary>" if with_sets else f"struct<{SKETCH}>"
+    returns = f"struct<{SKETCH}, shingles: array<long>>" if with_sets else f"struct<{SKETCH}>"
     return documents.select("doc_id", map_texts(sketch, "text", returns).alias("sketch")).select("doc_id", "sketch.*")
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, cells: int, similarity: Similarity) -> DataFrame:
-    """Those pairs of ``host`` and ``guest`` whose signatures are close and whose whole sets are similar.
-
-    Hosts are dealt over cells. A task keeps the sets of one cell's hosts while their guests stream past, so a
-    set travels once per cell and not once per pair, and the leader of a large group burdens all cells alike.
-    """
-    index = similarity.index()
-
-    def is_similar(left: np.ndarray, right: np.ndarray) -> bool:
-        shared = int(is_among(left, right).sum())
-        return 100 * shared >= similarity.min_percent * (len(left) + len(right) - shared)
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, present = None, {}
-        for batch in batches:
-            links, signatures = [], index.matrix(batch["signature"])
-            columns = (batch[name].to_pylist() for name in ("cell", "doc_id", "hosts", "shingles"))
-            for cell, doc_id, hosts, packed, signature in zip(*columns, signatures, strict=True):
-                members = np.frombuffer(packed, np.uint64)
-                if cell != current:
-                    current, present = cell, {}
-                if hosts is None:
-                    present[doc_id] = signature.copy(), members
-                    continue
-                close = index.are_close(np.stack([present[host][0] for host in hosts]), signature)
-                links += [(host, doc_id) for host in np.array(hosts)[close] if is_similar(present[host][1], members)]
-            ends = np.array(links, np.int64).reshape(-1, 2)
-            yield pa.record_batch({"host": ends[:, 0], "guest": ends[:, 1]})
-
-    dealt = pairs.withColumn("cell", F.pmod(F.xxhash64("host"), F.lit(cells)))
-    stay = F.struct(F.col("host").alias("doc_id"), F.lit(False).alias("is_guest"))
-    visit = F.struct(F.col("guest").alias("doc_id"), F.lit(True).alias("is_guest"))
-    roles = dealt.select("cell", "host", F.inline(F.array(stay, visit))).groupBy("cell", "doc_id", "is_guest")
-    needed = roles.agg(F.when(F.col("is_guest"), F.collect_set("host")).alias("hosts"))
-    supplied = needed.join(sets.select("doc_id", "signature", "shingles").hint("merge"), "doc_id")
-    in_cells = supplied.repartition("cell").sortWithinPartitions("cell", "is_guest")
-    return in_cells.mapInArrow(compare, "host long, guest long")
-
-
 def _shingle_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The whole sets of some documents, for which the texts are read a second time."""
-    chosen = Lookup.of(wanted.select("doc_id")).join_to(texts, "doc_id", "left_semi", ["doc_id"])
+    chosen = texts.join(Lookup.of(wanted.select("doc_id")).hinted(), "doc_id", "left_semi")
     return store(_sketches(chosen, similarity, with_sets=True))
 
 
@@ -114,19 +78,15 @@ def _one_per_id(sketches: DataFrame) -> DataFrame:
 
 def _link(texts: DataFrame, signed: DataFrame, ids_repeat: bool, similarity: Similarity, store: Store) -> Lookup:
     """The components of the distinct sets in ``signed``."""
-    index = similarity.index()
-    suspects = store(shared_keys(signed, index, store))
-    followers = store(follow_leaders(suspects, store))
+    rule = LinkRule(similarity.index(), similarity.min_percent)
+    suspects = store(shared_keys(signed, rule.index, store))
     sets = _shingle_sets(texts, suspects, similarity, store)
     if ids_repeat:
         sets = store(_one_per_id(sets))
-    set_bytes = 8 * (sets.agg(F.sum("n_shingles")).first()[0] or 0)
-    cells = max(4 * shuffle_partitions(texts.sparkSession), math.ceil(set_bytes / CELL_BYTES))
-
-    with_leaders = followers.select(F.col("doc_id").alias("host"), F.explode("leaders").alias("guest"))
-    components = connected_components(store(_confirm(with_leaders, sets, cells, similarity)), store)
-    remaining = unconnected_close_pairs(followers, sets, components, index, store)
-    bridges = store(_confirm(remaining, sets, cells, similarity))
+    linkable = sets.select("doc_id", "n_shingles").join(unlinkable(sets, rule), "doc_id", "left_anti")
+    followers = store(follow_leaders(store(suspects.join(linkable, "doc_id")), store))
+    components = connected_components(store(links_to_leaders(followers, sets, rule)), store)
+    bridges = store(links_among_followers(followers, sets, components, rule, store))
     return components if bridges.isEmpty() else connected_components(components.rows.union(bridges), store)
 
 
@@ -164,9 +124,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     groups = group_near_duplicates(documents, similarity)
     repeated = F.col("n_rows") > 1
 
-    def rows_by(condition, how: str) -> DataFrame:
+    def rows_by(condition: Column, how: str) -> DataFrame:
         ids = Lookup.of(groups.where(condition).select("doc_id"))
-        return ids.join_to(documents, "doc_id", how, ["text"]).to(documents.schema)
+        return documents.join(ids.hinted(), "doc_id", how).to(documents.schema)
 
     single = rows_by(~F.col("kept") | repeated, "left_anti")
     if groups.where(repeated).isEmpty():

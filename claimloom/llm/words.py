@@ -46,7 +46,7 @@ class Runs(NamedTuple):
 
 
 def numbered(lists: pa.ListArray) -> tuple[Runs, pa.Array]:
-    """Lists of strings as lists of numbers, and the distinct strings that the numbers stand for."""
+    """Lists of values as lists of numbers, and the distinct values that the numbers stand for."""
     coded = lists.flatten().dictionary_encode()
     return Runs(coded.indices.to_numpy(), bounds_of(lists.value_lengths().to_numpy())), coded.dictionary
 
