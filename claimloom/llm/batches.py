@@ -68,9 +68,11 @@ def map_texts(
 ) -> Column:
     """``function`` of every whole text. It gets no nulls, and a few texts at a time, and returns a value for each."""
 
-    def over_texts(texts: pa.Array) -> pa.Array:
-        parts = slices(text_bytes(texts)[1], slice_bytes)
-        return pa.concat_arrays([function(texts[part].cast(pa.string())) for part in parts])
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(text_bytes(texts)[1], slice_bytes):
+                yield function(texts[part].cast(pa.string()))
+            pa.default_memory_pool().release_unused()
 
     # Without this mark, Spark would run the function again for each filter on its result.
     return F.arrow_udf(over_texts, returns).asNondeterministic()(readable(text))

@@ -6,6 +6,7 @@ such places into stretches, mostly words and marks, and each distinct stretch of
 
 import os
 import re
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -23,8 +24,8 @@ from claimloom.llm.vocabularies import vocabulary_path
 from claimloom.llm.words import Runs, numbered
 
 # The more text is handled at once, the fewer stretches are encoded again.
-BYTES_AT_ONCE = 8 << 20
-IDS_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 4 << 20
+IDS_AT_ONCE = 1 << 18
 STRETCHES_PER_CALL = 8192
 
 
@@ -52,7 +53,7 @@ def _as_text(spelled: pa.Array) -> pa.Array:
         return spelled.cast(pa.string())
     except pa.ArrowInvalid:
         texts = (data.decode(errors="surrogateescape") for data in spelled.to_pylist())
-        return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in texts])
+        return pa.array([re.sub("[\udc80-\udcff]", "\ufffd", text) for text in texts])
 
 
 class PieceCodec:
@@ -81,15 +82,9 @@ class PieceCodec:
         starts = np.flatnonzero(is_start)
         return numbered(pa.ListArray.from_arrays(np.searchsorted(starts, bounds), cut_bytes(data, starts, pa.string())))
 
-    def encode(self, texts: pa.Array, verify: bool) -> pa.StructArray:
-        """The ``ids`` of each text and, on request, their ``parity`` with those of SentencePiece."""
+    def _encode_stretches(self, spellings: pa.Array, verify: bool) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of each stretch and, on request, whether SentencePiece gives others."""
         os.environ.setdefault("RAYON_NUM_THREADS", str(self.threads))
-
-        def normalized_by(normalize) -> pa.Array:
-            return pa.array((normalize(text.as_py()).replace(METASPACE, " ") for text in texts), pa.string())
-
-        normalized = normalized_by(self._normalizer.normalize_str)
-        stretches, spellings = self._stretches(normalized)
         encoded, differs = [_as_lists([])], []
         for start in range(0, len(spellings), STRETCHES_PER_CALL):
             some = spellings[start : start + STRETCHES_PER_CALL].to_numpy(zero_copy_only=False).tolist()
@@ -98,13 +93,30 @@ class PieceCodec:
             if verify:
                 expected = self._original_for_stretches.value.encode(some, num_threads=self.threads)
                 differs += map(list.__ne__, ids, expected)
-        per_stretch = pa.concat_arrays(encoded).take(stretches.values)
+        return pa.concat_arrays(encoded), np.array(differs, bool)
+
+    def encode(self, texts: pa.Array, verify: bool) -> pa.StructArray:
+        """The ``ids`` of each text and, on request, their ``parity`` and ``round_trip``."""
+
+        def normalized_by(normalize: Callable[[str], str]) -> pa.Array:
+            return pa.array([normalize(text.as_py()).replace(METASPACE, " ").encode() for text in texts], pa.string())
+
+        normalized = normalized_by(self._normalizer.normalize_str)
+        stretches, spellings = self._stretches(normalized)
+        encoded, differs = self._encode_stretches(spellings, verify)
+        per_stretch = encoded.take(stretches.values)
         ids = pa.ListArray.from_arrays(per_stretch.offsets.take(stretches.bounds), per_stretch.values)
         if not verify:
             return struct_of(ids=ids)
         same_text = np.asarray(pc.equal(normalized, normalized_by(self._original.value.normalize)))
-        same_ids = count_between(np.array(differs, bool)[stretches.values], stretches.bounds) == 0
-        return struct_of(ids=ids, parity=same_text & same_ids)
+        same_ids = count_between(differs[stretches.values], stretches.bounds) == 0
+        decoded = pa.concat_arrays(list(self.decode_in_parts(ids)))
+        return struct_of(ids=ids, parity=same_text & same_ids, round_trip=pc.equal(decoded, texts))
+
+    def decode_in_parts(self, lists: pa.ListArray) -> Iterator[pa.Array]:
+        """``decode``, a bounded number of ids at a time."""
+        for part in slices(bounds_of(lists.value_lengths().fill_null(0)), IDS_AT_ONCE):
+            yield self.decode(lists[part])
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids; null for a list that is null or holds anything but ids."""
@@ -122,11 +134,13 @@ class PieceCodec:
 def encode_texts(documents: DataFrame, codec: PieceCodec, verify: bool = True) -> DataFrame:
     """Add the ``ids`` of each whole ``text``, without begin and end marks, and ``n_tokens``.
 
-    With ``verify``, SentencePiece normalizes every text and encodes every stretch too, and ``parity`` tells
-    whether the two agree on all of a text. A null or empty text has no ids. Every row stays, repeats included,
-    and other columns are kept unless they have one of the added names. Nothing is shuffled.
+    With ``verify``, SentencePiece normalizes every text and encodes every stretch too. ``parity`` then tells
+    whether the two agree on all of a text, and ``round_trip`` whether its ids decode to exactly that text.
+
+    A null or empty text has no ids. Every row stays, repeats included, and other columns are kept unless they
+    have one of the added names. Nothing is shuffled.
     """
-    returns = "struct<ids: array<int>, parity: boolean>" if verify else "struct<ids: array<int>>"
+    returns = f"struct<ids: array<int>{', parity: boolean, round_trip: boolean' if verify else ''}>"
     encoded = map_texts(lambda texts: codec.encode(texts, verify), "text", returns, BYTES_AT_ONCE)
     return with_fields(documents, encoded).withColumn("n_tokens", F.size("ids").cast("long"))
 
@@ -138,8 +152,8 @@ def decode_ids(encoded: DataFrame, codec: PieceCodec) -> DataFrame:
     a number outside the vocabulary, gives null. Every row stays, and nothing is shuffled.
     """
 
-    def decode(lists: pa.Array) -> pa.Array:
-        parts = slices(bounds_of(lists.value_lengths().fill_null(0)), IDS_AT_ONCE)
-        return pa.concat_arrays([codec.decode(lists[part]) for part in parts])
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield from codec.decode_in_parts(lists)
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string").asNondeterministic()("ids"))

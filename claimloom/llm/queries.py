@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.llm.batches import readable
 from claimloom.llm.decontamination import find_contamination
 from claimloom.llm.language import LanguageModel, identify_languages, train_language_model
 from claimloom.llm.licenses import find_licenses
 from claimloom.llm.near_duplicates import group_near_duplicates
-from claimloom.llm.piece_codec import PieceCodec, decode_ids, encode_texts
+from claimloom.llm.piece_codec import PieceCodec, encode_texts
 from claimloom.llm.quality import judge_quality
 from claimloom.llm.secret_scan import FORMS, RANDOM, find_secrets
 from claimloom.llm.sharding import shuffle_into_shards
@@ -94,9 +93,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, whether the original library agrees, and whether they decode to the text."""
-    codec, documents = PieceCodec(spark, PIECE_MODEL), read_table(spark, data_dir, "documents").select("doc_id", "text")
-    round_trip = (F.col("decoded") == readable("text")).alias("round_trip")
-    return decode_ids(encode_texts(documents, codec), codec).select("doc_id", "ids", "n_tokens", "parity", round_trip)
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = encode_texts(documents, PieceCodec(spark, PIECE_MODEL))
+    return encoded.select("doc_id", "ids", "n_tokens", "parity", "round_trip")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
