@@ -5,6 +5,8 @@ all that the stage before it kept. All but the last return the columns that they
 included. Each turns an empty table into an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from claimloom.llm.near_duplicates import drop_near_duplicates
 from claimloom.llm.piece_codec import PieceCodec, encode_texts
 from claimloom.llm.queries import PIECE_MODEL, learn_languages, read_table
 from claimloom.llm.secret_scan import PLACEHOLDER, redact_secrets
-from claimloom.session import stored, workspace
+from claimloom.session import build_session, stored, workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``ids``, ``n_tokens`` and ``parity`` to every row. Null and empty texts have no ids."""
+    """Add ``ids``, ``n_tokens``, ``parity`` and ``round_trip`` to every row. Null and empty texts have no ids."""
     return encode_texts(docs, PieceCodec(spark, PIECE_MODEL))
 
 
@@ -64,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
