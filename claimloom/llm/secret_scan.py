@@ -23,6 +23,8 @@ from claimloom.llm.vocabularies import vocabulary_path
 
 RANDOM = "random"
 PLACEHOLDER = "[REDACTED]"
+# The tokenizer slows down or fails on an unbroken run of a million letters, so runs are counted in parts.
+CHARS_AT_ONCE = 1024
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 # How the byte-level rank files split text before merging.
@@ -90,7 +92,9 @@ class _Scanner:
             return False
         # Vocabularies have few pieces in capitals, so a shouted word is judged in lower case.
         spelling = rest.lower() if rest.isalpha() and rest.isupper() else rest
-        return len(rest) <= self.test.max_chars_per_token * len(self.encoding.value.encode_ordinary(spelling))
+        parts = (spelling[start : start + CHARS_AT_ONCE] for start in range(0, len(rest), CHARS_AT_ONCE))
+        tokens = sum(len(self.encoding.value.encode_ordinary(part)) for part in parts)
+        return len(rest) <= self.test.max_chars_per_token * tokens
 
     def _spans(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         """Arrow's linear-time matcher picks out the few texts in which Python then locates the matches."""

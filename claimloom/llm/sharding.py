@@ -67,7 +67,8 @@ def shuffle_into_shards(
 
     Every row is kept, with nulls and repeats. Rows with the same ``key`` share a bucket, so it should tell
     nearly all rows apart; equal texts under different keys scatter like any others. With fewer rows than
-    shards, or none, some shards don't exist.
+    shards, or none, some shards don't exist. The records are also read to size and count the buckets, so they
+    should be stored.
     """
     if shards < 1 or seed < 0:
         raise ValueError("there must be at least one shard, and the seed can't be negative")

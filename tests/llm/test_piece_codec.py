@@ -75,13 +75,13 @@ def test_other_kinds_of_model_are_rebuilt_too(spark, tmp_path, algorithm, rules)
     (tmp_path / "small.model").write_bytes(source)
     bits = ["a", "b", "c", "é", " ", " ", "?", "中", "<s>", "<0x41>", "[x]"]
     texts = ["".join(random.choices(bits, k=random.randrange(12))) for _ in range(500)]
-    small, reference = PieceCodec(spark, tmp_path / "small.model"), SentencePieceProcessor(model_proto=source)
-    encoded, expected = small.encode(pa.array(texts), verify=True), reference.encode(texts)
+    small, processor = PieceCodec(spark, tmp_path / "small.model"), SentencePieceProcessor(model_proto=source)
+    encoded, expected = small.encode(pa.array(texts), verify=True), processor.encode(texts)
     assert [(one["ids"], one["parity"]) for one in encoded.to_pylist()] == [(ids, True) for ids in expected]
-    assert small.decode(encoded.field("ids")).to_pylist() == [reference.decode(ids) for ids in expected]
+    assert small.decode(encoded.field("ids")).to_pylist() == [processor.decode(ids) for ids in expected]
     standalone = PieceModel.parse(source).rebuild()
     assert [standalone.encode(text).ids for text in texts] == expected
-    assert [standalone.decode(ids) for ids in expected if ids] == [reference.decode(ids) for ids in expected if ids]
+    assert [standalone.decode(ids) for ids in expected if ids] == [processor.decode(ids) for ids in expected if ids]
 
 
 def test_parity_exposes_a_wrong_rebuild(spark, monkeypatch):

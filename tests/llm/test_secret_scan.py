@@ -63,7 +63,7 @@ def test_digests_identifiers_and_long_words_are_not_taken_for_random(spark):
 
 
 def test_a_secret_at_the_end_of_a_very_long_text_is_found(spark):
-    filler = "é " * 800_000
+    filler = "é " * 800_000 + "thequickbrownfox" * 100_000 + " "
     assert spans_of(spark, [f"{filler}passwd=made-up-value"]) == [[("assign", len(filler), len(filler) + 20)]]
 
 
