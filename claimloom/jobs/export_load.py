@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.errors import DataQualityError
@@ -30,6 +30,12 @@ def rejects_folder(feed: str) -> str:
     return f"{feed}/_rejects"
 
 
+def export_folders(spark: SparkSession, feed: str) -> list[str]:
+    """The folder of each load of exports, in order."""
+    names = [name for name in files.list_names(spark, feed) if name.startswith("export_")]
+    return [f"{feed}/{name}" for name in sorted(names, key=len)]
+
+
 def _choose_first_stamp(wanted: str | None, greatest: str | None, now: str | None) -> str:
     if wanted is None:
         following = greatest and (datetime.fromisoformat(greatest) + timedelta(minutes=1)).isoformat()

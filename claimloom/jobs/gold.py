@@ -64,19 +64,18 @@ def build_gold(silver: YearTable, enrollment: DataFrame, lookups: Lookups, gold:
     built side by side, and a failure ends the build before anything downstream of it starts.
     """
     require_salt(gold.spark, salt, silver.path)
-    stored_claims = silver.read()
-    quality.require_passed(quality.patient_id_tests(stored_claims, enrollment, salt))
+    claims = staged_claims(silver.read())
+    quality.require_passed(quality.patient_id_tests(claims, enrollment, salt))
     adopt_salt(gold.spark, salt, *(gold[name].path for name in SCORING_TABLES))
     with workspace(gold.spark) as keep:
 
-        def claims_side() -> DataFrame:
-            claims = gold.store("stage_claims", staged_claims(stored_claims))
+        def find_sets() -> DataFrame:
             return keep(condition_sets(conditions(claims, lookups.crosswalk, lookups.hierarchy)))
 
-        def enrollment_side() -> DataFrame:
+        def store_people() -> DataFrame:
             return gold.store("patient_demographics", demographics(_store_beneficiaries(enrollment, gold, salt)))
 
-        sets, people = run_together(gold.spark, claims_side, enrollment_side)
+        sets, people, _ = run_together(gold.spark, find_sets, store_people, lambda: gold.store("stage_claims", claims))
         found = active_conditions(sets)
         run_together(
             gold.spark,

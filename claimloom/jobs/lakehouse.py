@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.jobs.export_load import load_export
+from claimloom.jobs.export_load import export_folders, load_export
 from claimloom.jobs.gold import SCORING_TABLES, build_gold, store_labels
 from claimloom.jobs.refresh import refresh_gold
 from claimloom.jobs.silver import build_silver, merge_records
@@ -121,15 +121,16 @@ def run_lakehouse(
 def _land_pull(lake: Lake) -> None:
     """Land the exported records that no pull holds yet as numbered pages, spelled as the vendor spells them."""
     pull, earlier = next_delivery(lake.spark, lake.bronze_claims, "export_pull")
-    number, landed = F.col("feed_seq"), earlier.get("last_number", 0)
-    records = read_feed(lake.spark, lake.bronze_exports).where(number > landed)
-    if (last_number := records.agg(F.max(number)).first()[0]) is None:
+    loads = export_folders(lake.spark, lake.bronze_exports)
+    if not (waiting := loads[earlier.get("loads", 0) :]):
         return
+    records, number = read_feed(lake.spark, waiting), F.col("feed_seq")
+    landed = records.agg(F.min(number)).first()[0] - 1
     fields = {name: vendor_spelling(name) for name in records.columns if name not in ("file_id", "feed_seq")}
     line = F.expr(f"to_json(struct({', '.join(f'{quoted(name)} AS {quoted(fields[name])}' for name in fields)}))")
     paged = records.select(number, F.ceil((number - landed) / MAX_PAGE_SIZE).alias("page"), line.alias("line"))
     writer = paged.repartition("page").sortWithinPartitions("page", number).drop(number).write.partitionBy("page")
-    notes = {"last_number": last_number, "fields": [*fields.values(), ARRIVAL]}
+    notes = {"loads": len(loads), "fields": [*fields.values(), ARRIVAL]}
     land(lake.spark, lake.bronze_claims, pull, writer.text, notes)
 
 

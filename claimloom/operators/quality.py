@@ -89,22 +89,21 @@ def profile_mart(mart: DataFrame) -> DataFrame:
 
 def relation_counts(relations: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Rows and patients per year, and in ``all``, of each named table and its year column."""
-    labelled = _stacked(
-        rows.select(
-            F.lit(name).alias("relation_name"),
-            F.explode(F.array(F.col(year).cast("string"), F.lit("all"))).alias("year_label"),
-            PATIENT,
-            F.lit(1).alias("rows"),
-        )
-        for name, (rows, year) in relations.items()
-    )
-    totals = [{"relation_name": name, "year_label": "all"} for name in relations]
-    totals_of_nothing = small_table(labelled.sparkSession, totals, "relation_name string, year_label string")
-    return (
-        labelled.unionByName(totals_of_nothing, allowMissingColumns=True)
-        .groupBy("relation_name", "year_label")
-        .agg(F.count("rows").alias("row_count"), F.count_distinct(PATIENT).alias("patient_count"))
+    rows = _stacked(
+        table.select(F.lit(name).alias("relation_name"), F.col(year).cast("string").alias("year"), PATIENT)
+        for name, (table, year) in relations.items()
     )
+    # A patient is shuffled once per table, with the set of their years. Rows are counted without reading an id.
+    patients = rows.dropna(subset=PATIENT).groupBy("relation_name", PATIENT).agg(F.collect_set("year").alias("years"))
+    names = small_table(rows.sparkSession, [{"relation_name": name} for name in relations], "relation_name string")
+    parts = [
+        patients.selectExpr("relation_name", "years", "0 AS rows", "1 AS patients"),
+        rows.groupBy("relation_name", "year").count().selectExpr("relation_name", "array(year)", "count", "0"),
+        names.selectExpr("relation_name", "array()", "0", "0"),
+    ]
+    labelled = reduce(DataFrame.union, parts).withColumn("year_label", F.explode(F.array_append("years", "all")))
+    totals = F.sum("rows").alias("row_count"), F.sum("patients").alias("patient_count")
+    return labelled.groupBy("relation_name", "year_label").agg(*totals)
 
 
 def join_overlap(claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:

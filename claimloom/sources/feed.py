@@ -101,7 +101,7 @@ def distinct_names(listed: DataFrame) -> list[str]:
     return sorted(name for (name,) in names)
 
 
-def _survey(spark: SparkSession, path: str | list[str], file_format: str, found: StructType) -> list[str]:
+def _find_fields(spark: SparkSession, path: str | list[str], file_format: str, found: StructType) -> list[str]:
     """The names of all fields in the files, and ``ARRIVAL`` if a record has no number."""
     if file_format == "parquet":
         numbers = _from_parquet(spark.read, path, Spellings(FEED_FIELDS), found).select("feed_seq")
@@ -123,11 +123,11 @@ def _survey(spark: SparkSession, path: str | list[str], file_format: str, found:
 def _load(
     spark: SparkSession, reader: Reader, path: str | list[str], file_format: str, extra_fields: Sequence[str] | None
 ) -> DataFrame:
-    is_stream, is_surveyed = isinstance(reader, DataStreamReader), extra_fields is None
-    found = _parquet_schema(spark, path) if is_surveyed and file_format == "parquet" else StructType()
-    if is_surveyed:
-        extra_fields = _survey(spark, path, file_format, found) or [ARRIVAL] * is_stream
-    fields, is_guarded = Spellings([*_USUAL_SPELLINGS, *extra_fields]), is_stream and is_surveyed
+    is_stream, is_discovered = isinstance(reader, DataStreamReader), extra_fields is None
+    found = _parquet_schema(spark, path) if is_discovered and file_format == "parquet" else StructType()
+    if is_discovered:
+        extra_fields = _find_fields(spark, path, file_format, found) or [ARRIVAL] * is_stream
+    fields, is_guarded = Spellings([*_USUAL_SPELLINGS, *extra_fields]), is_stream and is_discovered
     if file_format == "parquet":
         rows = _from_parquet(reader, path, fields, found)
     elif file_format == "json":
