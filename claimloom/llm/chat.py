@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,10 @@ from pyspark.sql.types import StructType
 
 from claimloom.llm.batches import SLICE_BYTES, readable
 from claimloom.llm.chat_template import ChatTemplate, Flattener, parse_turns, typed_part, unescape
+from claimloom.llm.frames import Lookup
+from claimloom.session import stored
 
-FORMATTED = """first_turn long, sequence long, n_turns long, text string,
+FORMATTED = """first_turn long, sequence long, is_whole boolean, n_turns long, text string,
     loss_spans array<struct<start: long, end: long>>,
     attachments array<struct<kind: string, uri: string, turn: long, start: long, tokens: long>>,
     attachment_tokens long"""
@@ -46,14 +49,23 @@ def _map_rows(rows: DataFrame, function: Callable[[Iterable[dict]], Iterator[dic
     return rows.mapInArrow(over_batches, schema)
 
 
-def _flatten(messages: Iterable[dict], template: ChatTemplate, segment_chars: int) -> Iterator[Flattener]:
+def _flatten(messages: Iterable[dict], template: ChatTemplate, segment_chars: int) -> Iterator[tuple[Flattener, bool]]:
+    """The messages in segments of bounded length, each with whether it is the last."""
     segment = Flattener(template)
     for message in messages:
         if segment.length >= segment_chars:
-            yield segment
+            yield segment, False
             segment = Flattener(template)
         segment.add_turn(message["turn"], message["role"], map(typed_part, filter(None, message["parts"] or [])))
-    yield segment
+    yield segment, True
+
+
+def _in_blocks(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """Add ``is_long``, and a ``block`` that cuts long conversations by turn number and leaves the others whole."""
+    keyed = turns.withColumn("key", F.xxhash64("conv_id"))
+    long = keyed.groupBy("key").agg((F.count("*") > segment_turns).alias("is_long")).where("is_long")
+    marked = Lookup.of(stored(long)).join_to(keyed, "key", "left", ["turn"]).drop("key")
+    return marked.withColumn("block", F.when(F.col("is_long"), F.floor(F.col("turn") / segment_turns)))
 
 
 def format_conversations(
@@ -69,22 +81,23 @@ def format_conversations(
     and the ``attachments`` in order of their placeholders, with the tokens that each expands to. Positions
     count code points.
 
-    An ordinary conversation is one row. A long one is cut between turns, at multiples of ``segment_turns``
-    and after ``segment_chars``, so that no task needs all of it. Its rows follow each other by ``first_turn``
-    (null last) and ``sequence``.
+    An ordinary conversation is one row, marked ``is_whole``. One with over ``segment_turns`` turns is cut at
+    multiples of that number, so that many tasks share it, and any is cut after ``segment_chars``. Cuts lie
+    between turns, and the rows follow each other by ``first_turn`` (null last) and ``sequence``.
 
-    Turns without a number come last, in a row of their own. Ties are ordered by role and parts, and repeated
-    rows are all kept. A null role, text or list of parts is empty, null parts are skipped, and rows without a
-    ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives no rows.
+    Turns without a number come last. Ties are ordered by role and parts, and repeated rows are all kept. A
+    null role, text or list of parts is empty, null parts are skipped, and rows without a ``conv_id`` form one
+    conversation. Other columns are ignored, and an empty table gives no rows.
     """
 
     def format_rows(rows: Iterable[dict]) -> Iterator[dict]:
-        for (conv_id, _), block in groupby(rows, lambda row: (row["conv_id"], row["block"])):
-            for sequence, segment in enumerate(_flatten(block, template, segment_chars)):
+        for (conv_id, is_long, _), block in groupby(rows, itemgetter("conv_id", "is_long", "block")):
+            for sequence, (segment, is_last) in enumerate(_flatten(block, template, segment_chars)):
                 yield {
                     "conv_id": conv_id,
                     "first_turn": segment.turns[0],
                     "sequence": sequence,
+                    "is_whole": is_last and not sequence and not is_long,
                     "n_turns": len(segment.turns),
                     "text": "".join(segment.pieces),
                     "loss_spans": segment.loss_spans,
@@ -93,8 +106,8 @@ def format_conversations(
                 }
 
     turns = messages.select("conv_id", F.col("turn").cast("long"), readable("role").alias("role"), "parts")
-    blocks = turns.withColumn("block", F.floor(F.col("turn") / segment_turns)).repartition("conv_id", "block")
-    order = ["conv_id", F.asc_nulls_last("block"), "turn", "role", "parts"]
+    blocks = _in_blocks(turns, segment_turns).repartition("conv_id", "block")
+    order = ["conv_id", F.asc_nulls_last("block"), F.asc_nulls_last("turn"), "role", "parts"]
     return _map_rows(blocks.sortWithinPartitions(*order), format_rows, FORMATTED)
 
 
@@ -102,12 +115,12 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
     """Read each conversation back from its formatted text, for comparison with its source.
 
     ``turns_sha256`` digests the role, a line break, the content and a line break of each turn. ``loss_sha256``
-    and ``loss_chars`` describe all text under the loss mask, unescaped. A digest is sequential by nature, so a
-    conversation's rows stream past one task, which holds one of them at a time.
+    and ``loss_chars`` describe all text under the loss mask, unescaped. Whole conversations are read where they
+    lie. A digest is sequential by nature, so the rows of a cut one stream past one task, one at a time.
     """
 
     def audit(rows: Iterable[dict]) -> Iterator[dict]:
-        for conv_id, segments in groupby(rows, lambda row: row["conv_id"]):
+        for conv_id, segments in groupby(rows, itemgetter("conv_id")):
             of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
             counts = Counter()
             for segment in segments:
@@ -124,4 +137,5 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
             yield dict(conv_id=conv_id, turns_sha256=of_turns.hexdigest(), loss_sha256=of_loss.hexdigest(), **counts)
 
     order = ["conv_id", F.asc_nulls_last("first_turn"), "sequence"]
-    return _map_rows(formatted.repartition("conv_id").sortWithinPartitions(*order), audit, AUDIT)
+    cut = formatted.where(~F.col("is_whole")).repartition("conv_id").sortWithinPartitions(*order)
+    return _map_rows(formatted.where("is_whole"), audit, AUDIT).union(_map_rows(cut, audit, AUDIT))

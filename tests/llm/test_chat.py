@@ -76,11 +76,14 @@ def test_a_long_conversation_is_cut_into_rows_that_read_back_as_a_whole(spark):
 
 def test_ties_repeats_and_nulls_have_a_fixed_order(spark):
     rows = [(None, None, "user", "z"), (None, 0, "user", "b"), (None, 0, "user", "a"), (None, 0, None, None)]
-    found = rows_of(formatted(spark, [*rows, rows[1]]), "conv_id", "first_turn", "text")
-    assert [(conv_id, first_turn, parse_turns(text)) for conv_id, first_turn, text in found] == [
-        (None, None, [("user", "z")]),
-        (None, 0, [("", ""), ("user", "a"), ("user", "b"), ("user", "b")]),
-    ]
+    ((conv_id, is_whole, text),) = rows_of(formatted(spark, [*rows, rows[1]]), "conv_id", "is_whole", "text")
+    assert (conv_id, is_whole, parse_turns(text)) == (None, True, [("", ""), *(("user", said) for said in "abbz")])
+
+
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
+    whole = formatted(spark, [(1, 10**12, "assistant", "b"), (1, -5, "user", "a")])
+    assert whole.count() == 1
+    assert rows_of(audit_formatted(whole), "turns_sha256", "loss_chars") == [(digest("user\na\nassistant\nb\n"), 1)]
 
 
 def test_an_empty_table_gives_no_rows(spark):
