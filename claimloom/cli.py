@@ -55,6 +55,7 @@ Handler = Callable[[SparkSession, Arguments], None]
 _OPTIONS = {
     "feed": {"help": "file or folder of raw claim records"},
     "format": {"help": "format of the claim records", "choices": FEED_FORMATS, "default": "parquet"},
+    "extra-fields": {"help": "read just these further fields, with no pass to find all", "nargs": "*", "default": None},
     "without-fields": {"help": "further fields of the feed to keep out of Silver", "nargs": "*", "default": ()},
     "export": {"help": "CSV file or folder of claims without record numbers"},
     "first-stamp": {"help": "yyyy-MM-ddTHH:mm:ss of the first record; else it follows the last", "default": None},
@@ -92,7 +93,7 @@ _OPTIONS = {
     "statement": {"help": "a Spark SQL query"},
     "save": {"help": "new folder for the whole result as Parquet; else its first rows are shown", "default": None},
 }
-_FEED = ("feed", "format")
+_FEED = ("feed", "format", "extra-fields")
 _SILVER = ("silver", "without-fields", "salt-file")
 _STREAM = (*_FEED, "progress", "interval", "files-per-batch")
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -121,12 +122,19 @@ def _now() -> str:
     return datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="seconds")
 
 
+def _extra_fields(args: Arguments) -> list[str] | None:
+    if args.extra_fields is None:
+        return None
+    log.warning("Any further fields but %s are left out", args.extra_fields)
+    return [*args.extra_fields, *map(str.upper, args.extra_fields), schemas.ARRIVAL]
+
+
 def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_feed(spark, args.feed, args.format)
+    return read_feed(spark, args.feed, args.format, _extra_fields(args))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> tuple[DataFrame, Progress]:
-    feed = stream_feed(spark, args.feed, args.format, files_per_batch=args.files_per_batch)
+    feed = stream_feed(spark, args.feed, args.format, _extra_fields(args), args.files_per_batch)
     return feed, Progress(args.progress, args.interval)
 
 

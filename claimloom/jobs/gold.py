@@ -72,17 +72,22 @@ def build_gold(silver: YearTable, enrollment: DataFrame, lookups: Lookups, gold:
         def find_sets() -> DataFrame:
             return keep(condition_sets(conditions(claims, lookups.crosswalk, lookups.hierarchy)))
 
-        def store_people() -> DataFrame:
+        def claims_side() -> DataFrame:
+            sets, _ = run_together(gold.spark, find_sets, lambda: gold["stage_claims"].replace_all(claims))
+            # Put in the tables' order while they are narrow, the rows needn't be sorted at their full width.
+            ordered = sets.sortWithinPartitions("claim_year", PATIENT)
+            run_together(
+                gold.spark,
+                lambda: gold["condition_flags"].replace_all(as_flags(ordered, "shown")),
+                lambda: gold["condition_flags_suppressed"].replace_all(as_flags(ordered, "active")),
+            )
+            return sets
+
+        def enrollment_side() -> DataFrame:
             return gold.store("patient_demographics", demographics(_store_beneficiaries(enrollment, gold, salt)))
 
-        sets, people, _ = run_together(gold.spark, find_sets, store_people, lambda: gold.store("stage_claims", claims))
-        found = active_conditions(sets)
-        run_together(
-            gold.spark,
-            lambda: gold["condition_flags"].replace_all(as_flags(sets, "shown")),
-            lambda: gold["condition_flags_suppressed"].replace_all(as_flags(sets, "active")),
-            lambda: gold["patient_risk_scores"].replace_all(risk_scores(people, found, lookups.weights)),
-        )
+        sets, people = run_together(gold.spark, claims_side, enrollment_side)
+        gold["patient_risk_scores"].replace_all(risk_scores(people, active_conditions(sets), lookups.weights))
     log.info("Built %s in %s", ", ".join(SCORING_TABLES), gold.folder)
 
 

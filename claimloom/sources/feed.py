@@ -1,6 +1,7 @@
 """The claims feed as Parquet, CSV or JSON lines, with whatever fields its files hold, in either letter case."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ MAX_FIELDS = 2000
 
 _USUAL_SPELLINGS = [spelling for name in FEED_FIELDS for spelling in (name, name.upper())]
 _ORIGIN = ["_metadata.file_path AS _file", "_metadata.file_modification_time AS _modified"]
+_LOCATION = ["_file", "_modified", "_block", "_place"]
 _RESTART = "has fields, or lacks record numbers, unlike the files at the stream's start; start it again to take them"
 
 Reader = DataFrameReader | DataStreamReader
@@ -59,7 +61,7 @@ def _from_json(lines: DataFrame, fields: Spellings, is_guarded: bool) -> DataFra
     # Filters aren't pushed through a generator, so each line is parsed once.
     records = placed.select("*", F.inline(F.array(parsed.cast(f"struct<{fields.by_position}, _damage string>"))))
     sound = _require(records, F.col("_damage").isNull(), "has a line that isn't a JSON object; read it as pages")
-    return sound.selectExpr("_file", "_modified", "_block", "_place", *fields.merged())
+    return sound.selectExpr(*_LOCATION, *fields.merged())
 
 
 def _from_csv(records: DataFrame, fields: Spellings, is_guarded: bool) -> DataFrame:
@@ -77,14 +79,14 @@ def _from_csv(records: DataFrame, fields: Spellings, is_guarded: bool) -> DataFr
 
 
 def _from_parquet(reader: Reader, path: str | list[str], fields: Spellings, found: StructType) -> DataFrame:
-    """Columns are read with the types that were ``found`` in the files, and then made text."""
+    """Columns are read with the types that were ``found`` in the files, and all but the number are then made text."""
     by_column = Spellings(name.lower() for name in fields.all)
-    types = {field.name.lower(): field for field in found}
-    declared = StructType.fromDDL(feed_schema(further_fields(by_column.all)))
-    rows = reader.schema(StructType([types.get(field.name, field) for field in declared]))
-    texts = (f"CAST({quoted(name)} AS STRING) AS _{place}" for place, name in enumerate(by_column.all))
-    located = rows.load(path, "parquet", recursiveFileLookup=True).selectExpr(*_ORIGIN, "_metadata.row_index", *texts)
-    return located.selectExpr("_file", "_modified", "0 AS _block", "row_index AS _place", *by_column.merged())
+    declared, types = StructType.fromDDL(feed_schema(further_fields(by_column.all))), {f.name.lower(): f for f in found}
+    schema = StructType([types.get(field.name, field) for field in declared])
+    values = (f"try_cast({quoted(f.name)} AS {f.dataType.simpleString()}) AS _{n}" for n, f in enumerate(declared))
+    rows = reader.load(path, "parquet", schema, recursiveFileLookup=True)
+    located = rows.selectExpr(*_ORIGIN, "0 AS _block", "_metadata.row_index AS _place", *values)
+    return located.selectExpr(*_LOCATION, *by_column.merged())
 
 
 def _parquet_schema(spark: SparkSession, path: str | list[str]) -> StructType:
@@ -101,49 +103,53 @@ def distinct_names(listed: DataFrame) -> list[str]:
     return sorted(name for (name,) in names)
 
 
-def _find_fields(spark: SparkSession, path: str | list[str], file_format: str, found: StructType) -> list[str]:
-    """The names of all fields in the files, and ``ARRIVAL`` if a record has no number."""
-    if file_format == "parquet":
-        numbers = _from_parquet(spark.read, path, Spellings(FEED_FIELDS), found).select("feed_seq")
-        names = found.names + ([] if numbers.where("feed_seq IS NULL").isEmpty() else [ARRIVAL])
-    else:
-        if file_format == "json":
-            rows = _json_lines(spark.read, path).select(F.from_json("value", "map<string,string>").alias("record"))
-            listed, number = F.map_keys("record"), F.coalesce("record.feed_seq", "record.FEED_SEQ")
-        else:
-            rows = csv_records.read_records(spark, path).where("record_no > 0")
-            listed, number = F.col("header"), csv_records.field_named("FEED_SEQ")
-        unnumbered = F.when(number.try_cast("bigint").isNull(), F.array_append(listed, ARRIVAL))
-        names = distinct_names(rows.select(F.coalesce(unnumbered, listed).alias("names")))
+def _listed_fields(rows: DataFrame, names: Column, number: Column) -> list[str]:
+    """The names of all fields of the rows, and ``ARRIVAL`` if one has no number."""
+    unnumbered = F.when(number.try_cast("bigint").isNull(), F.array_append(names, ARRIVAL))
+    return distinct_names(rows.select(F.coalesce(unnumbered, names).alias("names")))
+
+
+def _spellings_found(names: list[str], path: str | list[str], is_stream: bool) -> Spellings:
+    """The usual fields and those found. A stream that has seen no file yet prepares for records without numbers."""
     if names and not set(RAW_KEY) & {name.lower() for name in names}:
         raise DataQualityError(f"no record in {path} has a field {' or '.join(RAW_KEY)}")
-    return names
+    return Spellings([*_USUAL_SPELLINGS, *([ARRIVAL] if is_stream and not names else names)])
+
+
+def _located(
+    spark: SparkSession, reader: Reader, path: str | list[str], file_format: str, named: Spellings | None
+) -> DataFrame:
+    """The records with their ``_LOCATION``. Unless their fields are ``named``, a first pass finds them."""
+    is_stream = isinstance(reader, DataStreamReader)
+    is_guarded, found = is_stream and not named, partial(_spellings_found, path=path, is_stream=is_stream)
+    if file_format == "json":
+        if not named:
+            maps = _json_lines(spark.read, path).select(F.from_json("value", "map<string,string>").alias("record"))
+            named = found(_listed_fields(maps, F.map_keys("record"), F.coalesce("record.feed_seq", "record.FEED_SEQ")))
+        return _from_json(_json_lines(reader, path), named, is_guarded)
+    if file_format == "csv":
+        present = csv_records.read_records(spark, path).where("record_no > 0")
+        named = named or found(_listed_fields(present, F.col("header"), csv_records.field_named("FEED_SEQ")))
+        return _from_csv(csv_records.stream_records(reader, path) if is_stream else present, named, is_guarded)
+    schema = StructType() if named else _parquet_schema(spark, path)
+    if not named:
+        unnumbered = _from_parquet(spark.read, path, Spellings(FEED_FIELDS), schema).where("feed_seq IS NULL")
+        named = found(schema.names + ([] if unnumbered.isEmpty() else [ARRIVAL]))
+    return _from_parquet(reader, path, named, schema)
 
 
 def _load(
     spark: SparkSession, reader: Reader, path: str | list[str], file_format: str, extra_fields: Sequence[str] | None
 ) -> DataFrame:
-    is_stream, is_discovered = isinstance(reader, DataStreamReader), extra_fields is None
-    found = _parquet_schema(spark, path) if is_discovered and file_format == "parquet" else StructType()
-    if is_discovered:
-        extra_fields = _find_fields(spark, path, file_format, found) or [ARRIVAL] * is_stream
-    fields, is_guarded = Spellings([*_USUAL_SPELLINGS, *extra_fields]), is_stream and is_discovered
-    if file_format == "parquet":
-        rows = _from_parquet(reader, path, fields, found)
-    elif file_format == "json":
-        rows = _from_json(_json_lines(reader, path), fields, is_guarded)
-    else:
-        records = csv_records.stream_records(reader, path) if is_stream else csv_records.read_records(spark, path)
-        rows = _from_csv(records, fields, is_guarded)
-
-    rows = rows.withColumn("feed_seq", F.col("feed_seq").try_cast("bigint"))
-    if ARRIVAL in fields.columns:
+    named = None if extra_fields is None else Spellings([*_USUAL_SPELLINGS, *extra_fields])
+    rows = _located(spark, reader, path, file_format, named).withColumn("feed_seq", F.col("feed_seq").try_cast("long"))
+    if ARRIVAL in rows.columns:
         file = file_order(F.col("_file"), parse_stamp(F.col("updated_at")), F.unix_millis("_modified"))
         place = F.when(F.col("feed_seq").isNull(), arrival_key(file, "_block", "_place"))
         rows = rows.withColumn(ARRIVAL, F.coalesce(ARRIVAL, place))
-    elif is_guarded:
+    elif rows.isStreaming and not named:
         rows = _require(rows, F.col("feed_seq").isNotNull(), _RESTART)
-    return rows.drop("_file", "_modified", "_block", "_place")
+    return rows.drop(*_LOCATION)
 
 
 def read_feed(

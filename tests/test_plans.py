@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from claimloom.operators import cleaning, joins
+from claimloom.operators.changes import changed_after
 from claimloom.operators.cleaning import silver_claims
 from claimloom.operators.joins import rows_of_patients
 from claimloom.plans import audits, bronze, dashboards, diagnoses, feed, gold, readmissions, silver
@@ -13,6 +14,7 @@ from claimloom.plans.expected import SQL_FOLDER, expected_sql
 from claimloom.plans.index import named_queries
 from claimloom.plans.tables import open_tables
 from claimloom.sources import pages
+from claimloom.sources.feed import read_feed
 from tests.compare import assert_query_matches_sql, run_ahead
 from tests.samples import SALT, claim, feed_of, setting, without_broadcasts
 
@@ -85,6 +87,13 @@ def test_a_page_is_fetched_by_its_range_of_record_numbers(plan_of):
     assert scans and all("GreaterThan(updated_at" in scan and "LessThanOrEqual(feed_seq" in scan for scan in scans)
 
 
+def test_the_mark_reaches_the_scan_of_a_feed_whose_fields_were_found_in_its_files(plan_of):
+    def delta(spark, data_dir):
+        return read_feed(spark, f"{data_dir}/inpatient_claims.parquet").where(changed_after("2026-01-01T00:00:00"))
+
+    assert "GreaterThan(updated_at" in plan_of(delta)
+
+
 def test_no_plan_shows_the_salt(spark, capsys):
     silver_claims(feed_of(spark, claim(1)), SALT).explain(extended=True)
     assert SALT not in capsys.readouterr().out
