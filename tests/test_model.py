@@ -1,6 +1,8 @@
 """The split, the measures and the readmission model. All tests but one use short ensembles."""
 
 from collections import Counter
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from decimal import Decimal
 from random import Random
 
@@ -35,6 +37,13 @@ def example_rows(count: int) -> list[tuple]:
     return [example(number) for number in range(count)]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def full_fit(spark) -> Iterator[Future]:
+    """A fit with the shipped settings. It is slow but keeps only one core busy, so it runs beside the other tests."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(run_holdout, frame(spark, example_rows(4200), TRAINING_SET))
+
+
 @pytest.fixture(scope="module")
 def examples(spark):
     return frame(spark, example_rows(3000), TRAINING_SET)
@@ -100,15 +109,6 @@ def test_examples_are_merged_only_as_far_as_the_bound_needs_and_all_still_count(
     assert 2500 < len(counts) <= 3000 and max(counts) < 30
 
 
-def test_with_the_shipped_settings_the_model_ranks_about_as_well_as_the_risk_score(spark):
-    shipped = run_holdout(frame(spark, example_rows(4200), TRAINING_SET))
-    model, score = (
-        area_under_curve(rows_of(shipped.holdout, by, "readmitted_30d")) for by in ("probability", "raw_raf_score")
-    )
-    assert shipped.model.trees.getNumTrees == 300
-    assert model > score - 0.03 > 0.8
-
-
 def test_the_settings_reach_the_trees(run):
     trees = run.model.trees
     assert DEFAULT_SETTINGS == BoostingSettings(trees=300, depth=4, learning_rate=0.05, seed=42)
@@ -179,3 +179,12 @@ def test_a_forecast_uses_the_year_before_and_needs_earlier_years_to_learn_from(e
 
     unlearned = forecast_latest_year(scored.where("payment_year > 2023"), labels, SHORT)
     assert rows_of(unlearned, "probability") == [(None,)] * len(expected)
+
+
+def test_with_the_shipped_settings_the_model_ranks_about_as_well_as_the_risk_score(full_fit):
+    shipped = full_fit.result()
+    model, score = (
+        area_under_curve(rows_of(shipped.holdout, by, "readmitted_30d")) for by in ("probability", "raw_raf_score")
+    )
+    assert shipped.model.trees.getNumTrees == 300
+    assert model > score - 0.03 > 0.8
