@@ -15,10 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from claimloom.llm.frames import NARROW_ROW_BYTES, Lookup, Store
 from claimloom.operators.ordering import running_sum, with_preceding
 from claimloom.schemas import quoted
+from claimloom.session import shuffle_partitions, workspace
 
 FIELD_BYTES = 8
+# The rows of one key stay together until they would fill more than this share of a bucket.
+CROWDED_SHARE = 1 / 8
+COPIES_AT_ONCE = 4096
 
 
 def fisher_yates(count: int, random: np.random.Generator) -> list[int]:
@@ -38,19 +43,52 @@ def _digest(records: DataFrame) -> Column:
     return F.xxhash64(*(part for text in _as_text(records) for part in (text.isNull(), text)))
 
 
-def _total_bytes(records: DataFrame) -> int:
+def _row_bytes(records: DataFrame) -> Column:
     fields = zip(_as_text(records), records.schema, strict=True)
     lengths = [F.zeroifnull(F.octet_length(text)) for text, f in fields if not isinstance(f.dataType, NumericType)]
-    return records.agg(F.sum(sum(lengths, F.lit(FIELD_BYTES * len(records.columns)).cast("long")))).first()[0] or 0
+    return sum(lengths, F.lit(FIELD_BYTES * len(records.columns)).cast("long"))
 
 
-def _bucket_offsets(buckets_of_rows: DataFrame, buckets: int) -> DataFrame:
+def _with_own_tickets(rows: DataFrame) -> DataFrame:
+    """Draw a new ``ticket`` for each row. Identical rows travel as one, and are numbered in runs by many tasks."""
+    last = F.col("count") - 1
+    runs = rows.groupBy("ticket", "digest", "record").count()
+    runs = runs.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_AT_ONCE))))
+    numbers = F.sequence("first", F.least(F.col("first") + COPIES_AT_ONCE - 1, last))
+    spread = runs.repartition(shuffle_partitions(rows.sparkSession), "digest", "first")
+    copies = spread.withColumn("copy", F.explode(numbers))
+    return copies.select(F.xxhash64("ticket", "digest", "copy").alias("ticket"), "digest", "record")
+
+
+def _bucket_offsets(counted: DataFrame, buckets: int) -> DataFrame:
     """For each bucket, how many rows lie in the buckets before it and in all of them."""
-    counts = buckets_of_rows.groupBy("bucket").count()
+    counts = counted.groupBy("bucket").agg(F.sum("count").alias("count"))
     blocked = counts.withColumn("block", F.floor(F.col("bucket") / math.isqrt(buckets)))
     return with_preceding(blocked, order=["bucket"], rows=running_sum("count"))
 
 
+def _scatter(
+    records: DataFrame, ticket: Column, min_buckets: int, bucket_bytes: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``record`` with its ``digest``, and the offsets, both partitioned by the bucket that ``ticket`` draws."""
+    rows = records.select(ticket.alias("ticket"), _digest(records).alias("digest"), F.struct("*").alias("record"))
+    sizes = records.select(ticket.alias("ticket"), _row_bytes(records).alias("bytes"))
+    loads = store(sizes.groupBy("ticket").agg(F.count("*").alias("count"), F.sum("bytes").alias("bytes")))
+    is_crowded = (F.col("count") > 1) & (F.col("bytes") > CROWDED_SHARE * bucket_bytes)
+    total_bytes, crowds = loads.agg(F.zeroifnull(F.sum("bytes")), F.count_if(is_crowded)).first()
+    counts = loads.where(~is_crowded).select("ticket", "count")
+    if crowds:
+        crowded = Lookup(loads.where(is_crowded).select("ticket"), crowds * NARROW_ROW_BYTES)
+        dealt = store(_with_own_tickets(crowded.join_to(rows, "ticket", "left_semi", ["digest"])))
+        rows = crowded.join_to(rows, "ticket", "left_anti", ["digest"]).union(dealt)
+        counts = counts.union(dealt.select("ticket", F.lit(1)))
+
+    buckets = max(min_buckets, math.ceil(total_bytes / bucket_bytes))
+    bucket = F.pmod("ticket", F.lit(buckets)).cast("int").alias("bucket")
+    sides = rows.select(bucket, "digest", "record"), _bucket_offsets(counts.select(bucket, "count"), buckets)
+    return tuple(side.repartitionById(buckets, "bucket") for side in sides)
+
+
 def shuffle_into_shards(
     records: DataFrame,
     folder: str,
@@ -65,18 +103,13 @@ def shuffle_into_shards(
     Row counts of shards differ by one at most, and a shard's files in order of name hold its slots in order.
     The same records, seed and bucket size give the same order, however the input is partitioned.
 
-    Every row is kept, with nulls and repeats. Rows with the same ``key`` share a bucket, so it should tell
-    nearly all rows apart; equal texts under different keys scatter like any others. With fewer rows than
-    shards, or none, some shards don't exist. The records are also read to size and count the buckets, so they
-    should be stored.
+    Every row is kept, with nulls and repeats. A row's ``key`` draws its bucket. Rows that would crowd a bucket
+    with one key, or with none, each draw their own, even if they are identical. With fewer rows than shards, or
+    none, some shards don't exist. The records are read once more to size the buckets, so they should be stored.
     """
     if shards < 1 or seed < 0:
         raise ValueError("there must be at least one shard, and the seed can't be negative")
     records = records.drop("shard", "slot")
-    buckets = max(shards, math.ceil(_total_bytes(records) / bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed).cast("long"), *key), F.lit(buckets)).cast("int").alias("bucket")
-    scattered = records.select(bucket, _digest(records).alias("digest"), F.struct("*").alias("record"))
-    offsets = _bucket_offsets(records.select(bucket), buckets)
 
     def shuffle_bucket(rows: pa.Table, offset: pa.Table) -> pa.Table:
         (place,) = offset.to_pylist()
@@ -88,8 +121,10 @@ def shuffle_into_shards(
         shard = np.searchsorted(firsts, position, "right").astype(np.int32) - 1
         return pa.table({"record": rows["record"].take(order), "slot": position - firsts[shard], "shard": shard})
 
-    left, right = (side.repartitionById(buckets, "bucket").groupBy("bucket") for side in (scattered, offsets))
-    schema = StructType().add("record", records.schema).add("slot", "long").add("shard", "integer")
-    placed = left.cogroup(right).applyInArrow(shuffle_bucket, schema).select("record.*", "slot", "shard")
-    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder, compression="zstd")
+    with workspace(records.sparkSession) as store:
+        scattered, offsets = _scatter(records, F.xxhash64(F.lit(seed).cast("long"), *key), shards, bucket_bytes, store)
+        schema = StructType().add(scattered.schema["record"]).add("slot", "long").add("shard", "integer")
+        by_bucket = scattered.groupBy("bucket").cogroup(offsets.groupBy("bucket"))
+        placed = by_bucket.applyInArrow(shuffle_bucket, schema).select("record.*", "slot", "shard")
+        placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder, compression="zstd")
     return records.sparkSession.read.schema(placed.schema).parquet(folder)

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from claimloom.llm import sharding
 from claimloom.llm.sharding import fisher_yates, shuffle_into_shards
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents_of, with_clashes
-from tests.samples import data_files, frame, rows_of
+from tests.samples import data_files, frame, rows_of, without_broadcasts
 
 
 def order_of(written) -> list[int]:
@@ -49,6 +50,24 @@ def test_odd_and_repeated_rows_are_all_written_unchanged(spark, tmp_path):
     assert rows_of(written, "shard", "slot") == [(shard, slot) for shard in range(3) for slot in range(8)]
 
 
+def test_no_bucket_has_to_hold_a_crowded_key_or_a_flood_of_one_row(spark, tmp_path, monkeypatch):
+    def within_memory(count: int, random: np.random.Generator) -> list[int]:
+        if count > 400:
+            raise MemoryError(f"a bucket of {count} rows")
+        return fisher_yates(count, random)
+
+    monkeypatch.setattr(sharding, "fisher_yates", within_memory)
+    rows = [(7, "one row")] * 5000 + [(doc_id, f"text {n}") for n in range(1000) for doc_id in (None, n)]
+    records = frame(spark, rows, "doc_id long, text string")
+    written = shuffle_into_shards(records, str(tmp_path / "first"), 4, bucket_bytes=6000)
+    assert Counter(map(tuple, written.select("doc_id", "text").collect())) == Counter(rows)
+    assert rows_of(written, "shard", "slot") == [(shard, slot) for shard in range(4) for slot in range(1750)]
+
+    with without_broadcasts(spark):
+        again = shuffle_into_shards(records.repartition(3), str(tmp_path / "again"), 4, bucket_bytes=6000)
+    assert set(again.collect()) == set(written.collect())
+
+
 @pytest.mark.parametrize("count", [0, 2])
 def test_fewer_rows_than_shards_leave_shards_out(spark, tmp_path, count):
     written = shuffle_into_shards(documents_of(spark, ["text"] * count), str(tmp_path / "shards"), 4)
