@@ -101,7 +101,7 @@ class PieceCodec:
         def normalized_by(normalize: Callable[[str], str]) -> pa.Array:
             return pa.array([normalize(text.as_py()).replace(METASPACE, " ").encode() for text in texts], pa.string())
 
-        normalized = normalized_by(self._normalizer.normalize_str)
+        normalized = normalized_by(self._normalizer)
         stretches, spellings = self._stretches(normalized)
         encoded, differs = self._encode_stretches(spellings, verify)
         per_stretch = encoded.take(stretches.values)

@@ -2,12 +2,14 @@
 
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from claimloom.llm.character_map import CharacterMap
+
 METASPACE = "▁"
 
 # The kinds of pieces and of models, as the file numbers them.
@@ -67,7 +69,7 @@ class PieceModel:
     def parse(cls, data: bytes) -> "PieceModel":
         """Refuses word and character models, and those that don't mark a space at the start of the next piece."""
         top = list(_fields(data))
-        trainer, normalizer = (dict(_fields(dict(top).get(number, b""))) for number in (2, 3))
+        trainer, normalizer = (dict(_fields(b"".join(part for n, part in top if n == number))) for number in (2, 3))
         entries = [dict(_fields(value)) for number, value in top if number == 1]
         algorithm, marks_word_ends, escapes_spaces = trainer.get(3, UNIGRAM), trainer.get(24), normalizer.get(5, 1)
         if not entries or algorithm not in (UNIGRAM, BPE) or marks_word_ends or not escapes_spaces:
@@ -93,15 +95,21 @@ class PieceModel:
             for text, _, kind in self.pieces
         ]
 
-    def normalizer(self) -> normalizers.Normalizer:
-        """All that happens to a text before its spaces become metaspace marks."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+    def _spacing(self) -> normalizers.Normalizer:
+        steps = []
         if self.removes_extra_spaces:
             steps.append(normalizers.Replace(Regex(rf"\A +|[ {METASPACE}]+\z|(?<= ) +"), ""))
         if self.adds_dummy_prefix:
             steps.append(normalizers.Prepend(" "))
         return normalizers.Sequence(steps)
 
+    def normalizer(self) -> Callable[[str], str]:
+        """All that happens to a text before its spaces become metaspace marks."""
+        characters, spacing = CharacterMap(self.character_map, self.texts_of(USER_DEFINED)), self._spacing()
+        # A text of which the rules leave nothing keeps its prefix, unless that is trimmed as well.
+        if_emptied = " " if self.adds_dummy_prefix and not self.removes_extra_spaces else ""
+        return lambda text: text and (spacing.normalize_str(characters.apply(text)) or if_emptied)
+
     def _unigram(self, names: list[str], unknown: int) -> models.Model:
         """User-defined pieces outscore any other way to write them. Text that spells a byte piece never wins."""
         normal = [piece.score for piece in self.pieces if piece.kind == NORMAL]
@@ -134,14 +142,16 @@ class PieceModel:
     def rebuild(self, normalizing: bool = True) -> Tokenizer:
         """A tokenizer that gives the model's ids, and can be saved and used without SentencePiece.
 
-        Without ``normalizing``, it is for text that has been through ``normalizer`` already.
+        Without ``normalizing``, it is for text that has been through ``normalizer`` already. Only that way is
+        exact for a model with a character map, which the library applies differently to combining marks.
         """
         # Normalized text has no space left, so a space in its name keeps text from ever matching a piece.
         names = [f" {text}" if kind in (UNKNOWN, CONTROL, UNUSED) else text for text, _, kind in self.pieces]
         unknown = [piece.kind for piece in self.pieces].index(UNKNOWN)
         tokenizer = Tokenizer((self._unigram if self.algorithm == UNIGRAM else self._byte_pairs)(names, unknown))
         marker = normalizers.Replace(" ", METASPACE)
-        tokenizer.normalizer = normalizers.Sequence([self.normalizer(), marker]) if normalizing else marker
+        mapping = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+        tokenizer.normalizer = normalizers.Sequence([*mapping, self._spacing(), marker]) if normalizing else marker
         if self.algorithm == BPE and (symbols := sorted(self.texts_of(USER_DEFINED), key=len, reverse=True)):
             # What lies between two symbols is looked up whole as well, so it mustn't spell a byte piece.
             cuts = "|".join(map(re.escape, symbols)), r"\A<(?=0x[0-9A-F]{2}>\z)"

@@ -6,7 +6,7 @@ from random import Random
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from claimloom.llm import piece_model
 from claimloom.llm.piece_codec import PieceCodec, decode_ids, encode_texts
@@ -84,6 +84,19 @@ def test_other_kinds_of_model_are_rebuilt_too(spark, tmp_path, algorithm, rules)
     assert [standalone.decode(ids) for ids in expected if ids] == [processor.decode(ids) for ids in expected if ids]
 
 
+@pytest.mark.parametrize(("rule", "trims"), [("nmt_nfkc", False), ("nmt_nfkc_cf", True)])
+def test_a_character_map_is_applied_by_its_longest_rules(spark, tmp_path, rule, trims):
+    rules = message({3: SentencePieceNormalizer(rule_name=rule).serialized_normalizer_spec()})
+    source, random = small_model(UNIGRAM, True, True, trims) + rules, Random(6)
+    (tmp_path / "mapping.model").write_bytes(source)
+    marks = "\u0301\u0323\u1100\u1161\u11a8\uff76\uff9e\u200b\xa0\xa8"
+    bits = [*"abAé ﬁＡ①▁\t\r\n\0\x01", *marks, "[x]", "[X]", *filter(None, ODD_TEXTS)]
+    texts = [*bits, *("".join(random.choices(bits, k=random.randrange(8))) for _ in range(3000))]
+    encoded = PieceCodec(spark, tmp_path / "mapping.model").encode(pa.array(texts), verify=True)
+    expected = SentencePieceProcessor(model_proto=source).encode(texts)
+    assert [(one["ids"], one["parity"]) for one in encoded.to_pylist()] == [(ids, True) for ids in expected]
+
+
 def test_parity_exposes_a_wrong_rebuild(spark, monkeypatch):
     model = PieceModel.parse(vocabulary_path(MODEL).read_bytes())
     wrong = replace(model, pieces=[piece._replace(score=-piece.score) for piece in model.pieces])
