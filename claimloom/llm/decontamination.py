@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from claimloom.llm.batches import bounds_of, count_between, map_texts, owners_of, readable
+from claimloom.llm.frames import NARROW_ROW_BYTES, Lookup, unused_name
 from claimloom.llm.words import (
     InvertedIndex,
     Runs,
@@ -35,6 +36,7 @@ from claimloom.session import stored
 SMALLEST_PARTITION = 8
 # About what the MinHash values of one item take in the index.
 ITEM_BYTES = 2048
+DIGEST_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -166,7 +168,17 @@ def find_contamination(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
-    """The rows, unchanged, in whose ``text`` ``find_contamination`` finds no item. Nothing is shuffled."""
-    for number, matches in enumerate(_passes(benchmark, search)):
-        documents = (stored(documents) if number else documents).where(F.size(matches) == 0)
-    return documents
+    """The rows, unchanged, in whose ``text`` ``find_contamination`` finds no item.
+
+    The last pass is a filter, so a benchmark that needs only one shuffles nothing. Earlier passes store just the
+    digests of the texts that they find, never a copy of the corpus.
+    """
+    name, passes, found = unused_name(documents, "digest"), _passes(benchmark, search), []
+    digest, matches = F.unhex(F.sha2(readable("text"), 8 * DIGEST_BYTES)), next(passes)
+    for following in passes:
+        found.append(stored(documents.where(F.size(matches) > 0).select(digest.alias(name)).distinct()))
+        matches = following
+    if found:
+        leaked = Lookup.of(reduce(DataFrame.union, found), NARROW_ROW_BYTES + DIGEST_BYTES)
+        documents = leaked.join_to(documents.withColumn(name, digest), name, "left_anti", ["doc_id"]).drop(name)
+    return documents.where(F.size(matches) == 0)

@@ -5,9 +5,11 @@ from random import Random
 
 import pytest
 
+from claimloom.llm import decontamination
 from claimloom.llm.decontamination import ContainmentSearch, drop_contaminated, find_contamination
+from claimloom.session import stored
 from tests.llm.corpus import ODD_TEXTS, by_id, documents_of, prose, with_clashes, words_of
-from tests.samples import frame, rows_of
+from tests.samples import frame, rows_of, without_broadcasts
 
 BENCHMARK = "item_id long, text string"
 
@@ -63,6 +65,18 @@ def test_repeats_count_once_null_ids_stay_null_and_other_columns_do_no_harm(spar
     assert by_id(drop_contaminated(documents, benchmark)) == by_id(documents.where("doc_id = 2"))
 
 
+def test_several_passes_store_no_text_and_leave_clean_rows_as_they_are(spark, items, monkeypatch):
+    stored_columns = []
+    monkeypatch.setattr(decontamination, "stored", lambda rows: stored_columns.append(rows.columns) or stored(rows))
+    rows = [(None, items[3]), (1, items[4]), (1, items[5]), (1, "clean"), (2, None), (2, None), (None, "")]
+    documents = with_clashes(frame(spark, rows, "doc_id long, text string"), "digest")
+    benchmark = frame(spark, enumerate(items[3:6]), BENCHMARK)
+    with without_broadcasts(spark):
+        clean = drop_contaminated(documents, benchmark, ContainmentSearch(max_index_bytes=1))
+        assert [row[:2] for row in by_id(clean)] == rows[3:]
+    assert clean.columns == documents.columns and stored_columns == [["digest_"]] * 2
+
+
 def test_an_empty_side_gives_no_pairs(spark, items):
     documents, benchmark = documents_of(spark, items), frame(spark, enumerate(items), BENCHMARK)
     assert find_contamination(documents.limit(0), benchmark).isEmpty()
