@@ -30,13 +30,15 @@ class QualityRules:
     """The base rules, and the outlier test for the texts that pass them.
 
     A normally distributed text would be rejected with ``false_alarm_chance``. ``support`` is the share of a group
-    taken to be sound. Sources with fewer than ``min_group`` different texts in a language are pooled by language.
+    taken to be sound at first, and ``reweighted_share`` how much of a normal group the final estimate takes in.
+    Sources with fewer than ``min_group`` different texts in a language are pooled by language.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     false_alarm_chance: float = 1e-6
     support: float = 0.75
+    reweighted_share: float | None = 0.975
     min_group: int = 50
 
 
@@ -76,7 +78,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
         measured = store(counted.drop("counts").withColumns({"base_failed": base_failed, "vector": vector}))
         vectors = store(measured.select("language", "origin", "vector").dropna().distinct())
         groups = _groups(vectors, rules.min_group, store)
-        fit = RobustFit(tuple(STATISTICS.values()), rules.support)
+        fit = RobustFit(tuple(STATISTICS.values()), rules.support, reweighted_share=rules.reweighted_share)
         estimates = fit_robust(groups.join_to(vectors, "origin"), fit, store)
 
         judged = estimates.join_to(groups.join_to(measured, "origin", "left"), "group", "left")

@@ -4,6 +4,9 @@ The estimate of a group is the mean and covariance of the share of its vectors w
 least determinant. A concentration step keeps the share closest to the current estimate and estimates
 anew, which lowers the determinant. No task sees a whole group: blocks of vectors add up their moments in
 narrow bins of distance, and the closest bins are summed, the last of them in part.
+
+That raw estimate ignores many sound vectors too, so in a small group it is too narrow by chance. A last
+reweighting step takes back all vectors that lie within reach of it.
 """
 
 import math
@@ -51,17 +54,21 @@ class RobustFit:
 
     ``floors`` has a standard deviation for each coordinate that is added to every covariance, so that a
     statistic on which most vectors agree exactly doesn't make all others outliers. Steps end when no group's
-    log determinant falls by more than ``tolerance``, or after ``max_steps``.
+    log determinant falls by more than ``tolerance``, or after ``max_steps``. With ``reweighted_share``, the
+    final estimate is that of all vectors within the distance that holds this share of normal data.
     """
 
     floors: tuple[float, ...]
     support: float = 0.75
     tolerance: float = 0.05
     max_steps: int = 20
+    reweighted_share: float | None = None
 
     def __post_init__(self):
         if not (0.5 <= self.support < 1 and min(self.floors) > 0 and self.max_steps > 0):
             raise ValueError("the support must be from a half to below 1, and floors and steps must be positive")
+        if self.reweighted_share is not None and not self.support <= self.reweighted_share < 1:
+            raise ValueError("the reweighted share must be from the support to below 1")
 
     @property
     def _upper(self) -> tuple[np.ndarray, np.ndarray]:
@@ -123,10 +130,10 @@ def _closest_share(binned: DataFrame, fit: RobustFit) -> DataFrame:
     return weighed.groupBy("group", "start").agg(moments, F.max("before").alias("before"))
 
 
-def _with_shapes(states: DataFrame, fit: RobustFit) -> DataFrame:
-    """Add the log determinant, and the estimate widened so that it is unbiased for normal data."""
+def _with_shapes(states: DataFrame, fit: RobustFit, share: float) -> DataFrame:
+    """Add the log determinant, and the estimate widened to be unbiased for the closest ``share`` of normal data."""
     size = len(fit.floors)
-    widening = fit.support / chi_square_below(chi_square_quantile(fit.support, size), size + 2)
+    widening = share / chi_square_below(chi_square_quantile(share, size), size + 2)
 
     def shapes(moments: pa.Array) -> pa.Array:
         rows = moments.flatten().to_numpy().reshape(len(moments), -1)
@@ -141,6 +148,24 @@ def _with_shapes(states: DataFrame, fit: RobustFit) -> DataFrame:
     return states.withColumn("shape", F.arrow_udf(shapes, returns)("moments"))
 
 
+def _reweighted(blocks: DataFrame, fit: RobustFit) -> DataFrame:
+    """Each group's estimate from the vectors that are close to the raw ``center`` under the raw ``whitening``."""
+    size = len(fit.floors)
+    limit = chi_square_quantile(fit.reweighted_share, size)
+
+    def inlier_moments(listed: pa.Array, centers: pa.Array, whitenings: pa.Array) -> pa.Array:
+        sums = []
+        for block, center, whitening in zip(listed, centers.to_pylist(), whitenings.to_pylist(), strict=True):
+            vectors = block.values.flatten().to_numpy().reshape(-1, size)
+            squares = (((vectors - center) @ np.reshape(whitening, (size, size)).T) ** 2).sum(axis=1)
+            sums.append(fit.moments(vectors[squares <= limit]).sum(axis=0))
+        return _lists(np.array(sums))
+
+    moments = F.arrow_udf(inlier_moments, "array<double>")("vectors", "center", "whitening")
+    summed = blocks.withColumn("moments", moments).groupBy("group").agg(fit.summed_moments("1").alias("moments"))
+    return _with_shapes(summed, fit, fit.reweighted_share).select("group", "shape.*")
+
+
 def fit_robust(vectors: DataFrame, fit: RobustFit, store: Store) -> Lookup:
     """The ``center`` and ``whitening`` matrix of each ``group``, from all rows of ``vector`` and ``group_size``.
 
@@ -151,14 +176,17 @@ def fit_robust(vectors: DataFrame, fit: RobustFit, store: Store) -> Lookup:
     state_bytes = NARROW_ROW_BYTES + 8 * len(STARTS) * (len(fit.floors) + 1) ** 2
     supplied = blocks.withColumn("states", F.lit(None).cast("array<struct<start: long, moments: array<double>>>"))
     for step in range(fit.max_steps + 1):
-        states = store(_with_shapes(_closest_share(_binned_moments(supplied, fit, step), fit), fit))
+        states = store(_with_shapes(_closest_share(_binned_moments(supplied, fit, step), fit), fit, fit.support))
         count, gain = states.agg(F.count("*"), F.max(F.col("before") - F.col("shape.log_determinant"))).first()
         size_bytes = count // len(STARTS) * state_bytes
         if not count or gain <= fit.tolerance:
             break
         by_group = states.groupBy("group").agg(F.collect_list(F.struct("start", "moments")).alias("states"))
         supplied = Lookup(by_group, size_bytes).join_to(blocks, "group", spread_by=["lane"])
-    return Lookup(states.groupBy("group").agg(F.min("shape").alias("best")).select("group", "best.*"), size_bytes)
+    raw = Lookup(states.groupBy("group").agg(F.min("shape").alias("best")).select("group", "best.*"), size_bytes)
+    if fit.reweighted_share is None:
+        return raw
+    return Lookup(store(_reweighted(raw.join_to(blocks, "group", spread_by=["lane"]), fit)), size_bytes)
 
 
 def squared_distance(size: int) -> Column:

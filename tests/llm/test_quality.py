@@ -67,6 +67,22 @@ def test_the_estimate_equals_exact_concentration_and_ignores_a_tight_cluster(spa
     assert vectors.join(estimates, "group").where(squared_distance(2) > 30).count() == 1200
 
 
+def test_reweighting_takes_back_the_sound_vectors_and_comes_closer_to_the_true_spread(spark, monkeypatch):
+    monkeypatch.setattr(robust_covariance, "BLOCK_VECTORS", 300)
+    random = np.random.default_rng(3)
+    points = np.vstack([random.normal(0, 1, (800, 2)), random.normal(9, 1, (200, 2))])
+    rows = [(0, list(point), len(points)) for point in points]
+    vectors = frame(spark, rows, "group long, vector array<double>, group_size long")
+    fits = (RobustFit((1e-3, 1e-3), reweighted_share=share) for share in (None, 0.975))
+    raw, final = (fit_robust(vectors, fit, stored).rows.first() for fit in fits)
+
+    squares = (((points - raw.center) @ np.reshape(raw.whitening, (2, 2)).T) ** 2).sum(axis=1)
+    inliers = points[squares <= chi_square_quantile(0.975, 2)]
+    assert 780 < len(inliers) <= 800 and final.center == pytest.approx(inliers.mean(axis=0))
+    raw_error, final_error = (np.abs(row.whitening - np.eye(2).ravel()).max() for row in (raw, final))
+    assert final_error < raw_error / 2
+
+
 def test_junk_is_rejected_and_each_group_is_judged_by_its_own_norm(spark):
     random = Random(2)
 
