@@ -68,26 +68,25 @@ def build_gold(silver: YearTable, enrollment: DataFrame, lookups: Lookups, gold:
     quality.require_passed(quality.patient_id_tests(claims, enrollment, salt))
     adopt_salt(gold.spark, salt, *(gold[name].path for name in SCORING_TABLES))
     with workspace(gold.spark) as keep:
-
-        def find_sets() -> DataFrame:
-            return keep(condition_sets(conditions(claims, lookups.crosswalk, lookups.hierarchy)))
-
-        def claims_side() -> DataFrame:
-            sets, _ = run_together(gold.spark, find_sets, lambda: gold["stage_claims"].replace_all(claims))
-            # Put in the tables' order while they are narrow, the rows needn't be sorted at their full width.
-            ordered = sets.sortWithinPartitions("claim_year", PATIENT)
-            run_together(
-                gold.spark,
-                lambda: gold["condition_flags"].replace_all(as_flags(ordered, "shown")),
-                lambda: gold["condition_flags_suppressed"].replace_all(as_flags(ordered, "active")),
-            )
-            return sets
-
-        def enrollment_side() -> DataFrame:
-            return gold.store("patient_demographics", demographics(_store_beneficiaries(enrollment, gold, salt)))
-
-        sets, people = run_together(gold.spark, claims_side, enrollment_side)
-        gold["patient_risk_scores"].replace_all(risk_scores(people, active_conditions(sets), lookups.weights))
+        sets, beneficiaries, _ = run_together(
+            gold.spark,
+            lambda: keep(condition_sets(conditions(claims, lookups.crosswalk, lookups.hierarchy))),
+            lambda: _store_beneficiaries(enrollment, gold, salt),
+            lambda: gold["stage_claims"].replace_all(claims),
+        )
+
+        def score() -> None:
+            people = gold.store("patient_demographics", demographics(beneficiaries))
+            gold["patient_risk_scores"].replace_all(risk_scores(people, active_conditions(sets), lookups.weights))
+
+        # Put in the tables' order while they are narrow, the rows needn't be sorted at their full width.
+        ordered = sets.sortWithinPartitions("claim_year", PATIENT)
+        run_together(
+            gold.spark,
+            score,
+            lambda: gold["condition_flags"].replace_all(as_flags(ordered, "shown")),
+            lambda: gold["condition_flags_suppressed"].replace_all(as_flags(ordered, "active")),
+        )
     log.info("Built %s in %s", ", ".join(SCORING_TABLES), gold.folder)
 
 
