@@ -17,6 +17,8 @@ from claimloom.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from claimloom.sources.swaps import file_of_row
 
 SCORING_FIELDS = ["bene_birth_dt", "bene_sex_ident_cd", "bene_smi_cvrage_tot_mons", "desynpuf_id"]
+# A stored value may hold a line break, so one task reads each Bronze file whole. This keeps a file near 64 MiB.
+ROWS_PER_BRONZE_FILE = 400_000
 
 _FILE_FACTS = ["file_id", "file_year", "header_fields", "missing_columns", "is_accepted"]
 _BRONZE_SCHEMA = f"{text_schema(['file_id', *ENROLLMENT_FIELDS])}, year int"
@@ -112,7 +114,7 @@ def bronze_enrollment_writer(rows: DataFrame) -> DataFrameWriter:
     year = F.col("file_year").alias("year")
     laid_out = rows.select(file_id.cast("string").alias("file_id"), *ENROLLMENT_FIELDS, year)
     writer = laid_out.write.format("csv").partitionBy("year")
-    return writer.options(**CSV_WRITE_OPTIONS)
+    return writer.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_BRONZE_FILE)
 
 
 def _as_enrollment(bronze: DataFrame, *more: Column) -> DataFrame:

@@ -56,6 +56,15 @@ def test_bronze_keeps_every_value_and_tells_null_from_empty(spark, tmp_path):
     assert rows_of(read_back, *people.columns) == rows_of(people)
 
 
+def test_a_large_year_of_bronze_enrollment_is_cut_into_files_that_tasks_can_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(enrollment, "ROWS_PER_BRONZE_FILE", 2)
+    people = enrollment_of(spark, *(person(f"P{number}") for number in range(5))).coalesce(1)
+    enrollment.bronze_enrollment_writer(people).save(str(tmp_path / "people"))
+    read_back = enrollment.read_bronze_enrollment(spark, str(tmp_path / "people"))
+    assert len(data_files(tmp_path / "people")) == 3
+    assert rows_of(read_back, *people.columns) == rows_of(people)
+
+
 def test_both_page_layouts_give_the_same_records_and_damage_is_located(spark, tmp_path):
     records = [{"CLM_ID": "1", "CLM_FROM_DT": 20240131, "WARD": "east"}, {"CLM_ID": "", "clm_from_dt": "other field"}]
     lines, array = "\r\n".join(map(json.dumps, records)), json.dumps(records, indent=2)
