@@ -71,8 +71,11 @@ def label_patient_years(claims: DataFrame) -> DataFrame:
 
 
 def training_set(scored: DataFrame, labels: DataFrame) -> DataFrame:
-    """Scored patient-years with their label. Without a stay the label is unknown and the row is left out."""
-    labelled = scored.join(labels.withColumnRenamed("claim_year", "payment_year"), PATIENT_PAYMENT_YEAR)
+    """Scored patient-years with their label. Without a stay the label is unknown and the row is left out.
+
+    Neither side may be broadcast. Spark takes a few columns of wide, compressed files for far less than they are.
+    """
+    labelled = scored.join(labels.withColumnRenamed("claim_year", "payment_year").hint("merge"), PATIENT_PAYMENT_YEAR)
     return labelled.select(*PATIENT_PAYMENT_YEAR, *SCORE_COLUMNS, "age", "sex_code", LABEL)
 
 

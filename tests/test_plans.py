@@ -63,6 +63,11 @@ def test_claims_that_are_used_twice_are_cleaned_once(plan_of, query, monkeypatch
     assert counted.call_count == 1
 
 
+@pytest.mark.parametrize("query", [readmissions.class_balance, readmissions.readmission_training_set])
+def test_patients_meet_their_labels_in_a_shuffle_however_small_spark_takes_them_to_be(plan_of, query):
+    assert re.findall(r"(\w+Join) \[patient_id_hash.*Inner", plan_of(query)) == ["SortMergeJoin"]
+
+
 def test_pages_are_parsed_once(plan_of, monkeypatch):
     monkeypatch.setattr(pages, "_parse", counted := Mock(wraps=pages._parse))
     assert "from_json" not in plan_of(bronze.bronze_pages_read)
