@@ -131,7 +131,7 @@ def recapture_gaps(demographics: DataFrame, claims: DataFrame, lookups: Lookups)
             F.collect_list(F.when(is_expected, expectation)).alias("expected"),
         )
     )
-    scored = years.join(scored_population(demographics), PATIENT_PAYMENT_YEAR)
+    scored = years.join(scored_population(demographics).hint("merge"), PATIENT_PAYMENT_YEAR)
     would_recapture = F.array_append(F.coalesce("parents", F.array()), F.col("cc_category"))
     gaps = (
         scored.select(*PATIENT_PAYMENT_YEAR, "shown", F.inline("expected"))
@@ -152,7 +152,8 @@ def scoring_outcomes(demographics: DataFrame, claims: DataFrame) -> DataFrame:
         .when(F.col("model_type") == NEW_ENROLLEE, "new_enrollee")
         .otherwise("scored")
     )
-    matched = billed.join(demographics.withColumnRenamed("payment_year", "claim_year"), PATIENT_CLAIM_YEAR, "left")
+    people = demographics.withColumnRenamed("payment_year", "claim_year").hint("merge")
+    matched = billed.join(people, PATIENT_CLAIM_YEAR, "left")
     return matched.groupBy("claim_year", outcome.alias("outcome")).agg(
         F.count("*").alias("patient_count"),
         F.sum("claims").alias("claim_count"),

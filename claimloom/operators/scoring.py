@@ -47,7 +47,8 @@ def by_payment_year(rows: DataFrame) -> DataFrame:
 
 def scored_conditions(demographics: DataFrame, conditions: DataFrame) -> DataFrame:
     """The conditions, active or not, of patient-years that get a score."""
-    return by_payment_year(conditions).join(scored_population(demographics), PATIENT_PAYMENT_YEAR, "left_semi")
+    people = scored_population(demographics).hint("merge")
+    return by_payment_year(conditions).join(people, PATIENT_PAYMENT_YEAR, "left_semi")
 
 
 def _score(demographics: DataFrame, conditions: DataFrame, weights: DataFrame, models: dict[str, str]) -> DataFrame:

@@ -68,6 +68,11 @@ def test_patients_meet_their_labels_in_a_shuffle_however_small_spark_takes_them_
     assert re.findall(r"(\w+Join) \[patient_id_hash.*Inner", plan_of(query)) == ["SortMergeJoin"]
 
 
+def test_the_split_broadcasts_no_patients(plan_of, monkeypatch):
+    monkeypatch.setattr("claimloom.ml.splits.checkpointed", lambda rows: rows)
+    assert set(re.findall(r"(\w+Join) \[patient_id_hash", plan_of(readmissions.stratified_split))) == {"SortMergeJoin"}
+
+
 def test_pages_are_parsed_once(plan_of, monkeypatch):
     monkeypatch.setattr(pages, "_parse", counted := Mock(wraps=pages._parse))
     assert "from_json" not in plan_of(bronze.bronze_pages_read)
