@@ -15,6 +15,7 @@ from claimloom.jobs.gold import SCORING_TABLES, build_gold, store_labels
 from claimloom.jobs.refresh import refresh_gold
 from claimloom.jobs.silver import build_silver, merge_records
 from claimloom.operators.cleaning import claim_versions, without_fields
+from claimloom.operators.joins import is_small_input
 from claimloom.schemas import ARRIVAL, quoted, vendor_spelling
 from claimloom.session import run_together
 from claimloom.sources import files
@@ -30,7 +31,7 @@ log = logging.getLogger(__name__)
 
 def _land_enrollment(lake: Lake, enrollment: DataFrame) -> None:
     writer = bronze_enrollment_writer(enrollment).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.save(lake.bronze_enrollment)
+    writer.options(**({} if is_small_input(enrollment) else files.GZIP_OPTIONS)).save(lake.bronze_enrollment)
 
 
 def _read_deliveries(lake: Lake, names: list[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Writing Silver: a full build from Bronze, the merge of a delta, and the quarantine of rejects."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from claimloom.functions.measures import or_zero
 from claimloom.functions.parsing import parse_stamp
 from claimloom.operators import cleaning
-from claimloom.operators.joins import broadcast_if_small, narrowed_to
+from claimloom.operators.joins import broadcast_if_small, is_small_input, narrowed_to, sift_repeated, without_keys
 from claimloom.schemas import ARRIVAL, CLAIM_KEY, RAW_KEY, UNDATED_YEAR
-from claimloom.session import shuffle_partitions, workspace
+from claimloom.session import Keep, shuffle_partitions, workspace
 from claimloom.sources.pages import damage_counts, page_records, parse_pages
 from claimloom.sources.salts import adopt_salt
 from claimloom.sources.swaps import FILE, files_holding
@@ -36,11 +36,27 @@ class RunSummary(NamedTuple):
     sentinel_written: int
 
 
-def _tallied(records: DataFrame, salt: str) -> DataFrame:
-    """The Silver rows with counts of their versions. Records that fail the gate are counted under a null key."""
+def _tallied(
+    records: DataFrame, salt: str, keep: Keep, gather: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The Silver rows with counts of their versions. Records that fail the gate are counted under a null key.
+
+    A large input is stored, masked, and only the claims that may have several versions are shuffled. Those
+    that were shuffled are then dealt out by ``gather``.
+    """
     gated = cleaning.conform(records).withColumns({key: F.when(cleaning.has_keys(), F.col(key)) for key in RAW_KEY})
-    tallies = F.count("*").alias("_versions"), F.count_if(F.col("claim_start_date").isNull()).alias("_undated")
-    return cleaning.standardize(cleaning.tally_versions(cleaning.identify(gated, salt), *tallies))
+    versions, is_undated = cleaning.identify(gated, salt), F.col("claim_start_date").isNull()
+
+    def tally(rivals: DataFrame) -> DataFrame:
+        tallies = F.count("*").alias("_versions"), F.count_if(is_undated).alias("_undated")
+        winners = cleaning.standardize(cleaning.tally_versions(rivals, *tallies))
+        return gather(winners) if gather else winners
+
+    if is_small_input(records):
+        return tally(versions)
+    rivals, single = sift_repeated(keep(versions), CLAIM_KEY, keep)
+    unrivalled = single.withColumns({"_versions": F.lit(1), "_undated": is_undated.cast("int")})
+    return tally(rivals).unionByName(cleaning.standardize(unrivalled))
 
 
 def _counted(tallied: DataFrame, counts: Observation) -> DataFrame:
@@ -64,10 +80,10 @@ def _counted(tallied: DataFrame, counts: Observation) -> DataFrame:
 def build_silver(records: DataFrame, silver: YearTable, salt: str) -> RunSummary:
     """Write the Silver rows of raw records, which are read once, replacing the claim years that occur in them."""
     adopt_salt(silver.spark, salt, silver.path)
-    tallied, counts = _tallied(records, salt), Observation()
-    if shuffle_partitions(silver.spark) > MAX_TASKS_WRITING_ALL_YEARS:
-        tallied = silver.in_ranges(tallied)
-    silver.replace_years(_counted(tallied, counts))
+    gather = silver.in_ranges if shuffle_partitions(silver.spark) > MAX_TASKS_WRITING_ALL_YEARS else None
+    counts = Observation()
+    with workspace(silver.spark) as keep:
+        silver.replace_years(_counted(_tallied(records, salt, keep, gather), counts))
     summary = RunSummary(**counts.get)
     log.info("Wrote %s: %s", silver.path, summary)
     return summary
@@ -107,20 +123,19 @@ def merge_claims(delta: DataFrame, table: YearTable) -> None:
     """
     table.finish_rewrites()
     if not table.years():
-        table.replace_files([], table.in_ranges(delta))
+        table.replace_files([], table.gathered(delta))
         return
     placed = delta if ARRIVAL in delta.columns else delta.withColumn(ARRIVAL, F.lit(None).cast("string"))
     challengers = placed.select(*CLAIM_KEY, _strength(placed).alias("challenger"))
-    stored = narrowed_to(delta, table.read_located(f"{ARRIVAL} string"))
+    stored = narrowed_to(delta, table.read_located(f"{ARRIVAL} string"), CLAIM_KEY)
     is_superseded = _beats(F.col("challenger"), _strength(stored)).alias("is_superseded")
     with workspace(table.spark) as keep:
         duels = keep(stored.join(broadcast_if_small(challengers), CLAIM_KEY).select(*CLAIM_KEY, FILE, is_superseded))
         superseded, upheld = duels.where("is_superseded"), duels.where(~F.col("is_superseded"))
         touched = files_holding(superseded)
-        winners = delta.join(broadcast_if_small(upheld.select(*CLAIM_KEY)), CLAIM_KEY, "left_anti")
-        losers = broadcast_if_small(superseded.select(*CLAIM_KEY))
-        survivors = table.read_files(touched).join(losers, CLAIM_KEY, "left_anti")
-        table.replace_files(touched, table.in_ranges(survivors.unionByName(winners, allowMissingColumns=True)))
+        winners = without_keys(delta, upheld.select(*CLAIM_KEY), CLAIM_KEY)
+        survivors = without_keys(table.read_files(touched), superseded.select(*CLAIM_KEY), CLAIM_KEY)
+        table.replace_files(touched, table.gathered(survivors.unionByName(winners, allowMissingColumns=True)))
 
 
 def merge_records(records: DataFrame, silver: YearTable, salt: str) -> RunSummary:
@@ -131,7 +146,7 @@ def merge_records(records: DataFrame, silver: YearTable, salt: str) -> RunSummar
     adopt_salt(silver.spark, salt, silver.path)
     counts = Observation()
     with workspace(silver.spark) as keep:
-        merge_claims(keep(_counted(_tallied(records, salt), counts)), silver)
+        merge_claims(keep(_counted(_tallied(records, salt, keep), counts)), silver)
     summary = RunSummary(**counts.get)
     log.info("Merged into %s: %s", silver.path, summary)
     return summary

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.schemas import PATIENT, quoted
-from claimloom.session import shuffle_partitions
+from claimloom.session import Keep, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.claimloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+SMALL_INPUT_SETTING = "spark.claimloom.smallInputBytes"
+DEFAULT_SMALL_INPUT = 16 * 1024 * 1024
 
 # Files that are this many times smaller than the limit pass unmeasured. That spares the risk model's tables a job.
 SURELY_SMALL = 256
@@ -18,6 +20,10 @@ SURELY_SMALL = 256
 ROW_OVERHEAD, VALUE_OVERHEAD = 32, 8
 # Up to so many patients are named in a filter, which Parquet answers from its statistics and bloom filters.
 FEW_PATIENTS = 1000
+# One row in so many is counted to find the keys that are too frequent for one task.
+ROWS_PER_COUNTED_ROW = 64
+# A row of a sieve has so many 64-bit words, and serves so many keys unless the broadcast limit forces more on it.
+SIEVE_WORDS, KEYS_PER_SIEVE_ROW = 16, 48
 
 
 def _source_bytes(table: DataFrame) -> int:
@@ -25,6 +31,15 @@ def _source_bytes(table: DataFrame) -> int:
     return sum(sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def is_small_input(rows: DataFrame) -> bool:
+    """Whether the rows come from so few bytes that shuffling or writing them costs less than avoiding it."""
+    return _source_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT)))
+
+
 def measured_bytes(table: DataFrame) -> int:
     """What the table would take as a broadcast, from a pass over its values."""
     widths = (f"{VALUE_OVERHEAD}L + zeroifnull(octet_length(string({quoted(name)})))" for name in table.columns)
@@ -36,7 +51,7 @@ def fits_broadcast(table: DataFrame, size_bytes: int | None = None) -> bool:
 
     Spark's own estimate takes every text for 20 bytes and overlooks compression, so it only serves to refuse.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = _broadcast_limit(table)
     if size_bytes is not None:
         return size_bytes <= limit
     if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > limit:
@@ -49,6 +64,19 @@ def broadcast_if_small(table: DataFrame, size_bytes: int | None = None) -> DataF
     return F.broadcast(table) if fits_broadcast(table, size_bytes) else table.hint("merge")
 
 
+def _key_hash(rows: DataFrame, on: list[str]) -> Column:
+    """A hash of a key that is the same on both sides of a join with ``rows``, even if their types differ."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+
+
+def _crowded_keys(rows: DataFrame, key: Column, spread: Column, lanes: int) -> list[int]:
+    """The hashes of the keys, at most ``lanes``, with more than a lane's share of the rows. They affect no result."""
+    is_counted = F.pmod(F.xxhash64(key, spread), F.lit(ROWS_PER_COUNTED_ROW)) == 0
+    counts = rows.select(key.alias("key"), is_counted.alias("is_counted")).where("is_counted").groupBy("key").count()
+    share = F.greatest(counts.agg(F.sum("count")).scalar() / lanes, F.lit(lanes / ROWS_PER_COUNTED_ROW))
+    return [row.key for row in counts.where(F.col("count") > share).collect()]
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -59,28 +87,83 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task receives all the rows of one key.
 
-    A small ``lookup`` is broadcast. Otherwise each key's rows are dealt over lanes by the hash of
-    ``spread_by`` (all columns by default), and a lookup row is copied only to its key's lanes.
+    A small ``lookup`` is broadcast. Otherwise the rows of each crowded key are dealt over lanes by the hash of
+    ``spread_by`` (all columns by default), and only the lookup rows of those keys are copied to the lanes.
     A caller that knows the lookup's size gives it as ``lookup_bytes``.
     """
     if fits_broadcast(lookup, lookup_bytes):
         return rows.join(F.broadcast(lookup), on, how)
     spread, lane = F.xxhash64(*(spread_by or map(quoted, rows.columns))), f"_lane_{uuid.uuid4().hex[:8]}"
-    dealt = rows.withColumn(lane, F.pmod(spread, F.lit(4 * shuffle_partitions(rows.sparkSession))))
-    copies = dealt.select(*on, lane).distinct().join(lookup, on)
-    return dealt.join(copies, [*on, lane], how).drop(lane)
+    lanes, key = 4 * shuffle_partitions(rows.sparkSession), _key_hash(rows, on)
+    is_crowded = key.isin(_crowded_keys(rows, key, spread, lanes))
+    dealt = rows.withColumn(lane, F.when(is_crowded, F.pmod(spread, F.lit(lanes)).cast("int")).otherwise(0))
+    copies = lookup.withColumn(lane, F.explode(F.sequence(F.lit(0), F.when(is_crowded, lanes - 1).otherwise(0))))
+    return dealt.join(copies.hint("merge"), [*on, lane], how).drop(lane)
+
+
+def sift(rows: DataFrame, keys: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without shuffling them, into those that may have one of the ``keys`` and those that have none.
+
+    The sieve is a Bloom filter laid out as a table within the broadcast limit: each key sets three bits of one word.
+    The more keys must share a word, the more strangers the first part has. ``keys`` should be stored and distinct.
+    """
+    most = _broadcast_limit(rows) // (2 * ROW_OVERHEAD + 8 * SIEVE_WORDS)
+    if most < 1:
+        return rows, rows.limit(0)
+    size = min(keys.count() // KEYS_PER_SIEVE_ROW + 1, most)
+
+    def placed(table: DataFrame) -> DataFrame:
+        hashed = table.withColumn("_hash", _key_hash(rows, on))
+        return hashed.withColumn("_sieve_row", F.shiftrightunsigned("_hash", 26) % size)
+
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {low}) % 64))" for low in (0, 6, 12)))
+    word = (F.shiftrightunsigned("_hash", 18) % SIEVE_WORDS).cast("int")
+    words = F.array(*(F.bit_or(F.when(word == number, bits).otherwise(0)) for number in range(SIEVE_WORDS)))
+    sieve = placed(keys).repartition("_sieve_row").groupBy("_sieve_row").agg(words.alias("_words"))
+    tested = placed(rows).join(F.broadcast(sieve), "_sieve_row", "left")
+    passes, columns = F.get("_words", word).bitwiseAND(bits).eqNullSafe(bits), [*map(quoted, rows.columns)]
+    return tested.where(passes).select(columns), tested.where(~passes).select(columns)
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """A semi join with stored, evenly spread ``keys`` that shuffles hardly any row but those that it keeps."""
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), on, "left_semi")
+    return sift(rows, keys, on)[0].join(keys.hint("merge"), on, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """The anti join, which shuffles hardly any row but those that it drops. It may read ``rows`` twice."""
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), on, "left_anti")
+    suspects, others = sift(rows, keys, on)
+    return suspects.join(keys.hint("merge"), on, "left_anti").unionByName(others)
+
+
+def sift_repeated(rows: DataFrame, on: list[str], keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Part stored ``rows`` into those whose key may occur again and those whose key doesn't, shuffling only hashes."""
+    hashed = rows.withColumn("_key", F.xxhash64(*on))
+    repeated, single = sift(hashed, keep(hashed.groupBy("_key").count().where("count > 1").drop("count")), ["_key"])
+    return repeated.drop("_key"), single.drop("_key")
 
 
 def _naming(patients: DataFrame) -> Column | None:
-    """A filter for the patients, if they are few."""
-    named = [patient for (patient,) in patients.select(PATIENT).distinct().limit(FEW_PATIENTS + 1).collect()]
+    """A filter for the patients, if they are few. The first rows mostly tell, which spares a shuffle."""
+    ids, glimpse = patients.select(PATIENT), 4 * (FEW_PATIENTS + 1)
+    first = ids.take(glimpse)
+    if len(first) == glimpse and len(set(first)) <= FEW_PATIENTS:
+        first = ids.distinct().take(FEW_PATIENTS + 1)
+    named = [patient for (patient,) in dict.fromkeys(first)]
     return F.col(PATIENT).isin(named) if len(named) <= FEW_PATIENTS else None
 
 
-def narrowed_to(patients: DataFrame, rows: DataFrame) -> DataFrame:
-    """At least the rows of some patients: just theirs if they are few, so that the scan can skip the rest."""
+def narrowed_to(patients: DataFrame, rows: DataFrame, on: Sequence[str] = (PATIENT,)) -> DataFrame:
+    """At least the rows that match ``patients`` on some columns, and few others, without a shuffle.
+
+    If the patients are few, they are named in a filter so that the scan can skip the rest.
+    """
     wanted = _naming(patients)
-    return rows if wanted is None else rows.where(wanted)
+    return sift(rows, patients, list(on))[0] if wanted is None else rows.where(wanted)
 
 
 def rows_of_patients(patients: DataFrame, rows: DataFrame) -> DataFrame:

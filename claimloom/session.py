@@ -23,6 +23,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _CHANGING_SETTINGS = threading.Lock()
 
+# Stores rows and returns them as stored.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to ``spark-submit`` or to ``settings``."""
@@ -102,12 +105,12 @@ def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
     Unlike a checkpoint, a table has a known size, by which a join can decide whether to broadcast it.
     """
     path = f"{parent or _shared_folder(rows.sparkSession)}/rows_{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=files.PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession) -> Iterator[Keep]:
     """Yield a ``stored`` whose tables last as long as the block, so that a stream doesn't pile them up."""
     with files.working_folder(spark, _shared_folder(spark)) as folder:
         yield partial(stored, parent=folder)

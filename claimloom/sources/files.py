@@ -24,6 +24,9 @@ CSV_READ_OPTIONS = {
     "enforceSchema": "false",
     "mode": "FAILFAST",
 }
+# Masked ids are hexadecimal text, which this codec halves and Spark's default leaves as it is.
+PARQUET_CODEC = "zstd"
+GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

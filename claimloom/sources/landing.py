@@ -6,9 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.operators.joins import is_small_input
 from claimloom.sources import files
 
 MAX_PAGE_SIZE = 1000
+# One task reads a compressed file whole.
+RECORDS_PER_COMPRESSED_FILE = 100_000
 
 
 def require_page_size(page_size: int) -> int:
@@ -35,8 +38,15 @@ def land(spark: SparkSession, bronze: str, delivery: str, write: Callable[[str],
 def land_delivery(
     records: DataFrame, bronze: str, delivery: str, notes: dict | None = None, page_size: int | None = None
 ) -> None:
-    """``land`` records as JSON lines, noting their ``fields``. Each task writes one file, or cuts its own pages."""
-    writer = records.write.option("maxRecordsPerFile", 0 if page_size is None else require_page_size(page_size))
+    """``land`` records as JSON lines, noting their ``fields``. Each task writes its own files or pages.
+
+    Every line repeats the names of all fields, so the files of a large input are compressed.
+    """
+    writer = records.write
+    if not is_small_input(records):
+        writer = writer.options(**files.GZIP_OPTIONS, maxRecordsPerFile=RECORDS_PER_COMPRESSED_FILE)
+    if page_size is not None:
+        writer = writer.option("maxRecordsPerFile", require_page_size(page_size))
     land(records.sparkSession, bronze, delivery, writer.json, {"fields": records.columns, **(notes or {})})
 
 

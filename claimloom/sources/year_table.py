@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.operators.joins import is_small_input
 from claimloom.session import small_table
 from claimloom.sources import files, swaps
 from claimloom.sources.catalog import register_table
@@ -73,6 +74,10 @@ class YearTable:
         order = [self.year_column, *self.key]
         return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Few rows ``in_ranges``. Many fill their files where they are, and aren't shuffled for the sake of it."""
+        return self.in_ranges(rows) if is_small_input(rows) else rows
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving every stored file as it is."""
         self.finish_rewrites()
@@ -133,10 +138,10 @@ class YearTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.key:
-            return rows.write.partitionBy(self.year_column)
+            return rows.write.partitionBy(self.year_column).options(compression=files.PARQUET_CODEC)
         filters = {f"parquet.bloom.filter.enabled#{self.key[0]}": True, "parquet.bloom.filter.adaptive.enabled": True}
         ordered = rows.sortWithinPartitions(self.year_column, *self.key)
-        return ordered.write.partitionBy(self.year_column).options(**filters)
+        return ordered.write.partitionBy(self.year_column).options(compression=files.PARQUET_CODEC, **filters)
 
     def _overwrite_years(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

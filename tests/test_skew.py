@@ -90,3 +90,8 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_dominant_key(spark, skewed,
         joined = join_lookup(skewed, frame(spark, [("hot",)], "key string"), ["key"])
         per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
         assert per_task.agg(F.max("count")).first()[0] < 3_000
+
+
+def test_a_lookup_too_large_to_broadcast_takes_a_single_join(spark, skewed, no_broadcasts, capsys):
+    join_lookup(skewed, frame(spark, [("hot",)], "key string"), ["key"]).explain()
+    assert capsys.readouterr().out.count("Join") == 1
