@@ -32,8 +32,9 @@ class BoostingSettings:
     """The size of the ensemble and its sampling. Spark draws the features anew for every node.
 
     Up to ``max_fitted_rows`` examples are fitted, and so sampled, one by one. More are merged with their equals
-    into about that many weighted rows; none is dropped. ``rows_per_task`` shares the rows out, and since Spark
-    seeds its sampling per task, it is part of what makes a fit repeatable.
+    into about that many weighted rows; none is dropped. ``rows_per_task`` shares the rows out over at most
+    ``max_tasks``, because for each level of each tree every task sends its counts to every other. Since Spark seeds
+    its sampling per task, both are part of what makes a fit repeatable.
     """
 
     trees: int = 300
@@ -45,6 +46,7 @@ class BoostingSettings:
     seed: int = SEED
     max_fitted_rows: int = 1_000_000
     rows_per_task: int = 10_000
+    max_tasks: int = 8
 
 
 DEFAULT_SETTINGS = BoostingSettings()
@@ -156,7 +158,7 @@ def fit_model(examples: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS
 
     cuts = find_cuts(examples, settings.bins)
     profiles = checkpointed(fitted_rows(examples, cuts, labels.rows, settings.max_fitted_rows))
-    tasks = math.ceil(profiles.count() / settings.rows_per_task)
+    tasks = min(math.ceil(profiles.count() / settings.rows_per_task), settings.max_tasks)
     arranged = profiles.repartition(tasks, *profiles.columns).sortWithinPartitions(*profiles.columns)
     class_weight = F.when(F.col(LABEL) == 1, labels.positive_weight or 1.0).otherwise(1.0)
     weighted = _assembled(arranged).select("features", LABEL, (F.col("count") * class_weight).alias("weight"))

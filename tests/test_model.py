@@ -5,14 +5,16 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from decimal import Decimal
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from claimloom import schemas
 from claimloom.jobs.readmission_model import score_mart, train_model
 from claimloom.ml import evaluation
+from claimloom.ml import model as boosting
 from claimloom.ml.features import FEATURES
-from claimloom.ml.model import DEFAULT_SETTINGS, BoostingSettings, ReadmissionModel, find_cuts, fitted_rows
+from claimloom.ml.model import DEFAULT_SETTINGS, BoostingSettings, ReadmissionModel, find_cuts, fit_model, fitted_rows
 from claimloom.ml.splits import split_by_label
 from claimloom.ml.validation import cross_validate, forecast_latest_year, run_holdout
 from claimloom.sources import files
@@ -109,6 +111,14 @@ def test_examples_are_merged_only_as_far_as_the_bound_needs_and_all_still_count(
     assert 2500 < len(counts) <= 3000 and max(counts) < 30
 
 
+def test_boosting_runs_on_a_bounded_number_of_tasks_and_still_sees_every_example(examples, monkeypatch):
+    narrow, classifier, real = BoostingSettings(rows_per_task=100), Mock(), boosting._classifier
+    monkeypatch.setattr(boosting, "_classifier", lambda settings: classifier if settings is narrow else real(settings))
+    fit_model(examples, narrow)
+    (fitted,) = classifier.fit.call_args.args
+    assert (fitted.rdd.getNumPartitions(), fitted.count()) == (8, 3000)
+
+
 def test_the_settings_reach_the_trees(run):
     trees = run.model.trees
     assert DEFAULT_SETTINGS == BoostingSettings(trees=300, depth=4, learning_rate=0.05, seed=42)
