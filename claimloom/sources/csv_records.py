@@ -3,12 +3,15 @@
 Spark's CSV reader takes one layout for all files, doesn't count fields, and gives each such file to one task.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from claimloom.functions.measures import or_zero
 from claimloom.operators.joins import join_lookup
-from claimloom.operators.ordering import running_sum, with_preceding
 from claimloom.session import stored
 
 WHOLE_FILE_SETTING = "spark.claimloom.wholeFileLimitBytes"
@@ -18,6 +21,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = f'(?:{_QUOTED}|[^",]*+)'
 # All up to the next line end outside quotes. A quote that is never closed stays in, for the check to find.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n|\z))++'
+_EMPTY_QUOTED_FIELD = '""(?<![^,]"")(?![^,])'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -41,38 +45,78 @@ def _without_mark(text: Column) -> Column:
 
 
 def _split(records: DataFrame) -> DataFrame:
+    # Many writers quote empty fields. A record with no other quotes can still simply be cut at its commas.
+    bared = records.withColumn("bare", F.regexp_replace("record", _EMPTY_QUOTED_FIELD, ""))
+    record = F.when(F.col("bare").contains('"'), F.col("record")).otherwise(F.col("bare"))
     # Filters aren't pushed through a generator, so each record is split once.
-    parts = F.struct(split_fields(F.col("record")).alias("fields"), _is_well_quoted(F.col("record")).alias("is_sound"))
-    return records.select("*", F.inline(F.array(parts))).drop("record")
+    parts = F.struct(split_fields(record).alias("fields"), _is_well_quoted(record).alias("is_sound"))
+    return bared.select("*", F.inline(F.array(parts))).drop("record", "bare")
+
+
+def places_in_header(names: Sequence[str]) -> Column:
+    """The column ``places``: where the ``header`` has each upper-case name, from 0, or null. For a row per file."""
+    wanted = F.lit(list(names)).cast("array<string>")
+    positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int"))
+    return F.transform(positions, lambda position: F.when(position > 0, position - 1)).alias("places")
 
 
-def records_of_bodies(files: DataFrame) -> DataFrame:
+def _with_layout(headed: DataFrame, names: Sequence[str]) -> DataFrame:
+    if not names:
+        return headed
+    has_distinct_names = (F.array_distinct("header") == F.col("header")).alias("has_distinct_names")
+    return headed.select("*", places_in_header(names), has_distinct_names)
+
+
+def records_of_bodies(files: DataFrame, names: Sequence[str] = ()) -> DataFrame:
     """Replace each ``body`` by a row per record: ``header``, ``record_no``, ``fields`` and ``is_sound``.
 
     The header is record 0, and its names are in upper case. Empty lines and a byte-order mark are skipped. A
-    record is sound if its quotes are. A file without any record gives one row of nulls.
+    record is sound if its quotes are. A file without any record gives one row of nulls. With ``names``, each
+    header is searched once, and its records also have the ``places`` of those and whether it ``has_distinct_names``.
     """
     texts = F.regexp_extract_all(_without_mark(F.col("body")), F.lit(_RECORD), 0)
     listed = files.withColumn("texts", F.explode(F.array(texts))).drop("body")
-    headed = listed.withColumn("header", split_fields(F.upper(F.get("texts", 0))))
+    headed = _with_layout(listed.withColumn("header", split_fields(F.upper(F.get("texts", 0)))), names)
     records = headed.select("*", F.posexplode_outer("texts").alias("record_no", "record")).drop("texts")
     return _split(records.withColumn("record_no", F.col("record_no").cast("bigint")))
 
 
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """Add ``record_no`` and whether a line ``is_whole``. A line after an even number of quotes starts a record.
+
+    A block of a file may open inside quotes or outside. Its records are counted both ways, so that the lines are
+    put in order only once, and a single row per block then settles which count holds.
+    """
+    line, parity, opening = F.col("line"), F.col("parity"), F.col("opening")
+    is_filled = ~line.isin("", "\r")
+    so_far = Window.partitionBy("block", "file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    counted = stored(
+        lines.withColumn("odd", (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2)
+        .withColumn("parity", (F.sum("odd").over(so_far) - F.col("odd")) % 2)
+        .withColumns({f"starts_{way}": F.count_if(is_filled & (parity == way)).over(so_far) for way in (0, 1)})
+    )
+    starts = F.when(opening == 0, F.col("starts_0")).otherwise(F.col("starts_1"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = stored(
+        counted.groupBy("file", "block")
+        .agg(F.sum("odd").alias("odd"), F.max("starts_0").alias("starts_0"), F.max("starts_1").alias("starts_1"))
+        .withColumn("opening", or_zero(F.sum("odd").over(earlier)) % 2)
+        .select("file", "block", opening, or_zero(F.sum(starts).over(earlier)).alias("records_before"))
+    )
+    placed = join_lookup(counted, blocks, ["file", "block"], spread_by=["line_no"])
+    return placed.where(is_filled | (parity != opening)).withColumns(
+        {"record_no": F.col("records_before") + starts - 1, "is_whole": (parity == opening) & (F.col("odd") == 0)}
+    )
+
+
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """The same from the lines of files that many tasks share. A line after an even number of quotes starts a record."""
-    line, in_file = F.col("line"), {"by": ["file"], "order": ["line_no"]}
-    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
-    counted = with_preceding(stored(lines), **in_file, quotes=running_sum(quotes))
-    starts = F.col("quotes_before") % 2 == 0
-    marked = counted.where(~(starts & line.isin("", "\r"))).select(*lines.columns, starts.cast("int").alias("starts"))
-    numbered = with_preceding(stored(marked), **in_file, records=running_sum("starts"))
-    record_no = (F.col("records_before") + F.col("starts") - 1).alias("record_no")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_no", line)))["line"], "\n")
-    record = F.regexp_replace(text, r"\r\z", "").alias("record")
-    records = stored(numbered.groupBy("file", "modified", record_no).agg(record))
-    headers = records.where("record_no = 0").select("file", split_fields(F.upper("record")).alias("header"))
-    return _split(join_lookup(records, stored(headers), ["file"], spread_by=["record_no"]))
+    """The text of each ``record`` in files that many tasks share. Only those of several lines are pieced together."""
+    numbered, keys, line = _numbered_lines(lines), ["file", "modified", "record_no"], F.col("line")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"], "\n")
+    pieced = numbered.where("NOT is_whole").groupBy(*keys).agg(text.alias("line"))
+    records = numbered.where("is_whole").select(*keys, "line").unionByName(pieced)
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return records.select(*keys, record.alias("record"))
 
 
 def _whole_files(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
@@ -83,21 +127,46 @@ def _origin() -> list[Column]:
     return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified")]
 
 
-def stream_records(reader: DataStreamReader, folder: str) -> DataFrame:
+def stream_records(reader: DataStreamReader, folder: str, names: Sequence[str] = ()) -> DataFrame:
     """``records_of_bodies`` for arriving files, with their ``file`` and when they were ``modified``."""
-    return records_of_bodies(_whole_files(reader, folder).select(*_origin(), F.col("value").alias("body")))
+    return records_of_bodies(_whole_files(reader, folder).select(*_origin(), F.col("value").alias("body")), names)
 
 
-def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The same for files of any size. One task takes a small file whole, and a large one is shared out by lines."""
+def open_records(spark: SparkSession, path: str | list[str]) -> Callable[[Sequence[str]], DataFrame]:
+    """The same for files of any size, as a function of the ``names``.
+
+    One task takes a small file whole. A large one is shared out by lines, once for all calls.
+    """
     is_small = F.col("_metadata.file_size") <= int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_LIMIT)))
     bodies = _whole_files(spark.read, path).where(is_small).select(*_origin(), F.col("value").alias("body"))
     large = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
     if large.isEmpty():
-        return records_of_bodies(bodies)
+        return partial(records_of_bodies, bodies)
     place = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line_no")
     lines = large.select(*_origin(), *place, F.col("value").alias("line"))
-    return records_of_bodies(bodies).unionByName(_records_of_lines(lines))
+    records = _records_of_lines(lines)
+    headers = stored(records.where("record_no = 0").select("file", split_fields(F.upper("record")).alias("header")))
+
+    def with_places_of(names: Sequence[str]) -> DataFrame:
+        headed = join_lookup(records, _with_layout(headers, names), ["file"], spread_by=["record_no"])
+        return records_of_bodies(bodies, names).unionByName(_split(headed))
+
+    return with_places_of
+
+
+def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The records of ``open_records``, without places."""
+    return open_records(spark, path)(())
+
+
+def placed_field(number: int) -> Column:
+    """The field at one of a record's ``places``: null if the header lacks it or the record is short."""
+    return F.get("fields", F.get("places", number))
+
+
+def padded_fields() -> Column:
+    """The column ``fields``, with empty ones added where a record is shorter than its header."""
+    return F.concat("fields", F.array_repeat(F.lit(""), F.size("header") - F.size("fields"))).alias("fields")
 
 
 def field_named(name: str) -> Column:

@@ -1,6 +1,6 @@
 """The claims feed as Parquet, CSV or JSON lines, with whatever fields its files hold, in either letter case."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -64,16 +64,16 @@ def _from_json(lines: DataFrame, fields: Spellings, is_guarded: bool) -> DataFra
     return sound.selectExpr(*_LOCATION, *fields.merged())
 
 
-def _from_csv(records: DataFrame, fields: Spellings, is_guarded: bool) -> DataFrame:
+def _from_csv(read: Callable[[Sequence[str]], DataFrame], fields: Spellings, is_guarded: bool) -> DataFrame:
     """CSV can't tell null from empty, so there both are the empty string."""
-    located = records.where("record_no > 0").withColumnsRenamed({"file": "_file", "modified": "_modified"})
-    names, header = [name.upper() for name in fields.all], F.col("header")
-    is_whole = F.col("is_sound") & (F.size("fields") == F.size(header)) & (F.array_distinct(header) == header)
+    by_header = Spellings(name.upper() for name in fields.all)
+    names, header = by_header.all, F.col("header")
+    located = read(names).where("record_no > 0").withColumnsRenamed({"file": "_file", "modified": "_modified"})
+    is_whole = F.col("is_sound") & (F.size("fields") == F.size(header)) & F.col("has_distinct_names")
     located = _require(located, is_whole, "repeats a column, or has a record with wrong quotes or field count")
     if is_guarded:
         located = _require(located, F.size(F.array_except(header, F.lit(names))) == 0, _RESTART)
-    by_header = Spellings(names)
-    values = (csv_records.field_named(name).alias(f"_{place}") for place, name in enumerate(by_header.all))
+    values = (csv_records.placed_field(number).alias(f"_{number}") for number in range(len(names)))
     spread = located.select("_file", "_modified", "record_no", *values)
     return spread.selectExpr("_file", "_modified", "0 AS _block", "record_no AS _place", *by_header.merged())
 
@@ -128,9 +128,11 @@ def _located(
             named = found(_listed_fields(maps, F.map_keys("record"), F.coalesce("record.feed_seq", "record.FEED_SEQ")))
         return _from_json(_json_lines(reader, path), named, is_guarded)
     if file_format == "csv":
-        present = csv_records.read_records(spark, path).where("record_no > 0")
-        named = named or found(_listed_fields(present, F.col("header"), csv_records.field_named("FEED_SEQ")))
-        return _from_csv(csv_records.stream_records(reader, path) if is_stream else present, named, is_guarded)
+        present = csv_records.open_records(spark, path)
+        if not named:
+            records = present(["FEED_SEQ"]).where("record_no > 0")
+            named = found(_listed_fields(records, F.col("header"), csv_records.placed_field(0)))
+        return _from_csv(partial(csv_records.stream_records, reader, path) if is_stream else present, named, is_guarded)
     schema = StructType() if named else _parquet_schema(spark, path)
     if not named:
         unnumbered = _from_parquet(spark.read, path, Spellings(FEED_FIELDS), schema).where("feed_seq IS NULL")
