@@ -22,3 +22,8 @@ def mask_id(raw_id: Column, salt: Column) -> Column:
     from the raw id, instead of computing each digest a second time.
     """
     return F.when(raw_id.isNotNull(), F.coalesce(F.sha2(F.concat(raw_id, salt), 256), F.lit("")))
+
+
+def short_key(masked_id: Column | str) -> Column:
+    """A 128-bit digest that stands in for a masked id in a shuffle, at a quarter of its bytes."""
+    return F.unhex(F.md5(masked_id))

@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.masking import short_key
 from claimloom.jobs.silver import merge_claims
 from claimloom.operators.cleaning import silver_claims
 from claimloom.operators.conditions import active_conditions, as_flags, condition_sets, conditions
-from claimloom.operators.joins import broadcast_if_small, rows_of_patients
+from claimloom.operators.joins import join_lookup, narrowed_to, rows_of_patients, with_keys, without_keys
 from claimloom.operators.readmissions import flag_readmissions, label_patient_years
 from claimloom.operators.scoring import risk_scores
 from claimloom.operators.staging import staged_claims
@@ -26,21 +27,28 @@ from claimloom.sources.year_table import YearTable
 
 
 def _replace_patients(table: YearTable, patients: DataFrame, fresh: DataFrame) -> None:
-    """Make ``fresh`` the only rows of ``patients``, rewriting just the files that hold a row which has changed."""
+    """Make theirs in ``fresh`` the only rows of ``patients``, rewriting just the files that hold a changed row.
+
+    The rows of other patients are ignored, and only once the changes are known, when little is left to shuffle.
+    """
     table.finish_rewrites()
     if not table.years():
-        table.append(fresh)
+        with workspace(table.spark) as keep:
+            table.append(rows_of_patients(patients, keep(fresh)))
         return
     digest = F.expr(f"unhex(md5(to_json(struct({', '.join(fresh.columns)}))))").alias("_digest")
+    owner = short_key(PATIENT).alias("_owner")
     with workspace(table.spark) as keep:
         fresh = keep(fresh.select("*", digest))
-        stored = rows_of_patients(patients, table.read_located()).select(digest, FILE)
-        sightings = stored.unionByName(fresh.select("_digest"), allowMissingColumns=True).groupBy("_digest")
-        changed = keep(sightings.agg(F.max(FILE).alias(FILE), F.count("*").alias("sides")).where("sides = 1"))
-        digests, touched = broadcast_if_small(changed.select("_digest")), files_holding(changed)
-        unchanged = table.read_files(touched).select("*", digest).join(digests, "_digest", "left_anti")
-        rows = unchanged.unionByName(fresh.join(digests, "_digest", "left_semi"), allowMissingColumns=True)
-        table.replace_files(touched, table.in_ranges(rows.drop("_digest")))
+        stored = narrowed_to(patients, table.read_located()).select(digest, owner, FILE)
+        sightings = stored.unionByName(fresh.select("_digest", owner), allowMissingColumns=True)
+        compared = sightings.groupBy("_digest", "_owner").agg(F.max(FILE).alias(FILE), F.count("*").alias("sides"))
+        differing = keep(compared.where("sides = 1"))
+        changed = keep(join_lookup(differing, patients.select(owner), ["_owner"], "left_semi").select("_digest", FILE))
+        digests, touched = changed.select("_digest"), files_holding(changed)
+        unchanged = without_keys(table.read_files(touched).select("*", digest), digests, ["_digest"])
+        rows = unchanged.unionByName(with_keys(fresh, digests, ["_digest"]), allowMissingColumns=True)
+        table.replace_files(touched, table.gathered(rows.drop("_digest")))
 
 
 def rescore_patients(
@@ -48,7 +56,7 @@ def rescore_patients(
 ) -> None:
     """Replace some patients' rows in the stored mart."""
     found = conditions(their_claims, lookups.crosswalk, lookups.hierarchy)
-    _replace_patients(mart, patients, risk_scores(rows_of_patients(patients, demographics), found, lookups.weights))
+    _replace_patients(mart, patients, risk_scores(narrowed_to(patients, demographics), found, lookups.weights))
 
 
 def revise_alerts(patients: DataFrame, their_claims: DataFrame, alerts: YearTable) -> None:
@@ -66,7 +74,7 @@ def refresh_scores(
         delta = keep(silver_claims(records, salt))
         merge_claims(delta, silver)
         patients = keep(delta.select(PATIENT).distinct())
-        rescore_patients(patients, rows_of_patients(patients, silver.read()), mart, demographics, lookups)
+        rescore_patients(patients, narrowed_to(patients, silver.read()), mart, demographics, lookups)
 
 
 def refresh_gold(patients: DataFrame, silver: YearTable, gold: Gold, lookups: Lookups) -> None:
@@ -78,9 +86,9 @@ def refresh_gold(patients: DataFrame, silver: YearTable, gold: Gold, lookups: Lo
         patients = keep(patients.select(PATIENT).distinct())
         if patients.isEmpty():
             return
-        claims = keep(staged_claims(rows_of_patients(patients, silver.read())))
+        claims = keep(staged_claims(narrowed_to(patients, silver.read())))
         sets = keep(condition_sets(conditions(claims, lookups.crosswalk, lookups.hierarchy)))
-        people = rows_of_patients(patients, gold["patient_demographics"].read())
+        people = narrowed_to(patients, gold["patient_demographics"].read())
         fresh = {
             "stage_claims": claims,
             "condition_flags": as_flags(sets, "shown"),

@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.jobs.refresh import rescore_patients, revise_alerts
 from claimloom.jobs.silver import merge_records
-from claimloom.operators.cleaning import silver_claims, winning_versions
+from claimloom.operators.cleaning import claim_versions, winning_versions
 from claimloom.operators.conditions import conditions
-from claimloom.operators.joins import rows_of_patients
+from claimloom.operators.joins import is_small_input, narrowed_to, sift_repeated
 from claimloom.operators.readmissions import STAY_COLUMNS
 from claimloom.operators.scoring import risk_scores
 from claimloom.schemas import ARRIVAL, CLAIM_KEY, DIAGNOSIS_COLUMNS, PATIENT, READMISSION_ALERTS
-from claimloom.session import workspace
+from claimloom.session import Keep, workspace
 from claimloom.sources.lake import silver_table
 from claimloom.sources.lookups import Lookups
 from claimloom.sources.salts import adopt_salt
@@ -42,21 +42,30 @@ def upsert_silver(feed: DataFrame, silver: YearTable, salt: str, progress: Progr
     return progress.for_each_batch(feed, lambda batch, _number: merge_records(batch, silver, salt))
 
 
+def _winners(versions: DataFrame, keep: Keep) -> DataFrame:
+    """The ``winning_versions`` of a history. Of a large one, the claims with a single version aren't shuffled."""
+    if is_small_input(versions):
+        return winning_versions(versions)
+    rivals, single = sift_repeated(versions, CLAIM_KEY, keep)
+    return winning_versions(rivals).unionByName(single)
+
+
 def _follow_patients(
     history: YearTable, columns: Sequence[str], salt: str, revise: Callable[[DataFrame, DataFrame], None]
 ) -> Callable[[DataFrame, int], None]:
     """A batch handler that adds the batch to ``history`` and calls ``revise(its patients, all their claims)``.
 
     Versions are only appended and their winners are picked on reading, so a batch adds no more
-    than its own rows to the history, and adding them twice does no harm.
+    than its own rows to the history, and adding them twice does no harm. ``revise`` may also get, and must
+    ignore, the claims of a few other patients.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         with workspace(history.spark) as keep:
-            delta = keep(silver_claims(batch, salt).select("feed_seq", *{ARRIVAL} & {*batch.columns}, *columns))
-            history.append(history.in_ranges(delta))
+            delta = keep(claim_versions(batch, salt).select("feed_seq", *{ARRIVAL} & {*batch.columns}, *columns))
+            history.append(history.gathered(delta))
             patients = keep(delta.select(PATIENT).distinct())
-            revise(patients, winning_versions(rows_of_patients(patients, history.read_located(f"{ARRIVAL} string"))))
+            revise(patients, _winners(narrowed_to(patients, history.read_located(f"{ARRIVAL} string")), keep))
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
             history.rewrite_years(history.in_ranges(winning_versions(history.read_all_columns())), history.years())
 

@@ -80,3 +80,17 @@ def test_a_large_build_shuffles_only_claims_with_rivals_and_writes_the_same_rows
     assert shuffled == [42]
     assert rows_of(silver.read()) == rows_of(cleaning.silver_claims(records, SALT), *silver.read().columns)
     assert all(path.name.endswith(".zstd.parquet") for path in data_files(tmp_path))
+
+
+def test_rescoring_many_patients_leaves_alone_those_who_slip_through_the_sieve(spark, tmp_path):
+    names, model = [f"P{n}" for n in range(3000)], samples.small_model(spark)
+    people = stored(demographics(staged_beneficiaries(samples.enrollment_of(spark, *map(samples.person, names)), SALT)))
+    records = feed_of(spark, *(claim(n, name, codes=["D1"]) for n, name in enumerate(names)))
+    claims, mart = stored(cleaning.silver_claims(records, SALT)), Gold(spark, str(tmp_path))["patient_risk_scores"]
+    mart.replace_all(risk_scores(people, conditions(claims.limit(0), model.crosswalk, model.hierarchy), model.weights))
+    patients = frame(spark, [(masked(name),) for name in names[:2000]], f"{PATIENT} string")
+    with setting(spark, joins.BROADCAST_LIMIT_SETTING, "1000"):
+        assert 2000 < joins.narrowed_to(patients, people).count() < 3000
+        rescore_patients(patients, claims, mart, people, model)
+    assert rows_of(mart.read().where("disease_weight = 1"), PATIENT) == rows_of(patients)
+    assert mart.read().count() == 3000
