@@ -94,3 +94,19 @@ def test_rescoring_many_patients_leaves_alone_those_who_slip_through_the_sieve(s
         rescore_patients(patients, claims, mart, people, model)
     assert rows_of(mart.read().where("disease_weight = 1"), PATIENT) == rows_of(patients)
     assert mart.read().count() == 3000
+
+
+def test_a_stream_with_a_large_history_ranks_only_the_claims_that_have_rivals(spark, tmp_path, monkeypatch):
+    inbox, alerts = str(tmp_path / "inbox"), upserts.alerts_table(spark, str(tmp_path / "alerts"))
+    monkeypatch.setattr(upserts, "winning_versions", rank := Mock(wraps=cleaning.winning_versions))
+
+    def standing_after(*claims: dict) -> list[tuple]:
+        feed_of(spark, *claims).write.parquet(inbox, "append")
+        feed, progress = stream_feed(spark, inbox, "parquet", ()), Progress(str(tmp_path / "progress"))
+        with as_if_large(spark):
+            upserts.track_readmissions(feed, str(tmp_path / "stays"), alerts, SALT, progress).awaitTermination()
+        return rows_of(alerts.read(), "claim_id", "gap_days")
+
+    assert standing_after(claim(1, "P1", "A"), claim(2, "P1", "B", "20240120", "20240121")) == [("B", 8)]
+    assert standing_after(claim(3, "P1", "A", end="20240115")) == [("B", 5)]
+    assert rank.call_count == 2 and "_sieve_row" in rank.call_args.args[0]._jdf.queryExecution().analyzed().toString()
