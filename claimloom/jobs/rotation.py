@@ -4,11 +4,11 @@ import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.errors import DataQualityError
-from claimloom.functions.masking import hidden_salt, mask_id
+from claimloom.functions.masking import hidden_salt, mask_id, short_key
 from claimloom.operators.joins import join_lookup
 from claimloom.schemas import PATIENT, quoted
 from claimloom.session import run_together, workspace
@@ -21,19 +21,32 @@ from claimloom.sources.year_table import YearTable
 log = logging.getLogger(__name__)
 
 
+def _as_text(packed_hash: str) -> Column:
+    return F.lower(F.hex(packed_hash))
+
+
 def hash_pairs(bronze: Sequence[DataFrame], old_salt: str, new_salt: str) -> DataFrame:
     """The ``old_hash`` and ``new_hash`` of every raw id in the Bronze tables. No raw id is shuffled."""
     raw_ids = reduce(DataFrame.union, (rows.select("desynpuf_id") for rows in bronze)).dropna()
     old, new = (mask_id(F.col("desynpuf_id"), hidden_salt(raw_ids.sparkSession, salt)) for salt in (old_salt, new_salt))
-    return raw_ids.select(old.alias("old_hash"), new.alias("new_hash")).distinct()
+    packed = raw_ids.select(F.unhex(old).alias("old_hash"), F.unhex(new).alias("new_hash")).distinct()
+    return packed.select(*(_as_text(name).alias(name) for name in packed.columns))
+
+
+def _renewals(pairs: DataFrame) -> DataFrame:
+    """The bytes of the new hash under the ``short_key`` of either hash."""
+    either = pairs.select(F.posexplode(F.array("old_hash", "new_hash")), F.unhex("new_hash").alias("_renewed"))
+    return either.groupBy(short_key("col").alias("_patient")).agg(F.min_by("_renewed", "pos").alias("_renewed"))
 
 
-def _rekey(table: YearTable, pairs: DataFrame) -> None:
+def _rekey(table: YearTable, renewals: DataFrame) -> None:
     rows = table.read_all_columns()
     # A row's place in its file spreads even exact copies of one patient's row.
-    place = ["_metadata.file_path", "_metadata.row_index"]
-    matched = join_lookup(rows, pairs.withColumnRenamed("old_hash", PATIENT), [PATIENT], "left", place)
-    rekeyed = matched.withColumn(PATIENT, F.coalesce("new_hash", PATIENT)).select(*map(quoted, rows.columns))
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    keyed = rows.withColumns({"_patient": short_key(PATIENT), "_place": place})
+    matched = join_lookup(keyed, renewals, ["_patient"], "left", ["_place"])
+    renewed = F.coalesce(_as_text("_renewed"), F.raise_error(F.lit("a patient was added during the rotation")))
+    rekeyed = matched.withColumn(PATIENT, renewed).select(*map(quoted, rows.columns))
     table.rewrite_years(rekeyed, table.years())
     if files.exists(table.spark, retired_folder(table.path)):
         log.warning("The files under %s keep their old hashes and can be deleted", retired_folder(table.path))
@@ -53,13 +66,13 @@ def rotate_salt(tables: Sequence[YearTable], bronze: Sequence[DataFrame], old_sa
         return
     spark = filled[0].spark
     with workspace(spark) as keep:
-        pairs = keep(hash_pairs(bronze, old_salt, new_salt))
-        known = pairs.select(F.explode(F.array("old_hash", "new_hash")).alias(PATIENT))
-        stored = reduce(DataFrame.union, (table.read().select(PATIENT) for table in filled)).distinct()
-        if strangers := stored.join(known, PATIENT, "left_anti").count():
+        renewals = keep(_renewals(hash_pairs(bronze, old_salt, new_salt)))
+        stored = reduce(DataFrame.union, (table.read().select(PATIENT) for table in filled))
+        patients = stored.select(short_key(PATIENT).alias("_patient")).distinct()
+        if strangers := patients.join(renewals.hint("merge"), "_patient", "left_anti").count():
             raise DataQualityError(f"{strangers} stored patients match no Bronze id under either salt")
         change_salt(spark, None, *(table.path for table in filled))
-        run_together(spark, *(partial(_rekey, table, pairs) for table in filled))
+        run_together(spark, *(partial(_rekey, table, renewals) for table in filled))
     change_salt(spark, new_salt, *(table.path for table in filled))
     log.info("Rotated the salt of %s", ", ".join(table.path for table in filled))
 

@@ -110,3 +110,14 @@ def test_a_stream_with_a_large_history_ranks_only_the_claims_that_have_rivals(sp
     assert standing_after(claim(1, "P1", "A"), claim(2, "P1", "B", "20240120", "20240121")) == [("B", 8)]
     assert standing_after(claim(3, "P1", "A", end="20240115")) == [("B", 5)]
     assert rank.call_count == 2 and "_sieve_row" in rank.call_args.args[0]._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_rotation_looks_up_short_keys_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    records, silver = corrected_claims(spark), silver_table(spark, str(tmp_path))
+    build_silver(records, silver, SALT)
+    monkeypatch.setattr(rotation, "join_lookup", join := Mock(wraps=joins.join_lookup))
+    with as_if_large(spark):
+        for _ in range(2):
+            rotation.rotate_salt([silver], [records], SALT, "another")
+    assert {kind for _, kind in join.call_args.args[1].dtypes} == {"binary"}
+    assert rows_of(silver.read()) == rows_of(cleaning.silver_claims(records, "another"), *silver.read().columns)
