@@ -14,7 +14,7 @@ from claimloom.operators.ordering import in_blocks, running_sum, with_preceding
 from claimloom.schemas import CLAIM_FIELDS, EXPORT_COLUMNS, column_name
 from claimloom.session import stored
 from claimloom.sources import files
-from claimloom.sources.csv_records import field_named
+from claimloom.sources.csv_records import padded_fields, placed_field, places_in_header
 from claimloom.sources.exports import audit_exports
 from claimloom.sources.feed import distinct_names
 from claimloom.sources.landing import land, next_delivery
@@ -58,20 +58,20 @@ def _as_feed(export: DataFrame, new_files: DataFrame, last_number: int, first_st
     """The records of ``new_files``. Only a count per file is put in order; a record adds its place in the file."""
     order = ["delivered_at", "file"]
     starts = with_preceding(in_blocks(new_files, order), order=order, records=running_sum("records"))
-    size_bytes = new_files.agg(F.sum(F.octet_length(F.col("file").cast("string")) + 64)).first()[0]
-    records = export.where("record_no > 0").select("file", "record_no", "header", "fields")
-    lookup = starts.select("file", "file_id", "records_before")
+    known = [name.upper() for name in CLAIM_FIELDS if name not in EXPORT_COLUMNS]
+    names = list(dict.fromkeys([*known, *distinct_names(new_files.select("header"))]))
+    size_bytes = new_files.agg(F.sum(F.octet_length(F.col("file").cast("string")) + 64 + 4 * len(names))).first()[0]
+    records = export.where("record_no > 0").select("file", "record_no", padded_fields())
+    lookup = starts.select("file", "file_id", "records_before", places_in_header(names))
     placed = join_lookup(records, lookup, ["file"], spread_by=["record_no"], lookup_bytes=size_bytes)
 
     earlier = F.col("records_before") + F.col("record_no") - 1
     time = F.timestamp_add("MINUTE", earlier, F.lit(first_stamp).cast("timestamp_ntz"))
-    known = [name.upper() for name in CLAIM_FIELDS if name not in EXPORT_COLUMNS]
-    names = dict.fromkeys([*known, *distinct_names(new_files.select("header"))])
     return placed.select(
         "file_id",
         (earlier + last_number + 1).alias("feed_seq"),
         format_stamp(F.least(time, F.lit(now).cast("timestamp_ntz"))).alias("updated_at"),
-        *(field_named(name).alias(column_name(name, EXPORT_COLUMNS)) for name in names),
+        *(placed_field(number).alias(column_name(name, EXPORT_COLUMNS)) for number, name in enumerate(names)),
     )
 
 

@@ -167,9 +167,3 @@ def placed_field(number: int) -> Column:
 def padded_fields() -> Column:
     """The column ``fields``, with empty ones added where a record is shorter than its header."""
     return F.concat("fields", F.array_repeat(F.lit(""), F.size("header") - F.size("fields"))).alias("fields")
-
-
-def field_named(name: str) -> Column:
-    """A record's field under an upper-case name: null if the header lacks it, and empty if the record is short."""
-    place = F.array_position("header", name).cast("int")
-    return F.when(place > 0, F.coalesce(F.get("fields", place - 1), F.lit("")))
