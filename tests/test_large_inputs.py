@@ -82,6 +82,15 @@ def test_a_large_build_shuffles_only_claims_with_rivals_and_writes_the_same_rows
     assert all(path.name.endswith(".zstd.parquet") for path in data_files(tmp_path))
 
 
+def test_a_large_merge_deals_out_no_survivor_and_equals_a_full_build(spark, tmp_path, monkeypatch):
+    records, silver = corrected_claims(spark), silver_table(spark, str(tmp_path))
+    build_silver(records.where("feed_seq < 150"), silver, SALT)
+    monkeypatch.setattr(YearTable, "in_ranges", Mock(side_effect=AssertionError))
+    with as_if_large(spark):
+        merge_records(records.where("feed_seq >= 100"), silver, SALT)
+    assert rows_of(silver.read()) == rows_of(cleaning.silver_claims(records, SALT), *silver.read().columns)
+
+
 def test_rescoring_many_patients_leaves_alone_those_who_slip_through_the_sieve(spark, tmp_path):
     names, model = [f"P{n}" for n in range(3000)], samples.small_model(spark)
     people = stored(demographics(staged_beneficiaries(samples.enrollment_of(spark, *map(samples.person, names)), SALT)))
