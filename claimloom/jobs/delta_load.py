@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.errors import DataQualityError
 from claimloom.functions.parsing import require_stamp
 from claimloom.operators.changes import changed_after
-from claimloom.operators.joins import broadcast_if_small
+from claimloom.operators.joins import with_keys
 from claimloom.session import workspace
 from claimloom.sources import files
 from claimloom.sources.feed import read_feed
@@ -89,7 +89,7 @@ def load_missed(feed: DataFrame, bronze: str, marks: str, page_size: int = MAX_P
         if records > numbered:
             raise DataQualityError("without a feed_seq, a missed record can't be told from a landed one")
         if records:
-            late = behind.join(broadcast_if_small(missed), "feed_seq", "left_semi")
+            late = with_keys(behind, missed.select("feed_seq"), ["feed_seq"])
             copy_no = F.row_number().over(Window.partitionBy("feed_seq").orderBy("updated_at"))
             once = late.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
             land_delivery(once, bronze, delivery, page_size=page_size)

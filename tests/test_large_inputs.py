@@ -130,3 +130,13 @@ def test_a_rotation_looks_up_short_keys_and_can_be_repeated(spark, tmp_path, mon
             rotation.rotate_salt([silver], [records], SALT, "another")
     assert {kind for _, kind in join.call_args.args[1].dtypes} == {"binary"}
     assert rows_of(silver.read()) == rows_of(cleaning.silver_claims(records, "another"), *silver.read().columns)
+
+
+def test_a_large_catch_up_lands_each_missed_record_once_in_compressed_pages(spark, tmp_path):
+    records, bronze = corrected_claims(spark).replace("2024-02-01T00:00:00", ""), str(tmp_path / "bronze")
+    with as_if_large(spark):
+        land_delivery(records.where("feed_seq < 200"), bronze, "earlier")
+        load = load_missed(records.union(records), bronze, str(tmp_path / "marks"), page_size=10)
+    pages = [gzip.decompress(page.read_bytes()) for page in data_files(load.folder)]
+    assert sorted(len(page.splitlines()) for page in pages) == [3, 10, 10]
+    assert rows_of(read_feed(spark, load.folder, "json")) == rows_of(records.where("feed_seq >= 200"))
