@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.errors import DataQualityError
+from claimloom.functions.masking import short_key
 from claimloom.functions.measures import exact_mean, or_zero, ratio, total_points
 from claimloom.functions.parsing import parse_date, parse_integer, parse_money
 from claimloom.operators.cleaning import precedence
@@ -93,7 +94,7 @@ def relation_counts(relations: dict[str, tuple[DataFrame, str]]) -> DataFrame:
         rows.select(
             F.lit(name).alias("relation_name"),
             F.explode(F.array(F.col(year).cast("string"), F.lit("all"))).alias("year_label"),
-            PATIENT,
+            short_key(PATIENT).alias(PATIENT),
             F.lit(1).alias("rows"),
         )
         for name, (rows, year) in relations.items()

@@ -140,3 +140,11 @@ def test_a_large_catch_up_lands_each_missed_record_once_in_compressed_pages(spar
     pages = [gzip.decompress(page.read_bytes()) for page in data_files(load.folder)]
     assert sorted(len(page.splitlines()) for page in pages) == [3, 10, 10]
     assert rows_of(read_feed(spark, load.folder, "json")) == rows_of(records.where("feed_seq >= 200"))
+
+
+def test_patients_are_counted_by_their_short_keys(spark, capsys):
+    rows = stored(frame(spark, [("a", 1), ("a", 1), ("A", 1), ("a", 2), (None, 2)], f"{PATIENT} string, year int"))
+    counts = relation_counts({"table": (rows, "year")})
+    counts.explain()
+    assert "unhex(md5(" in capsys.readouterr().out
+    assert rows_of(counts) == [("table", "1", 3, 2), ("table", "2", 2, 1), ("table", "all", 5, 2)]
