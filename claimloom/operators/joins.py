@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimloom.schemas import PATIENT, quoted
 from claimloom.session import Keep, shuffle_partitions
+from claimloom.sources.files import PARQUET_CODEC
 
 BROADCAST_LIMIT_SETTING = "spark.claimloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -56,7 +57,9 @@ def fits_broadcast(table: DataFrame, size_bytes: int | None = None) -> bool:
         return size_bytes <= limit
     if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > limit:
         return False
-    return SURELY_SMALL * _source_bytes(table) <= limit or measured_bytes(table) <= limit
+    # The library's own codec can shrink repeated text so far that the size of its files proves nothing.
+    is_packed = any(f".{PARQUET_CODEC}." in name for name in table.inputFiles())
+    return (not is_packed and SURELY_SMALL * _source_bytes(table) <= limit) or measured_bytes(table) <= limit
 
 
 def broadcast_if_small(table: DataFrame, size_bytes: int | None = None) -> DataFrame:
@@ -96,7 +99,7 @@ def join_lookup(
     spread, lane = F.xxhash64(*(spread_by or map(quoted, rows.columns))), f"_lane_{uuid.uuid4().hex[:8]}"
     lanes, key = 4 * shuffle_partitions(rows.sparkSession), _key_hash(rows, on)
     is_crowded = key.isin(_crowded_keys(rows, key, spread, lanes))
-    dealt = rows.withColumn(lane, F.when(is_crowded, F.pmod(spread, F.lit(lanes)).cast("int")).otherwise(0))
+    dealt = rows.withColumn(lane, F.when(is_crowded, F.pmod(spread, F.lit(lanes))).otherwise(0))
     copies = lookup.withColumn(lane, F.explode(F.sequence(F.lit(0), F.when(is_crowded, lanes - 1).otherwise(0))))
     return dealt.join(copies.hint("merge"), [*on, lane], how).drop(lane)
 
