@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.measures import or_zero
 from claimloom.functions.parsing import parse_stamp
 from claimloom.operators import cleaning
-from claimloom.operators.joins import broadcast_if_small, is_small_input, narrowed_to, sift_repeated, without_keys
+from claimloom.operators.joins import fits_broadcast, is_small_input, narrowed_to, sift, sift_repeated, without_keys
 from claimloom.schemas import ARRIVAL, CLAIM_KEY, RAW_KEY, UNDATED_YEAR
 from claimloom.session import Keep, shuffle_partitions, workspace
 from claimloom.sources.pages import damage_counts, page_records, parse_pages
@@ -113,6 +113,15 @@ def _beats(challenger: Column, holder: Column) -> Column:
     return rank(challenger) > rank(holder)
 
 
+def _paired(holders: DataFrame, challengers: DataFrame, keep: Keep) -> DataFrame:
+    """The claims that are on both sides. Of a large delta, hardly any new claim is shuffled to find them."""
+    if fits_broadcast(challengers):
+        return holders.join(F.broadcast(challengers), CLAIM_KEY)
+    holders = keep(holders)
+    contested, _ = sift(challengers, holders, CLAIM_KEY)
+    return holders.join(contested.hint("merge"), CLAIM_KEY)
+
+
 def merge_claims(delta: DataFrame, table: YearTable) -> None:
     """Upsert cleaned claims, one row per key. ``delta`` is read several times and should be stored.
 
@@ -128,9 +137,10 @@ def merge_claims(delta: DataFrame, table: YearTable) -> None:
     placed = delta if ARRIVAL in delta.columns else delta.withColumn(ARRIVAL, F.lit(None).cast("string"))
     challengers = placed.select(*CLAIM_KEY, _strength(placed).alias("challenger"))
     stored = narrowed_to(delta, table.read_located(f"{ARRIVAL} string"), CLAIM_KEY)
-    is_superseded = _beats(F.col("challenger"), _strength(stored)).alias("is_superseded")
+    holders = stored.select(*CLAIM_KEY, FILE, _strength(stored).alias("holder"))
+    is_superseded = _beats(F.col("challenger"), F.col("holder")).alias("is_superseded")
     with workspace(table.spark) as keep:
-        duels = keep(stored.join(broadcast_if_small(challengers), CLAIM_KEY).select(*CLAIM_KEY, FILE, is_superseded))
+        duels = keep(_paired(holders, challengers, keep).select(*CLAIM_KEY, FILE, is_superseded))
         superseded, upheld = duels.where("is_superseded"), duels.where(~F.col("is_superseded"))
         touched = files_holding(superseded)
         winners = without_keys(delta, upheld.select(*CLAIM_KEY), CLAIM_KEY)

@@ -148,3 +148,21 @@ def test_patients_are_counted_by_their_short_keys(spark, capsys):
     counts.explain()
     assert "unhex(md5(" in capsys.readouterr().out
     assert rows_of(counts) == [("table", "1", 3, 2), ("table", "2", 2, 1), ("table", "all", 5, 2)]
+
+
+def test_a_large_merge_shuffles_hardly_any_claim_that_is_new(spark, tmp_path, monkeypatch):
+    records, silver = corrected_claims(spark), silver_table(spark, str(tmp_path))
+    build_silver(records.where("feed_seq < 150"), silver, SALT)
+    sizes, hint = [], type(records).hint
+
+    def count_challengers(rows: DataFrame, name: str) -> DataFrame:
+        if "challenger" in rows.columns:
+            sizes.append(rows.count())
+        return hint(rows, name)
+
+    monkeypatch.setattr(type(records), "hint", count_challengers)
+    with as_if_large(spark):
+        assert merge_records(records.where("feed_seq >= 100"), silver, SALT).records_written == 121
+    (shuffled,) = sizes
+    assert 70 <= shuffled < 80
+    assert rows_of(silver.read()) == rows_of(cleaning.silver_claims(records, SALT), *silver.read().columns)
