@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.masking import hidden_salt, mask_id
-from claimloom.operators.joins import join_lookup
+from claimloom.operators.joins import join_lookup, sift
 from claimloom.schemas import CLAIM_KEY, PATIENT, quoted
 from claimloom.session import stored
 
@@ -18,22 +18,27 @@ def find_leaks(claims: DataFrame, raw_ids: DataFrame, salt: str) -> DataFrame:
     An id is 16 hexadecimal digits, in either case and without outer spaces, and a mention is no part of a longer
     word. ``names_own_patient`` marks the worst kind, which undoes the masking of its row. Ids and mentions are
     compared as salted hashes, so none is shuffled, stored or shown.
+
+    Only the claims that hold something like an id are taken apart by column, and of the known ids hardly any are
+    shuffled but those that are mentioned.
     """
     secret, raw_id = hidden_salt(claims.sparkSession, salt), F.col("desynpuf_id")
 
     def comparable(text: Column) -> Column:
         return mask_id(F.upper(F.trim(text)), secret).alias("id")
 
-    proper = raw_ids.where(raw_id.rlike(rf"^ *{_ID} *\z"))
-    known = stored(proper.select(mask_id(raw_id, secret).alias(PATIENT), comparable(raw_id)).distinct())
-
     names = [name for name, kind in claims.dtypes if kind == "string"]
-    texts = claims.selectExpr(*CLAIM_KEY, f"posexplode(array({', '.join(map(quoted, names))})) AS (place, text)")
+    suspects = claims.where(F.concat_ws(" ", *map(quoted, names)).rlike(_MENTION))
+    texts = suspects.selectExpr(*CLAIM_KEY, f"posexplode(array({', '.join(map(quoted, names))})) AS (place, text)")
     runs = F.explode(F.regexp_extract_all("text", F.lit(_MENTION), 0))
     found = texts.where(F.octet_length("text") >= 16).withColumn("run", runs)
     column_name = F.get(F.lit([name.lower() for name in names]), "place").alias("column_name")
     candidates = stored(found.select(*CLAIM_KEY, column_name, comparable(F.col("run"))))
 
+    proper = raw_ids.where(raw_id.rlike(rf"^ *{_ID} *\z")).select(raw_id, comparable(raw_id))
+    mentioned, _ = sift(proper, candidates.select("id").distinct(), ["id"])
+    known = stored(mentioned.select(mask_id(raw_id, secret).alias(PATIENT), "id").distinct())
+
     mentions = join_lookup(candidates, known.select("id"), ["id"], "left_semi")
     owned = join_lookup(mentions, known.withColumnRenamed("id", "own_id"), [PATIENT], "left")
     return owned.groupBy(*CLAIM_KEY, "column_name").agg(
