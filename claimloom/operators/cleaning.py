@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.masking import hidden_salt, mask_id
 from claimloom.functions.parsing import clean_code, is_filled, parse_date, parse_money
+from claimloom.operators.joins import is_small_input, sift_repeated
 from claimloom.schemas import (
     ARRIVAL,
     CLAIM_FIELDS,
@@ -18,6 +19,7 @@ from claimloom.schemas import (
     further_fields,
     quoted,
 )
+from claimloom.session import Keep
 
 log = logging.getLogger(__name__)
 
@@ -128,9 +130,16 @@ def claim_versions(records: DataFrame, salt: str) -> DataFrame:
     return standardize(identify(conform(records).where(has_keys()), salt))
 
 
-def silver_claims(records: DataFrame, salt: str) -> DataFrame:
-    """The Silver rows of raw records. The gate comes first, or keyless records would pass as duplicates."""
-    return standardize(winning_versions(identify(conform(records).where(has_keys()), salt)))
+def silver_claims(records: DataFrame, salt: str, keep: Keep | None = None) -> DataFrame:
+    """The Silver rows of raw records. The gate comes first, or keyless records would pass as duplicates.
+
+    With ``keep``, a large input is read three times so that only claims that may have several versions are shuffled.
+    """
+    versions = identify(conform(records).where(has_keys()), salt)
+    if keep is None or is_small_input(records):
+        return standardize(winning_versions(versions))
+    rivals, single = sift_repeated(versions, CLAIM_KEY, keep)
+    return standardize(winning_versions(rivals).unionByName(single))
 
 
 def rejected_records(records: DataFrame, salt: str) -> DataFrame:

@@ -166,3 +166,12 @@ def test_a_large_merge_shuffles_hardly_any_claim_that_is_new(spark, tmp_path, mo
     (shuffled,) = sizes
     assert 70 <= shuffled < 80
     assert rows_of(silver.read()) == rows_of(cleaning.silver_claims(records, SALT), *silver.read().columns)
+
+
+def test_cleaning_a_large_feed_ranks_only_the_claims_that_have_rivals(spark, monkeypatch):
+    records = corrected_claims(spark)
+    expected = rows_of(cleaning.silver_claims(records, SALT))
+    monkeypatch.setattr(cleaning, "winning_versions", rank := Mock(wraps=cleaning.winning_versions))
+    with as_if_large(spark):
+        assert rows_of(cleaning.silver_claims(records, SALT, stored)) == expected
+    assert rank.call_args.args[0].count() == 40
