@@ -13,8 +13,8 @@ from claimloom.ml.model import DEFAULT_SETTINGS, BoostingSettings, ReadmissionMo
 from claimloom.ml.splits import LabelCounts
 from claimloom.ml.validation import HoldoutRun, run_holdout
 from claimloom.operators.readmissions import training_set
-from claimloom.schemas import PATIENT_PAYMENT_YEAR
-from claimloom.session import checkpointed
+from claimloom.schemas import PATIENT_PAYMENT_YEAR, SCORE_COLUMNS
+from claimloom.session import checkpointed, workspace
 from claimloom.sources import files
 from claimloom.sources.lake import Gold
 
@@ -61,6 +61,8 @@ def train_model(
 
 def score_mart(gold: Gold, model_folder: str) -> DataFrame:
     """Store and return the latest model's probability and outreach level for every row of the mart."""
-    predicted = ReadmissionModel.load(gold.spark, model_folder).predict(gold.scored_patients())
-    probabilities = predicted.select(*PATIENT_PAYMENT_YEAR, "raw_raf_score", "probability")
-    return gold.store("readmission_predictions", probabilities.withColumn("outreach_level", outreach_level()))
+    model = ReadmissionModel.load(gold.spark, model_folder)
+    with workspace(gold.spark) as keep:
+        scored = keep(gold.scored_patients().select(*PATIENT_PAYMENT_YEAR, *SCORE_COLUMNS, "age", "sex_code"))
+        probabilities = model.predict(scored).select(*PATIENT_PAYMENT_YEAR, "raw_raf_score", "probability")
+        return gold.store("readmission_predictions", probabilities.withColumn("outreach_level", outreach_level()))

@@ -71,11 +71,17 @@ class ReadmissionModel:
     trees: GBTClassificationModel | None = None
 
     def predict(self, scored: DataFrame) -> DataFrame:
-        """Add the ``probability`` of a readmission, on the scale where both labels weigh the same."""
+        """Add the ``probability`` of a readmission, on the scale where both labels weigh the same.
+
+        The trees are walked once per distinct profile of their inputs, and the bins bound the number of those.
+        ``scored`` is read twice and should be stored.
+        """
         if self.trees is None:
             return scored.withColumn("probability", F.lit(0.5))
-        predicted = self.trees.transform(_assembled(_with_tree_inputs(scored, self.cuts)))
-        return predicted.select(*scored.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+        rows, probability = _with_tree_inputs(scored, self.cuts), vector_to_array(F.col("probability"))[1]
+        predicted = self.trees.transform(_assembled(rows.select(*_TREE_INPUTS).distinct()))
+        profiles = stored(predicted.select(*_TREE_INPUTS, probability.alias("probability")))
+        return join_lookup(rows, profiles, _TREE_INPUTS, "left").select(*scored.columns, "probability")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain of all splits, in feature order; all 0 without a split."""

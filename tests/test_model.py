@@ -8,6 +8,7 @@ from random import Random
 from unittest.mock import Mock
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 
 from claimloom import schemas
 from claimloom.jobs.readmission_model import score_mart, train_model
@@ -136,6 +137,15 @@ def test_the_model_ranks_unseen_rows_almost_as_well_as_the_true_cause(run):
     assert area_under_curve(rows_of(run.holdout, "probability", "readmitted_30d")) > best - 0.03 > 0.8
 
 
+def test_the_trees_are_walked_once_per_profile_and_every_row_gets_their_probability(examples, run):
+    tripled, trees = examples.union(examples).union(examples), Mock(wraps=run.model.trees)
+    predicted = ReadmissionModel(run.model.cuts, trees).predict(tripled)
+    one_by_one = run.model.trees.transform(boosting._assembled(boosting._with_tree_inputs(tripled, run.model.cuts)))
+    expected = one_by_one.select(*KEY, vector_to_array(one_by_one.probability)[1].alias("probability"))
+    assert rows_of(predicted, *KEY, "probability") == rows_of(expected)
+    assert trees.transform.call_args.args[0].count() == one_by_one.select("features").distinct().count() < 3000
+
+
 def test_class_weights_let_the_model_find_most_readmissions_at_even_odds(run):
     assert evaluation.threshold_metrics(run.holdout, [Decimal("0.5")]).first().recall > 0.75
 
