@@ -1,8 +1,12 @@
 """The one definition of the masked patient id, which claims and enrollment must share."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.schemas import PATIENT
+
+_DIGEST_BYTES = 32
+
 
 def hidden_salt(spark: SparkSession, salt: str) -> Column:
     """The salt as a column that doesn't show its value.
@@ -27,3 +31,21 @@ def mask_id(raw_id: Column, salt: Column) -> Column:
 def short_key(masked_id: Column | str) -> Column:
     """A 128-bit digest that stands in for a masked id in a shuffle, at a quarter of its bytes."""
     return F.unhex(F.md5(masked_id))
+
+
+def pack_ids(rows: DataFrame) -> DataFrame:
+    """The rows with each masked id as the bytes that it spells, which halves it in a shuffle.
+
+    Any other text is kept behind a padding that is longer than a digest, so no two ids ever become equal.
+    """
+    patient = F.col(PATIENT)
+    is_digest = patient.rlike(rf"^[0-9a-f]{{{2 * _DIGEST_BYTES}}}\z")
+    padded = F.concat(F.lit(bytes(_DIGEST_BYTES + 1)), patient.cast("binary"))
+    return rows.withColumn(PATIENT, F.when(is_digest, F.unhex(patient)).otherwise(padded))
+
+
+def unpack_ids(rows: DataFrame) -> DataFrame:
+    """Undo ``pack_ids``."""
+    packed = F.col(PATIENT)
+    text = F.substr(packed, F.lit(_DIGEST_BYTES + 2)).cast("string")
+    return rows.withColumn(PATIENT, F.when(F.length(packed) == _DIGEST_BYTES, F.lower(F.hex(packed))).otherwise(text))

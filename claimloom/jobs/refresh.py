@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.masking import short_key
+from claimloom.functions.masking import pack_ids, short_key, unpack_ids
 from claimloom.jobs.silver import merge_claims
 from claimloom.operators.cleaning import silver_claims
 from claimloom.operators.conditions import active_conditions, as_flags, condition_sets, conditions
@@ -61,7 +61,7 @@ def rescore_patients(
 
 def revise_alerts(patients: DataFrame, their_claims: DataFrame, alerts: YearTable) -> None:
     """Raise, change or withdraw some patients' stored readmission alerts."""
-    readmissions = flag_readmissions(their_claims).where(F.col("is_readmit") == 1)
+    readmissions = unpack_ids(flag_readmissions(pack_ids(their_claims)).where(F.col("is_readmit") == 1))
     _replace_patients(alerts, patients, readmissions.drop("claim_end_date", "is_readmit"))
 
 

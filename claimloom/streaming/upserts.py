@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from claimloom.functions.masking import pack_ids, unpack_ids
 from claimloom.jobs.refresh import rescore_patients, revise_alerts
 from claimloom.jobs.silver import merge_records
 from claimloom.operators.cleaning import claim_versions, winning_versions
@@ -64,7 +65,7 @@ def _follow_patients(
         with workspace(history.spark) as keep:
             delta = keep(claim_versions(batch, salt).select("feed_seq", *{ARRIVAL} & {*batch.columns}, *columns))
             history.append(history.gathered(delta))
-            patients = keep(delta.select(PATIENT).distinct())
+            patients = keep(unpack_ids(pack_ids(delta.select(PATIENT)).distinct()))
             revise(patients, _winners(narrowed_to(patients, history.read_located(f"{ARRIVAL} string")), keep))
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
             history.rewrite_years(history.in_ranges(winning_versions(history.read_all_columns())), history.years())

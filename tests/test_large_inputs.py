@@ -8,13 +8,15 @@ from unittest.mock import DEFAULT, Mock
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.jobs import rotation
+from claimloom.functions.masking import pack_ids, unpack_ids
+from claimloom.jobs import refresh, rotation
 from claimloom.jobs.delta_load import load_missed
 from claimloom.jobs.refresh import rescore_patients
 from claimloom.jobs.silver import build_silver, merge_records
 from claimloom.operators import cleaning, joins
 from claimloom.operators.conditions import conditions
 from claimloom.operators.demographics import demographics
+from claimloom.operators.ordering import in_blocks
 from claimloom.operators.quality import relation_counts
 from claimloom.operators.scoring import risk_scores
 from claimloom.operators.staging import staged_beneficiaries
@@ -175,3 +177,24 @@ def test_cleaning_a_large_feed_ranks_only_the_claims_that_have_rivals(spark, mon
     with as_if_large(spark):
         assert rows_of(cleaning.silver_claims(records, SALT, stored)) == expected
     assert rank.call_args.args[0].count() == 40
+
+
+def test_packing_halves_a_masked_id_and_loses_no_other_text(spark):
+    ids = [masked("P1"), masked("P1").upper(), masked("P1") + "\n", "ab", "é" * 16, "", None]
+    rows = frame(spark, [(patient,) for patient in ids], f"{PATIENT} string")
+    assert pack_ids(rows).first()[0] == bytes.fromhex(masked("P1"))
+    assert rows_of(unpack_ids(pack_ids(rows).distinct())) == rows_of(rows)
+
+
+def test_alerts_are_found_among_stays_that_are_shuffled_with_packed_ids(spark, tmp_path, monkeypatch):
+    records = feed_of(spark, claim(1, "P1", "A"), claim(2, "P1", "B", "20240120", "20240121"), claim(3, "P2"))
+    claims, alerts = stored(cleaning.silver_claims(records, SALT)), upserts.alerts_table(spark, str(tmp_path))
+    monkeypatch.setattr(refresh, "flag_readmissions", flag := Mock(wraps=refresh.flag_readmissions))
+    refresh.revise_alerts(claims.select(PATIENT).distinct(), claims, alerts)
+    assert dict(flag.call_args.args[0].dtypes)[PATIENT] == "binary"
+    assert rows_of(alerts.read(), PATIENT, "claim_id", "gap_days") == [(masked("P1"), "B", 8)]
+
+
+def test_the_many_rows_of_one_packed_id_are_still_cut_into_blocks(spark):
+    rows = pack_ids(spark.range(5000).selectExpr(f"'{masked('P1')}' AS {PATIENT}", "id"))
+    assert max(rows_of(in_blocks(rows, ["id"], [PATIENT]).groupBy("block").count(), "count")) < (1000,)
