@@ -55,8 +55,9 @@ def rescore_patients(
     patients: DataFrame, their_claims: DataFrame, mart: YearTable, demographics: DataFrame, lookups: Lookups
 ) -> None:
     """Replace some patients' rows in the stored mart."""
-    found = conditions(their_claims, lookups.crosswalk, lookups.hierarchy)
-    _replace_patients(mart, patients, risk_scores(narrowed_to(patients, demographics), found, lookups.weights))
+    found = conditions(pack_ids(their_claims), lookups.crosswalk, lookups.hierarchy)
+    people = pack_ids(narrowed_to(patients, demographics))
+    _replace_patients(mart, patients, unpack_ids(risk_scores(people, found, lookups.weights)))
 
 
 def revise_alerts(patients: DataFrame, their_claims: DataFrame, alerts: YearTable) -> None:

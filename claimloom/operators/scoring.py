@@ -6,6 +6,7 @@ Weights are decimals throughout, so every total is exact and independent of row
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.masking import pack_ids, unpack_ids
 from claimloom.functions.measures import points
 from claimloom.operators.conditions import is_active
 from claimloom.operators.demographics import COMMUNITY, DEMOGRAPHIC_FACTOR, NEW_ENROLLEE
@@ -105,4 +106,5 @@ def score_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     """The current mart with each row's earlier score and the difference; both are null for a new row."""
     earlier = previous.select(*PATIENT_PAYMENT_YEAR, F.col("raw_raf_score").alias("previous_raf_score"))
     change = (F.col("raw_raf_score") - F.col("previous_raf_score")).cast(POINTS)
-    return current.join(earlier, PATIENT_PAYMENT_YEAR, "left").withColumn("score_change", change)
+    compared = pack_ids(current).join(pack_ids(earlier), PATIENT_PAYMENT_YEAR, "left")
+    return unpack_ids(compared).withColumn("score_change", change)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.functions.masking import pack_ids, unpack_ids
 from claimloom.jobs import gold as gold_jobs
 from claimloom.jobs.lakehouse import run_lakehouse
 from claimloom.jobs.refresh import refresh_scores
@@ -82,8 +83,9 @@ def risk_scores_incremental_refresh(spark: SparkSession, data_dir: str, mark: st
         lambda: build_silver(history, lake.silver, tables.salt),
         lambda: lake.gold.store("patient_demographics", tables.demographics),
     )
-    found = conditions(lake.silver.read(), lookups.crosswalk, lookups.hierarchy)
-    previous = checkpointed(lake.gold.store("patient_risk_scores", scoring.risk_scores(people, found, lookups.weights)))
+    found = conditions(pack_ids(lake.silver.read()), lookups.crosswalk, lookups.hierarchy)
+    scores = unpack_ids(scoring.risk_scores(pack_ids(people), found, lookups.weights))
+    previous = checkpointed(lake.gold.store("patient_risk_scores", scores))
     mart = lake.gold["patient_risk_scores"]
     refresh_scores(delta, lake.silver, mart, people, lookups, tables.salt)
     return scoring.score_changes(previous, mart.read())

@@ -18,7 +18,7 @@ from claimloom.operators.conditions import conditions
 from claimloom.operators.demographics import demographics
 from claimloom.operators.ordering import in_blocks
 from claimloom.operators.quality import relation_counts
-from claimloom.operators.scoring import risk_scores
+from claimloom.operators.scoring import risk_scores, score_changes
 from claimloom.operators.staging import staged_beneficiaries
 from claimloom.schemas import PATIENT
 from claimloom.session import stored
@@ -198,3 +198,21 @@ def test_alerts_are_found_among_stays_that_are_shuffled_with_packed_ids(spark, t
 def test_the_many_rows_of_one_packed_id_are_still_cut_into_blocks(spark):
     rows = pack_ids(spark.range(5000).selectExpr(f"'{masked('P1')}' AS {PATIENT}", "id"))
     assert max(rows_of(in_blocks(rows, ["id"], [PATIENT]).groupBy("block").count(), "count")) < (1000,)
+
+
+def test_a_refresh_joins_patients_by_packed_ids_to_score_and_to_compare_them(spark, tmp_path, monkeypatch):
+    model, mart = samples.small_model(spark), Gold(spark, str(tmp_path))["patient_risk_scores"]
+    people = stored(demographics(staged_beneficiaries(samples.enrollment_of(spark, samples.person()), SALT)))
+    claims = stored(cleaning.silver_claims(feed_of(spark, claim(1, codes=["D1"])), SALT))
+    previous = stored(risk_scores(people, conditions(claims.limit(0), model.crosswalk, model.hierarchy), model.weights))
+    kinds, join = [], type(people).join
+
+    def note_kind(rows: DataFrame, other: DataFrame, on: list[str], *how: str) -> DataFrame:
+        if PATIENT in on:
+            kinds.append(dict(rows.dtypes)[PATIENT])
+        return join(rows, other, on, *how)
+
+    monkeypatch.setattr(type(people), "join", note_kind)
+    rescore_patients(claims.select(PATIENT), claims, mart, people, model)
+    assert rows_of(score_changes(previous, mart.read()), PATIENT, "score_change") == [(masked("P1"), 1)]
+    assert kinds == ["binary", "binary"]
