@@ -10,7 +10,7 @@ from claimloom.operators.changes import changed_after
 from claimloom.operators.conditions import conditions
 from claimloom.operators.demographics import demographics
 from claimloom.operators.staging import staged_beneficiaries
-from claimloom.session import scratch_folder, stored
+from claimloom.session import scratch_folder, stored, workspace
 from claimloom.sources import files
 from claimloom.sources.enrollment import read_bronze_enrollment
 from claimloom.sources.feed import read_feed
@@ -88,10 +88,12 @@ class RawTables:
     def sharing_claims(self, *columns: str) -> "RawTables":
         """The same tables over claims that are cleaned once and stored, for a query that uses them twice.
 
-        The claims have what scoring needs, and ``columns``.
+        The claims have what scoring needs, and ``columns``. Of a large feed, only those with rivals are shuffled.
         """
         shared, scored = RawTables(self.spark, self.folder), ["claim_year", *schemas.DIAGNOSIS_COLUMNS]
-        shared.silver = stored(self.silver.select(*schemas.CLAIM_KEY, *scored, *columns))
+        with workspace(self.spark) as keep:
+            claims = cleaning.silver_claims(self.feed, self.salt, keep)
+            shared.silver = stored(claims.select(*schemas.CLAIM_KEY, *scored, *columns))
         return shared
 
     @cached_property

@@ -20,6 +20,7 @@ from claimloom.operators.ordering import in_blocks
 from claimloom.operators.quality import relation_counts
 from claimloom.operators.scoring import risk_scores, score_changes
 from claimloom.operators.staging import staged_beneficiaries
+from claimloom.plans.tables import DEMO_SALT, open_tables
 from claimloom.schemas import PATIENT
 from claimloom.session import stored
 from claimloom.sources.feed import read_feed, stream_feed
@@ -216,3 +217,40 @@ def test_a_refresh_joins_patients_by_packed_ids_to_score_and_to_compare_them(spa
     rescore_patients(claims.select(PATIENT), claims, mart, people, model)
     assert rows_of(score_changes(previous, mart.read()), PATIENT, "score_change") == [(masked("P1"), 1)]
     assert kinds == ["binary", "binary"]
+
+
+@pytest.fixture(scope="module")
+def raw_folder(spark, tmp_path_factory) -> str:
+    """The corrected claims with their patients' enrollment and a small risk model."""
+    folder, model = tmp_path_factory.mktemp("raw"), samples.small_model(spark)
+    tables = {
+        "inpatient_claims": corrected_claims(spark),
+        "beneficiary_summary": samples.enrollment_of(spark, *(samples.person(f"P{n}") for n in range(200))),
+        "icd9_crosswalk": model.crosswalk,
+        "hcc_hierarchy": model.hierarchy,
+        "hcc_weights": model.weights,
+    }
+    for name, rows in tables.items():
+        rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def ranked(monkeypatch) -> list[int]:
+    """How many versions each choice of winners was given."""
+    sizes, rank = [], cleaning.winning_versions
+
+    def count_rows(versions: DataFrame) -> DataFrame:
+        sizes.append(versions.count())
+        return rank(versions)
+
+    monkeypatch.setattr(cleaning, "winning_versions", count_rows)
+    return sizes
+
+
+def test_the_training_set_of_a_large_feed_ranks_only_the_claims_that_have_rivals(spark, raw_folder, ranked):
+    with setting(spark, joins.SMALL_INPUT_SETTING, "-1"):
+        examples = open_tables(spark, raw_folder).training_set
+    assert ranked == [40]
+    expected = sorted((masked(f"P{n}", DEMO_SALT), 2024) for n in range(10, 200))
+    assert rows_of(examples, PATIENT, "payment_year") == expected
