@@ -11,7 +11,7 @@ from claimloom.ml.model import DEFAULT_SETTINGS, BoostingSettings, ReadmissionMo
 from claimloom.ml.splits import TEST, TRAIN, LabelCounts, patient_fold, split_by_label
 from claimloom.operators.readmissions import LABEL, training_set
 from claimloom.schemas import PATIENT
-from claimloom.session import checkpointed, run_together
+from claimloom.session import checkpointed, run_together, stored
 
 
 class HoldoutRun(NamedTuple):
@@ -29,7 +29,8 @@ def run_holdout(
 
     A ``model`` from an earlier run saves the fitting. The holdout is new to it if rows and seed are the same.
     """
-    split = checkpointed(split_by_label(examples, seed=settings.seed))
+    # Most passes over the split need few of its columns, and a table spares them reading the rest.
+    split = stored(split_by_label(examples, seed=settings.seed))
     training, holdout = (split.where(F.col("split_name") == name) for name in (TRAIN, TEST))
     model = model or fit_model(training, settings)
     return HoldoutRun(model, training, model.predict(holdout))

@@ -208,3 +208,8 @@ def test_with_the_shipped_settings_the_model_ranks_about_as_well_as_the_risk_sco
     )
     assert shipped.model.trees.getNumTrees == 300
     assert model > score - 0.03 > 0.8
+
+
+def test_a_pass_over_the_split_reads_only_the_columns_that_it_needs(run, capsys):
+    run.training.select("readmitted_30d").explain()
+    assert "ReadSchema: struct<readmitted_30d:int,split_name:string>" in capsys.readouterr().out
