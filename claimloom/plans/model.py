@@ -22,7 +22,7 @@ _HEADLINE_METRICS = (
 
 def _stored_gold(spark: SparkSession, data_dir: str) -> Gold:
     """A new Gold folder with the three tables that the model's jobs read."""
-    tables, gold = open_tables(spark, data_dir), scratch_lake(spark).gold
+    tables, gold = open_tables(spark, data_dir).sharing_stays(), scratch_lake(spark).gold
     mart, people, labels = tables.mart, tables.demographics, tables.labels
     run_together(
         spark,

@@ -96,6 +96,10 @@ class RawTables:
             shared.silver = stored(claims.select(*schemas.CLAIM_KEY, *scored, *columns))
         return shared
 
+    def sharing_stays(self) -> "RawTables":
+        """``sharing_claims`` for a query that needs both scores and readmission labels."""
+        return self.sharing_claims("claim_start_date", "claim_end_date")
+
     @cached_property
     def beneficiaries(self) -> DataFrame:
         """Masked and typed enrollment rows."""
@@ -129,7 +133,7 @@ class RawTables:
     @cached_property
     def training_set(self) -> DataFrame:
         """Scored patient-years with their label."""
-        shared = self.sharing_claims("claim_start_date", "claim_end_date")
+        shared = self.sharing_stays()
         return readmissions.training_set(shared.scored, shared.labels)
 
 

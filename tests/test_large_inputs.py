@@ -20,6 +20,7 @@ from claimloom.operators.ordering import in_blocks
 from claimloom.operators.quality import relation_counts
 from claimloom.operators.scoring import risk_scores, score_changes
 from claimloom.operators.staging import staged_beneficiaries
+from claimloom.plans import model as model_queries
 from claimloom.plans.tables import DEMO_SALT, open_tables
 from claimloom.schemas import PATIENT
 from claimloom.session import stored
@@ -254,3 +255,10 @@ def test_the_training_set_of_a_large_feed_ranks_only_the_claims_that_have_rivals
     assert ranked == [40]
     expected = sorted((masked(f"P{n}", DEMO_SALT), 2024) for n in range(10, 200))
     assert rows_of(examples, PATIENT, "payment_year") == expected
+
+
+def test_the_gold_tables_for_training_come_from_claims_that_are_cleaned_once(spark, raw_folder, ranked):
+    with setting(spark, joins.SMALL_INPUT_SETTING, "-1"):
+        gold = model_queries._stored_gold(spark, raw_folder)
+    assert ranked == [40]
+    assert rows_of(gold["readmission_labels"].read()) == rows_of(open_tables(spark, raw_folder).labels)
