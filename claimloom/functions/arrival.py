@@ -21,16 +21,29 @@ def _numbers_padded(name: Column) -> Column:
     return F.regexp_replace(padded, r"(?<!\d)0+(?=\d{9})", "")
 
 
+def path_parts(path: Column) -> Column:
+    """All that ``order_of_parts`` needs of a path. It takes several searches, and is the same for a whole file."""
+    page, name = number_after("page", path), F.substring_index(path, "/", -1)
+    folder = F.left(path, F.length(path) - F.length(name))
+    return F.struct(
+        _sortable(number_after("pull", path)).alias("pull"),
+        page.isNull().alias("lacks_page"),
+        F.concat_ws(" ", _numbers_padded(folder), _sortable(page), _numbers_padded(name)).alias("place"),
+    )
+
+
+def order_of_parts(parts: Column, *times: Column) -> Column:
+    """The ``file_order`` of a path whose ``path_parts`` are known."""
+    when = (F.coalesce(F.when(parts["lacks_page"], time.cast("string")), F.lit("")) for time in times)
+    return F.concat_ws(" ", parts["pull"], *when, parts["place"])
+
+
 def file_order(path: Column, *times: Column) -> Column:
     """Files follow each other by pull number, folder, page number and name.
 
     Page numbers start again with each pull. Where a path has none, ``times`` decide before the folder does.
     """
-    page, name = number_after("page", path), F.substring_index(path, "/", -1)
-    folder = F.left(path, F.length(path) - F.length(name))
-    when = (F.coalesce(F.when(page.isNull(), time.cast("string")), F.lit("")) for time in times)
-    pull = _sortable(number_after("pull", path))
-    return F.concat_ws(" ", pull, *when, _numbers_padded(folder), _sortable(page), _numbers_padded(name))
+    return order_of_parts(path_parts(path), *times)
 
 
 def arrival_key(file: Column, *position: Column | str) -> Column:

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from claimloom.errors import DataQualityError
-from claimloom.functions.arrival import arrival_key, file_order
+from claimloom.functions.arrival import arrival_key, order_of_parts, path_parts
 from claimloom.functions.parsing import parse_stamp
+from claimloom.operators.joins import fits_broadcast, is_small_input, measured_bytes
 from claimloom.schemas import ARRIVAL, FEED_FIELDS, RAW_KEY, feed_schema, further_fields, quoted
 from claimloom.sources import csv_records
 from claimloom.sources.spellings import Spellings
@@ -140,15 +141,28 @@ def _located(
     return _from_parquet(reader, path, named, schema)
 
 
+def _with_path_parts(rows: DataFrame, path: str | list[str]) -> tuple[DataFrame, Column]:
+    """The rows and the parts of their paths. A large input's paths are searched once per file, not per record."""
+    parts = path_parts(F.col("_file"))
+    if rows.isStreaming or is_small_input(rows):
+        return rows, parts
+    listed = rows.sparkSession.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(*_ORIGIN)
+    by_file = listed.select("_file", parts.alias("_path_parts"))
+    if not fits_broadcast(by_file, measured_bytes(by_file)):
+        return rows, parts
+    return rows.join(F.broadcast(by_file), "_file", "left"), F.col("_path_parts")
+
+
 def _load(
     spark: SparkSession, reader: Reader, path: str | list[str], file_format: str, extra_fields: Sequence[str] | None
 ) -> DataFrame:
     named = None if extra_fields is None else Spellings([*_USUAL_SPELLINGS, *extra_fields])
     rows = _located(spark, reader, path, file_format, named).withColumn("feed_seq", F.col("feed_seq").try_cast("long"))
     if ARRIVAL in rows.columns:
-        file = file_order(F.col("_file"), parse_stamp(F.col("updated_at")), F.unix_millis("_modified"))
+        rows, parts = _with_path_parts(rows, path)
+        file = order_of_parts(parts, parse_stamp(F.col("updated_at")), F.unix_millis("_modified"))
         place = F.when(F.col("feed_seq").isNull(), arrival_key(file, "_block", "_place"))
-        rows = rows.withColumn(ARRIVAL, F.coalesce(ARRIVAL, place))
+        rows = rows.withColumn(ARRIVAL, F.coalesce(ARRIVAL, place)).drop("_path_parts")
     elif rows.isStreaming and not named:
         rows = _require(rows, F.col("feed_seq").isNotNull(), _RESTART)
     return rows.drop(*_LOCATION)

@@ -262,3 +262,16 @@ def test_the_gold_tables_for_training_come_from_claims_that_are_cleaned_once(spa
         gold = model_queries._stored_gold(spark, raw_folder)
     assert ranked == [40]
     assert rows_of(gold["readmission_labels"].read()) == rows_of(open_tables(spark, raw_folder).labels)
+
+
+def test_a_large_feed_has_each_path_searched_once_and_keeps_its_order_of_arrival(spark, tmp_path, capsys):
+    names = ["pull_2/page=10/a.json", "pull_2/page=9/a b%.json", "pull_10/part_3.json", "loose.json"]
+    lines = '{"CLM_ID": "A", "updated_at": "2024-02-01T00:00:00"}\n{"CLM_ID": "B"}\n{"CLM_ID": "C", "feed_seq": 1}\n'
+    folder = samples.write_files(tmp_path, dict.fromkeys(names, lines))
+    with setting(spark, joins.SMALL_INPUT_SETTING, "-1"):
+        records = read_feed(spark, folder, "json")
+    records.explain("formatted")
+    per_record, _, per_file = capsys.readouterr().out.partition(") Scan binaryFile")
+    assert "regexp_extract" in per_file
+    assert "regexp_extract" not in per_record + per_file.partition(") BroadcastExchange")[2]
+    assert rows_of(records) == rows_of(read_feed(spark, folder, "json"))
