@@ -116,7 +116,8 @@ def find_cuts(examples: DataFrame, bins: int) -> Cuts:
     They are found from a count per distinct score, and the weight table bounds the number of those.
     """
     shares = [step / bins for step in range(1, bins)]
-    quantiles = examples.agg(*(F.percentile(name, shares) for name in SCORE_COLUMNS)).first()
+    counted = examples.groupBy(*SCORE_COLUMNS).count()
+    quantiles = counted.agg(*(F.percentile(name, shares, F.col("count")) for name in SCORE_COLUMNS)).first()
     return {name: sorted(set(values)) for name, values in zip(SCORE_COLUMNS, quantiles, strict=True)}
 
 

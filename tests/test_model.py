@@ -9,6 +9,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from claimloom import schemas
 from claimloom.jobs.readmission_model import score_mart, train_model
@@ -213,3 +214,11 @@ def test_with_the_shipped_settings_the_model_ranks_about_as_well_as_the_risk_sco
 def test_a_pass_over_the_split_reads_only_the_columns_that_it_needs(run, capsys):
     run.training.select("readmitted_30d").explain()
     assert "ReadSchema: struct<readmitted_30d:int,split_name:string>" in capsys.readouterr().out
+
+
+def test_cuts_come_from_counted_scores_and_equal_the_quantiles_of_all_rows(examples, monkeypatch):
+    shares = [step / 64 for step in range(1, 64)]
+    quantiles = examples.agg(*(F.percentile(name, shares) for name in schemas.SCORE_COLUMNS)).first()
+    monkeypatch.setattr(boosting, "F", functions := Mock(wraps=F))
+    assert list(find_cuts(examples, 64).values()) == [sorted(set(values)) for values in quantiles]
+    assert {len(call.args) for call in functions.percentile.call_args_list} == {3}
