@@ -106,5 +106,5 @@ def readmission_next_year_model(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The latest year's readmissions, predicted from the year before so that no claim can leak."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).sharing_stays()
     return validation.forecast_latest_year(tables.scored, tables.labels, settings)

@@ -275,3 +275,9 @@ def test_a_large_feed_has_each_path_searched_once_and_keeps_its_order_of_arrival
     assert "regexp_extract" in per_file
     assert "regexp_extract" not in per_record + per_file.partition(") BroadcastExchange")[2]
     assert rows_of(records) == rows_of(read_feed(spark, folder, "json"))
+
+
+def test_a_forecast_takes_scores_and_labels_from_claims_that_are_cleaned_once(spark, raw_folder, ranked):
+    with setting(spark, joins.SMALL_INPUT_SETTING, "-1"):
+        model_queries.readmission_next_year_model(spark, raw_folder)
+    assert ranked == [40]
