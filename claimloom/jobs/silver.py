@@ -37,12 +37,12 @@ class RunSummary(NamedTuple):
 
 
 def _tallied(
-    records: DataFrame, salt: str, keep: Keep, gather: Callable[[DataFrame], DataFrame] | None = None
+    records: DataFrame, salt: str, keep: Keep, is_table: bool, gather: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
     """The Silver rows with counts of their versions. Records that fail the gate are counted under a null key.
 
-    A large input is stored, masked, and only the claims that may have several versions are shuffled. Those
-    that were shuffled are then dealt out by ``gather``.
+    Of a large input, only the claims that may have several versions are shuffled, and then dealt out by ``gather``.
+    That takes three passes, so records that aren't a table yet are first stored, masked.
     """
     gated = cleaning.conform(records).withColumns({key: F.when(cleaning.has_keys(), F.col(key)) for key in RAW_KEY})
     versions, is_undated = cleaning.identify(gated, salt), F.col("claim_start_date").isNull()
@@ -54,7 +54,7 @@ def _tallied(
 
     if is_small_input(records):
         return tally(versions)
-    rivals, single = sift_repeated(keep(versions), CLAIM_KEY, keep)
+    rivals, single = sift_repeated(versions if is_table else keep(versions), CLAIM_KEY, keep)
     unrivalled = single.withColumns({"_versions": F.lit(1), "_undated": is_undated.cast("int")})
     return tally(rivals).unionByName(cleaning.standardize(unrivalled))
 
@@ -77,13 +77,17 @@ def _counted(tallied: DataFrame, counts: Observation) -> DataFrame:
     return observed.where(is_claim).drop("_versions", "_undated")
 
 
-def build_silver(records: DataFrame, silver: YearTable, salt: str) -> RunSummary:
-    """Write the Silver rows of raw records, which are read once, replacing the claim years that occur in them."""
+def build_silver(records: DataFrame, silver: YearTable, salt: str, is_table: bool = False) -> RunSummary:
+    """Write the Silver rows of raw records, replacing the claim years that occur in them.
+
+    The records are read once, unless ``is_table`` says that they are rows of a columnar table. Reading those
+    again costs less than copying them.
+    """
     adopt_salt(silver.spark, salt, silver.path)
     gather = silver.in_ranges if shuffle_partitions(silver.spark) > MAX_TASKS_WRITING_ALL_YEARS else None
     counts = Observation()
     with workspace(silver.spark) as keep:
-        silver.replace_years(_counted(_tallied(records, salt, keep, gather), counts))
+        silver.replace_years(_counted(_tallied(records, salt, keep, is_table, gather), counts))
     summary = RunSummary(**counts.get)
     log.info("Wrote %s: %s", silver.path, summary)
     return summary
@@ -148,15 +152,16 @@ def merge_claims(delta: DataFrame, table: YearTable) -> None:
         table.replace_files(touched, table.gathered(survivors.unionByName(winners, allowMissingColumns=True)))
 
 
-def merge_records(records: DataFrame, silver: YearTable, salt: str) -> RunSummary:
+def merge_records(records: DataFrame, silver: YearTable, salt: str, is_table: bool = False) -> RunSummary:
     """Clean a delta of raw records and merge it. The result equals a full build from all records.
 
     The summary is that of the delta on its own: its written records are those that were offered to the table.
+    ``is_table`` describes the records as in ``build_silver``.
     """
     adopt_salt(silver.spark, salt, silver.path)
     counts = Observation()
     with workspace(silver.spark) as keep:
-        merge_claims(keep(_counted(_tallied(records, salt, keep), counts)), silver)
+        merge_claims(keep(_counted(_tallied(records, salt, keep, is_table), counts)), silver)
     summary = RunSummary(**counts.get)
     log.info("Merged into %s: %s", silver.path, summary)
     return summary

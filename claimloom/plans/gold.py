@@ -17,7 +17,7 @@ from claimloom.session import checkpointed, run_together
 def stage_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver, then store and read the narrow table that scoring and labelling use."""
     tables, lake = open_tables(spark, data_dir), scratch_lake(spark)
-    build_silver(tables.feed, lake.silver, tables.salt)
+    build_silver(tables.feed, lake.silver, tables.salt, tables.feed_is_table)
     return gold_jobs.store_staged_claims(lake.silver.read(), lake.gold)
 
 
@@ -69,7 +69,7 @@ def institutional_score_comparison(spark: SparkSession, data_dir: str, model: st
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver and all six scoring tables, and count the stored rows and patients per table and year."""
     tables, lake = open_tables(spark, data_dir), scratch_lake(spark)
-    build_silver(tables.feed, lake.silver, tables.salt)
+    build_silver(tables.feed, lake.silver, tables.salt, tables.feed_is_table)
     gold_jobs.build_gold(lake.silver, tables.enrollment, tables.lookups, lake.gold, tables.salt)
     return gold_jobs.stored_counts(lake.gold)
 
@@ -80,7 +80,7 @@ def risk_scores_incremental_refresh(spark: SparkSession, data_dir: str, mark: st
     (history, delta), lookups = tables.split_feed(mark), tables.lookups
     _, people = run_together(
         spark,
-        lambda: build_silver(history, lake.silver, tables.salt),
+        lambda: build_silver(history, lake.silver, tables.salt, tables.feed_is_table),
         lambda: lake.gold.store("patient_demographics", tables.demographics),
     )
     found = conditions(pack_ids(lake.silver.read()), lookups.crosswalk, lookups.hierarchy)

@@ -23,7 +23,7 @@ from claimloom.sources.year_table import YearTable
 
 def _built_silver(tables: RawTables, records: DataFrame) -> YearTable:
     silver = scratch_lake(tables.spark).silver
-    build_silver(records, silver, tables.salt)
+    build_silver(records, silver, tables.salt, tables.feed_is_table)
     return silver
 
 
@@ -36,7 +36,7 @@ def claims_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver and reconcile the run: what came in, what was dropped and why, what was written."""
     tables = open_tables(spark, data_dir)
-    summary = build_silver(tables.feed, scratch_lake(spark).silver, tables.salt)
+    summary = build_silver(tables.feed, scratch_lake(spark).silver, tables.salt, tables.feed_is_table)
     return small_table(spark, [summary._asdict()], ", ".join(f"{name} bigint" for name in summary._fields))
 
 
@@ -45,7 +45,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str, mark: str = DEM
     tables = open_tables(spark, data_dir)
     history, delta = tables.split_feed(mark)
     silver = _built_silver(tables, history)
-    merge_records(delta, silver, tables.salt)
+    merge_records(delta, silver, tables.salt, tables.feed_is_table)
     return silver.read()
 
 
@@ -112,7 +112,7 @@ def salt_rotation(spark: SparkSession, data_dir: str, new_salt: str = "demo-salt
     stored = {"claim_rows": lake.silver, "beneficiary_rows": lake.gold["stage_beneficiaries"]}
     run_together(
         spark,
-        lambda: build_silver(tables.feed, lake.silver, tables.salt),
+        lambda: build_silver(tables.feed, lake.silver, tables.salt, tables.feed_is_table),
         lambda: lake.gold.store("stage_beneficiaries", tables.beneficiaries),
     )
     bronze = [tables.feed, tables.enrollment]

@@ -29,6 +29,8 @@ DEMO_MARK = "2026-01-01T00:00:00"
 class RawTables:
     """Raw tables stored as ``NAME.parquet``. Models are derived lazily, so a query is one Spark plan."""
 
+    feed_is_table = True
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -140,6 +142,8 @@ class RawTables:
 class LakeTables(RawTables):
     """A lake that the jobs have built. What it stores is read and not derived again."""
 
+    feed_is_table = False
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.lake = Lake(spark, folder)

@@ -8,6 +8,7 @@ from unittest.mock import DEFAULT, Mock
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom import session
 from claimloom.functions.masking import pack_ids, unpack_ids
 from claimloom.jobs import refresh, rotation
 from claimloom.jobs.delta_load import load_missed
@@ -281,3 +282,14 @@ def test_a_forecast_takes_scores_and_labels_from_claims_that_are_cleaned_once(sp
     with setting(spark, joins.SMALL_INPUT_SETTING, "-1"):
         model_queries.readmission_next_year_model(spark, raw_folder)
     assert ranked == [40]
+
+
+def test_records_of_a_large_table_are_built_and_merged_without_a_copy_of_all_versions(spark, tmp_path, monkeypatch):
+    records, silver = stored(corrected_claims(spark)), silver_table(spark, str(tmp_path))
+    monkeypatch.setattr(session, "stored", keep := Mock(wraps=stored))
+    with as_if_large(spark):
+        assert build_silver(records.where("feed_seq < 205"), silver, SALT, is_table=True) == (205, 0, 0, 5, 200, 0)
+        assert merge_records(records.where("feed_seq >= 205"), silver, SALT, is_table=True) == (18, 2, 11, 0, 16, 11)
+    copies = [call.args[0].columns for call in keep.call_args_list if "prvdr_num" in call.args[0].columns]
+    assert len(copies) == 1 and "claim_year" in copies[0]
+    assert rows_of(silver.read()) == rows_of(cleaning.silver_claims(records, SALT), *silver.read().columns)
