@@ -44,6 +44,12 @@ def pack_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn(PATIENT, F.when(is_digest, F.unhex(patient)).otherwise(padded))
 
 
+def pack_digests(rows: DataFrame) -> DataFrame:
+    """``pack_ids`` for ids straight from ``mask_id``, which need no check and keep their cheap null case."""
+    patient = F.col(PATIENT)
+    return rows.withColumn(PATIENT, F.when(patient.isNotNull(), F.coalesce(F.unhex(patient), F.lit(b""))))
+
+
 def unpack_ids(rows: DataFrame) -> DataFrame:
     """Undo ``pack_ids``."""
     packed = F.col(PATIENT)

@@ -2,14 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.measures import ratio, whole_quotient
-from claimloom.operators.ordering import block_count, running_sum, with_preceding
+from claimloom.operators.joins import join_lookup
+from claimloom.operators.ordering import block_count
 from claimloom.operators.readmissions import LABEL
 from claimloom.schemas import PATIENT, PATIENT_PAYMENT_YEAR
-from claimloom.session import checkpointed
+from claimloom.session import checkpointed, stored
 
 SEED = 42
 HOLDOUT_PERCENT = 20
@@ -52,22 +53,31 @@ def _holdout_size(rows: Column, holdout_percent: int) -> Column:
     return whole_quotient(rows * holdout_percent + 50, 100)
 
 
+def _holdout_room(blocked: DataFrame, holdout_percent: int) -> DataFrame:
+    """Per label and block, its ``block_rows`` and the ``room`` that the earlier blocks leave in the holdout."""
+    sizes, rows = blocked.groupBy(LABEL, "block").agg(F.count("*").alias("block_rows")), F.col("block_rows")
+    of_label = Window.partitionBy(LABEL)
+    earlier = F.sum(rows).over(of_label.orderBy("block")) - rows
+    return sizes.withColumn("room", _holdout_size(F.sum(rows).over(of_label), holdout_percent) - earlier)
+
+
 def split_by_label(examples: DataFrame, holdout_percent: int = HOLDOUT_PERCENT, seed: int = SEED) -> DataFrame:
     """Add ``split_name``: exactly that share of each label, to the nearest row, is ``test``.
 
     The rows with the lowest hash of key and seed are held out, so neither row order nor a retried
-    task changes the split.
+    task changes the split. Only the block of hashes in which a label's holdout ends is shuffled and ranked.
     """
     draw = F.xxhash64(F.lit(seed), *PATIENT_PAYMENT_YEAR)
     # Hashes are spread evenly, so their leading bits make blocks of equal size.
     block = F.shiftright(draw, 64 - (block_count(examples.sparkSession) - 1).bit_length())
-    ranked = with_preceding(
-        checkpointed(examples).withColumn("block", block),
-        by=[LABEL],
-        order=[draw, *PATIENT_PAYMENT_YEAR],
-        rows=running_sum(F.lit(1)),
-    )
-    is_held_out = F.col("rows_before") < _holdout_size(F.col("rows_overall"), holdout_percent)
+    blocked, keys = checkpointed(examples).withColumn("block", block), [LABEL, "block"]
+    placed = join_lookup(blocked, stored(_holdout_room(blocked, holdout_percent)), keys, spread_by=PATIENT_PAYMENT_YEAR)
+    is_divided = F.col("room").between(1, F.col("block_rows") - 1)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(draw, *PATIENT_PAYMENT_YEAR))
+    # Every other block goes as a whole where its first row would.
+    whole = placed.where(~is_divided).withColumn("rank", F.lit(1))
+    ranked = whole.unionByName(placed.where(is_divided).withColumn("rank", rank))
+    is_held_out = F.col("rank") <= F.col("room")
     return ranked.select(*examples.columns, F.when(is_held_out, TEST).otherwise(TRAIN).alias("split_name"))
 
 

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom import schemas
+from claimloom.functions.masking import pack_digests, unpack_ids
 from claimloom.operators import cleaning, readmissions, scoring
 from claimloom.operators.changes import changed_after
 from claimloom.operators.conditions import conditions
@@ -87,20 +88,23 @@ class RawTables:
         """One cleaned row per patient and claim."""
         return cleaning.silver_claims(self.feed, self.salt)
 
-    def sharing_claims(self, *columns: str) -> "RawTables":
+    def sharing_claims(self, *columns: str, packed: bool = False) -> "RawTables":
         """The same tables over claims that are cleaned once and stored, for a query that uses them twice.
 
         The claims have what scoring needs, and ``columns``. Of a large feed, only those with rivals are shuffled.
+        With ``packed``, claims and beneficiaries, and so all models of them, have packed patient ids.
         """
         shared, scored = RawTables(self.spark, self.folder), ["claim_year", *schemas.DIAGNOSIS_COLUMNS]
         with workspace(self.spark) as keep:
             claims = cleaning.silver_claims(self.feed, self.salt, keep)
+            if packed:
+                claims, shared.beneficiaries = pack_digests(claims), pack_digests(self.beneficiaries)
             shared.silver = stored(claims.select(*schemas.CLAIM_KEY, *scored, *columns))
         return shared
 
-    def sharing_stays(self) -> "RawTables":
+    def sharing_stays(self, packed: bool = False) -> "RawTables":
         """``sharing_claims`` for a query that needs both scores and readmission labels."""
-        return self.sharing_claims("claim_start_date", "claim_end_date")
+        return self.sharing_claims("claim_start_date", "claim_end_date", packed=packed)
 
     @cached_property
     def beneficiaries(self) -> DataFrame:
@@ -134,9 +138,9 @@ class RawTables:
 
     @cached_property
     def training_set(self) -> DataFrame:
-        """Scored patient-years with their label."""
-        shared = self.sharing_stays()
-        return readmissions.training_set(shared.scored, shared.labels)
+        """Scored patient-years with their label. Ids are most of what is stored and shuffled, so they go packed."""
+        shared = self.sharing_stays(packed=True)
+        return unpack_ids(readmissions.training_set(shared.scored, shared.labels))
 
 
 class LakeTables(RawTables):
@@ -155,7 +159,8 @@ class LakeTables(RawTables):
         self.lake.require_salt(salt)
         return salt
 
-    def sharing_claims(self, *columns: str) -> RawTables:
+    def sharing_claims(self, *columns: str, packed: bool = False) -> RawTables:
+        """A lake's tables are stored already, and keep their ids as text."""
         return self
 
     @cached_property
@@ -194,6 +199,10 @@ class LakeTables(RawTables):
     def labels(self) -> DataFrame:
         return self.lake.gold["readmission_labels"].read()
 
+    @cached_property
+    def training_set(self) -> DataFrame:
+        return readmissions.training_set(self.scored, self.labels)
+
 
 def open_tables(spark: SparkSession, data_dir: str) -> RawTables:
     """The tables of a data folder, which is a lake if it has a Gold layer."""

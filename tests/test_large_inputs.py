@@ -14,11 +14,13 @@ from claimloom.jobs import refresh, rotation
 from claimloom.jobs.delta_load import load_missed
 from claimloom.jobs.refresh import rescore_patients
 from claimloom.jobs.silver import build_silver, merge_records
+from claimloom.ml.splits import split_by_label
 from claimloom.operators import cleaning, joins
 from claimloom.operators.conditions import conditions
 from claimloom.operators.demographics import demographics
 from claimloom.operators.ordering import in_blocks
 from claimloom.operators.quality import relation_counts
+from claimloom.operators.readmissions import LABEL, training_set
 from claimloom.operators.scoring import risk_scores, score_changes
 from claimloom.operators.staging import staged_beneficiaries
 from claimloom.plans import model as model_queries
@@ -293,3 +295,38 @@ def test_records_of_a_large_table_are_built_and_merged_without_a_copy_of_all_ver
     copies = [call.args[0].columns for call in keep.call_args_list if "prvdr_num" in call.args[0].columns]
     assert len(copies) == 1 and "claim_year" in copies[0]
     assert rows_of(silver.read()) == rows_of(cleaning.silver_claims(records, SALT), *silver.read().columns)
+
+
+def test_the_training_set_is_joined_by_packed_ids_that_are_masked_once(spark, raw_folder, monkeypatch, capsys):
+    tables = open_tables(spark, raw_folder)
+    plain = training_set(tables.scored, tables.labels)
+    monkeypatch.setattr("claimloom.operators.readmissions.training_set", join := Mock(wraps=training_set))
+    examples = tables.training_set
+    assert [dict(side.dtypes)[PATIENT] for side in join.call_args.args] == ["binary", "binary"]
+    examples.explain()
+    assert capsys.readouterr().out.count("sha2(") == 1
+    assert (examples.dtypes, rows_of(examples)) == (plain.dtypes, rows_of(plain))
+
+
+@pytest.mark.parametrize("percent", [0, 20, 100])
+def test_the_split_ranks_few_rows_and_still_holds_out_the_lowest_hashes(spark, monkeypatch, percent):
+    examples = spark.range(6000).selectExpr(
+        f"sha2(string(id), 256) AS {PATIENT}", "2024 AS payment_year", f"int(id % 6 = 0) AS {LABEL}"
+    )
+    drawn = rows_of(examples.selectExpr(LABEL, f"xxhash64(42, {PATIENT}, payment_year) AS draw", PATIENT))
+    lowest = {patient for _, _, patient in drawn[: 50 * percent] + drawn[5000:][: 10 * percent]}
+    sizes = []
+
+    def counting_windows(add):
+        def added(rows: DataFrame, *columns) -> DataFrame:
+            if PATIENT in rows.columns and " OVER " in str(columns):
+                sizes.append(rows.count())
+            return add(rows, *columns)
+
+        return added
+
+    for name in ("withColumn", "withColumns"):
+        monkeypatch.setattr(type(examples), name, counting_windows(getattr(type(examples), name)))
+    split = rows_of(split_by_label(examples, percent), PATIENT, "split_name")
+    assert split == sorted((patient, "test" if patient in lowest else "train") for _, _, patient in drawn)
+    assert len(sizes) == 1 and sizes[0] < 100
